@@ -27,17 +27,13 @@ GROUP BY ip
 QUALIFY count(*) * 500 >= sum(count(*)) OVER ()
 """
 
-FEATURE_RANGES = f"""
-WITH features AS ({STANDARD_FEATURES}), cells AS (
-    SELECT feature, value,
-        CAST(CASE WHEN feature IN ('x0', 'x2', 'x4', 'x6', 'x8') THEN 255 ELSE 65535 END AS BIGINT)
-            AS type_limit
-    FROM features UNPIVOT INCLUDE NULLS (
-        value FOR feature IN (x0, x2, x3, x4, x5, x6, x8, ip_tcount, ip_app_count, ip_app_os_count)
-    )
+FEATURE_RANGES = f"WITH features AS ({STANDARD_FEATURES}) " + "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS feature, max({name}) AS max_value, CAST({limit} AS BIGINT) AS type_limit,
+        count(*) FILTER ({name} > {limit}) AS rows_over, rows_over = 0 AS fits
+    FROM features"""
+    for limit, names in {
+        255: ("x0", "x2", "x4", "x6", "x8"),
+        65535: ("x3", "x5", "ip_tcount", "ip_app_count", "ip_app_os_count"),
+    }.items()
+    for name in names
 )
-SELECT feature, max(value) AS max_value, type_limit,
-    count(*) FILTER (value > type_limit) AS rows_over, rows_over = 0 AS fits
-FROM cells
-GROUP BY feature, type_limit
-"""

@@ -1,7 +1,7 @@
 """Compare, blend, repair and deliver score files.
 
-These jobs start from score files that have been landed as tables. ``blend_files`` and
-``blend_folder`` in ``clickyield.sources.score_files`` do the same straight from the gzip CSV files.
+The blending jobs read gzip CSV score files from the data folder if they are there. Otherwise, like
+the other jobs, they take the files' rows from the table ``predictions``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickyield import folders
 from clickyield.operators.blending import is_member_file, side_by_side
 from clickyield.sources import score_files
 from clickyield.sources.tables import read_table
@@ -33,8 +34,11 @@ def blend_prediction_files(
     run: str | None = None,
 ) -> DataFrame:
     """Average the named score files into the final one, ``<run>.csv.gz``."""
+    target, paths = _blend_path(spark, output_dir, run), [f"{data_dir}/{name}" for name in files]
+    if any(folders.exists(spark, path) for path in paths):
+        return score_files.blend_files(spark, paths, target)
     scores = read_table(spark, data_dir, "predictions").where(F.col("file_name").isin(*files))
-    return _write_blend(scores, output_dir, run)
+    return score_files.write_blend(scores, target)
 
 
 def blend_bag_folder(
@@ -46,8 +50,11 @@ def blend_bag_folder(
     run: str | None = None,
 ) -> DataFrame:
     """Average every member file of a bagging run's folder into ``<run>.csv.gz``."""
+    target = _blend_path(spark, output_dir, run)
+    if folders.is_folder(spark, f"{data_dir}/{folder}"):
+        return score_files.blend_folder(spark, f"{data_dir}/{folder}", target)
     scores = read_table(spark, data_dir, "predictions").where(is_member_file(folder))
-    return _write_blend(scores, output_dir, run)
+    return score_files.write_blend(scores, target)
 
 
 def write_prediction_files(
@@ -73,6 +80,5 @@ def repair_prediction_ids(
     return score_files.repair_ids(legacy, output_folder(spark, output_dir))
 
 
-def _write_blend(scores: DataFrame, output_dir: str | None, run: str | None) -> DataFrame:
-    folder = output_folder(scores.sparkSession, output_dir)
-    return score_files.write_blend(scores, f"{folder}/{run or new_run_name('blend')}.csv.gz")
+def _blend_path(spark: SparkSession, output_dir: str | None, run: str | None) -> str:
+    return f"{output_folder(spark, output_dir)}/{run or new_run_name('blend')}.csv.gz"

@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -100,7 +101,8 @@ def _file_rows(name: str, content: bytes | None, block_bytes: int) -> Iterator[d
 def _open(name: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    system, path = pyarrow.fs.FileSystem.from_uri(name.replace("s3a://", "s3://", 1))
+    uri = quote(name.replace("s3a://", "s3://", 1), safe="/:@")
+    system, path = pyarrow.fs.FileSystem.from_uri(uri)
     return io.BufferedReader(system.open_input_file(path), 2**20)
 
 

@@ -19,8 +19,6 @@ from clickyield.schemas import LABEL, SCORE_FILE
 from clickyield.sources.csv_tables import write_csv_table
 from clickyield.workspace import materialize
 
-HEADER = ",".join(SCORE_FILE.names)
-
 _PART_NAME = r"/part-\d+-[0-9a-f-]{36}[^/]*$"
 
 
@@ -47,8 +45,9 @@ def write_scores_per_run(
 
 def read_lines_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines that ``write_scores_per_run`` wrote, as text beside their ``file_name``."""
-    lines = spark.read.schema("line string, file_name string").text(folder)
-    return lines.where(F.col("line") != HEADER).fillna("").select("file_name", "line")
+    # No line holds a semicolon, so with that separator each line is a single field.
+    lines = spark.read.csv(folder, "line string, file_name string", sep=";", header=True)
+    return lines.fillna("").select("file_name", "line")
 
 
 def read_scores(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

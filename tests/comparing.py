@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -46,6 +48,24 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def written_lines(folder: Path) -> list[str]:
+    """The sorted data lines of a written score file, each part of which must have the header."""
+    lines = []
+    for part in folder.glob("part-*"):
+        content = gzip.decompress(part.read_bytes()) if folder.suffix == ".gz" else part.read_bytes()
+        header, *rest = content.decode().splitlines()
+        assert header == "click_id,is_attributed"
+        lines += rest
+    return sorted(lines)
+
+
+def pairwise_auc(labels, scores) -> float:
+    """AUC by its definition, from every pair of a positive and a negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    positives, negatives = scores[labels == 1, None], scores[labels == 0]
+    return (positives > negatives).mean() + (positives == negatives).mean() / 2
+
+
 def _column(field: pa.Field) -> tuple[str, str]:
     kind = f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type)
     return field.name, kind
