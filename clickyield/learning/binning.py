@@ -31,13 +31,15 @@ class Binning:
     cuts: dict[str, list[float]]
 
     @classmethod
-    def of(cls, rows: DataFrame, predictors: Predictors, number_bins: int) -> Binning:
-        """Find the codes and quantiles in ``rows``; only these few values leave the cluster."""
+    def of(
+        cls, rows: DataFrame, sample: DataFrame, predictors: Predictors, number_bins: int
+    ) -> Binning:
+        """Count the codes in ``rows`` and place the edges at the quantiles of a ``sample`` of them."""
         if not 2 <= number_bins < BINS:
             raise ValueError(f"a number takes 2 to {BINS - 1} bins, not {number_bins}")
         searches = [
             lambda: frequent_codes(rows, predictors.categories, BINS - RARE_BIN - 1),
-            lambda: _quantile_edges(rows, predictors.numbers, number_bins),
+            lambda: _quantile_edges(sample, predictors.numbers, number_bins),
         ]
         codes, edges = in_parallel(rows.sparkSession, lambda search: search(), searches)
         return cls(predictors, codes | edges)
@@ -70,7 +72,6 @@ def frequent_codes(rows: DataFrame, columns: Sequence[str], keep: int) -> dict[s
 def _quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     if not columns:
         return {}
-    values = rows.select(*[finite(name).alias(name) for name in columns])
-    shares = [step / bins for step in range(1, bins)]
-    quantiles = values.approxQuantile(list(columns), shares, 1 / _QUANTILE_ACCURACY)
-    return {name: sorted(set(edges)) for name, edges in zip(columns, quantiles)}
+    shares = F.expr(f"array({', '.join(f'{step} / {bins}' for step in range(1, bins))})")
+    quantiles = [F.percentile_approx(finite(name), shares, _QUANTILE_ACCURACY) for name in columns]
+    return {name: sorted(set(edges or ())) for name, edges in zip(columns, rows.agg(*quantiles).first())}

@@ -99,9 +99,10 @@ class ForestParams(TreeParams):
     """Each tree sees a bootstrap of the rows, and each split the square root of the predictors."""
 
     trees: int = 100
-    max_depth: int = 8
-    max_leaves: int = 256
+    max_depth: int = 6
+    max_leaves: int = 1024
     min_leaf_rows: int = 1
+    min_level_rows: int = 3
 
     def __post_init__(self) -> None:
         super().__post_init__()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil
 from operator import add
 from typing import Any, Protocol
@@ -15,14 +16,17 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from clickyield.learning.binning import BINS, Binning
-from clickyield.learning.trees import CURVATURE, GRADIENT, MAX_TICKS, ROWS, Tree
+from clickyield.learning.trees import MAX_TICKS, Tree
 
 ROW_COLUMNS = ("_member", "_shard", "_label", "_ticket", "_trains", "_watched")
 
 # Gradients are rounded to this fraction, so that their sums do not depend on the order of adding.
 _GRADIENT_STEPS = 2.0**20
+# Rows are counted this many at a time, which keeps their working set in the processor's cache.
+_CACHED_ROWS = 2**15
 _FAN_IN = 64
-_ROUNDS_PER_CHECKPOINT = 25
+_TREES_PER_REFRESH = 4
+_REFRESHES_PER_CHECKPOINT = 25
 
 
 class Objective(Protocol):
@@ -93,23 +97,24 @@ class Shard:
 
     def totals(self, request: Request) -> Totals:
         """This shard's share of the answer to ``request``."""
-        luck = self.ticket * request.multiplier
-        rows, first_cell = self._rows_in(request, self.trains & request.objective.draws(luck))
-        gradient, curvature = request.objective.derivatives(
-            luck.take(rows), self.label.take(rows), self.ticks.take(rows)
-        )
-        gradient = np.rint(gradient * _GRADIENT_STEPS)
-        curvature = np.ceil(curvature * _GRADIENT_STEPS)
-
-        shape = len(request.nodes), BINS
-        size = shape[0] * BINS
-        per_bin = np.empty((3, shape[0], len(request.predictors), BINS))
-        for at, predictor in enumerate(request.predictors):
-            cell = first_cell + self.bins[predictor].take(rows)
-            per_bin[GRADIENT, :, at] = np.bincount(cell, gradient, size).reshape(shape)
-            per_bin[CURVATURE, :, at] = np.bincount(cell, curvature, size).reshape(shape)
-            per_bin[ROWS, :, at] = np.bincount(cell, None, size).reshape(shape)
-        per_bin[:ROWS] /= _GRADIENT_STEPS
+        luck, first_cell = self.ticket * request.multiplier, self._first_cells(request)
+        counted = np.flatnonzero(self.trains & request.objective.draws(luck) & (first_cell >= 0))
+        shape = len(request.predictors), len(request.nodes) * BINS
+        # Gradient and curvature are added up in one pass, as the two parts of a complex number.
+        sums, sizes = np.zeros(shape, np.complex128), np.zeros(shape)
+        for start in range(0, len(counted), _CACHED_ROWS):
+            rows = counted[start : start + _CACHED_ROWS]
+            inputs = (column.take(rows) for column in (luck, self.label, self.ticks))
+            gradient, curvature = request.objective.derivatives(*inputs)
+            pairs, first = np.empty(len(rows), np.complex128), first_cell.take(rows)
+            pairs.real = np.rint(gradient * _GRADIENT_STEPS)
+            pairs.imag = np.ceil(curvature * _GRADIENT_STEPS)
+            for at, predictor in enumerate(request.predictors):
+                cell = first + self.bins[predictor].take(rows)
+                np.add.at(sums[at], cell, pairs)
+                sizes[at] += np.bincount(cell, minlength=shape[1])
+        per_bin = np.array([sums.real / _GRADIENT_STEPS, sums.imag / _GRADIENT_STEPS, sizes])
+        per_bin = per_bin.reshape(3, shape[0], -1, BINS).swapaxes(1, 2)
         if request.tree.depth:
             return Totals(per_bin, np.empty(0, np.int32), np.empty(0))
         outcome = 2 * self.ticks.clip(-MAX_TICKS, MAX_TICKS) + self.label
@@ -121,17 +126,15 @@ class Shard:
         self._node, self._depth = None, 0
         return self
 
-    def _rows_in(self, request: Request, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The drawn rows of the requested nodes, and where their nodes begin among the totals."""
+    def _first_cells(self, request: Request) -> np.ndarray:
+        """Per row, where its node's bins begin among the totals; -1 if the node is not asked for."""
         tree = request.tree
         if tree.depth == 0:
-            return np.flatnonzero(drawn), np.intp(0)
+            return np.zeros(len(self.label), np.intp)
         self._node, self._depth = tree.leaves(self.bins, self._node, self._depth), tree.depth
         first_cells = np.full(len(tree.left), -1)
         first_cells[request.nodes] = np.arange(len(request.nodes)) * BINS
-        first_cell = first_cells.take(self._node)
-        rows = np.flatnonzero(drawn & (first_cell >= 0))
-        return rows, first_cell.take(rows)
+        return first_cells.take(self._node)
 
 
 class SingleShard:
@@ -153,8 +156,9 @@ class SingleShard:
 class SpreadShards:
     """The shards of all members, one per partition.
 
-    This is an RDD because it holds NumPy arrays between thousands of short jobs. Each round derives
-    a new one, and a reliable checkpoint cuts the chain, so a lost executor replays a few rounds.
+    This is an RDD because it holds NumPy arrays between thousands of short jobs. Tasks add the
+    newest trees themselves; every few trees a new RDD takes them in, and now and then a reliable
+    checkpoint cuts the chain. A lost executor's shards are rebuilt from there.
     """
 
     def __init__(self, rows: DataFrame, binning: Binning, shards_per_member: int) -> None:
@@ -163,19 +167,20 @@ class SpreadShards:
                 yield pa.record_batch({"shard": [pickle.dumps(shard)]})
 
         packed = rows.mapInArrow(pack, "shard binary").rdd.map(lambda row: pickle.loads(row.shard))
-        self._cached: list[RDD] = [packed.persist(StorageLevel.MEMORY_AND_DISK)]
+        self._cached: list[RDD] = [packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+        self._newest_trees: list[Mapping[int, Tree]] = []
         self._width = shards_per_member
-        self._rounds = 0
+        self._refreshes = 0
 
     def sum(self, measure: Callable, requests: Mapping[int, Any]) -> dict[int, Any]:
         """Per member, the sum of ``measure(shard, request)`` over its shards, in one job."""
-        parts = self._cached[-1].filter(lambda shard: shard.member in requests)
-        parts = parts.map(lambda s: ((s.member, s.number), measure(s, requests[s.member])))
+        parts = self._current(set(requests)).map(
+            lambda shard: ((shard.member, shard.number), measure(shard, requests[shard.member]))
+        )
         width = self._width
         while width > 1 and width * len(requests) > _FAN_IN:
             width = ceil(width / _FAN_IN)
-            parts = parts.map(lambda part, n=width: ((part[0][0], part[0][1] % n), part[1]))
-            parts = parts.reduceByKey(add, width * len(requests))
+            parts = parts.map(partial(_into_fewer, width)).reduceByKey(add, width * len(requests))
         sums: dict[int, Any] = {}
         for (member, _), part in parts.collect():
             sums[member] = sums[member] + part if member in sums else part
@@ -184,17 +189,31 @@ class SpreadShards:
 
     def add_trees(self, trees: Mapping[int, Tree]) -> None:
         """Add each member's tree to its rows, and let go of the members that have none."""
-        shards = self._cached[-1].filter(lambda shard: shard.member in trees)
-        shards = shards.map(lambda shard: shard.add_tree(trees[shard.member]))
-        self._cached.append(shards.persist(StorageLevel.MEMORY_AND_DISK))
-        self._rounds += 1
-        if self._rounds % _ROUNDS_PER_CHECKPOINT == 0:
-            shards.checkpoint()
+        self._newest_trees.append(trees)
+        if len(self._newest_trees) < _TREES_PER_REFRESH:
+            return
+        self._cached.append(self._current(set(trees)).persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        self._newest_trees = []
+        self._refreshes += 1
+        if self._refreshes % _REFRESHES_PER_CHECKPOINT == 0:
+            self._cached[-1].checkpoint()
 
     def close(self) -> None:
         """Free the executors' memory."""
         self._release(keep=0)
 
+    def _current(self, members: set[int]) -> RDD:
+        newest = list(self._newest_trees)
+        shards = self._cached[-1].filter(lambda shard: shard.member in members)
+        return shards.map(
+            lambda shard: reduce(Shard.add_tree, [trees[shard.member] for trees in newest], shard)
+        )
+
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
+
+
+def _into_fewer(width: int, part: tuple) -> tuple:
+    (member, number), value = part
+    return (member, number % width), value

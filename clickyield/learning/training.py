@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.functions.keys import ticket
+from clickyield.functions.keys import ticket, ticket_at
 from clickyield.functions.scores import is_labelled
 from clickyield.learning.binning import Binning
 from clickyield.learning.matrix import Predictors
@@ -31,6 +31,8 @@ from clickyield.schemas import LABEL, require_columns
 from clickyield.session import setting
 from clickyield.workspace import ship_package
 
+_ROWS_FOR_BIN_EDGES = 200_000
+
 
 class Learner(ABC):
     """One member while it is being trained. ``trees`` starts with a constant."""
@@ -106,9 +108,12 @@ def fit_bag(
         watch.eqNullSafe(True).alias("_watched"),
     )
     used = used.where((F.col("_trains") | F.col("_watched")) & F.col("_member").isin(numbers))
-    binning = Binning.of(used.where("_trains"), predictors, params.number_bins)
+    sizes = used.groupBy("_member").count().agg(F.sum("count"), F.max("count"))
+    total, largest = sizes.fillna(1).first()
+    training = used.where("_trains")
+    sample = training.where(F.col("_ticket") <= ticket_at(_ROWS_FOR_BIN_EDGES / total))
+    binning = Binning.of(training, sample, predictors, params.number_bins)
 
-    largest = used.groupBy("_member").count().agg(F.max("count")).first()[0] or 0
     width = _shards_per_member(spark, largest, len(numbers))
     place = F.array_position(F.lit(numbers), F.col("_member")) - 1
     shard = (place * width + F.pmod(F.shiftright("_ticket", 32), F.lit(width))).cast("int")

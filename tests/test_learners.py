@@ -117,7 +117,6 @@ def test_sharding_does_not_change_the_trees(spark, rows, monkeypatch):
     bag, params = rows.withColumn("member", F.col("id") % 2 * 7), replace(PARAMS, max_rounds=4)
     in_one_piece = fit(bag, params, members=[7, 0])
     monkeypatch.setattr(shards, "_FAN_IN", 2)
-    monkeypatch.setattr(shards, "_ROUNDS_PER_CHECKPOINT", 2)
     with with_settings(spark, SHARDED):
         assert_same_trees(fit(bag.repartition(5), params, members=[7, 0]), in_one_piece)
 
@@ -131,7 +130,8 @@ def test_training_survives_the_loss_of_every_cached_shard(spark, rows, monkeypat
         return real_sum(self, measure, requests)
 
     monkeypatch.setattr(shards.SpreadShards, "sum", sum_after_loss)
-    monkeypatch.setattr(shards, "_ROUNDS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(shards, "_TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(shards, "_REFRESHES_PER_CHECKPOINT", 2)
     with with_settings(spark, SHARDED):
         survivor = fit(rows, params)
     assert_same_trees(survivor, fit(rows, params))
