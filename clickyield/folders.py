@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import RDD
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -56,13 +59,26 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. An existing one is refused."""
-    system, target = _resolve(spark, folder)
-    if system.exists(target):
-        raise FileExistsError(folder)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
+class TemporaryFolder:
+    """A new folder inside ``parent`` that is gone when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/clickyield-{uuid.uuid4().hex}"
+        self._system, self._target = _resolve(spark, self.path)
+        self._system.mkdirs(self._target)
+        self._system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        """Remove it early."""
+        self._system.delete(self._target, True)
+        self._system.cancelDeleteOnExit(self._target)
+
+
+def remove_checkpoint(spark: SparkSession, checkpointed: RDD) -> None:
+    """Remove the files that this application wrote for an RDD which it no longer needs."""
+    if checkpointed.isCheckpointed():
+        system, target = _resolve(spark, checkpointed.getCheckpointFile())
+        system.delete(target, True)
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:

@@ -38,7 +38,7 @@ class Binning:
         if not 2 <= number_bins < BINS:
             raise ValueError(f"a number takes 2 to {BINS - 1} bins, not {number_bins}")
         searches = [
-            lambda: frequent_codes(rows, predictors.categories, BINS - RARE_BIN - 1),
+            lambda: _frequent_codes(rows, predictors.categories, BINS - RARE_BIN - 1),
             lambda: _quantile_edges(sample, predictors.numbers, number_bins),
         ]
         codes, edges = in_parallel(rows.sparkSession, lambda search: search(), searches)
@@ -59,7 +59,7 @@ class Binning:
         return bins
 
 
-def frequent_codes(rows: DataFrame, columns: Sequence[str], keep: int) -> dict[str, list[int]]:
+def _frequent_codes(rows: DataFrame, columns: Sequence[str], keep: int) -> dict[str, list[int]]:
     """Up to ``keep`` of each column's most frequent whole-number codes, in rising order."""
     codes: dict[str, list[int]] = {name: [] for name in columns}
     if columns:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import PCA, PCAModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.functions.scores import finite
@@ -16,44 +15,43 @@ from clickyield.functions.scores import finite
 
 @dataclass(frozen=True)
 class PrincipalComponents:
-    """Unit ``axes``, one per row and by falling variance, of centred but unscaled ``columns``.
+    """The components ``names``, by falling variance, of columns centred on ``means`` but not scaled.
 
     Null, NaN and infinite values count as 0. Each axis points so that its largest loading is
-    positive, which makes the components repeatable.
+    positive, which makes the components repeatable. Fewer than two rows have no axes and give 0.
     """
 
-    columns: tuple[str, ...]
-    means: tuple[float, ...]
-    axes: np.ndarray
+    names: tuple[str, ...]
+    means: Mapping[str, float]
+    model: PCAModel | None
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], count: int) -> PrincipalComponents:
         """Fit ``count`` components on all of ``rows``."""
-        filled = _filled(rows, columns)
-        row_count, *means = filled.agg(F.count("*"), *[F.avg(name) for name in columns]).first()
-        means = [mean or 0.0 for mean in means]
-        if row_count < 2:
-            return cls(tuple(columns), tuple(means), np.eye(count, len(columns)))
-        centred = F.array(*[F.col(name) - mean for name, mean in zip(columns, means)])
-        vectors = filled.select(array_to_vector(centred).alias("centred"))
-        axes = PCA(k=count, inputCol="centred").fit(vectors).pc.toArray().T
-        largest = np.take_along_axis(axes, np.abs(axes).argmax(axis=1, keepdims=True), axis=1)
-        return cls(tuple(columns), tuple(means), axes * np.sign(largest))
-
-    @property
-    def names(self) -> list[str]:
-        """The columns that ``project`` adds."""
-        return [f"pc{number}" for number in range(len(self.axes))]
+        row_count, *averages = rows.agg(F.count("*"), *map(F.avg, map(_filled, columns))).first()
+        means = dict(zip(columns, averages))
+        pca = PCA(k=count, inputCol="_centred", outputCol="_components")
+        model = pca.fit(_add_centred(rows, means)) if row_count > 1 else None
+        return cls(tuple(f"pc{number}" for number in range(count)), means, model)
 
     def project(self, rows: DataFrame) -> DataFrame:
-        """Swap the fitted columns for the components, computed as plain column arithmetic."""
-        centred = [f"(`{name}` - {mean!r}D)" for name, mean in zip(self.columns, self.means)]
-        components = {
-            name: F.expr(" + ".join(f"{term} * {weight!r}D" for term, weight in zip(centred, axis)))
-            for name, axis in zip(self.names, self.axes.tolist())
-        }
-        return _filled(rows, self.columns).withColumns(components).drop(*self.columns)
-
-
-def _filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.coalesce(finite(name), F.lit(0.0)) for name in columns})
+        """Swap the fitted columns for the components."""
+        kept = [name for name in rows.columns if name not in self.means]
+        if self.model is None:
+            return rows.select(*kept, *[F.lit(0.0).alias(name) for name in self.names])
+        signs = [1 if max(axis, key=abs) > 0 else -1 for axis in self.model.pc.toArray().T]
+        values = F.col("_components")
+        return (
+            self.model.transform(_add_centred(rows, self.means))
+            .withColumn("_components", vector_to_array(values))
+            .select(*kept, *[(values[at] * signs[at]).alias(n) for at, n in enumerate(self.names)])
+        )
+
+
+def _filled(column: str) -> Column:
+    return F.coalesce(finite(column), F.lit(0.0))
+
+
+def _add_centred(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
+    centred = F.array(*[_filled(name) - mean for name, mean in means.items()])
+    return rows.withColumn("_centred", array_to_vector(centred))

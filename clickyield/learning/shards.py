@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
+from clickyield import folders
 from clickyield.learning.binning import BINS, Binning
 from clickyield.learning.trees import MAX_TICKS, Tree
 
@@ -168,6 +169,8 @@ class SpreadShards:
 
         packed = rows.mapInArrow(pack, "shard binary").rdd.map(lambda row: pickle.loads(row.shard))
         self._cached: list[RDD] = [packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+        self._checkpointed: list[RDD] = []
+        self._spark = rows.sparkSession
         self._newest_trees: list[Mapping[int, Tree]] = []
         self._width = shards_per_member
         self._refreshes = 0
@@ -197,9 +200,10 @@ class SpreadShards:
         self._refreshes += 1
         if self._refreshes % _REFRESHES_PER_CHECKPOINT == 0:
             self._cached[-1].checkpoint()
+            self._checkpointed.append(self._cached[-1])
 
     def close(self) -> None:
-        """Free the executors' memory."""
+        """Free the executors' memory and the checkpoint's space."""
         self._release(keep=0)
 
     def _current(self, members: set[int]) -> RDD:
@@ -212,6 +216,8 @@ class SpreadShards:
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            folders.remove_checkpoint(self._spark, self._checkpointed.pop(0))
 
 
 def _into_fewer(width: int, part: tuple) -> tuple:

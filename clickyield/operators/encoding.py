@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickyield.functions.keys import level_text
+from clickyield.functions.keys import hash_bucket, level_text
 from clickyield.operators.skew import Lookup
 from clickyield.session import in_parallel
 from clickyield.workspace import materialize
@@ -15,6 +15,8 @@ from clickyield.workspace import materialize
 RARE_LEVEL = "-1"
 CHANNEL_CROSSES = {f"channel_{code}": ("channel", code) for code in ("app", "device", "os")}
 
+_RANKING_BUCKETS = 1024
+
 
 def add_channel_crosses(rows: DataFrame) -> DataFrame:
     """Add the channel paired with app, device and os, as text such as ``7_nan``."""
@@ -32,13 +34,14 @@ def count_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def top_levels(rows: DataFrame, columns: Sequence[str], keep: int) -> DataFrame:
     """Each column's ``keep`` most frequent levels as text; ties go to the text that sorts first."""
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("click_count"), "level")
-    return (
-        count_codes(rows, columns)
-        .select("column_name", level_text("code").alias("level"), "click_count")
-        .withColumn("frequency_rank", F.row_number().over(by_frequency))
-        .where(F.col("frequency_rank") <= keep)
+    levels = count_codes(rows, columns).select(
+        "column_name", level_text("code").alias("level"), "click_count"
     )
+    # Ranking within buckets first keeps a column with very many levels out of a single task.
+    for scope in (["column_name", hash_bucket(F.col("level"), _RANKING_BUCKETS)], ["column_name"]):
+        rank = F.row_number().over(Window.partitionBy(*scope).orderBy(F.desc("click_count"), "level"))
+        levels = levels.withColumn("frequency_rank", rank).where(F.col("frequency_rank") <= keep)
+    return levels
 
 
 def pool_rare_levels(rows: DataFrame, columns: Sequence[str], keep: int) -> DataFrame:

@@ -11,16 +11,15 @@ routes give the same values.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.operators.ordering import SLICE, Slices
 from clickyield.operators.skew import Lookup, hot_keys
 from clickyield.operators.statistics import (
-    DISTINCT_STATISTICS,
+    UNPLACED,
     Feature,
     all_present,
     by_keys,
@@ -29,13 +28,11 @@ from clickyield.operators.statistics import (
     sequence_value,
     slice_summary,
 )
+from clickyield.operators.windows import add_by_windows
 from clickyield.schemas import require_columns
 from clickyield.session import in_parallel
 from clickyield.workspace import materialize
 
-# An extra key of every sequence: null, like any missing key, on rows that the order cannot place.
-_PLACED = "_placed"
-
 
 def add_features(
     rows: DataFrame,
@@ -51,7 +48,7 @@ def add_features(
     """
     check_features(rows, features, order)
     columns = [*rows.columns, *(feature.name for feature in features)]
-    source = rows.withColumn(_PLACED, F.when(all_present(order), True))
+    source = rows.withColumn(UNPLACED, ~all_present(order))
     anchored = [feature for feature in features if anchor and set(anchor) <= set(feature.keys)]
     others = [feature for feature in features if feature not in anchored]
     widened = _add_anchored(source, anchored, order, anchor) if anchored else source
@@ -92,42 +89,13 @@ def _add_anchored(
 ) -> DataFrame:
     hot = hot_keys(rows, anchor)
     if not hot:
-        return _add_by_windows(rows, features, order, anchor)
+        return add_by_windows(rows, features, order, anchor)
     is_hot = F.xxhash64(*anchor).isin(list(hot))
     hot_rows = materialize(rows.where(is_hot))
-    ordinary = _add_by_windows(rows.where(~is_hot), features, order, anchor)
+    ordinary = add_by_windows(rows.where(~is_hot), features, order, anchor)
     return ordinary.unionByName(_add_without_gathering(hot_rows, hot_rows, features, order))
 
 
-def _add_by_windows(
-    rows: DataFrame, features: Sequence[Feature], order: Sequence[str], anchor: Sequence[str]
-) -> DataFrame:
-    """Compute all features after one shuffle by ``anchor``."""
-    by_sort: dict[tuple[str, ...], dict[str, Column]] = defaultdict(dict)
-    results = []
-    for feature in features:
-        keys = tuple(dict.fromkeys([*anchor, *feature.keys]))
-        group = Window.partitionBy(*keys)
-        if feature.is_sequence:
-            keys += (_PLACED,)
-            window = Window.partitionBy(*keys).orderBy(*order)
-            by_sort[(*keys, *order)][feature.name] = sequence_value(feature, window)
-        elif feature.statistic in DISTINCT_STATISTICS:
-            rank = F.dense_rank().over(group.orderBy(feature.column))
-            has_null = F.max(F.isnull(feature.column).cast("long")).over(group)
-            by_sort[(*keys, feature.column)][feature.name] = rank
-            by_sort[keys][feature.name] = F.max(feature.name).over(group) - has_null
-        else:
-            by_sort[keys][feature.name] = group_value(feature, group)
-        results.append(F.when(all_present(keys), F.col(feature.name)).alias(feature.name))
-
-    widened = rows.repartition(*anchor)
-    # In reverse order every sort comes before its own prefixes, which then need no sort at all.
-    for sort in sorted(by_sort, reverse=True):
-        widened = widened.withColumns(by_sort[sort])
-    return widened.select(*rows.columns, *results)
-
-
 def _add_without_gathering(
     rows: DataFrame, source: DataFrame, features: Sequence[Feature], order: Sequence[str]
 ) -> DataFrame:
@@ -147,10 +115,9 @@ def _add_by_slices(
     slices = Slices.of(source, order)
     rows, source = slices.assign(rows), slices.assign(source)
     for keys, group in by_keys(features).items():
-        keys += (_PLACED,)
-        present = all_present(keys)
+        present = all_present(keys) & ~F.col(UNPLACED)
         across = Window.partitionBy(*keys).orderBy(SLICE)
-        within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+        within = Window.partitionBy(*keys, SLICE).orderBy(UNPLACED, *order)
         carried = (
             source.where(present)
             .groupBy(*keys, SLICE)

@@ -29,9 +29,14 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class Slices:
-    """Consecutive ranges of an order. Every slice but the last ends on a row listed in ``ends``."""
+    """Consecutive ranges of an order.
+
+    ``place`` is a row's order columns as one value, and ``ends`` lists the places of the rows on
+    which all slices but the last one end.
+    """
 
     order: tuple[str, ...]
+    place: Column
     ends: Column
     end_count: int
 
@@ -50,25 +55,24 @@ class Slices:
         stride = max(1, min(_SAMPLES_PER_SLICE, row_count // wanted))
         keys = rows.select(*order)
         sample = keys.sample(min(1.0, wanted * stride / max(row_count, 1)), seed=0)
-        ends = F.filter(
-            F.sort_array(F.collect_set(F.struct(*order))), lambda _, at: at % stride == stride - 1
-        )
+        place = F.struct(*order).cast(keys.schema.toNullable())
+        ends = F.filter(F.sort_array(F.collect_set(place)), lambda _, at: at % stride == stride - 1)
         text, count = sample.agg(F.to_json(ends, _EXACT_TIMES), F.size(ends)).first()
         literal = F.from_json(F.lit(text), T.ArrayType(keys.schema), _EXACT_TIMES)
-        return cls(tuple(order), literal, count)
+        return cls(tuple(order), place, literal, count)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, found by binary search; it never falls as the order rises."""
-        rows = rows.withColumns({"_order": F.struct(*self.order), SLICE: F.lit(0)})
+        rows = rows.withColumns({"_place": self.place, SLICE: F.lit(0)})
         for bit in reversed(range(self.end_count.bit_length())):
             step = 1 << bit
-            beyond = F.col("_order") > F.get(self.ends, F.col(SLICE) + (step - 1))
+            beyond = F.col("_place") > F.get(self.ends, F.col(SLICE) + (step - 1))
             rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(beyond, step).otherwise(0))
-        return rows.drop("_order")
+        return rows.drop("_place")
 
     def ends_slice(self) -> Column:
         """Whether an assigned row is the one on which its slice ends."""
-        return F.struct(*self.order).eqNullSafe(F.get(self.ends, F.col(SLICE)))
+        return self.place.eqNullSafe(F.get(self.ends, F.col(SLICE)))
 
 
 def sum_before(value: str | Column, window: WindowSpec) -> Column:
@@ -107,15 +111,15 @@ def number_rows(
 
 
 def add_earlier_totals(
-    rows: DataFrame, keys: Sequence[str], slices: Slices, totals: Mapping[str, Column]
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add, under each name in ``totals``, the sum of its value over the group's earlier rows.
 
-    The keys must not be null, and the order of ``slices`` must be unique within a group.
+    The rows must have been assigned to slices of ``order``, which is unique within a group. The keys
+    must not be null.
     """
-    sliced = slices.assign(rows)
     across = Window.partitionBy(*keys).orderBy(SLICE)
-    within = Window.partitionBy(*keys, SLICE).orderBy(*slices.order)
+    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
     carried = (
         sliced.groupBy(*keys, SLICE)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])

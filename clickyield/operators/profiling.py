@@ -37,8 +37,9 @@ def frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(F.col("code").isNotNull())
         .withColumn("rarity", -F.col("click_count"))
     )
-    slices = Slices.of(counts, ["rarity", "code"])
-    return add_earlier_totals(counts, ["column_name"], slices, {"ahead": F.lit(1)}).select(
+    order = ["rarity", "code"]
+    sliced = Slices.of(counts, order).assign(counts)
+    return add_earlier_totals(sliced, ["column_name"], order, {"ahead": F.lit(1)}).select(
         "column_name", "code", "click_count", (F.col("ahead") + 1).alias("frequency_rank")
     )
 

@@ -14,6 +14,9 @@ DISTINCT_STATISTICS = ("distinct", "approx_distinct")
 GROUP_STATISTICS = ("count", "mean", "variance", "skewness", *DISTINCT_STATISTICS)
 SEQUENCE_STATISTICS = ("position", "next_gap", "previous_gap")
 
+# Marks rows with a null in the order. They sort last and take no part in sequences.
+UNPLACED = "_unplaced"
+
 _SKETCH_BITS = 14
 _ROUNDING_NOISE = 1e-9
 
@@ -107,7 +110,7 @@ def group_value(feature: Feature, group: WindowSpec | None = None) -> Column:
 
 
 def sequence_value(feature: Feature, window: WindowSpec, carried: Column | None = None) -> Column:
-    """A sequence statistic over an ordered window.
+    """A sequence statistic over a window ordered by ``UNPLACED`` and then the rows' order.
 
     ``carried`` is what ``carry_value`` found beyond the window, if that holds only part of a group.
     """
@@ -117,7 +120,8 @@ def sequence_value(feature: Feature, window: WindowSpec, carried: Column | None
     value = F.col(feature.column)
     beyond = F.lit(feature.horizon) if carried is None else carried
     if feature.statistic == "next_gap":
-        return F.call_function("lead", value, F.lit(1), beyond).over(window) - value
+        placed = F.when(F.col(UNPLACED), beyond).otherwise(value)
+        return F.call_function("lead", placed, F.lit(1), beyond).over(window) - value
     return value - F.call_function("lag", value, F.lit(1), beyond).over(window)
 
 

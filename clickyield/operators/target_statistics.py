@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickyield.functions.keys import level_text
 from clickyield.functions.scores import is_labelled
 from clickyield.operators.encoding import CHANNEL_CROSSES
-from clickyield.operators.ordering import Slices, add_earlier_totals
+from clickyield.operators.ordering import SLICE, Slices, add_earlier_totals
 from clickyield.operators.skew import Lookup
 from clickyield.schemas import CATEGORIES, LABEL
 from clickyield.session import in_parallel
@@ -37,10 +37,11 @@ def ordered_statistics(
     """Per labelled row, its ``identity`` and the statistics of the rows with a smaller one."""
     labelled = training.where(is_labelled())
     count, prior = labelled.agg(F.count("*"), F.avg(LABEL)).first()
+    sliced = Slices.of(labelled, [identity], count).assign(labelled)
     earlier = add_earlier_totals(
-        _levels(labelled, categories, identity, LABEL),
+        _levels(sliced, categories, identity, SLICE, LABEL),
         ["category_no", "level"],
-        Slices.of(labelled, [identity], count),
+        [identity],
         {"row_count": F.lit(1), "positives": F.col(LABEL)},
     )
     statistic = (F.col("positives") + F.lit(prior).cast("double")) / (F.col("row_count") + 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -58,5 +59,8 @@ def in_parallel(
 ) -> list[Result]:
     """Submit the Spark jobs of independent ``items`` side by side; results keep their order."""
     with ThreadPoolExecutor(at_once) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [call.result() for call in calls]

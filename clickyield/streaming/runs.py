@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickyield import folders
+from clickyield.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class StreamRun:
         number = max(earlier) + self.fresh if earlier else 0
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.foreachBatch(handle)
+            stream.writeStream.foreachBatch(scratch_scope()(handle))
             .outputMode(mode)
             .option("checkpointLocation", f"{checkpoints}/{number}")
             .trigger(**trigger)

@@ -9,6 +9,9 @@ import io
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickyield import folders
 
+_scope: ContextVar[list[folders.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _shipped_to: set[str] = set()
 
 
@@ -33,10 +37,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    folder = f"{checkpoint_root(spark)}/clickyield-{uuid.uuid4().hex}"
-    folders.make_temporary(spark, folder)
-    return folder
+    """A new, empty shared folder that lasts until the application or the ``scratch_scope`` ends."""
+    folder = folders.TemporaryFolder(spark, checkpoint_root(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes, so that a long-lived job does not pile them up."""
+    made: list[folders.TemporaryFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from clickyield import cli, folders, workspace
+from clickyield.session import in_parallel
 from tests.building import with_settings
 
 
@@ -42,6 +43,9 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         workspace.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        folders.make_temporary(spark, str(tmp_path))
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    kept = workspace.scratch_folder(spark)
+    with workspace.scratch_scope():
+        made = in_parallel(spark, workspace.scratch_folder, [spark, spark])
+        assert all(folders.exists(spark, folder) for folder in made)
+    assert [folders.exists(spark, folder) for folder in (kept, *made)] == [True, False, False]
