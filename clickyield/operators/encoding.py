@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.functions.keys import hash_bucket, level_text
-from clickyield.operators.skew import Lookup
+from clickyield.operators.skew import Lookup, attach_all
 from clickyield.session import in_parallel
 from clickyield.workspace import materialize
 
@@ -99,6 +99,4 @@ def _look_up(rows: DataFrame, columns: Sequence[str], levels: DataFrame, value:
         )
         return Lookup.of(table, [f"_{name}_level"], keyed)
 
-    for lookup in in_parallel(rows.sparkSession, build, columns):
-        keyed = lookup.attach(keyed)
-    return keyed
+    return attach_all(keyed, in_parallel(rows.sparkSession, build, columns))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.operators.ordering import SLICE, Slices
-from clickyield.operators.skew import Lookup, hot_keys
+from clickyield.operators.skew import attach_all, hot_keys, store_lookups
 from clickyield.operators.statistics import (
     UNPLACED,
     Feature,
@@ -25,12 +25,12 @@ from clickyield.operators.statistics import (
     by_keys,
     carry_value,
     group_value,
+    is_defined,
     sequence_value,
     slice_summary,
 )
 from clickyield.operators.windows import add_by_windows
 from clickyield.schemas import require_columns
-from clickyield.session import in_parallel
 from clickyield.workspace import materialize
 
 
@@ -52,7 +52,7 @@ def add_features(
     anchored = [feature for feature in features if anchor and set(anchor) <= set(feature.keys)]
     others = [feature for feature in features if feature not in anchored]
     widened = _add_anchored(source, anchored, order, anchor) if anchored else source
-    return _add_without_gathering(widened, source, others, order).select(*columns)
+    return _add_from_summaries(widened, source, others, order).select(*columns)
 
 
 def group_table(rows: DataFrame, keys: Sequence[str], features: Sequence[Feature]) -> DataFrame:
@@ -66,9 +66,8 @@ def add_context_features(
 ) -> DataFrame:
     """Add group statistics of the ``context`` rows to ``rows``; null where it lacks the group."""
     check_features(context, features, order=())
-    for lookup in _group_lookups(context, features, rows):
-        rows = lookup.attach(rows)
-    return rows
+    tables = {keys: group_table(context, keys, group) for keys, group in by_keys(features).items()}
+    return attach_all(rows, store_lookups(tables, rows))
 
 
 def check_features(rows: DataFrame, features: Sequence[Feature], order: Sequence[str]) -> None:
@@ -93,49 +92,39 @@ def _add_anchored(
     is_hot = F.xxhash64(*anchor).isin(list(hot))
     hot_rows = materialize(rows.where(is_hot))
     ordinary = add_by_windows(rows.where(~is_hot), features, order, anchor)
-    return ordinary.unionByName(_add_without_gathering(hot_rows, hot_rows, features, order))
+    return ordinary.unionByName(_add_from_summaries(hot_rows, hot_rows, features, order))
 
 
-def _add_without_gathering(
+def _add_from_summaries(
     rows: DataFrame, source: DataFrame, features: Sequence[Feature], order: Sequence[str]
 ) -> DataFrame:
     """Compute features for groups of any size. ``source`` is a cheap scan of the same rows."""
-    sequences = [feature for feature in features if feature.is_sequence]
-    groups = [feature for feature in features if not feature.is_sequence]
-    if sequences:
-        rows = _add_by_slices(rows, source, sequences, order)
-    for lookup in _group_lookups(source, groups, source):
-        rows = lookup.attach(rows)
-    return rows
+    groups = by_keys(feature for feature in features if not feature.is_sequence)
+    sequences = by_keys(feature for feature in features if feature.is_sequence)
+    tables = {keys: group_table(source, keys, group) for keys, group in groups.items()}
+    if not sequences:
+        return attach_all(rows, store_lookups(tables, source))
 
-
-def _add_by_slices(
-    rows: DataFrame, source: DataFrame, features: Sequence[Feature], order: Sequence[str]
-) -> DataFrame:
     slices = Slices.of(source, order)
-    rows, source = slices.assign(rows), slices.assign(source)
-    for keys, group in by_keys(features).items():
-        present = all_present(keys) & ~F.col(UNPLACED)
-        across = Window.partitionBy(*keys).orderBy(SLICE)
-        within = Window.partitionBy(*keys, SLICE).orderBy(UNPLACED, *order)
-        carried = (
-            source.where(present)
-            .groupBy(*keys, SLICE)
-            .agg(*[slice_summary(one, order).alias(one.name) for one in group])
-            .withColumns({one.name: carry_value(one, F.col(one.name), across) for one in group})
-        )
-        values = {
-            one.name: F.when(present, sequence_value(one, within, F.col(one.name))) for one in group
-        }
-        rows = rows.join(carried, [*keys, SLICE], "left").withColumns(values)
-    return rows.drop(SLICE)
-
-
-def _group_lookups(source: DataFrame, features: Sequence[Feature], rows: DataFrame) -> list[Lookup]:
-    """The stored group tables of ``source``, ready to be attached to ``rows``."""
-    gathered = by_keys(features)
-
-    def build(keys: tuple[str, ...]) -> Lookup:
-        return Lookup.of(materialize(group_table(source, keys, gathered[keys])), keys, rows)
-
-    return in_parallel(source.sparkSession, build, gathered)
+    source = slices.assign(source)
+    carries = {(SLICE, *k): _carry_table(source, k, group, order) for k, group in sequences.items()}
+    lookups = store_lookups(carries | tables, source)
+    rows = slices.gather(attach_all(slices.assign(rows), lookups[: len(carries)]))
+    for keys, group in sequences.items():
+        within = Window.partitionBy(SLICE, *keys).orderBy(UNPLACED, *order)
+        values = {one: sequence_value(one, within, F.col(one.name)) for one in group}
+        rows = rows.withColumns({one.name: F.when(is_defined(one), values[one]) for one in group})
+    return attach_all(rows.drop(SLICE), lookups[len(carries) :])
+
+
+def _carry_table(
+    sliced: DataFrame, keys: Sequence[str], features: Sequence[Feature], order: Sequence[str]
+) -> DataFrame:
+    """Per group and slice, what each of the sequences needs from the group's other slices."""
+    across = Window.partitionBy(*keys).orderBy(SLICE)
+    return (
+        sliced.where(is_defined(features[0]))
+        .groupBy(SLICE, *keys)
+        .agg(*[slice_summary(one, order).alias(one.name) for one in features])
+        .withColumns({one.name: carry_value(one, F.col(one.name), across) for one in features})
+    )

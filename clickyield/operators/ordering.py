@@ -19,7 +19,7 @@ SLICE = "_slice"
 
 _MAX_SLICES = 2**16
 _TARGET_SLICE_ROWS = 2_000_000
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -65,11 +65,20 @@ class Slices:
         """Add the ``SLICE`` column, found by binary search; it never falls as the order rises."""
         rows = rows.withColumns({"_place": self.place, SLICE: F.lit(0)})
         for bit in reversed(range(self.end_count.bit_length())):
-            step = 1 << bit
-            beyond = F.col("_place") > F.get(self.ends, F.col(SLICE) + (step - 1))
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(beyond, step).otherwise(0))
+            number, step = F.col(SLICE), 1 << bit
+            beyond = F.col("_place") > F.get(self.ends, number.bitwiseOR(step - 1))
+            rows = rows.withColumn(SLICE, number.bitwiseOR(F.when(beyond, step).otherwise(0)))
         return rows.drop("_place")
 
+    def gather(self, sliced: DataFrame) -> DataFrame:
+        """Deal whole slices out to tasks in turn, ready for any window that partitions by slice.
+
+        The number of tasks is fixed: copies compress so well that sizing by bytes would merge them.
+        """
+        count = self.end_count + 1
+        tasks = max(shuffle_partitions(sliced.sparkSession), count // _SLICES_PER_PARTITION)
+        return sliced.repartitionById(min(tasks, count), SLICE)
+
     def ends_slice(self) -> Column:
         """Whether an assigned row is the one on which its slice ends."""
         return self.place.eqNullSafe(F.get(self.ends, F.col(SLICE)))
@@ -94,7 +103,8 @@ def number_rows(
     Slices outside the range are dropped before the shuffle.
     """
     stop = 2**63 - 1 if stop is None else stop
-    sliced = Slices.of(rows, order, row_count).assign(rows)
+    slices = Slices.of(rows, order, row_count)
+    sliced = slices.assign(rows)
     offsets = (
         sliced.groupBy(SLICE)
         .agg(F.count("*").alias("_rows"))
@@ -104,7 +114,7 @@ def number_rows(
     number = F.col("_offset") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)) - 1
     # There is one offset per slice, and the number of slices is capped.
     return (
-        sliced.join(F.broadcast(offsets), SLICE)
+        slices.gather(sliced.join(F.broadcast(offsets), SLICE))
         .select(number.alias(name), *rows.columns)
         .where((F.col(name) >= start) & (F.col(name) < stop))
     )
@@ -139,10 +149,10 @@ def add_preceding_row(rows: DataFrame, slices: Slices, copies: Mapping[str, str]
     must come from a table with exactly these rows, and their order must be unique.
     """
     hops = F.when(slices.ends_slice(), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    window = Window.partitionBy(F.col(SLICE) + F.col("_hop")).orderBy(*slices.order)
+    sent = slices.assign(rows).withColumn("_hop", F.explode_outer(hops))
+    window = Window.partitionBy(SLICE).orderBy(*slices.order)
     return (
-        slices.assign(rows)
-        .withColumn("_hop", F.explode_outer(hops))
+        slices.gather(sent.withColumn(SLICE, F.col(SLICE) + F.col("_hop")))
         .withColumns({name: F.lag(column).over(window) for name, column in copies.items()})
         .where(F.col("_hop") == 0)
         .drop(SLICE, "_hop")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.session import setting, shuffle_partitions
+from clickyield.session import in_parallel, setting, shuffle_partitions
+from clickyield.workspace import materialize
 
 _MAX_HOT_KEYS = 2**14
 _SAMPLED_ROWS_PER_HOT_KEY = 200
@@ -86,3 +87,17 @@ class Lookup:
             "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
         return scattered.join(repeated.hint("merge"), [*self.keys, "_salt"], "left")
+
+
+def store_lookups(tables: Mapping[tuple[str, ...], DataFrame], rows: DataFrame) -> list[Lookup]:
+    """Compute and measure tables, given by their keys, side by side, to be attached to ``rows``."""
+    return in_parallel(
+        rows.sparkSession, lambda keys: Lookup.of(materialize(tables[keys]), keys, rows), tables
+    )
+
+
+def attach_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Attach the lookups one after the other."""
+    for lookup in lookups:
+        rows = lookup.attach(rows)
+    return rows

@@ -83,6 +83,12 @@ def all_present(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")
 
 
+def is_defined(feature: Feature) -> Column:
+    """Whether a row belongs to a group of the feature, and for a sequence has a place in it."""
+    has_keys = all_present(feature.keys)
+    return has_keys & ~F.col(UNPLACED) if feature.is_sequence else has_keys
+
+
 def group_value(feature: Feature, group: WindowSpec | None = None) -> Column:
     """A group statistic as an aggregate, or over the window ``group`` (distinct counts aside)."""
 
@@ -130,7 +136,7 @@ def slice_summary(feature: Feature, order: Sequence[str]) -> Column:
     if feature.statistic == "position":
         return F.count("*")
     pick = F.min_by if feature.statistic == "next_gap" else F.max_by
-    return pick(feature.column, F.struct(*order))
+    return pick(feature.column, order[0] if len(order) == 1 else F.struct(*order))
 
 
 def carry_value(feature: Feature, summary: Column, slices: WindowSpec) -> Column:

@@ -17,7 +17,7 @@ from clickyield.functions.keys import level_text
 from clickyield.functions.scores import is_labelled
 from clickyield.operators.encoding import CHANNEL_CROSSES
 from clickyield.operators.ordering import SLICE, Slices, add_earlier_totals
-from clickyield.operators.skew import Lookup
+from clickyield.operators.skew import Lookup, attach_all
 from clickyield.schemas import CATEGORIES, LABEL
 from clickyield.session import in_parallel
 
@@ -79,10 +79,9 @@ def add_scoring_statistics(rows: DataFrame, totals: DataFrame, categories: Categ
         )
         return Lookup.of(table, [f"_{name}_level"], keyed)
 
-    for lookup in in_parallel(rows.sparkSession, build, categories):
-        keyed = lookup.attach(keyed)
+    found = attach_all(keyed, in_parallel(rows.sparkSession, build, categories))
     filled = [F.coalesce(name, prior).alias(name) for name in statistic_names(categories)]
-    return keyed.select(*rows.columns, *filled)
+    return found.select(*rows.columns, *filled)
 
 
 def _levels(rows: DataFrame, categories: Categories, *kept: str) -> DataFrame:

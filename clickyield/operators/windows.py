@@ -12,8 +12,8 @@ from clickyield.operators.statistics import (
     DISTINCT_STATISTICS,
     UNPLACED,
     Feature,
-    all_present,
     group_value,
+    is_defined,
     sequence_value,
 )
 
@@ -28,12 +28,8 @@ def add_by_windows(
         keys = tuple(dict.fromkeys([*anchor, *columns]))
         return groupings.setdefault(frozenset(keys), _Grouping(keys))
 
-    results = []
     for feature in features:
         grouping(feature.keys).features.append(feature)
-        defined = all_present(feature.keys)
-        defined = defined & ~F.col(UNPLACED) if feature.is_sequence else defined
-        results.append(F.when(defined, F.col(feature.name)).alias(feature.name))
     for feature in features:
         if feature.statistic in DISTINCT_STATISTICS and feature.column not in feature.keys:
             grouping(feature.inputs).marks.append(feature)
@@ -41,6 +37,7 @@ def add_by_windows(
     widened = rows.repartition(*anchor)
     for one in _finest_first(list(groupings.values())):
         widened = one.apply(widened, order)
+    results = [F.when(is_defined(one), F.col(one.name)).alias(one.name) for one in features]
     return widened.select(*rows.columns, *results)
 
 

@@ -41,7 +41,15 @@ UNION ALL
 (SELECT 'test', click_id, {CLICK} FROM test_clicks ORDER BY click_id LIMIT 1000)
 """
 
-TAIL_HOLDOUT_SPLIT = f"WITH {LOGS_WITH_HOLDOUT} SELECT split, id, click_time, is_attributed FROM cut"
+PREPARED_HEAD_EXTRACT = f"""
+WITH {PREPARED}
+SELECT * FROM prepared QUALIFY row_number() OVER (PARTITION BY split ORDER BY id) <= 10000
+"""
+
+TAIL_HOLDOUT_SPLIT = f"""
+WITH {LOGS_WITH_HOLDOUT}
+SELECT split, id, click_time, is_attributed FROM cut
+"""
 
 PROMOTED_CLICKS = f"""
 WITH {_RUN_A}

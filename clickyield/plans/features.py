@@ -11,6 +11,7 @@ from clickyield.functions.scores import is_labelled
 from clickyield.operators import recipes
 from clickyield.operators.features import add_context_features
 from clickyield.operators.ordering import Slices, add_preceding_row
+from clickyield.operators.profiling import narrow
 from clickyield.operators.recipes import PHONE, PHONE_APP, SECOND
 from clickyield.operators.stacking import FILE_ORDER, TIME_ORDER, union_all
 from clickyield.operators.statistics import Feature
@@ -47,6 +48,19 @@ def standard_features(
     return write_table(table, f"{output_folder(spark, output_dir)}/standard_features", "split")
 
 
+def narrowed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the standard predictors with 32-bit features, at half the width of the full table.
+
+    A count or gap that does not fit fails the job instead of wrapping around.
+    """
+    types = {
+        feature.name: "float" if feature.statistic in ("mean", "variance") else "int"
+        for feature in recipes.STANDARD_FEATURES
+    }
+    features = recipes.add_standard_predictors(read_logs(spark, data_dir))
+    return narrow(features, types).select("split", "id", *recipes.STANDARD_PREDICTORS, LABEL)
+
+
 def extended_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -167,3 +167,10 @@ def test_multi_gap_tables_load_as_prepared_tables(spark, odd_dir, tmp_path):
     table = features.multi_gap_features(spark, odd_dir, output_dir=str(tmp_path), holdout_rows=7)
     assert table.where("split = 'valid'").count() == 7
     assert_same_rows(read_prepared(spark, f"{tmp_path}/prepared"), table)
+
+
+def test_narrowed_features_keep_their_values(spark, odd_dir):
+    narrowed = features.narrowed_features(spark, odd_dir)
+    expected = connect(odd_dir).sql(f"{features_sql.STANDARD_FEATURES} ORDER BY split, id")
+    assert {kind for _, kind in narrowed.dtypes[2:]} == {"int", "float"}
+    assert rows_of(narrowed) == [pytest.approx(row, rel=1e-7) for row in expected.fetchall()]
