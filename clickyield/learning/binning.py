@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.functions.keys import MISSING_LEVEL
@@ -20,8 +20,6 @@ BINS = 256
 MISSING_BIN = 0
 RARE_BIN = 1
 
-_QUANTILE_ACCURACY = 1000
-
 
 @dataclass(frozen=True)
 class Binning:
@@ -50,11 +48,12 @@ class Binning:
         for row, name, column in zip(bins, self.predictors.names, columns):
             values = column.to_numpy(zero_copy_only=False).astype(np.float64)
             cuts = np.array([*self.cuts[name], np.nan])
-            place = np.searchsorted(cuts[:-1], values)
             if name in self.predictors.categories:
+                place = np.searchsorted(cuts[:-1], values)
                 row[:] = np.where(cuts[place] == values, place + RARE_BIN + 1, RARE_BIN)
             else:
-                row[:] = place + MISSING_BIN + 1
+                # At 32 bits, rounding noise in a mean or variance does not move it across an edge.
+                row[:] = np.searchsorted(cuts[:-1], values.astype(np.float32)) + MISSING_BIN + 1
             row[np.isnan(values)] = MISSING_BIN
         return bins
 
@@ -70,8 +69,22 @@ def _frequent_codes(rows: DataFrame, columns: Sequence[str], keep: int) -> dict[
 
 
 def _quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
-    if not columns:
-        return {}
-    shares = F.expr(f"array({', '.join(f'{step} / {bins}' for step in range(1, bins))})")
-    quantiles = [F.percentile_approx(finite(name), shares, _QUANTILE_ACCURACY) for name in columns]
-    return {name: sorted(set(edges or ())) for name, edges in zip(columns, rows.agg(*quantiles).first())}
+    """Each column's exact quantiles, which unlike estimated ones do not depend on row order."""
+    edges: dict[str, list[float]] = {name: [] for name in columns}
+    if columns:
+        column = Window.partitionBy("name")
+        total, reached = (F.sum("count").over(span) for span in (column, column.orderBy("value")))
+        before = reached - F.col("count")
+        fills_bin = F.floor(reached * bins / total) > F.floor(before * bins / total)
+        edges.update(
+            rows.select(*[finite(name).cast("float").alias(name) for name in columns])
+            .unpivot([], list(columns), "name", "value")
+            .dropna()
+            .groupBy("name", "value")
+            .count()
+            .withColumn("edge", F.when(fills_bin & (reached < total), F.col("value")))
+            .groupBy("name")
+            .agg(F.sort_array(F.collect_list("edge")))
+            .collect()
+        )
+    return edges

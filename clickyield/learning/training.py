@@ -108,10 +108,10 @@ def fit_bag(
         watch.eqNullSafe(True).alias("_watched"),
     )
     used = used.where((F.col("_trains") | F.col("_watched")) & F.col("_member").isin(numbers))
-    sizes = used.groupBy("_member").count().agg(F.sum("count"), F.max("count"))
-    total, largest = sizes.fillna(1).first()
+    sizes = used.groupBy("_member").agg(F.count("*").alias("all"), F.count_if("_trains").alias("fit"))
+    largest, total = sizes.agg(F.max("all"), F.sum("fit")).fillna(0).first()
     training = used.where("_trains")
-    sample = training.where(F.col("_ticket") <= ticket_at(_ROWS_FOR_BIN_EDGES / total))
+    sample = training.where(F.col("_ticket") <= ticket_at(_ROWS_FOR_BIN_EDGES / max(total, 1)))
     binning = Binning.of(training, sample, predictors, params.number_bins)
 
     width = _shards_per_member(spark, largest, len(numbers))

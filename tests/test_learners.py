@@ -121,6 +121,12 @@ def test_sharding_does_not_change_the_trees(spark, rows, monkeypatch):
         assert_same_trees(fit(bag.repartition(5), params, members=[7, 0]), in_one_piece)
 
 
+def test_row_order_and_rounding_noise_do_not_change_the_model(rows):
+    ratios = rows.withColumn("noise", F.col("id") / 7)
+    disturbed = ratios.orderBy(F.rand(1)).withColumn("noise", F.col("noise") * (1 + 1e-15))
+    assert (scores(fit(disturbed), disturbed) == scores(fit(ratios), ratios)).all()
+
+
 def test_training_survives_the_loss_of_every_cached_shard(spark, rows, monkeypatch):
     params, real_sum = replace(PARAMS, max_rounds=5), shards.SpreadShards.sum
 
