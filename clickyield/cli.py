@@ -9,11 +9,13 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+import clickyield
 from clickyield import plans
-from clickyield.learning.params import AUC, AVERAGE_PRECISION, Metric
+from clickyield.learning.params import AUC, AVERAGE_PRECISION, BoostingParams, Metric
 from clickyield.operators.statistics import Feature
 from clickyield.session import build_session
 
@@ -30,16 +32,23 @@ def _metric(name: str) -> Metric:
     return _METRICS[name]
 
 
-# How an option is read, by the first type in its annotation.
-_OPTION_TYPES = {
-    "bool": {"action": argparse.BooleanOptionalAction},
-    "float": {"type": float},
-    "int": {"type": int},
-    "str": {},
-    "Metric": {"type": _metric},
-    "Sequence[Feature]": {"type": _feature, "nargs": "+", "metavar": "JSON"},
-    "Sequence[str]": {"nargs": "+"},
-}
+def _reading(option: inspect.Parameter) -> dict:
+    """How an option is read from text, which follows from the first type in its annotation."""
+
+    def changed_settings(text: str) -> BoostingParams:
+        return replace(option.default, **json.loads(text))
+
+    readers = {
+        "bool": {"action": argparse.BooleanOptionalAction},
+        "float": {"type": float},
+        "int": {"type": int},
+        "str": {},
+        "BoostingParams": {"type": changed_settings, "metavar": "JSON"},
+        "Metric": {"type": _metric},
+        "Sequence[Feature]": {"type": _feature, "nargs": "+", "metavar": "JSON"},
+        "Sequence[str]": {"nargs": "+"},
+    }
+    return readers[option.annotation.split(" | ")[0]]
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -56,7 +65,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword arguments as its options."""
-    parser = argparse.ArgumentParser(prog="clickyield", description="Click logs to conversion scores.")
+    parser = argparse.ArgumentParser(prog="clickyield", description=clickyield.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)
@@ -71,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
                 default=option.default,
                 required=option.name == "output_dir",
                 help=None if option.default is None else "default: %(default)s",
-                **_OPTION_TYPES[option.annotation.split(" | ")[0]],
+                **_reading(option),
             )
     return parser
 

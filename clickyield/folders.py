@@ -49,16 +49,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Read one small file."""
-    system, target = _resolve(spark, path)
-    stream = system.open(target)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
 class TemporaryFolder:
     """A new folder inside ``parent`` that is gone when the application ends."""
 
@@ -68,6 +58,11 @@ class TemporaryFolder:
         self._system.mkdirs(self._target)
         self._system.deleteOnExit(self._target)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._system.makeQualified(self._target).toUri().toString()
+
     def remove(self) -> None:
         """Remove it early."""
         self._system.delete(self._target, True)

@@ -32,7 +32,7 @@ class Binning:
     def of(
         cls, rows: DataFrame, sample: DataFrame, predictors: Predictors, number_bins: int
     ) -> Binning:
-        """Count the codes in ``rows`` and place the edges at the quantiles of a ``sample`` of them."""
+        """Count the codes in ``rows`` and place the edges at the quantiles of their ``sample``."""
         if not 2 <= number_bins < BINS:
             raise ValueError(f"a number takes 2 to {BINS - 1} bins, not {number_bins}")
         searches = [

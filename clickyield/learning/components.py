@@ -15,7 +15,7 @@ from clickyield.functions.scores import finite
 
 @dataclass(frozen=True)
 class PrincipalComponents:
-    """The components ``names``, by falling variance, of columns centred on ``means`` but not scaled.
+    """The components ``names``, by falling variance, of columns centred on ``means``, unscaled.
 
     Null, NaN and infinite values count as 0. Each axis points so that its largest loading is
     positive, which makes the components repeatable. Fewer than two rows have no axes and give 0.

@@ -35,7 +35,7 @@ def auc(labels: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> float | N
 
 
 def average_precision(labels: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> float | None:
-    """The mean, over positives, of the positive share among the rows that score at least as high."""
+    """The mean, over positives, of the positive share among rows that score at least as high."""
     negatives, positives = _classes_per_score(labels, scores, counts)[:, ::-1]
     precision = positives.cumsum() / (positives + negatives).cumsum()
     return float((positives * precision).sum() / positives.sum()) if positives.any() else None

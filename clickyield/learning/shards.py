@@ -1,4 +1,4 @@
-"""Training rows as cached shards on the executors, and the totals that tree learners ask of them."""
+"""Training rows as cached shards on the executors, and the totals that learners ask of them."""
 
 from __future__ import annotations
 
@@ -56,7 +56,10 @@ class Request:
 
 @dataclass(frozen=True)
 class Totals:
-    """Totals ``per_bin``; at the root also the ``counts`` of watched rows per ``2 * ticks + label``."""
+    """Sums ``per_bin``. For a root, also the ``counts`` of watched rows by their ``outcomes``.
+
+    An outcome is ``2 * ticks + label``.
+    """
 
     per_bin: np.ndarray
     outcomes: np.ndarray
@@ -128,7 +131,7 @@ class Shard:
         return self
 
     def _first_cells(self, request: Request) -> np.ndarray:
-        """Per row, where its node's bins begin among the totals; -1 if the node is not asked for."""
+        """Per row, where its node's bins begin among the totals; -1 if it is not asked for."""
         tree = request.tree
         if tree.depth == 0:
             return np.zeros(len(self.label), np.intp)

@@ -1,9 +1,10 @@
 """Grow the trees of a whole bag as repeated Spark aggregations.
 
-Spark shuffles the rows into shards of bounded size. For each level of a tree, one job sums gradients
-per node, predictor and bin over all shards, and the splits follow from these sums. All members of a
-bag share the same jobs. Where every member fits in one shard nothing needs adding up, so each member
-is grown in the task that holds it. The trees are the same however the rows are sharded.
+Spark shuffles the rows into shards of bounded size. For each level of a tree, one job sums
+gradients per node, predictor and bin over all shards, and the splits follow from these sums. All
+members of a bag share the same jobs. Where every member fits in one shard nothing needs adding up,
+so each member is grown in the task that holds it. The trees are the same however the rows are
+sharded.
 """
 
 from __future__ import annotations
@@ -108,7 +109,9 @@ def fit_bag(
         watch.eqNullSafe(True).alias("_watched"),
     )
     used = used.where((F.col("_trains") | F.col("_watched")) & F.col("_member").isin(numbers))
-    sizes = used.groupBy("_member").agg(F.count("*").alias("all"), F.count_if("_trains").alias("fit"))
+    sizes = used.groupBy("_member").agg(
+        F.count("*").alias("all"), F.count_if("_trains").alias("fit")
+    )
     largest, total = sizes.agg(F.max("all"), F.sum("fit")).fillna(0).first()
     training = used.where("_trains")
     sample = training.where(F.col("_ticket") <= ticket_at(_ROWS_FOR_BIN_EDGES / max(total, 1)))

@@ -81,9 +81,10 @@ class Ensemble:
         """The reverse of ``of``."""
         goes_right = np.zeros((len(self.left), BINS), np.uint8)
         goes_right[self.gain > 0] = np.unpackbits(self.right_bits, axis=-1)
-        indices = self.predictor.astype(np.intp), self.left.astype(np.intp)
+        predictor, left = self.predictor.astype(np.intp), self.left.astype(np.intp)
+        arrays = predictor, left, goes_right, self.gain, self.ticks
         for end, size, depth in zip(self.sizes.cumsum(), self.sizes, self.depths):
-            nodes = (part[end - size : end] for part in (*indices, goes_right, self.gain, self.ticks))
+            nodes = (array[end - size : end] for array in arrays)
             yield Tree(*nodes, depth)
 
     def chances(self, bins: np.ndarray) -> np.ndarray:
@@ -168,22 +169,20 @@ class TreeBag:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model, replacing one that was saved there before."""
-        manifest = f"{folder}/model.json"
-        # Emptied first, so that an interrupted save cannot be loaded as a mixture of two models.
-        folders.write_bytes(spark, manifest, b"")
-        for number, ensemble in self.members.items():
-            folders.write_bytes(spark, f"{folder}/member_{number}.npz", ensemble.to_bytes())
-        content = {**asdict(self.binning), "members": list(self.members)}
-        folders.write_bytes(spark, manifest, json.dumps(content).encode())
-        folders.write_bytes(spark, f"{folder}/_SUCCESS", b"")
+        """Write the model as a Parquet table with a row per member, replacing an earlier one."""
+        table = {
+            "member": list(self.members),
+            "ensemble": [ensemble.to_bytes() for ensemble in self.members.values()],
+            "binning": [json.dumps(asdict(self.binning))] * len(self.members),
+        }
+        folders.replacing(spark.createDataFrame(pa.table(table))).parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeBag:
         """Read what ``save`` wrote."""
-        content = json.loads(folders.read_bytes(spark, f"{folder}/model.json"))
-        members = {
-            number: Ensemble.from_bytes(folders.read_bytes(spark, f"{folder}/member_{number}.npz"))
-            for number in content["members"]
-        }
-        return cls(Binning(Predictors(**content["predictors"]), content["cuts"]), members)
+        if not folders.is_complete(spark, folder):
+            raise FileNotFoundError(f"{folder} holds no completely saved model")
+        rows = sorted(spark.read.parquet(folder).collect())
+        binning = json.loads(rows[0].binning)
+        members = {row.member: Ensemble.from_bytes(row.ensemble) for row in rows}
+        return cls(Binning(Predictors(**binning["predictors"]), binning["cuts"]), members)

@@ -65,7 +65,9 @@ class Tree:
         ticks = np.concatenate([self.ticks, np.rint(ticks).astype(np.int32).ravel()])
         return Tree(predictor, left, goes_right, gain, ticks, self.depth + bool(added))
 
-    def leaves(self, bins: np.ndarray, node: np.ndarray | None = None, depth: int = 0) -> np.ndarray:
+    def leaves(
+        self, bins: np.ndarray, node: np.ndarray | None = None, depth: int = 0
+    ) -> np.ndarray:
         """The leaf of each row in ``bins``; ``node`` may say where the rows stood at ``depth``."""
         count = bins.shape[1]
         if node is None:
@@ -144,7 +146,8 @@ def _newton_step(totals: np.ndarray, params: TreeParams) -> np.ndarray:
 
 
 def _loss_saved(totals: np.ndarray, params: TreeParams) -> np.ndarray:
-    return _shrunk_gradient(totals, params) ** 2 / (totals[CURVATURE] + (params.l2 + _MIN_CURVATURE))
+    curvature = totals[CURVATURE] + (params.l2 + _MIN_CURVATURE)
+    return _shrunk_gradient(totals, params) ** 2 / curvature
 
 
 def _best_splits(

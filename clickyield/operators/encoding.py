@@ -39,13 +39,14 @@ def top_levels(rows: DataFrame, columns: Sequence[str], keep: int) -> DataFrame:
     )
     # Ranking within buckets first keeps a column with very many levels out of a single task.
     for scope in (["column_name", hash_bucket(F.col("level"), _RANKING_BUCKETS)], ["column_name"]):
-        rank = F.row_number().over(Window.partitionBy(*scope).orderBy(F.desc("click_count"), "level"))
+        by_frequency = Window.partitionBy(*scope).orderBy(F.desc("click_count"), "level")
+        rank = F.row_number().over(by_frequency)
         levels = levels.withColumn("frequency_rank", rank).where(F.col("frequency_rank") <= keep)
     return levels
 
 
 def pool_rare_levels(rows: DataFrame, columns: Sequence[str], keep: int) -> DataFrame:
-    """Turn the columns into text, with ``-1`` for every level outside the ``keep`` most frequent."""
+    """Turn the columns into text, with ``-1`` for levels outside the ``keep`` most frequent."""
     levels = materialize(top_levels(rows, columns, keep))
     ranked = _look_up(rows, columns, levels, "frequency_rank")
     pooled = {

@@ -125,8 +125,8 @@ def add_earlier_totals(
 ) -> DataFrame:
     """Add, under each name in ``totals``, the sum of its value over the group's earlier rows.
 
-    The rows must have been assigned to slices of ``order``, which is unique within a group. The keys
-    must not be null.
+    The rows must have been assigned to slices of ``order``, which is unique within a group. The
+    keys must not be null.
     """
     across = Window.partitionBy(*keys).orderBy(SLICE)
     within = Window.partitionBy(*keys, SLICE).orderBy(*order)

@@ -61,7 +61,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 
 
 def range_report(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Per column of ``limits``: its maximum, and the rows that a type with that limit can't hold."""
+    """Per column of ``limits``: its maximum, and the rows that overflow a type with that limit."""
     checks = [
         F.struct(
             F.lit(name).alias("feature"),

@@ -1,4 +1,4 @@
-"""Compute many features of modest groups after a single shuffle, with one window per set of keys."""
+"""Compute many features of modest groups after one shuffle, with one window per set of keys."""
 
 from __future__ import annotations
 

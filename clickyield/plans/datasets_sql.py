@@ -18,7 +18,8 @@ SELECT row_id, {_LABEL_SET} AS dataset, {CLICK}, attributed_time, is_attributed
 STACKED_PREPARED_TABLES = f"WITH {PREPARED} SELECT * FROM prepared"
 
 STACK_WITH_SUPPLEMENT = f"""
-SELECT {_LABEL_SET} AS dataset, row_id AS id, {CLICK}, attributed_time, is_attributed FROM {_LABELLED}
+SELECT {_LABEL_SET} AS dataset, row_id AS id, {CLICK}, attributed_time, is_attributed
+FROM {_LABELLED}
 UNION ALL
 SELECT 'supplement', click_id, {CLICK}, NULL, NULL FROM supplement_clicks
 """

@@ -16,7 +16,7 @@ def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_model_auc(spark: SparkSession, data_dir: str, *, tolerance: float = 0.002) -> DataFrame:
-    """Estimate each model's AUC within ``tolerance``, for holdouts with very many distinct scores."""
+    """Estimate each model's AUC within ``tolerance``, for holdouts with very many scores."""
     return metrics.approximate_auc(_scores(spark, data_dir), [_MODEL], tolerance)
 
 

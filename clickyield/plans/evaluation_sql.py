@@ -37,7 +37,8 @@ GROUP BY model_name
 
 CONFUSION_MATRIX = f"WITH {_SCORES} " + " UNION ALL ".join(
     f"""SELECT model_name, {truth} AS true_label, {guess} AS predicted_label,
-        count(*) FILTER (is_attributed = {truth} AND CAST(score > 0.5 AS INT) = {guess}) AS click_count
+        count(*) FILTER (is_attributed = {truth} AND CAST(score > 0.5 AS INT) = {guess})
+            AS click_count
     FROM scores
     GROUP BY model_name"""
     for truth in (0, 1)
@@ -46,7 +47,8 @@ CONFUSION_MATRIX = f"WITH {_SCORES} " + " UNION ALL ".join(
 
 LEAVE_ONE_OUT_AUC = f"""
 WITH {_SCORES}, offered AS (
-    SELECT *, unnest((SELECT list_append(list(model_name), NULL) FROM models)) AS left_out FROM scores
+    SELECT *, unnest((SELECT list_append(list(model_name), NULL) FROM models)) AS left_out
+    FROM scores
 ), blends AS (
     SELECT left_out, is_attributed,
         avg(score ORDER BY model_name) FILTER (model_name IS DISTINCT FROM left_out) AS score

@@ -79,7 +79,8 @@ def multi_gap_features(
 ) -> DataFrame:
     """Produce prepared train, valid and test tables of 23 predictors, five of them click gaps.
 
-    They are written as gzip CSV to ``prepared``, which the prepared-table jobs accept as data folder.
+    They are written as gzip CSV to ``prepared``, which the prepared-table jobs accept as data
+    folder.
     """
     features = recipes.add_multi_gap_predictors(read_logs(spark, data_dir, holdout_rows))
     table = materialize(features.select("split", "id", *PREPARED_PREDICTORS, LABEL))

@@ -91,7 +91,8 @@ SELECT split, id, app, device, os, channel, hour,
     {in_time_order("ip", _POSITION)} AS ip_by_os_cumcount,
     {in_time_order("ip, device, os", _POSITION)} AS ip_device_os_by_app_cumcount,
     {per("ip, app, os", "var_samp(hour) OVER w")} AS ip_app_os_by_hour_var,
-    {in_time_order("ip, app, device, os, channel", _NEXT_GAP)} AS ip_app_device_os_channel_nextclick,
+    {in_time_order("ip, app, device, os, channel", _NEXT_GAP)}
+        AS ip_app_device_os_channel_nextclick,
     {in_time_order("ip, os, device, app", _NEXT_GAP)} AS ip_os_device_app_nextclick,
     {in_time_order("ip, os, device", _NEXT_GAP)} AS ip_os_device_nextclick,
     {in_time_order("ip, channel", _PREVIOUS_GAP)} AS ip_channel_prevclick,
@@ -114,7 +115,8 @@ FROM logs
 
 SUPPLEMENT_CONTEXT_FEATURES = f"""
 WITH context AS (
-    SELECT ip, app, device, os, channel, {TIME_PARTS} FROM train_clicks WHERE is_attributed IN (0, 1)
+    SELECT ip, app, device, os, channel, {TIME_PARTS} FROM train_clicks
+    WHERE is_attributed IN (0, 1)
     UNION ALL
     SELECT ip, app, device, os, channel, {TIME_PARTS} FROM supplement_clicks
 )

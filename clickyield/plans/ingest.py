@@ -50,7 +50,8 @@ def infer_csv_schemas(
     """
     name = F.col("file_name")
     files = read_table(spark, data_dir, "click_files")
-    columns = infer_column_types(unpack(files.where(name.endswith(".csv") | name.endswith(".csv.gz"))))
+    blocks = unpack(files.where(name.endswith(".csv") | name.endswith(".csv.gz")))
+    columns = infer_column_types(blocks)
     status = F.when(F.isnull("column_no"), "unreadable_file").otherwise("column")
     tagged = columns.drop("member_name").withColumn("status", status)
     stored = write_table(tagged, f"{output_folder(spark, output_dir)}/schemas", "status")

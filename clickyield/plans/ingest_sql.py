@@ -20,7 +20,8 @@ def _is_valid(name: str) -> str:
 _DATA_LINES = r"""cleaned AS (
     SELECT *, regexp_replace(line, '\r$', '') AS text FROM click_lines
 ), data AS (
-    SELECT *, string_split(first_value(text) OVER w, ',') AS names, string_split(text, ',') AS fields
+    SELECT *, string_split(first_value(text) OVER w, ',') AS names,
+        string_split(text, ',') AS fields
     FROM cleaned
     WHERE text <> ''
     WINDOW w AS (PARTITION BY file_name ORDER BY line_no)
@@ -45,7 +46,8 @@ _CHECKED_LINES = f"""{_DATA_LINES}, checked AS (
 LOADED_CLICK_LINES = f"""
 WITH {_CHECKED_LINES}
 SELECT file_name, line_no, TRY_CAST(ip AS BIGINT) AS ip, TRY_CAST(app AS INT) AS app,
-    TRY_CAST(device AS INT) AS device, TRY_CAST(os AS INT) AS os, TRY_CAST(channel AS INT) AS channel,
+    TRY_CAST(device AS INT) AS device, TRY_CAST(os AS INT) AS os,
+    TRY_CAST(channel AS INT) AS channel,
     TRY_CAST(click_time AS TIMESTAMP) AS click_time, TRY_CAST(is_attributed AS INT) AS is_attributed
 FROM checked
 WHERE reason IS NULL
@@ -58,7 +60,8 @@ SELECT file_name, line_no, reason, line FROM checked WHERE reason IS NOT NULL
 
 ROW_RANGE = f"""
 WITH {_DATA_LINES}
-SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS row_no, file_name, line_no, text AS line
+SELECT row_number() OVER (ORDER BY file_name, line_no) - 1 AS row_no,
+    file_name, line_no, text AS line
 FROM data
 QUALIFY row_no >= 3 * count(*) OVER () // 5 AND row_no < 3 * count(*) OVER () // 4
 """

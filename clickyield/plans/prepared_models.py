@@ -83,22 +83,26 @@ def pseudo_label_scores(
     output_dir: str | None = None,
     run: str | None = None,
     threshold: float = presets.CONFIDENT,
+    params: BoostingParams = presets.PREPARED_BOOSTING,
 ) -> DataFrame:
     """Add confidently scored test clicks as positives, refit, and score all valid and test rows."""
     rows = read_prepared(spark, data_dir)
-    scored = self_trained_scores(rows, presets.PREPARED, presets.PREPARED_BOOSTING, threshold)
+    scored = self_trained_scores(rows, presets.PREPARED, params, threshold)
     path = _score_path(spark, output_dir, run or new_run_name("pseudo_label"))
     return deliver(scored, path, "first_score", "promoted", "score")
 
 
 def pseudo_label_rounds(
-    spark: SparkSession, data_dir: str, *, max_passes: int = 3, threshold: float = presets.CONFIDENT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_passes: int = 3,
+    threshold: float = presets.CONFIDENT,
+    params: BoostingParams = presets.PREPARED_BOOSTING,
 ) -> DataFrame:
-    """Repeat pseudo-labelling until no click is left to move; return every pass's pool and valid."""
+    """Repeat pseudo-labelling until no click is left to move, and return each pass's scores."""
     rows = read_prepared(spark, data_dir)
-    passes = self_training_passes(
-        rows, presets.PREPARED, presets.PREPARED_BOOSTING, max_passes, threshold
-    )
+    passes = self_training_passes(rows, presets.PREPARED, params, max_passes, threshold)
     split = F.when(in_split("test"), "pool").otherwise("valid").alias("split")
     return union_all(
         one.scored.select(F.lit(one.number).alias("pass_no"), split, "id", "score", "promoted")
@@ -113,19 +117,25 @@ def pca_boosted_scores(
     output_dir: str | None = None,
     run: str | None = None,
     components: int = 10,
+    params: BoostingParams = presets.COMPONENT_BOOSTING,
 ) -> DataFrame:
     """Train on the categories and the principal components of the numeric predictors."""
     prepared = read_prepared(spark, data_dir)
     fitted = PrincipalComponents.of(prepared, PREPARED_NUMBERS, components)
     rows = fitted.project(prepared)
     predictors = Predictors((*CATEGORIES, *fitted.names), CATEGORIES)
-    model = _fit(rows, predictors, presets.COMPONENT_BOOSTING)
+    model = _fit(rows, predictors, params)
     path = _score_path(spark, output_dir, run or new_run_name("components"))
     return deliver(model.score(rows.where(in_split("valid", "test"))), path)
 
 
 def category_cross_boosted_scores(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run: str | None = None,
+    params: BoostingParams = presets.CROSS_BOOSTING,
 ) -> DataFrame:
     """Train with three channel crosses as further categories, and keep the best of all rounds.
 
@@ -141,7 +151,7 @@ def category_cross_boosted_scores(
     rows = materialize(training.join(ordered, "id").unionByName(encoded).drop(*CATEGORIES))
 
     names = (*target_statistics.statistic_names(CLICK_CATEGORIES), *PREPARED_NUMBERS)
-    model = _fit(rows, Predictors(names), presets.CROSS_BOOSTING)
+    model = _fit(rows, Predictors(names), params)
     report("valid AUC per round", curve=model.only.curve.round(6).tolist())
     path = _score_path(spark, output_dir, run or new_run_name("crosses"))
     return deliver(model.score(rows.where(in_split("valid", "test"))), path)

@@ -12,7 +12,8 @@ SELECT run_no, split, id, run_no = 2 AS reused,
     {per("run_no, ip", "count(DISTINCT channel) OVER w")} AS x0,
     {per("run_no, app", "count(DISTINCT channel) OVER w")} AS x6,
     {in_file_order("run_no, ip", "row_number() OVER w - 1")} AS x7,
-    {in_file_order("run_no, ip, app, device, os", "lead(t, 1, 3000000000) OVER w - t")} AS next_click
+    {in_file_order("run_no, ip, app, device, os", "lead(t, 1, 3000000000) OVER w - t")}
+        AS next_click
 FROM runs
 """
 

@@ -1,7 +1,8 @@
 """Jobs that follow a table's files as they arrive.
 
-Each keeps its checkpoint and tables in a folder of ``output_dir``, so running it again picks up where
-it stopped. It ends once it has caught up, unless ``interval`` (such as ``"1 minute"``) keeps it going.
+Each keeps its checkpoint and tables in a folder of ``output_dir``, so running it again picks up
+where it stopped. It ends once it has caught up, unless ``interval`` (such as ``"1 minute"``) keeps
+it going. ``files_per_batch`` cuts a backlog into batches, oldest files first.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyield import folders
+from clickyield.learning.params import ForestParams
 from clickyield.operators.blending import is_member_file
-from clickyield.plans.forest_models import fit_click_forests
+from clickyield.plans.forest_models import SMALL_BAG, fit_click_forests
 from clickyield.schemas import LABELLED_LOG
 from clickyield.sources.tables import read_table, stream_table
 from clickyield.streaming import appends, upserts
@@ -25,11 +27,13 @@ def stream_split_by_label(
     output_dir: str | None = None,
     fresh: bool = False,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Route labelled clicks to the positive or the negative data set as they arrive."""
     run = StreamRun(f"{output_folder(spark, output_dir)}/label_stream", fresh, interval)
     identity, *columns = LABELLED_LOG.names
-    routed = appends.route_by_label(stream_table(spark, data_dir, "train_clicks"), run)
+    clicks = stream_table(spark, data_dir, "train_clicks", files_per_batch)
+    routed = appends.route_by_label(clicks, run)
     return routed.select(identity, "dataset", *columns)
 
 
@@ -40,10 +44,12 @@ def stream_basic_features(
     output_dir: str | None = None,
     fresh: bool = False,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Add the time parts to supplementary clicks as they arrive, ready for scoring."""
     run = StreamRun(f"{output_folder(spark, output_dir)}/feature_stream", fresh, interval)
-    return appends.append_basic_predictors(stream_table(spark, data_dir, "supplement_clicks"), run)
+    clicks = stream_table(spark, data_dir, "supplement_clicks", files_per_batch)
+    return appends.append_basic_predictors(clicks, run)
 
 
 def stream_saved_model_scores(
@@ -54,6 +60,7 @@ def stream_saved_model_scores(
     model: str | None = None,
     fresh: bool = False,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score test clicks as they arrive with the bag of forests saved in the folder ``model``.
 
@@ -64,8 +71,9 @@ def stream_saved_model_scores(
         model = f"{run.folder}/model"
         if not folders.is_complete(spark, model):
             labelled = read_table(spark, data_dir, "train_clicks")
-            fit_click_forests(labelled, forests=8, trees=100).save(spark, model)
-    return appends.append_scores(stream_table(spark, data_dir, "test_clicks"), model, run)
+            fit_click_forests(labelled, SMALL_BAG, ForestParams()).save(spark, model)
+    clicks = stream_table(spark, data_dir, "test_clicks", files_per_batch)
+    return appends.append_scores(clicks, model, run)
 
 
 def stream_ingest_log_files(
@@ -75,10 +83,12 @@ def stream_ingest_log_files(
     output_dir: str | None = None,
     fresh: bool = False,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load plain, gzip and zipped logs into one typed table as they arrive; return the ledger."""
     run = StreamRun(f"{output_folder(spark, output_dir)}/file_stream", fresh, interval)
-    return appends.load_delivered_files(stream_table(spark, data_dir, "click_files"), run)
+    files = stream_table(spark, data_dir, "click_files", files_per_batch)
+    return appends.load_delivered_files(files, run)
 
 
 def stream_ip_hour_counts(
@@ -87,10 +97,12 @@ def stream_ip_hour_counts(
     *,
     output_dir: str | None = None,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the clicks per address and hour, the table behind the hourly predictor, current."""
     run = StreamRun(f"{output_folder(spark, output_dir)}/count_stream", interval=interval)
-    return upserts.count_address_hours(stream_table(spark, data_dir, "train_clicks"), run)
+    clicks = stream_table(spark, data_dir, "train_clicks", files_per_batch)
+    return upserts.count_address_hours(clicks, run)
 
 
 def stream_next_click_gaps(
@@ -99,10 +111,12 @@ def stream_next_click_gaps(
     *,
     output_dir: str | None = None,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Emit each click's gap as soon as the same phone's next click on that app arrives."""
     run = StreamRun(f"{output_folder(spark, output_dir)}/gap_stream", interval=interval)
-    return upserts.pair_with_next_clicks(stream_table(spark, data_dir, "train_clicks"), run)
+    clicks = stream_table(spark, data_dir, "train_clicks", files_per_batch)
+    return upserts.pair_with_next_clicks(clicks, run)
 
 
 def stream_blend_scores(
@@ -112,8 +126,9 @@ def stream_blend_scores(
     folder: str = "bag",
     output_dir: str | None = None,
     interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a blended score per click current while the rows of a bag's member files arrive."""
     run = StreamRun(f"{output_folder(spark, output_dir)}/blend_stream", interval=interval)
-    scores = stream_table(spark, data_dir, "predictions").where(is_member_file(folder))
-    return upserts.blend_as_scores_arrive(scores, run)
+    scores = stream_table(spark, data_dir, "predictions", files_per_batch)
+    return upserts.blend_as_scores_arrive(scores.where(is_member_file(folder)), run)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Defaults of the ``spark.clickyield.<name>`` settings. None of them changes a result.
+# Defaults of the ``spark.clickyield.<name>`` settings, which choose between equivalent routes.
 DEFAULT_SETTINGS = {
     "hotKeyMinRows": 100_000,
     "broadcastMaxBytes": 32 * 2**20,
@@ -22,13 +22,16 @@ DEFAULT_SETTINGS = {
     "shardMaxRows": 2_000_000,
 }
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str = "clickyield", master: str | None = None, **conf: str) -> SparkSession:
-    """Return a session with adaptive execution on; ``conf`` adds or overrides Spark settings."""
+    """Return a session set up for the jobs; ``conf`` adds or overrides Spark settings."""
     builder = SparkSession.builder.appName(name).config(
         map={
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -59,11 +59,12 @@ def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def unpack(files: DataFrame, block_bytes: int = 2**19) -> DataFrame:
     """Cut the logs in ``files`` into blocks of about ``block_bytes``, spread over the cluster.
 
-    ``files`` has ``file_name`` and ``content``; without ``content``, tasks stream each file from the
-    URI in its name, however large it is. A zip archive's logs are its members ending in ``.csv``.
+    ``files`` has ``file_name`` and ``content``; without ``content``, tasks stream each file from
+    the URI in its name, however large it is. A zip archive's logs are its members ending in
+    ``.csv``.
 
-    Every file gives one row with ``is_readable`` and nothing else. If it can be unpacked and decoded
-    in full, each of its logs also gives at least one row with ``member_name``, ``header``,
+    Every file gives one row with ``is_readable`` and nothing else. If it can be unpacked and
+    decoded in full, each of its logs also gives at least one row with ``member_name``, ``header``,
     ``first_line_no`` and ``text``: the lines from there on, separated by line feeds alone.
     """
 

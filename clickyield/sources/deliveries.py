@@ -19,8 +19,9 @@ STATUSES = ("readable", "unreadable", "loaded", "skipped")
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """One row per file and per non-empty data line, told apart by ``status``.
 
-    A file is ``readable`` or ``unreadable``. A line with as many fields as its header is ``loaded``,
-    with null for absent columns and invalid fields; any other is ``skipped`` and keeps its ``line``.
+    A file is ``readable`` or ``unreadable``. A line with as many fields as its header is
+    ``loaded``, with null for absent columns and invalid fields; any other is ``skipped`` and keeps
+    its ``line``.
     """
     is_whole = F.size("fields") == F.col("width")
     status = (
@@ -47,7 +48,7 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def land_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write ``parse_blocks`` of the files by status, replacing an earlier load, and read it back."""
+    """Write the files' ``parse_blocks`` by status, replacing an earlier load, and read it back."""
     landed = write_table(parse_blocks(unpack(files)), folder, "status")
     report_sizes("delivered files and lines", landed, "status", STATUSES)
     return landed
@@ -77,7 +78,7 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
     """
     field = F.col("field")
     fits = fitting_types(field)
-    # Any other line counts as all empty, so that a log without a whole line still shows its columns.
+    # Any other line counts as all empty, so a log without a whole line still shows its columns.
     fields = F.when(F.size("fields") == F.size("names"), F.col("fields")).otherwise(
         F.array_repeat(F.lit(""), F.size("names"))
     )

@@ -16,8 +16,8 @@ _SCHEMA = f"ip long, app int, {', '.join(f'{name} long' for name in _TOTALS)}, o
 class AddressAppTable:
     """Click counts, distinct systems and the mean and variance of the hour per ``ip`` and ``app``.
 
-    A group is stored as whole-number totals and its set of 16-bit ``os`` codes. These merge exactly,
-    so the result is the same in any delivery order and earlier logs are never read again.
+    A group is stored as whole-number totals and its set of 16-bit ``os`` codes. These merge
+    exactly, so the result is the same in any delivery order and earlier logs are never read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -14,7 +14,7 @@ _LABEL_SET_SCHEMA = T.StructType([*LABELLED_LOG, T.StructField("dataset", T.Stri
 
 
 def write_table(rows: DataFrame, folder: str, *by: str) -> DataFrame:
-    """Replace the table in ``folder``, partitioned ``by`` these columns, and return a scan of it."""
+    """Replace the table in ``folder``, partitioned ``by`` these columns, and return its scan."""
     folders.replacing(rows).parquet(folder, partitionBy=list(by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 

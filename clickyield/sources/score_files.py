@@ -36,7 +36,7 @@ def write_scores(scores: DataFrame, path: str, single_file: bool = False) -> Non
 def write_scores_per_run(
     scores: DataFrame, folder: str, compress: bool = True, single_file: bool = False
 ) -> None:
-    """Write one score file per ``file_name`` in a single pass; other runs' files stay as they are."""
+    """Write one score file per ``file_name`` in a single pass, leaving other runs' files alone."""
     rows = delivery_format(scores, "file_name")
     rows = rows.repartition("file_name") if single_file else rows
     compression = "gzip" if compress else "none"
@@ -54,7 +54,8 @@ def read_scores(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read score files in one scan, with each row's file in ``file_name``."""
     if not paths:
         raise ValueError("there are no score files to read")
-    rows = spark.read.csv(list(paths), SCORE_FILE, header=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(list(paths), SCORE_FILE)
     file_name = F.regexp_replace("_metadata.file_path", _PART_NAME, "")
     return rows.select(file_name.alias("file_name"), *SCORE_FILE.names)
 

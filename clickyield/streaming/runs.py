@@ -63,7 +63,7 @@ class StreamRun:
 
 
 def appending(rows: DataFrame, batch: int, *parts: str) -> DataFrameWriter:
-    """A writer that adds a batch to a table partitioned by ``parts``; batch 0 replaces the table."""
+    """A writer that adds a batch to a table partitioned by ``parts``; batch 0 replaces it."""
     numbered = rows.withColumn("batch", F.lit(batch))
     if batch == 0:
         return folders.replacing(numbered).partitionBy(*parts, "batch")

@@ -46,7 +46,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that a block makes, so that a long-lived job does not pile them up."""
+    """Remove the scratch folders that a block makes, so a long-lived job does not pile them up."""
     made: list[folders.TemporaryFolder] = []
     outer = _scope.set(made)
     try:
@@ -85,7 +85,9 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
-    folders.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    # Kept outside any scratch scope, as an executor that joins later fetches it too.
+    folder = folders.TemporaryFolder(spark, checkpoint_root(spark))
+    name = f"{package.name}-{uuid.uuid4().hex}.zip"
+    folders.write_bytes(spark, f"{folder.path}/{name}", content.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
     _shipped_to.add(context.applicationId)

@@ -52,7 +52,8 @@ def written_lines(folder: Path) -> list[str]:
     """The sorted data lines of a written score file, each part of which must have the header."""
     lines = []
     for part in folder.glob("part-*"):
-        content = gzip.decompress(part.read_bytes()) if folder.suffix == ".gz" else part.read_bytes()
+        content = part.read_bytes()
+        content = gzip.decompress(content) if folder.suffix == ".gz" else content
         header, *rest = content.decode().splitlines()
         assert header == "click_id,is_attributed"
         lines += rest

@@ -1,7 +1,8 @@
 """Small tables full of awkward rows. All of them, damaged text included, are made up for the tests.
 
 They hold nulls in every column, ids with gaps and below zero, a third of all clicks as copies of
-one, times before 1970 and inside a daylight-saving gap, and scores that are tied, NaN or out of range.
+one, times before 1970 and inside a daylight-saving gap, and scores that are tied, NaN or out of
+range.
 """
 
 from __future__ import annotations
@@ -71,7 +72,8 @@ def click_files() -> dict[str, bytes]:
     """Delivered files by name."""
     labelled = "\n".join([HEADER, *ODD_LINES, "", GOOD_LINE]).encode()
     unlabelled = b"ip,click_id,click_time\r\n7,12.0,2025-03-09 02:30:00\r\n\r\n-8,13,\r\n9\r\n"
-    archive = zipped({"a.csv": labelled, "deep/b.csv": unlabelled, "notes.txt": b"\xff", "c.csv": ""})
+    members = {"a.csv": labelled, "deep/b.csv": unlabelled, "notes.txt": b"\xff", "c.csv": ""}
+    archive = zipped(members)
     return {
         "plain.csv": labelled,
         "unlabelled.csv": unlabelled,
@@ -139,7 +141,8 @@ def _predictions(luck: random.Random, clicks: list[int]) -> list[tuple]:
 
 def _legacy_predictions(luck: random.Random) -> list[tuple]:
     usable = ["12.0", "12.7", " 12 ", "1.8e7", "-3.9", "+.5", "7.", "25E-1", "9007199254740993.0"]
-    unusable = [None, "", ".", "nan", "inf", "12,0", "1e+30", "click_id", "1e", "\t1", "1\n", "0x1F"]
+    unusable = [None, "", ".", "nan", "inf", "12,0", "1e+30", "click_id"]
+    unusable += ["1e", "\t1", "1\n", "0x1F"]
     edges = ["9223372036854775807.9", "9223372036854775808", "-9223372036854775808.5"]
     return [(3 * at, text, _score(luck)) for at, text in enumerate(usable + unusable + edges)]
 

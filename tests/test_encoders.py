@@ -17,7 +17,8 @@ def codes(spark):
 
 
 def test_ties_at_the_cut_go_to_the_first_text(codes):
-    assert rows_of(encoding.top_levels(codes, ["os"], 2)) == [("os", "10", 1, 2), ("os", "nan", 2, 1)]
+    expected = [("os", "10", 1, 2), ("os", "nan", 2, 1)]
+    assert rows_of(encoding.top_levels(codes, ["os"], 2)) == expected
 
 
 def test_rare_levels_are_pooled(codes):

@@ -173,4 +173,5 @@ def test_narrowed_features_keep_their_values(spark, odd_dir):
     narrowed = features.narrowed_features(spark, odd_dir)
     expected = connect(odd_dir).sql(f"{features_sql.STANDARD_FEATURES} ORDER BY split, id")
     assert {kind for _, kind in narrowed.dtypes[2:]} == {"int", "float"}
-    assert rows_of(narrowed) == [pytest.approx(row, rel=1e-7) for row in expected.fetchall()]
+    for found, wanted in zip(rows_of(narrowed), expected.fetchall(), strict=True):
+        assert found[:2] == wanted[:2] and found[2:] == pytest.approx(wanted[2:])

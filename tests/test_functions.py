@@ -20,7 +20,8 @@ def apply(spark, expression, kind, values):
 
 
 def test_epoch_second_floors_and_ignores_the_session_zone(strained):
-    times = [datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(2025, 3, 9, 2, 30, 0, 999999), None]
+    times = [datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(2025, 3, 9, 2, 30, 0, 999999)]
+    times.append(None)
     assert apply(strained, epoch_second("value"), "timestamp_ntz", times) == [-1, 1741487400, None]
 
 
@@ -35,7 +36,8 @@ def test_level_text_spells_out_null(spark):
 
 def test_unsigned_numbers_are_ascii_digits_within_the_limit(spark):
     texts = ["255", "0" * 30 + "7", "256", "-0", " 1", "1\n", "1.0", "١", ""]
-    assert apply(spark, parse_unsigned(F.col("value"), 255), "string", texts) == [255, 7, *[None] * 7]
+    numbers = apply(spark, parse_unsigned(F.col("value"), 255), "string", texts)
+    assert numbers == [255, 7, *[None] * 7]
 
 
 def test_times_must_be_real_and_exactly_formatted(spark):

@@ -41,15 +41,18 @@ def rows(spark, table):
 
 
 def scores(model, rows, **options):
-    return np.array([score for _, score in rows_of(model.score(rows, **options).select("id", "score"))])
+    scored = model.score(rows, **options).select("id", "score")
+    return np.array([score for _, score in rows_of(scored)])
 
 
 def fit(rows, params=PARAMS, **options):
-    return fit_boosted_trees(rows, PREDICTORS, params, F.col("id") < 2000, F.col("id") >= 2000, **options)
+    is_training = F.col("id") < 2000
+    return fit_boosted_trees(rows, PREDICTORS, params, is_training, ~is_training, **options)
 
 
 def assert_same_trees(first, second):
-    np.testing.assert_equal(*[{n: vars(m) for n, m in bag.members.items()} for bag in (first, second)])
+    arrays = [{number: vars(one) for number, one in bag.members.items()} for bag in (first, second)]
+    np.testing.assert_equal(*arrays)
 
 
 def test_a_split_equals_the_best_one_found_by_trying_all(rows, table):
@@ -183,7 +186,8 @@ def test_importance_accounts_for_every_split(spark, rows):
     ranked = sorted(model.importance(spark).collect(), key=lambda row: row.gain_rank)
     assert [row.feature for row in ranked] == list(PREDICTORS.names)
     assert sum(row.gain_share for row in ranked) == pytest.approx(1)
-    assert sum(row.split_count for row in ranked) == sum(len(t.left) // 2 for t in model.only.trees())
+    inner_nodes = sum(len(tree.left) // 2 for tree in model.only.trees())
+    assert sum(row.split_count for row in ranked) == inner_nodes
 
 
 @pytest.mark.parametrize("bad", [{"max_depth": 0}, {"row_share": 0}, {"patience": 0}])

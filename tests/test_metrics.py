@@ -49,7 +49,8 @@ def test_estimate_holds_for_scores_that_crowd_together(spark, low, width):
 
 def test_a_lone_model_leaves_an_empty_blend(spark):
     rows = spark.createDataFrame(
-        [(1, "only", 0, 0.1), (2, "only", 1, 0.2)], "id int, model string, is_attributed int, score double"
+        [(1, "only", 0, 0.1), (2, "only", 1, 0.2)],
+        "id int, model string, is_attributed int, score double",
     )
     assert rows_of(metrics.leave_one_out_auc(rows, "model", "id")) == [("only", 1.0, None, 0)]
 

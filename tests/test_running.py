@@ -24,6 +24,12 @@ def test_feature_specs_are_given_as_json(spark, odd_dir, capsys):
     assert "mean_os" in capsys.readouterr().out
 
 
+def test_learner_settings_are_changed_one_by_one(odd_dir):
+    arguments = ["feature_importance", odd_dir, "--params", '{"max_rounds": 7}']
+    params = cli.build_parser().parse_args(arguments).params
+    assert (params.max_rounds, params.patience) == (7, 50)
+
+
 def test_a_job_that_writes_needs_an_output_folder(odd_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["standard_features", odd_dir])
@@ -49,3 +55,11 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
         made = in_parallel(spark, workspace.scratch_folder, [spark, spark])
         assert all(folders.exists(spark, folder) for folder in made)
     assert [folders.exists(spark, folder) for folder in (kept, *made)] == [True, False, False]
+
+
+def test_the_shipped_package_outlives_a_scope(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_shipped_to", set())
+    with workspace.scratch_scope():
+        workspace.ship_package(spark)
+    shipped = spark.sparkContext.listFiles
+    assert shipped and all(folders.exists(spark, path) for path in shipped)

@@ -92,7 +92,7 @@ def test_downsampling_keeps_every_positive(spark, log_dirs):
 
 
 def test_a_row_is_thinned_whatever_other_rows_exist(spark, log_dirs):
-    log = spark.read.parquet(f"{log_dirs[0]}/train_clicks.parquet").select("row_id", "is_attributed")
+    log = spark.read.parquet(f"{log_dirs[0]}/train_clicks.parquet")["row_id", "is_attributed"]
     kept = rows_of(samples.fractional_downsample(spark, log_dirs[0]))
     sizes = Counter(label for _, label in kept)
     assert set(sizes) == {0, 1} and sizes[1] == POSITIVES

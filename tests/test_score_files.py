@@ -64,4 +64,5 @@ def test_repair_sets_bad_ids_aside_and_is_idempotent(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/unusable")) == [legacy[1]]
     again = [(line_no, str(click_id), score) for line_no, click_id, score in rows_of(repaired)]
     write_rows(tmp_path / "again", "legacy_predictions", again)
-    assert rows_of(score_files.repair_prediction_ids(spark, f"{tmp_path}/again")) == rows_of(repaired)
+    repaired_twice = score_files.repair_prediction_ids(spark, f"{tmp_path}/again")
+    assert rows_of(repaired_twice) == rows_of(repaired)

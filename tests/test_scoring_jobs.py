@@ -31,10 +31,12 @@ class Truth:
         return pairwise_auc(self.labels.reindex(scored.id), scored[column])
 
     def assert_ranks_test_rows(self, scored, column="score"):
-        assert sorted(scored.id) == sorted(self.test.click_id) and scored[column].between(0, 1).all()
+        assert sorted(scored.id) == sorted(self.test.click_id)
+        assert scored[column].between(0, 1).all()
         rates = self.labelled.groupby("app").is_attributed.mean()
         apps = self.test.set_index("click_id").app[scored.id]
-        assert pairwise_auc(apps.isin(rates.index[rates > self.labels.mean()]), scored[column]) > 0.8
+        converts_well = apps.isin(rates.index[rates > self.labels.mean()])
+        assert pairwise_auc(converts_well, scored[column]) > 0.8
 
 
 @pytest.fixture(scope="module")
@@ -62,11 +64,12 @@ def assert_delivered(folder, scored, column="score"):
 
 
 def test_holdout_model(spark, medium_dir, logs, tmp_path, reports):
-    result = log_models.holdout_boosted_scores(spark, medium_dir, output_dir=str(tmp_path), run_no=6)
+    options = {"output_dir": str(tmp_path), "run_no": 6}
+    result = log_models.holdout_boosted_scores(spark, medium_dir, **options)
     scored = splits(frame(result))
     assert sorted(scored["valid"].id) == sorted(logs.log.row_id)[-(len(logs.log) // 10) :]
     (best,) = reports("holdout model AUC")
-    assert best["best_value"] == pytest.approx(logs.auc(scored["valid"])) and best["best_value"] > 0.85
+    assert 0.85 < best["best_value"] == pytest.approx(logs.auc(scored["valid"]))
     logs.assert_ranks_test_rows(scored["test"])
     assert_delivered(tmp_path / "holdout_6.csv.gz", scored["test"])
 
@@ -85,7 +88,8 @@ def test_holdout_model_on_a_row_range_of_zipped_logs(spark, small_dir, tmp_path,
 def test_feature_importance(spark, medium_dir):
     ranked = frame(log_models.feature_importance(spark, medium_dir)).sort_values("gain_rank")
     assert sorted(ranked.feature) == sorted(STANDARD.names) and "app" in list(ranked.feature[:5])
-    assert list(ranked.gain_rank) == list(range(1, 23)) and ranked.gain_share.is_monotonic_decreasing
+    assert list(ranked.gain_rank) == list(range(1, 23))
+    assert ranked.gain_share.is_monotonic_decreasing
     assert ((ranked.split_count == 0) == (ranked.gain_share == 0)).all()
     assert ranked.split_count.sum() <= 7 * ranked.trees.max()
 
@@ -95,7 +99,8 @@ def test_full_log_model_reuses_its_features(spark, medium_dir, logs, tmp_path, r
         result = log_models.full_log_extended_scores(spark, medium_dir, output_dir=str(tmp_path))
     scored = splits(frame(result))
     assert reports("extended features") == [{"reused": False}, {"reused": True}]
-    assert sorted(scored["train"].id) == sorted(logs.labels.index) and logs.auc(scored["train"]) > 0.9
+    assert sorted(scored["train"].id) == sorted(logs.labels.index)
+    assert logs.auc(scored["train"]) > 0.9
     logs.assert_ranks_test_rows(scored["test"])
     assert len(list(tmp_path.glob("extended_*/scores.csv.gz/_SUCCESS"))) == 2
 
@@ -141,10 +146,13 @@ def test_downsampled_bag_keeps_finished_members(spark, medium_dir, logs, tmp_pat
 def test_basic_bag_from_label_sets_in_waves(spark, medium_dir, logs, tmp_path):
     datasets.split_log_by_label(spark, medium_dir, output_dir=str(tmp_path))
     options = {"label_sets": f"{tmp_path}/label_sets", "members": 3, "members_at_once": 2}
-    result = bag_models.basic_bag_member_scores(spark, medium_dir, output_dir=str(tmp_path), **options)
+    result = bag_models.basic_bag_member_scores(
+        spark, medium_dir, output_dir=str(tmp_path), **options
+    )
     scored = frame(result)
     assert_sound_members(scored, logs, members=3, one_in=18)
-    assert_delivered(tmp_path / "basic_bag/member_2.csv", splits(scored[scored.member == 2])["test"])
+    last = splits(scored[scored.member == 2])
+    assert_delivered(tmp_path / "basic_bag/member_2.csv", last["test"])
 
 
 def test_undersampled_bag(spark, medium_dir, logs, tmp_path):

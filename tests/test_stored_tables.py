@@ -62,7 +62,8 @@ def test_deliveries_merge_in_any_order_and_after_an_unfinished_merge(spark, odd_
 
 def test_a_delivery_name_cannot_lead_out_of_the_table(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="may hold only"):
-        AddressAppTable(spark, str(tmp_path)).merge(read_table(spark, odd_dir, "test_clicks"), "/../x")
+        table = AddressAppTable(spark, str(tmp_path))
+        table.merge(read_table(spark, odd_dir, "test_clicks"), "/../x")
 
 
 def test_fingerprint_follows_content_but_not_row_order(spark):
@@ -95,4 +96,5 @@ def test_a_half_written_feature_is_computed_again(spark, tmp_path, reports):
 
 
 def test_bagging_never_reuses(spark, odd_dir):
-    assert stored_features.stored_feature_reuse(spark, odd_dir, bagging=True).where("reused").isEmpty()
+    runs = stored_features.stored_feature_reuse(spark, odd_dir, bagging=True)
+    assert runs.where("reused").isEmpty()

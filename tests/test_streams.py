@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickyield.learning.params import ForestParams
 from clickyield.learning.tree_bag import TreeBag
 from clickyield.operators.recipes import add_basic_predictors
 from clickyield.plans import datasets_sql, score_files_sql, streams, streams_sql
@@ -20,7 +21,7 @@ ROWS = odd_tables.build()
 
 @pytest.fixture
 def deliver_in_pieces(spark, tmp_path, monkeypatch):
-    """Run a job after each third of a table. The second run dies after writing, before its commit."""
+    """Run a job after each third of a table. The second run dies between writing and committing."""
     process = StreamRun.process
 
     def process_and_die(self, stream, handle, mode="append"):
@@ -38,7 +39,8 @@ def deliver_in_pieces(spark, tmp_path, monkeypatch):
             return job(spark, str(tmp_path), output_dir=f"{tmp_path}/out", **options)
 
         run_after(0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stopped = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, stopped:
             patch.setattr(StreamRun, "process", process_and_die)
             run_after(1)
         return run_after(2)
@@ -75,7 +77,8 @@ def test_every_file_is_loaded_once(spark, deliver_in_pieces, odd_dir, tmp_path):
 
 def test_streamed_scores_equal_batch_scores(spark, deliver_in_pieces, odd_dir, tmp_path):
     model = f"{tmp_path}/model"
-    fit_click_forests(read_table(spark, odd_dir, "train_clicks"), 2, 5).save(spark, model)
+    labelled = read_table(spark, odd_dir, "train_clicks")
+    fit_click_forests(labelled, 2, ForestParams(trees=5)).save(spark, model)
     job = streams.stream_saved_model_scores
     streamed = deliver_in_pieces(job, "test_clicks", ROWS["test_clicks"], model=model)
     clicks = add_basic_predictors(read_table(spark, odd_dir, "test_clicks"))

@@ -41,7 +41,8 @@ def test_a_labelled_log_is_read_from_any_csv_format(spark, tmp_path, extension):
 
 
 def test_an_unlabelled_log_keeps_its_own_ids(spark, tmp_path):
-    (tmp_path / "test_clicks.csv.zip").write_bytes(zipped({"a.csv": "ip,click_id\n1,70\n2,\n3,9\n"}))
+    archive = zipped({"a.csv": "ip,click_id\n1,70\n2,\n3,9\n"})
+    (tmp_path / "test_clicks.csv.zip").write_bytes(archive)
     log = read_table(spark, str(tmp_path), "test_clicks")
     assert rows_of(log.select("click_id", "ip")) == [(9, 3), (70, 1)]
 
@@ -95,7 +96,7 @@ def test_every_data_line_is_loaded_or_quarantined(spark, odd_dir, tmp_path):
     loaded = ingest.ingest_click_csv(spark, odd_dir, output_dir=str(tmp_path))
     rejected = spark.read.parquet(f"{tmp_path}/csv_logs/status=rejected")
     everything = ingest.read_row_range(spark, odd_dir, start=0, stop=10**9)
-    places = [rows_of(rows.select("file_name", "line_no")) for rows in (loaded, rejected, everything)]
+    places = [rows_of(rows["file_name", "line_no"]) for rows in (loaded, rejected, everything)]
     assert sorted(places[0] + places[1]) == places[2]
 
 
