@@ -117,7 +117,7 @@ def fit_bag(
     sample = training.where(F.col("_ticket") <= ticket_at(_ROWS_FOR_BIN_EDGES / max(total, 1)))
     binning = Binning.of(training, sample, predictors, params.number_bins)
 
-    width = _shards_per_member(spark, largest, len(numbers))
+    width = _shards_per_member(spark, largest, len(predictors.names), len(numbers))
     place = F.array_position(F.lit(numbers), F.col("_member")) - 1
     shard = (place * width + F.pmod(F.shiftright("_ticket", 32), F.lit(width))).cast("int")
     sharded = used.withColumn("_shard", shard).repartitionById(len(numbers) * width, "_shard")
@@ -130,11 +130,11 @@ def fit_bag(
     return TreeBag(binning, {number: fitted.get(number, untrained) for number in numbers})
 
 
-def _shards_per_member(spark: SparkSession, rows: int, members: int) -> int:
-    """Enough shards to bound their size, and more while there are idle cores worth using."""
+def _shards_per_member(spark: SparkSession, rows: int, predictors: int, members: int) -> int:
+    """Enough shards to bound their size, and more while idle cores would get real work."""
     needed = ceil(rows / setting(spark, "shardMaxRows"))
-    cores = spark.sparkContext.defaultParallelism // members
-    return max(1, needed, min(cores, rows // setting(spark, "shardMinRows")))
+    worthwhile = rows * predictors // setting(spark, "shardMinValues")
+    return max(1, needed, min(worthwhile, spark.sparkContext.defaultParallelism // members))
 
 
 def _train_in_place(

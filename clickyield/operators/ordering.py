@@ -20,7 +20,8 @@ SLICE = "_slice"
 _MAX_SLICES = 2**16
 _TARGET_SLICE_ROWS = 2_000_000
 _SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 100
+_MAX_SAMPLES = 2**20
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -31,20 +32,18 @@ _EXACT_TIMES = {
 class Slices:
     """Consecutive ranges of an order.
 
-    ``place`` is a row's order columns as one value, and ``ends`` lists the places of the rows on
-    which all slices but the last one end.
+    A row's place is its order columns as one struct, of ``place_type``. ``ends`` lists, as JSON,
+    the places of the rows on which all slices but the last one end.
     """
 
-    order: tuple[str, ...]
-    place: Column
-    ends: Column
-    end_count: int
+    place_type: T.StructType
+    ends: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], row_count: int | None = None) -> Slices:
         """Choose the ends from a sample whose size is bounded by the number of slices.
 
-        ``row_count`` saves a pass when the caller knows it, even roughly.
+        ``row_count`` saves a pass when the caller knows it.
         """
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
@@ -52,22 +51,28 @@ class Slices:
             _SLICES_PER_PARTITION * shuffle_partitions(spark), row_count // _TARGET_SLICE_ROWS
         )
         wanted = max(1, min(wanted, row_count // setting(spark, "sliceMinRows"), _MAX_SLICES))
-        stride = max(1, min(_SAMPLES_PER_SLICE, row_count // wanted))
-        keys = rows.select(*order)
-        sample = keys.sample(min(1.0, wanted * stride / max(row_count, 1)), seed=0)
-        place = F.struct(*order).cast(keys.schema.toNullable())
-        ends = F.filter(F.sort_array(F.collect_set(place)), lambda _, at: at % stride == stride - 1)
-        text, count = sample.agg(F.to_json(ends, _EXACT_TIMES), F.size(ends)).first()
-        literal = F.from_json(F.lit(text), T.ArrayType(keys.schema), _EXACT_TIMES)
-        return cls(tuple(order), place, literal, count)
+        stride = max(1, min(_SAMPLES_PER_SLICE, min(row_count, _MAX_SAMPLES) // wanted))
+        sample = rows.select(*order).sample(min(1.0, wanted * stride / max(row_count, 1)), seed=0)
+        places = F.sort_array(F.collect_set(F.struct(*order)))
+        ends = F.filter(places, lambda _, at: at % stride == stride - 1)
+        (texts,) = sample.agg(F.transform(ends, lambda end: F.to_json(end, _EXACT_TIMES))).first()
+        return cls(sample.schema.toNullable(), texts)
+
+    @property
+    def order(self) -> list[str]:
+        """The columns of the order."""
+        return self.place_type.names
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``SLICE`` column, found by binary search; it never falls as the order rises."""
-        rows = rows.withColumns({"_place": self.place, SLICE: F.lit(0)})
-        for bit in reversed(range(self.end_count.bit_length())):
-            number, step = F.col(SLICE), 1 << bit
-            beyond = F.col("_place") > F.get(self.ends, number.bitwiseOR(step - 1))
-            rows = rows.withColumn(SLICE, number.bitwiseOR(F.when(beyond, step).otherwise(0)))
+        """Add the ``SLICE`` column, which never falls as the order rises.
+
+        It is found by binary search: each comparison with the middle of a range adds one bit.
+        """
+        rows = rows.withColumns({"_place": self._place(), SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.ends).bit_length())):
+            middles = self._array(self.ends[(1 << bit) - 1 :: 2 << bit])
+            is_beyond = F.when(F.col("_place") > F.get(middles, F.col(SLICE)), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(is_beyond))
         return rows.drop("_place")
 
     def gather(self, sliced: DataFrame) -> DataFrame:
@@ -75,13 +80,20 @@ class Slices:
 
         The number of tasks is fixed: copies compress so well that sizing by bytes would merge them.
         """
-        count = self.end_count + 1
+        count = len(self.ends) + 1
         tasks = max(shuffle_partitions(sliced.sparkSession), count // _SLICES_PER_PARTITION)
         return sliced.repartitionById(min(tasks, count), SLICE)
 
     def ends_slice(self) -> Column:
         """Whether an assigned row is the one on which its slice ends."""
-        return self.place.eqNullSafe(F.get(self.ends, F.col(SLICE)))
+        return self._place().eqNullSafe(F.get(self._array(self.ends), F.col(SLICE)))
+
+    def _place(self) -> Column:
+        return F.struct(*self.order).cast(self.place_type)
+
+    def _array(self, places: Sequence[str]) -> Column:
+        text = F.lit(f"[{','.join(places)}]")
+        return F.from_json(text, T.ArrayType(self.place_type), _EXACT_TIMES)
 
 
 def sum_before(value: str | Column, window: WindowSpec) -> Column:

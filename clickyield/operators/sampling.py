@@ -45,8 +45,7 @@ def for_each_member(rows: DataFrame, members: Sequence[int]) -> DataFrame:
     """Each row of a scan once per member of a bag, made as the task reads it and never shuffled."""
     if not members:
         raise ValueError("a bag needs at least one member")
-    numbers = F.expr(f"array({', '.join(str(int(member)) for member in members)})")
-    return use_all_cores(rows).select(F.explode(numbers).alias(MEMBER), "*")
+    return use_all_cores(rows).select(F.explode(_numbers(members)).alias(MEMBER), "*")
 
 
 def exact_sample(
@@ -120,20 +119,19 @@ def balanced_resamples(
     per row are Poisson with mean one, which needs no coordination between rows.
     """
     luck = ticket(seed, MEMBER, identity)
-    times = F.when(luck < ticket_at(DRAW_CHANCES[1]), 1)
-    for count, chance in enumerate(DRAW_CHANCES[2:], start=2):
-        times = times.when(luck < ticket_at(chance), count)
-    bootstrap = (
+    draw_numbers = F.when(luck < ticket_at(DRAW_CHANCES[1]), _numbers([1]))
+    for times, chance in enumerate(DRAW_CHANCES[2:], start=2):
+        draw_numbers = draw_numbers.when(luck < ticket_at(chance), _numbers(range(1, times + 1)))
+    drawn = (
         for_each_member(rows.where(is_labelled()), range(members))
         .where(luck >= ticket_at(DRAW_CHANCES[0]))
-        .withColumn("_times", times.otherwise(len(DRAW_CHANCES)))
+        .withColumn("draw_no", draw_numbers.otherwise(_numbers(range(1, len(DRAW_CHANCES) + 1))))
     )
-    stratum = F.col(MEMBER) * 2 + F.col(LABEL)
-    totals = dict(bootstrap.groupBy(stratum).agg(F.sum("_times")).collect())
+    stratum = F.shiftleft(MEMBER, 1).bitwiseOR(F.col(LABEL))
+    totals = dict(drawn.groupBy(stratum).agg(F.sum(F.size("draw_no"))).collect())
     draws = {at: _Draw(total, min(total, totals.get(at ^ 1, 0))) for at, total in totals.items()}
-    single = bootstrap.withColumn("draw_no", F.explode_outer(F.sequence(F.lit(1), "_times")))
-    kept = _winners(single, stratum, ticket(seed, MEMBER, "draw_no", identity), draws)
-    return single.where(kept).drop("_times")
+    singly = drawn.withColumn("draw_no", F.explode_outer("draw_no"))
+    return singly.where(_winners(singly, stratum, ticket(seed, MEMBER, "draw_no", identity), draws))
 
 
 @dataclass(frozen=True)
@@ -159,6 +157,10 @@ def _positive_or(drawn: Column) -> Column:
     return (F.col(LABEL) == 1) | ((F.col(LABEL) == 0) & drawn)
 
 
+def _numbers(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value:d}' for value in values)})")
+
+
 def _per_stratum(stratum: Column, values: Mapping[int, int]) -> Column:
     """Look up a 64-bit number by the stratum's index; null where there is none."""
     cells = [f"{values[at]}L" if at in values else "NULL" for at in range(max(values) + 1)]

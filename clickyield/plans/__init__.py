@@ -1,8 +1,8 @@
 """Ready-to-run jobs.
 
 Every job is a function ``(spark, data_dir, *, options) -> DataFrame``. ``data_dir`` holds the input
-tables by name. A job that writes files takes ``output_dir``; without one it writes to a scratch
-folder that lasts as long as the Spark application.
+tables by name. A job that writes files takes ``output_dir``; without one it writes to a new folder
+under ``spark.checkpoint.dir`` and reports its path.
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, for the tests to compare with.
 """

@@ -80,8 +80,8 @@ TABLES = {
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], subject: str) -> None:
-    """Raise ``ValueError`` naming every one of ``names`` that ``rows`` lacks."""
-    present = set(rows.columns)
-    missing = [name for name in dict.fromkeys(names) if name not in present]
+    """Raise ``ValueError`` naming every one of ``names`` that ``rows`` lacks, in any case."""
+    present = {name.lower() for name in rows.columns}
+    missing = [name for name in dict.fromkeys(names) if name.lower() not in present]
     if missing:
         raise ValueError(f"{subject}: missing columns {', '.join(missing)}")

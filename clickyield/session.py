@@ -18,7 +18,7 @@ DEFAULT_SETTINGS = {
     "hotKeyMinRows": 100_000,
     "broadcastMaxBytes": 32 * 2**20,
     "sliceMinRows": 2_000,
-    "shardMinRows": 60_000,
+    "shardMinValues": 2_000_000,
     "shardMaxRows": 2_000_000,
 }
 

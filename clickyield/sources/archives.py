@@ -19,9 +19,11 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clickyield.workspace import ship_package
 
+_LISTING_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _BLOCK_COLUMNS = (
     "file_name string, is_readable boolean, member_name string, header string,"
     " first_line_no long, text string"
@@ -56,6 +58,12 @@ def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.format("binaryFile").load(paths).select(F.col("path").alias("file_name"))
 
 
+def follow_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """``list_files`` as a stream of the files that appear in ``folder``."""
+    files = reader.format("binaryFile").schema(_LISTING_COLUMNS).load(folder)
+    return files.select(F.col("path").alias("file_name"))
+
+
 def unpack(files: DataFrame, block_bytes: int = 2**19) -> DataFrame:
     """Cut the logs in ``files`` into blocks of about ``block_bytes``, spread over the cluster.
 

@@ -20,28 +20,32 @@ from clickyield.sources.partitioned import write_table
 from clickyield.workspace import materialize
 
 LABELLED_COLUMNS = (*CLICK_COLUMNS, LABEL)
+SCAN_ORDER = ("_file", "_split_start", "_scan_id")
+
+
+def store_with_scan_order(scan: DataFrame) -> DataFrame:
+    """Store a scan of text files with the ``SCAN_ORDER`` columns, which sort it into file order.
+
+    ``_scan_id`` counts up within a split. Storing fixes it, as a second scan might split otherwise.
+    """
+    place = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    columns = dict(zip(SCAN_ORDER, [*place, F.monotonically_increasing_id()]))
+    return materialize(scan.withColumns(columns))
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read plain or gzip text files in parallel and number each file's lines from 1."""
-    # Ids count up within a split. They are stored, since another scan may place splits differently.
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    split = ["file_name", "split_start"]
-    earlier = sum_before("lines", Window.partitionBy("file_name").orderBy("split_start"))
+    lines = store_with_scan_order(spark.read.text(paths, lineSep="\n"))
+    file, split, scan_id = SCAN_ORDER
+    earlier = sum_before("lines", Window.partitionBy(file).orderBy(split))
     shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.min("scan_id").alias("first_id"))
-        .select(*split, (earlier + 1 - F.col("first_id")).alias("shift"))
+        lines.groupBy(file, split)
+        .agg(F.count("*").alias("lines"), F.min(scan_id).alias("first_id"))
+        .select(file, split, (earlier + 1 - F.col("first_id")).alias("shift"))
     )
-    shifted = Lookup.of(materialize(shifts), split, lines).attach(lines)
-    return shifted.select("file_name", (F.col("scan_id") + F.col("shift")).alias("line_no"), "line")
+    shifted = Lookup.of(materialize(shifts), [file, split], lines).attach(lines)
+    line_no = F.col(scan_id) + F.col("shift")
+    return shifted.select(file, line_no, "value").toDF("file_name", "line_no", "line")
 
 
 def header_layout(header: Column, columns: Sequence[str]) -> dict[str, Column]:

@@ -7,26 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickyield import folders
+from clickyield.operators.ordering import number_rows
 from clickyield.operators.stacking import SPLITS, in_split
 from clickyield.schemas import TABLES, require_columns
 from clickyield.session import in_parallel
+from clickyield.sources.csv_lines import SCAN_ORDER, store_with_scan_order
+from clickyield.workspace import materialize
+
+_POSITIONS = ("row_id", "line_no")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read plain or gzip CSV by column name; without a ``schema`` the types are inferred.
 
-    A missing column is refused at once. A value that does not fit its type, or a part whose header
-    differs from the others, fails the job that reads it.
+    A ``row_id`` or ``line_no`` that the files lack is the row's position, from 0. Any other missing
+    column is refused at once. A value that does not fit its type, or a part whose header differs
+    from the others, fails the job that reads it.
     """
     if schema is None:
         return spark.read.csv(path, header=True, inferSchema=True)
-    untyped = spark.read.csv(path, header=True)
-    require_columns(untyped, schema.names, path)
-    in_file_order = T.StructType(
-        [schema[field.name] if field.name in schema.names else field for field in untyped.schema]
-    )
-    typed = spark.read.csv(path, in_file_order, header=True, enforceSchema=False, mode="FAILFAST")
-    return typed.select(*schema.names)
+    declared = {field.name.lower(): field for field in schema}
+    header = spark.read.csv(path, header=True).schema
+    in_file_order = T.StructType([declared.get(field.name.lower(), field) for field in header])
+    rows = spark.read.csv(path, in_file_order, header=True, enforceSchema=False, mode="FAILFAST")
+    require_columns(rows, [name for name in schema.names if name not in _POSITIONS], path)
+    for name in set(schema.names) - set(rows.columns):
+        rows = materialize(number_rows(store_with_scan_order(rows), SCAN_ORDER, name))
+    return rows.select(*schema.names)
 
 
 def write_csv_table(rows: DataFrame, path: str, single_file: bool = False) -> None:

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from clickyield import folders
 from clickyield.operators.stacking import SPLITS, stack, stack_logs
 from clickyield.schemas import LABELLED_LOG, TABLES, UNLABELLED_LOG, require_columns
+from clickyield.sources.archives import follow_files, list_files
+from clickyield.sources.csv_lines import read_lines
 from clickyield.sources.csv_tables import read_csv_table
 from clickyield.sources.logs import read_csv_log
 
 _FORMATS = ("parquet", "csv", "csv.gz")
+_RAW_READERS = {"click_lines": read_lines, "click_files": list_files}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.<format>``, a file or a folder, with its declared schema.
 
     The format is ``parquet``, ``csv`` or ``csv.gz``; click logs may also be ``csv.zip``.
+    ``click_lines`` and ``click_files`` may instead be a folder of that name with the raw files.
     """
+    if name in _RAW_READERS and folders.is_folder(spark, f"{data_dir}/{name}"):
+        return _RAW_READERS[name](spark, f"{data_dir}/{name}")
     schema = TABLES[name]
     is_log = schema in (LABELLED_LOG, UNLABELLED_LOG)
     formats = (*_FORMATS, "csv.zip") if is_log else _FORMATS
@@ -38,11 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files of a table as they appear, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name])
+    """Follow a table's Parquet files, or the raw ``click_files``, with a declared schema."""
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{name}.parquet"
+    if name == "click_files" and folders.is_folder(spark, f"{data_dir}/{name}"):
+        return follow_files(reader, f"{data_dir}/{name}")
+    reader, path = reader.schema(TABLES[name]), f"{data_dir}/{name}.parquet"
     # The file source takes folders and patterns only, so a single file is written as a pattern.
     return reader.parquet(path if folders.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 

@@ -18,6 +18,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyield import folders
+from clickyield.reporting import report
 
 _scope: ContextVar[list[folders.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _shipped_to: set[str] = set()
@@ -58,8 +59,12 @@ def scratch_scope() -> Iterator[None]:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: ``output_dir``, or a scratch folder if the caller named none."""
-    return output_dir or scratch_folder(spark)
+    """Where a job writes: ``output_dir``, or a new and lasting folder in the checkpoint folder."""
+    if output_dir:
+        return output_dir
+    folder = f"{checkpoint_root(spark)}/{new_run_name('output')}"
+    report("output", folder=folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

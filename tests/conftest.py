@@ -14,11 +14,12 @@ from tests.building import with_settings, write_rows
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "clickyield tests",
-        "local[*]",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"},
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.memory": "6g",
+    }
+    session = build_session("clickyield tests", "local[*]", **settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

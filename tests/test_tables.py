@@ -4,7 +4,7 @@ from datetime import datetime
 import pytest
 
 from clickyield.plans import datasets, ingest
-from clickyield.schemas import LABELLED_LOG, UNLABELLED_PREPARED
+from clickyield.schemas import LABELLED_LOG, LABELLED_PREPARED, UNLABELLED_PREPARED
 from clickyield.sources.csv_lines import read_lines
 from clickyield.sources.csv_tables import read_csv_table
 from clickyield.sources.partitioned import read_label_sets
@@ -77,6 +77,23 @@ def test_prepared_columns_are_matched_by_name(spark, tmp_path):
     assert table.schema == UNLABELLED_PREPARED and rows_of(table) == [tuple(range(24))]
 
 
+def test_prepared_rows_without_ids_are_numbered_in_file_order(spark, tmp_path):
+    header = ",".join(LABELLED_PREPARED.names[1:]).replace("click", "Click")
+    lines = [header, *[",".join([str(number)] * 24) for number in range(300)]]
+    (tmp_path / "prepared_train.csv").write_text("\n".join(lines))
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        table = read_table(spark, str(tmp_path), "prepared_train")
+    assert table.schema == LABELLED_PREPARED
+    assert rows_of(table) == [(number,) * 25 for number in range(300)]
+
+
+def test_lines_are_ingested_from_a_folder_of_raw_logs(spark, tmp_path):
+    (tmp_path / "click_lines").mkdir()
+    (tmp_path / "click_lines/log.csv.gz").write_bytes(PACKERS["csv.gz"](LOG))
+    rejected = ingest.rejected_click_lines(spark, str(tmp_path)).drop("file_name")
+    assert rows_of(rejected) == [(3, "field_count", "2,1\r"), (5, "app", "unknown,6,3,4,5,0,\r")]
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"n,x,word\n1,0.5,a\n"))
     inferred = read_csv_table(spark, f"{tmp_path}/a.csv.gz")
