@@ -1,5 +1,8 @@
 """Streams give the batch result wherever batches are cut, also when they are stopped mid-batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -106,3 +109,22 @@ def test_a_fresh_run_replaces_old_output(spark, small_dir, odd_dir, tmp_path):
     streams.stream_split_by_label(spark, odd_dir, output_dir=str(tmp_path), fresh=True)
     stored = read_label_sets(spark, f"{tmp_path}/label_stream/label_sets")
     assert_matches_sql(stored, datasets_sql.LABEL_SETS, odd_dir)
+
+
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, odd_dir, tmp_path):
+    rows, options = ROWS["train_clicks"], {"output_dir": f"{tmp_path}/out", "interval": "0 seconds"}
+    write_rows(tmp_path, "train_clicks", rows[:100])
+    write_rows(tmp_path / "later", "train_clicks", rows[100:])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_ip_hour_counts, spark, str(tmp_path), **options)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (later,) = (tmp_path / "later/train_clicks.parquet").iterdir()
+            (tmp_path / "train_clicks.parquet/later.parquet").hardlink_to(later)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), streams_sql.IP_HOUR_COUNTS, odd_dir)
