@@ -2,9 +2,11 @@
 
 Spark shuffles the rows into shards of bounded size. For each level of a tree, one job sums
 gradients per node, predictor and bin over all shards, and the splits follow from these sums. All
-members of a bag share the same jobs. Where every member fits in one shard nothing needs adding up,
-so each member is grown in the task that holds it. The trees are the same however the rows are
-sharded.
+members of a bag share the same jobs.
+
+A model of a whole table always has several shards. A bag's members learn from samples, and where
+each sample is measured to fit in one shard nothing needs adding up: the members are then grown side
+by side, each in the task that holds it. The trees are the same however the rows are sharded.
 """
 
 from __future__ import annotations
@@ -118,6 +120,7 @@ def fit_bag(
     binning = Binning.of(training, sample, predictors, params.number_bins)
 
     width = _shards_per_member(spark, largest, len(predictors.names), len(numbers))
+    width = max(2, width) if members is None else width
     place = F.array_position(F.lit(numbers), F.col("_member")) - 1
     shard = (place * width + F.pmod(F.shiftright("_ticket", 32), F.lit(width))).cast("int")
     sharded = used.withColumn("_shard", shard).repartitionById(len(numbers) * width, "_shard")

@@ -6,8 +6,11 @@ summary row per slice carries over what happened in the slices before it.
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -84,6 +87,20 @@ class Slices:
         tasks = max(shuffle_partitions(sliced.sparkSession), count // _SLICES_PER_PARTITION)
         return sliced.repartitionById(min(tasks, count), SLICE)
 
+    def offsets(self, rows: DataFrame) -> list[int]:
+        """The number of rows before each slice, and last the number of all rows."""
+        sizes = dict(self.assign(rows).groupBy(SLICE).count().collect())
+        return list(accumulate((sizes.get(at, 0) for at in range(len(self.ends) + 1)), initial=0))
+
+    def spans(self, first: int, stop: int) -> Column:
+        """Whether a row, assigned or not, lies in one of the slices ``[first, stop)``."""
+        condition = F.lit(True)
+        if 0 < first <= len(self.ends):
+            condition &= self._place() > self._array([self.ends[first - 1]])[0]
+        if 0 < stop <= len(self.ends):
+            condition &= self._place() <= self._array([self.ends[stop - 1]])[0]
+        return condition if first < min(stop, len(self.ends) + 1) else F.lit(False)
+
     def ends_slice(self) -> Column:
         """Whether an assigned row is the one on which its slice ends."""
         return self._place().eqNullSafe(F.get(self._array(self.ends), F.col(SLICE)))
@@ -114,19 +131,14 @@ def number_rows(
 
     Slices outside the range are dropped before the shuffle.
     """
-    stop = 2**63 - 1 if stop is None else stop
     slices = Slices.of(rows, order, row_count)
-    sliced = slices.assign(rows)
-    offsets = (
-        sliced.groupBy(SLICE)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_offset", sum_before("_rows", Window.orderBy(SLICE)))
-        .where((F.col("_offset") < stop) & (F.col("_offset") + F.col("_rows") > start))
-    )
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)) - 1
-    # There is one offset per slice, and the number of slices is capped.
+    offsets = slices.offsets(rows)
+    stop = offsets[-1] if stop is None else stop
+    wanted = rows.where(slices.spans(bisect_right(offsets, start) - 1, bisect_left(offsets, stop)))
+    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<long>"), F.col(SLICE))
+    number = offset + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)) - 1
     return (
-        slices.gather(sliced.join(F.broadcast(offsets), SLICE))
+        slices.gather(slices.assign(wanted))
         .select(number.alias(name), *rows.columns)
         .where((F.col(name) >= start) & (F.col(name) < stop))
     )
