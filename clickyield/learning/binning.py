@@ -1,4 +1,4 @@
-"""Reduce every predictor to one byte, the form in which boosted trees count rows."""
+"""Reduce every predictor to one byte, the form in which the tree learners count rows."""
 
 from __future__ import annotations
 

@@ -15,11 +15,16 @@ BASIC = Predictors(recipes.BASIC_PREDICTORS, (*DIMENSIONS, "day"))
 BASIC_WITHOUT_ADDRESS = Predictors((*CODES, *TIME_PARTS), CODES)
 PREPARED = Predictors(PREPARED_PREDICTORS, CATEGORIES)
 
+# The main model, watched on a tail of the labelled log.
 HOLDOUT_BOOSTING = BoostingParams(positive_weight=200, l1=0.5, l2=0.5, max_rounds=2000, patience=50)
+
+# Models that watch their own training rows, on extended or on basic predictors.
 EXTENDED_BOOSTING = BoostingParams(learning_rate=0.15, positive_weight=99)
 DEEP_MEMBER_BOOSTING = replace(EXTENDED_BOOSTING, max_depth=6, max_leaves=63)
 DEEP_SINGLE_BOOSTING = replace(EXTENDED_BOOSTING, max_depth=6, max_leaves=80, max_rounds=1000)
 SMALL_MEMBER_BOOSTING = BoostingParams(learning_rate=0.15, max_rounds=1000)
+
+# Models of the prepared tables. The one with crosses runs all its rounds and keeps the best.
 PREPARED_BOOSTING = BoostingParams(positive_weight=200)
 COMPONENT_BOOSTING = replace(PREPARED_BOOSTING, max_rounds=500)
 CROSS_BOOSTING = BoostingParams(

@@ -57,14 +57,19 @@ def ordered_target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_target_statistics(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, reuse: bool = False
 ) -> DataFrame:
     """Encode eight categories of valid and test rows by their rates in the whole training table.
 
-    The totals per level are stored as ``level_totals`` for later scoring runs.
+    The totals per level are stored as ``level_totals``. With ``reuse``, a later scoring run takes
+    them from there and needs no training table.
     """
-    totals = level_totals(read_table(spark, data_dir, "prepared_train"), CLICK_CATEGORIES)
-    stored = write_table(totals, f"{output_folder(spark, output_dir)}/level_totals")
+    folder = f"{output_folder(spark, output_dir)}/level_totals"
+    if reuse:
+        stored = spark.read.parquet(folder)
+    else:
+        training = read_table(spark, data_dir, "prepared_train")
+        stored = write_table(level_totals(training, CLICK_CATEGORIES), folder)
     rows = read_prepared(spark, data_dir, ["valid", "test"]).select("split", "id", *CATEGORIES)
     return add_scoring_statistics(rows, stored, CLICK_CATEGORIES).drop(*CATEGORIES)
 

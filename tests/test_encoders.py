@@ -49,6 +49,14 @@ def test_buckets_depend_on_the_key_alone_and_rarely_collide(spark, medium_dir):
     ).fetchall()
 
 
+def test_stored_level_totals_serve_a_run_without_training_table(spark, odd_dir, tmp_path):
+    for name in ("prepared_valid.parquet", "prepared_test.parquet"):
+        (tmp_path / name).symlink_to(f"{odd_dir}/{name}")
+    job, output_dir = encodings.scoring_target_statistics, f"{tmp_path}/out"
+    first = job(spark, odd_dir, output_dir=output_dir)
+    assert rows_of(job(spark, str(tmp_path), output_dir=output_dir, reuse=True)) == rows_of(first)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_components_equal_a_singular_value_decomposition(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
