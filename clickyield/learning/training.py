@@ -14,6 +14,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import batched
 from math import ceil
 
 import numpy as np
@@ -35,6 +36,7 @@ from clickyield.session import setting
 from clickyield.workspace import ship_package
 
 _ROWS_FOR_BIN_EDGES = 200_000
+_CACHED_SHARDS_PER_CORE = 8
 
 
 class Learner(ABC):
@@ -121,14 +123,15 @@ def fit_bag(
 
     width = _shards_per_member(spark, largest, len(predictors.names), len(numbers))
     width = max(2, width) if members is None else width
-    place = F.array_position(F.lit(numbers), F.col("_member")) - 1
-    shard = (place * width + F.pmod(F.shiftright("_ticket", 32), F.lit(width))).cast("int")
-    sharded = used.withColumn("_shard", shard).repartitionById(len(numbers) * width, "_shard")
     if width == 1:
-        fitted = _train_in_place(sharded, binning, learner, params)
+        fitted = _train_in_place(_into_shards(used, numbers, width), binning, learner, params)
     else:
-        with closing(SpreadShards(sharded, binning, width)) as shards:
-            fitted = _train(shards, numbers, predictors, learner, params)
+        # Shards stay cached while their member trains, so a large bag takes turns.
+        at_once = max(1, _CACHED_SHARDS_PER_CORE * spark.sparkContext.defaultParallelism // width)
+        fitted = {}
+        for wave in batched(numbers, at_once):
+            with closing(SpreadShards(_into_shards(used, wave, width), binning, width)) as shards:
+                fitted |= _train(shards, wave, predictors, learner, params)
     untrained = Ensemble.of([Tree.constant(0)], np.zeros(2, np.int64))
     return TreeBag(binning, {number: fitted.get(number, untrained) for number in numbers})
 
@@ -140,6 +143,14 @@ def _shards_per_member(spark: SparkSession, rows: int, predictors: int, members:
     return max(1, needed, min(worthwhile, spark.sparkContext.defaultParallelism // members))
 
 
+def _into_shards(rows: DataFrame, members: Sequence[int], width: int) -> DataFrame:
+    """Shuffle the members' rows so that each partition is one random shard of one member."""
+    place = F.array_position(F.lit(list(members)), F.col("_member")) - 1
+    shard = (place * width + F.pmod(F.shiftright("_ticket", 32), F.lit(width))).cast("int")
+    numbered = rows.where(F.col("_member").isin(*members)).withColumn("_shard", shard)
+    return numbered.repartitionById(len(members) * width, "_shard")
+
+
 def _train_in_place(
     rows: DataFrame, binning: Binning, learner: type[Learner], params: TreeParams
 ) -> dict[int, Ensemble]:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickyield.learning import shards
+from clickyield.learning import shards, training
 from clickyield.learning.boosting import fit_boosted_trees
 from clickyield.learning.forests import fit_balanced_forests
 from clickyield.learning.matrix import Predictors
@@ -122,6 +122,8 @@ def test_sharding_does_not_change_the_trees(spark, rows, monkeypatch):
     monkeypatch.setattr(shards, "_FAN_IN", 2)
     with with_settings(spark, SHARDED):
         assert_same_trees(fit(bag.repartition(5), params, members=[7, 0]), in_one_piece)
+        monkeypatch.setattr(training, "_CACHED_SHARDS_PER_CORE", 0)
+        assert_same_trees(fit(bag, params, members=[7, 0]), in_one_piece)
 
 
 def test_row_order_and_rounding_noise_do_not_change_the_model(rows):
@@ -162,12 +164,12 @@ def test_degenerate_training_sets_still_give_chances(rows, kept):
 
 
 def test_forests_rank_held_out_rows_however_they_are_sharded(spark, rows, table):
-    params, training = ForestParams(trees=4, max_depth=5), rows.where("id < 2000")
-    model = fit_balanced_forests(training, PREDICTORS, params, forests=3)
+    params, known = ForestParams(trees=4, max_depth=5), rows.where("id < 2000")
+    model = fit_balanced_forests(known, PREDICTORS, params, forests=3)
     assert [member.tree_count for member in model.members.values()] == [4, 4, 4]
     assert pairwise_auc(table.is_attributed[2000:], scores(model, rows)[2000:]) > 0.78
     with with_settings(spark, SHARDED):
-        assert_same_trees(fit_balanced_forests(training, PREDICTORS, params, forests=3), model)
+        assert_same_trees(fit_balanced_forests(known, PREDICTORS, params, forests=3), model)
 
 
 def test_a_saved_model_replaces_another_and_scores_as_before(spark, rows, tmp_path):

@@ -1,5 +1,6 @@
 """The scoring jobs, judged by what they promise: the right rows, and scores that rank well."""
 
+from dataclasses import replace
 from math import ceil
 
 import numpy as np
@@ -7,7 +8,7 @@ import pandas as pd
 import pytest
 
 from clickyield.cli import all_jobs
-from clickyield.learning.presets import STANDARD
+from clickyield.learning import presets
 from clickyield.learning.tree_bag import TreeBag
 from clickyield.plans import bag_models, datasets, forest_models, log_models, prepared_models
 from clickyield.sources.score_files import blend_folder
@@ -49,6 +50,17 @@ def valid(medium_dir):
     return Truth(medium_dir, "prepared_valid", "prepared_test")
 
 
+@pytest.fixture
+def short_presets(monkeypatch):
+    """Fewer boosting rounds, for tests that run a job twice or care only about its rows."""
+    for name in ("HOLDOUT_BOOSTING", "EXTENDED_BOOSTING", "PREPARED_BOOSTING"):
+        monkeypatch.setattr(presets, name, shortened(getattr(presets, name)))
+
+
+def shortened(params):
+    return replace(params, max_rounds=12)
+
+
 def frame(result):
     return result.toArrow().to_pandas().rename(columns={"row_id": "id", "click_id": "id"})
 
@@ -80,6 +92,7 @@ def test_holdout_model_on_a_row_range_of_zipped_logs(spark, small_dir, tmp_path,
         text = log.drop(columns="row_id", errors="ignore").to_csv(index=False, date_format="%F %T")
         (tmp_path / f"{name}.csv.zip").write_bytes(zipped({"log.csv": text}))
     options = {"start": 1000, "stop": 4000, "holdout_rows": 500}
+    options["params"] = shortened(presets.HOLDOUT_BOOSTING)
     scored = splits(frame(log_models.holdout_boosted_scores(spark, str(tmp_path), **options)))
     assert sorted(scored["valid"].id) == list(range(3500, 4000))
     assert reports("holdout model rows") == [{"train": 2500, "valid": 500, "test": len(log)}]
@@ -87,7 +100,8 @@ def test_holdout_model_on_a_row_range_of_zipped_logs(spark, small_dir, tmp_path,
 
 def test_feature_importance(spark, medium_dir):
     ranked = frame(log_models.feature_importance(spark, medium_dir)).sort_values("gain_rank")
-    assert sorted(ranked.feature) == sorted(STANDARD.names) and "app" in list(ranked.feature[:5])
+    assert sorted(ranked.feature) == sorted(presets.STANDARD.names)
+    assert "app" in list(ranked.feature[:5])
     assert list(ranked.gain_rank) == list(range(1, 23))
     assert ranked.gain_share.is_monotonic_decreasing
     assert ((ranked.split_count == 0) == (ranked.gain_share == 0)).all()
@@ -95,8 +109,9 @@ def test_feature_importance(spark, medium_dir):
 
 
 def test_full_log_model_reuses_its_features(spark, medium_dir, logs, tmp_path, reports):
+    options = {"output_dir": str(tmp_path), "params": shortened(presets.EXTENDED_BOOSTING)}
     for _ in range(2):
-        result = log_models.full_log_extended_scores(spark, medium_dir, output_dir=str(tmp_path))
+        result = log_models.full_log_extended_scores(spark, medium_dir, **options)
     scored = splits(frame(result))
     assert reports("extended features") == [{"reused": False}, {"reused": True}]
     assert sorted(scored["train"].id) == sorted(logs.labels.index)
@@ -105,6 +120,7 @@ def test_full_log_model_reuses_its_features(spark, medium_dir, logs, tmp_path, r
     assert len(list(tmp_path.glob("extended_*/scores.csv.gz/_SUCCESS"))) == 2
 
 
+@pytest.mark.usefixtures("short_presets")
 def test_three_model_blend_resumes_from_finished_files(spark, medium_dir, logs, tmp_path, reports):
     options = {"output_dir": str(tmp_path), "run": "final"}
     log_models.three_model_blend_scores(spark, medium_dir, **options)
@@ -257,10 +273,13 @@ def test_reloaded_bag_scores_as_before(spark, medium_dir, logs):
     logs.assert_ranks_test_rows(scored, "score_after")
 
 
+@pytest.mark.usefixtures("short_presets")
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SCORING_JOBS, ids=lambda job: job.__name__)
 def test_odd_and_empty_tables_still_give_chances(request, spark, job, folder):
-    few = {name: 3 for name in ("members", "forests") if name in (job.__kwdefaults__ or {})}
+    few = {name: 3 for name in ("members", "forests") if name in job.__kwdefaults__}
+    if "params" in job.__kwdefaults__:
+        few["params"] = shortened(job.__kwdefaults__["params"])
     scored = frame(job(spark, request.getfixturevalue(folder), **few))
     chances = scored.filter(regex="score|share" if "score" in scored else "score|share|attributed")
     assert ((0 <= chances) & (chances <= 1)).all(axis=None)
