@@ -115,7 +115,8 @@ class TreeGrower:
         params, nodes = self._params, self.wanted
         if self._parents is not None:
             # Only the smaller child of each split was measured; its sibling holds the rest.
-            nodes = np.concatenate([nodes, ((nodes + 1) ^ 1) - 1])
+            siblings = np.where(nodes % 2, nodes + 1, nodes - 1)
+            nodes = np.concatenate([nodes, siblings])
             totals = np.concatenate([totals, self._parents - totals], axis=1)
         tried, offered = np.tile(self.predictors, (len(nodes), 1)), totals
         if self._choose:

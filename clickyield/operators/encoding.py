@@ -65,6 +65,7 @@ def add_one_hot(rows: DataFrame, columns: Sequence[str], keep: int) -> DataFrame
     column_no = F.array_position(F.lit(list(columns)), F.col("column_name"))
     # The first level past the cut stands for all pooled ones, and exists only if there are any.
     pooled = F.when(F.col("frequency_rank") > keep, RARE_LEVEL).otherwise(F.col("level"))
+    # Numbering them in one window is safe: there are at most keep + 1 per column.
     indicators = materialize(
         top_levels(rows, columns, keep + 1)
         .select("column_name", pooled.alias("level"))

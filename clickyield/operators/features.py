@@ -120,7 +120,10 @@ def _add_from_summaries(
 def _carry_table(
     sliced: DataFrame, keys: Sequence[str], features: Sequence[Feature], order: Sequence[str]
 ) -> DataFrame:
-    """Per group and slice, what each of the sequences needs from the group's other slices."""
+    """Per group and slice, what each of the sequences needs from the group's other slices.
+
+    However large a group is, it has at most one row per slice here.
+    """
     across = Window.partitionBy(*keys).orderBy(SLICE)
     return (
         sliced.where(is_defined(features[0]))

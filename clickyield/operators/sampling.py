@@ -186,7 +186,11 @@ def _winners(
 def _last_tickets(
     rows: DataFrame, stratum: Column, tickets: Column, draws: Mapping[int, _Draw], deviations: float
 ) -> dict[int, int]:
-    """The last winning ticket of each stratum in which it falls inside the band."""
+    """The last winning ticket of each stratum in which it falls inside the band.
+
+    All tickets below the band merge into one row, so the window ranks only the band itself, whose
+    rows grow with the square root of the sample size.
+    """
     at = F.col("stratum")
     bands = {index: draw.band(deviations) for index, draw in draws.items()}
     low = _per_stratum(at, {index: band[0] for index, band in bands.items()})

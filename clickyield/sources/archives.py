@@ -96,6 +96,7 @@ def _file_rows(name: str, content: bytes | None, block_bytes: int) -> Iterator[d
     with _open(name, content) as file:
         # A storage failure must fail the task so that it is retried, not condemn the file.
         damage = _DAMAGE if content is None else (*_DAMAGE, OSError)
+        # The file is read twice, so that damage near its end is known before any row is sent on.
         try:
             for _ in _blocks(name, file, block_bytes):
                 pass

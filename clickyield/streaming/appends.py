@@ -57,6 +57,7 @@ def load_delivered_files(files: DataFrame, run: StreamRun) -> DataFrame:
 
     def handle(rows: DataFrame, batch: int) -> None:
         appending(rows, batch, "status").parquet(table)
+        # The ledger is counted from what was written, which spares unpacking the files again.
         if folders.matches(spark, written := f"{table}/status=*/batch={batch}"):
             landed = spark.read.schema(rows.schema).option("basePath", table).parquet(written)
         else:
