@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickyield.learning.ensemble import Ensemble
 from clickyield.learning.matrix import Predictors
 from clickyield.learning.params import BoostingParams
 from clickyield.learning.shards import Totals
 from clickyield.learning.training import Learner, fit_bag
-from clickyield.learning.tree_bag import Ensemble, TreeBag
+from clickyield.learning.tree_bag import TreeBag
 from clickyield.learning.trees import TICKS_PER_UNIT, Tree, TreeGrower, chance
 
 

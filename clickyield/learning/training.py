@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from clickyield.functions.keys import ticket, ticket_at
 from clickyield.functions.scores import is_labelled
 from clickyield.learning.binning import Binning
+from clickyield.learning.ensemble import Ensemble
 from clickyield.learning.matrix import Predictors
 from clickyield.learning.params import TreeParams
 from clickyield.learning.shards import Objective, Request, Shard, SingleShard, SpreadShards, Totals
-from clickyield.learning.tree_bag import Ensemble, TreeBag
+from clickyield.learning.tree_bag import TreeBag
 from clickyield.learning.trees import Tree, TreeGrower
 from clickyield.operators.sampling import MEMBER
 from clickyield.schemas import LABEL, require_columns

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import json
-from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -13,100 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield import folders
-from clickyield.learning.binning import BINS, Binning
+from clickyield.learning.binning import Binning
+from clickyield.learning.ensemble import Ensemble
 from clickyield.learning.matrix import Predictors
-from clickyield.learning.trees import TICKS_PER_UNIT, Tree, chance
 from clickyield.schemas import require_columns
 from clickyield.workspace import ship_package
 
 
-@dataclass(frozen=True)
-class Ensemble:
-    """One member's trees with their nodes end to end. The first is a constant to start from.
-
-    A forest ``averages`` its leaves; boosted trees add up to log-odds. ``curve`` has the metric
-    after every boosting round that was trained, NaN where it is not defined, and ``class_sizes``
-    the numbers of negative and positive training rows.
-    """
-
-    predictor: np.ndarray
-    left: np.ndarray
-    right_bits: np.ndarray
-    gain: np.ndarray
-    ticks: np.ndarray
-    sizes: np.ndarray
-    depths: np.ndarray
-    averages: bool
-    curve: np.ndarray
-    class_sizes: np.ndarray
-
-    @classmethod
-    def of(
-        cls,
-        trees: Sequence[Tree],
-        class_sizes: np.ndarray,
-        curve: Sequence[float] = (),
-        averages: bool = False,
-    ) -> Ensemble:
-        """Pack trees; only the nodes that split keep their bins, as bits."""
-        predictor, left, goes_right, gain, ticks = (
-            np.concatenate([getattr(tree, name) for tree in trees])
-            for name in ("predictor", "left", "goes_right", "gain", "ticks")
-        )
-        return cls(
-            predictor=predictor.astype(np.int16),
-            left=left.astype(np.int32),
-            right_bits=np.packbits(goes_right[gain > 0], axis=-1),
-            gain=gain,
-            ticks=ticks,
-            sizes=np.array([len(tree.left) for tree in trees]),
-            depths=np.array([tree.depth for tree in trees]),
-            averages=averages,
-            curve=np.array(curve, np.float64),
-            class_sizes=class_sizes,
-        )
-
-    @property
-    def tree_count(self) -> int:
-        """The number of fitted trees. Boosted trees are cut at their best round, so it is that."""
-        return len(self.sizes) - 1
-
-    @property
-    def best_value(self) -> float | None:
-        """The metric at the best boosting round."""
-        value = self.curve[self.tree_count - 1] if len(self.curve) else np.nan
-        return None if np.isnan(value) else float(value)
-
-    def trees(self) -> Iterator[Tree]:
-        """The reverse of ``of``."""
-        goes_right = np.zeros((len(self.left), BINS), np.uint8)
-        goes_right[self.gain > 0] = np.unpackbits(self.right_bits, axis=-1)
-        predictor, left = self.predictor.astype(np.intp), self.left.astype(np.intp)
-        arrays = predictor, left, goes_right, self.gain, self.ticks
-        for end, size, depth in zip(self.sizes.cumsum(), self.sizes, self.depths):
-            nodes = (array[end - size : end] for array in arrays)
-            yield Tree(*nodes, depth)
-
-    def chances(self, bins: np.ndarray) -> np.ndarray:
-        """Each binned row's chance of label 1."""
-        ticks = np.zeros(bins.shape[1], np.int32)
-        for tree in self.trees():
-            ticks += tree.ticks.take(tree.leaves(bins))
-        return ticks / (TICKS_PER_UNIT * self.tree_count) if self.averages else chance(ticks)
-
-    def to_bytes(self) -> bytes:
-        """The arrays in NumPy's ``npz`` format, which holds no code."""
-        content = io.BytesIO()
-        np.savez(content, **vars(self))
-        return content.getvalue()
-
-    @classmethod
-    def from_bytes(cls, content: bytes) -> Ensemble:
-        """The reverse of ``to_bytes``."""
-        with np.load(io.BytesIO(content)) as arrays:
-            return cls(**arrays)
-
-
 @dataclass(frozen=True)
 class TreeBag:
     """A bag of ensembles over the same binned predictors. A single model is a bag of one."""
