@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.functions.keys import level_text
 from clickyield.functions.scores import is_labelled
 from clickyield.operators.encoding import CHANNEL_CROSSES
-from clickyield.operators.ordering import SLICE, Slices, add_earlier_totals
+from clickyield.operators.ordering import SLICE, Slices, sum_before
 from clickyield.operators.skew import Lookup, attach_all
+from clickyield.operators.stacking import union_all
 from clickyield.schemas import CATEGORIES, LABEL
 from clickyield.session import in_parallel
 
@@ -31,26 +32,28 @@ def statistic_names(categories: Categories) -> list[str]:
     return [f"{name}_stat" for name in categories]
 
 
-def ordered_statistics(
+def add_ordered_statistics(
     training: DataFrame, categories: Categories, identity: str = "row_id"
 ) -> DataFrame:
-    """Per labelled row, its ``identity`` and the statistics of the rows with a smaller one."""
+    """The labelled rows, each with the statistics of the rows that have a smaller ``identity``.
+
+    The rows are shuffled once, into slices of their order, so even a level that most rows share is
+    spread over all tasks. In each slice a level's running totals start from an opening row.
+    """
     labelled = training.where(is_labelled())
     count, prior = labelled.agg(F.count("*"), F.avg(LABEL)).first()
-    sliced = Slices.of(labelled, [identity], count).assign(labelled)
-    earlier = add_earlier_totals(
-        _levels(sliced, categories, identity, SLICE, LABEL),
-        ["category_no", "level"],
-        [identity],
-        {"row_count": F.lit(1), "positives": F.col(LABEL)},
-    )
-    statistic = (F.col("positives") + F.lit(prior).cast("double")) / (F.col("row_count") + 1)
-    return earlier.groupBy(identity).agg(
-        *[
-            F.max(F.when(F.col("category_no") == number, statistic)).alias(name)
-            for number, name in enumerate(statistic_names(categories))
-        ]
+    prior = F.lit(prior).cast("double")
+    slices = Slices.of(labelled, [identity], count)
+    sliced = slices.assign(labelled)
+    entries = _with_levels(sliced, categories).withColumns(
+        {"_rows": F.lit(1), "_positives": F.col(LABEL), "_is_opening": F.lit(False)}
     )
+    rows = slices.gather(union_all([entries, _opening_rows(sliced, categories)]))
+    for name, statistic in zip(categories, statistic_names(categories)):
+        level = Window.partitionBy(SLICE, _level(name)).orderBy(F.desc("_is_opening"), identity)
+        positives, earlier = sum_before("_positives", level), sum_before("_rows", level)
+        rows = rows.withColumn(statistic, (positives + prior) / (earlier + 1))
+    return rows.where(~F.col("_is_opening")).select(*training.columns, *statistic_names(categories))
 
 
 def level_totals(training: DataFrame, categories: Categories) -> DataFrame:
@@ -69,13 +72,11 @@ def add_scoring_statistics(rows: DataFrame, totals: DataFrame, categories: Categ
     prior = totals.agg(F.sum("positives") / F.sum("row_count")).first()[0]
     prior = F.lit(prior).cast("double")
     statistic = (F.col("positives") + prior) / (F.col("row_count") + 1)
-    keyed = rows.withColumns(
-        {f"_{name}_level": level_text(*columns) for name, columns in categories.items()}
-    )
+    keyed = _with_levels(rows, categories)
 
     def build(name: str) -> Lookup:
         table = totals.where(F.col("category") == name).select(
-            F.col("level").alias(f"_{name}_level"), statistic.alias(f"{name}_stat")
+            F.col("level").alias(_level(name)), statistic.alias(f"{name}_stat")
         )
         return Lookup.of(table, [f"_{name}_level"], keyed)
 
@@ -84,6 +85,31 @@ def add_scoring_statistics(rows: DataFrame, totals: DataFrame, categories: Categ
     return found.select(*rows.columns, *filled)
 
 
+def _opening_rows(sliced: DataFrame, categories: Categories) -> DataFrame:
+    """Per slice and level in it, the totals of earlier slices; other categories' levels are null."""
+    across = Window.partitionBy("category_no", "level").orderBy(SLICE)
+    own_levels = [
+        F.when(F.col("category_no") == number, F.col("level")).alias(_level(name))
+        for number, name in enumerate(categories)
+    ]
+    return (
+        _levels(sliced, categories, SLICE, LABEL)
+        .groupBy("category_no", "level", SLICE)
+        .agg(F.count("*").alias("_rows"), F.sum(LABEL).alias("_positives"))
+        .withColumns({total: sum_before(total, across) for total in ("_rows", "_positives")})
+        .where(F.col("_rows") > 0)
+        .select(SLICE, *own_levels, "_rows", "_positives", F.lit(True).alias("_is_opening"))
+    )
+
+
+def _level(category: str) -> str:
+    return f"_{category}_level"
+
+
+def _with_levels(rows: DataFrame, categories: Categories) -> DataFrame:
+    return rows.withColumns({_level(name): level_text(*of) for name, of in categories.items()})
+
+
 def _levels(rows: DataFrame, categories: Categories, *kept: str) -> DataFrame:
     """One narrow row per input row and category, so that all categories share their shuffles."""
     levels = F.array(*[level_text(*columns) for columns in categories.values()])

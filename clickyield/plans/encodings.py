@@ -10,11 +10,11 @@ from clickyield.learning.components import PrincipalComponents
 from clickyield.operators import encoding
 from clickyield.operators.target_statistics import (
     CLICK_CATEGORIES,
+    add_ordered_statistics,
     add_scoring_statistics,
     level_totals,
-    ordered_statistics,
 )
-from clickyield.schemas import CATEGORIES, CODES, PREPARED_NUMBERS
+from clickyield.schemas import CATEGORIES, CODES, LABEL, PREPARED_NUMBERS
 from clickyield.sources.partitioned import write_table
 from clickyield.sources.tables import read_logs, read_prepared, read_table
 from clickyield.workspace import output_folder
@@ -53,7 +53,8 @@ def category_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode eight categories of each training row by the conversion rate of earlier rows."""
-    return ordered_statistics(read_table(spark, data_dir, "prepared_train"), CLICK_CATEGORIES)
+    training = read_table(spark, data_dir, "prepared_train").select("row_id", *CATEGORIES, LABEL)
+    return add_ordered_statistics(training, CLICK_CATEGORIES).drop(*CATEGORIES, LABEL)
 
 
 def scoring_target_statistics(

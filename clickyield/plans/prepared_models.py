@@ -145,10 +145,10 @@ def category_cross_boosted_scores(
     prepared = read_prepared(spark, data_dir)
     report_sizes("prepared tables", prepared, "split", SPLITS)
     training, unseen = prepared.where(is_training_row()), prepared.where(in_split("valid", "test"))
-    ordered = target_statistics.ordered_statistics(training, CLICK_CATEGORIES, "id")
+    ordered = target_statistics.add_ordered_statistics(training, CLICK_CATEGORIES, "id")
     totals = materialize(target_statistics.level_totals(training, CLICK_CATEGORIES))
     encoded = target_statistics.add_scoring_statistics(unseen, totals, CLICK_CATEGORIES)
-    rows = materialize(training.join(ordered, "id").unionByName(encoded).drop(*CATEGORIES))
+    rows = materialize(ordered.unionByName(encoded).drop(*CATEGORIES))
 
     names = (*target_statistics.statistic_names(CLICK_CATEGORIES), *PREPARED_NUMBERS)
     model = _fit(rows, Predictors(names), params)

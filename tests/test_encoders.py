@@ -4,9 +4,11 @@ from pyspark.sql import functions as F
 
 from clickyield.learning.matrix import Predictors, training_matrix
 from clickyield.operators import encoding, profiling
+from clickyield.operators.target_statistics import add_ordered_statistics
 from clickyield.plans import encodings
 from clickyield.schemas import PREPARED_NUMBERS
 from clickyield.sources.tables import read_prepared
+from tests.building import physical_plan
 from tests.comparing import connect, rows_of
 
 
@@ -49,6 +51,18 @@ def test_buckets_depend_on_the_key_alone_and_rarely_collide(spark, medium_dir):
     ).fetchall()
 
 
+def test_ordered_statistics_spread_a_level_of_all_rows_without_a_join(strained):
+    labels = [int(number % 7 == 0) for number in range(800)]
+    rows = [(number - 400, None, label) for number, label in enumerate(labels)]
+    training = strained.createDataFrame(rows, "row_id long, app int, is_attributed int")
+    encoded = add_ordered_statistics(training, {"app": ["app"]})
+    assert "Join" not in physical_plan(encoded)
+    *_, statistics, tasks = zip(*rows_of(encoded.withColumn("task", F.spark_partition_id())))
+    expected = [(sum(labels[:at]) + np.mean(labels)) / (at + 1) for at in range(len(labels))]
+    assert statistics == pytest.approx(expected)
+    assert np.bincount(tasks).max() < len(labels) / 4
+
+
 def test_stored_level_totals_serve_a_run_without_training_table(spark, odd_dir, tmp_path):
     for name in ("prepared_valid.parquet", "prepared_test.parquet"):
         (tmp_path / name).symlink_to(f"{odd_dir}/{name}")
