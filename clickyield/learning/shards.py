@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from math import ceil
 from operator import add
 from typing import Any, Protocol
@@ -66,9 +67,11 @@ class Totals:
     counts: np.ndarray
 
     def __add__(self, other: Totals) -> Totals:
-        outcomes, at = np.unique(np.append(self.outcomes, other.outcomes), return_inverse=True)
-        counts = np.bincount(at, np.append(self.counts, other.counts))
-        return Totals(self.per_bin + other.per_bin, outcomes, counts)
+        outcomes = np.append(self.outcomes, other.outcomes)
+        lowest = outcomes.min(initial=0)
+        counts = np.bincount(outcomes - lowest, np.append(self.counts, other.counts))
+        seen = np.flatnonzero(counts > 0)
+        return Totals(self.per_bin + other.per_bin, seen + lowest, counts[seen])
 
 
 class Shard:
@@ -210,11 +213,7 @@ class SpreadShards:
         self._release(keep=0)
 
     def _current(self, members: set[int]) -> RDD:
-        newest = list(self._newest_trees)
-        shards = self._cached[-1].filter(lambda shard: shard.member in members)
-        return shards.map(
-            lambda shard: reduce(Shard.add_tree, [trees[shard.member] for trees in newest], shard)
-        )
+        return self._cached[-1].mapPartitions(partial(_catch_up, members, [*self._newest_trees]))
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
@@ -223,6 +222,25 @@ class SpreadShards:
             folders.remove_checkpoint(self._spark, self._checkpointed.pop(0))
 
 
+def _catch_up(
+    members: set[int], newest: Sequence[Mapping[int, Tree]], shards: Iterator[Shard]
+) -> Iterator[Shard]:
+    """The shards of ``members``, with the ``newest`` trees added."""
+    _freeze_imports()
+    for shard in shards:
+        if shard.member in members:
+            yield reduce(Shard.add_tree, [trees[shard.member] for trees in newest], shard)
+
+
+@cache
+def _freeze_imports() -> None:
+    """Hide a worker's modules from the garbage collection that Spark runs after each task.
+
+    Scanning them takes longer than a short task does.
+    """
+    gc.freeze()
+
+
 def _into_fewer(width: int, part: tuple) -> tuple:
     (member, number), value = part
     return (member, number % width), value
