@@ -39,6 +39,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
     system, target = _resolve(spark, path)

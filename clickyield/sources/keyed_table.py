@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield import folders
-from clickyield.operators.stacking import union_all
 
+_VERSION = "_version"
 _VERSION_NAME = re.compile(r"(\d{10})\.(snapshot|changes)(?:\.([\w.-]+))?")
 
 
@@ -31,8 +31,11 @@ class KeyedTable:
 
     Each upsert goes to a folder of its own and counts only once that is complete, so a reader sees
     the old table or the new one and never a mixture. An upsert writes just its rows; the newest row
-    of a key wins on reading, and every ``snapshot_every``-th upsert folds the history into one
-    folder. Folders older than the latest snapshot are left for the owner to expire.
+    of a key wins on reading.
+
+    Every ``snapshot_every``-th upsert folds the history into one folder, provided that the changes
+    have reached half the size of the last snapshot. Rewriting thus costs in proportion to what was
+    upserted, however large the table. Folders before the latest snapshot are left to the owner.
     """
 
     spark: SparkSession
@@ -50,25 +53,26 @@ class KeyedTable:
 
         ``matching`` holds some of the key columns and limits the result to their values.
         """
-        parts = [
-            self.spark.read.schema(self.schema).parquet(version.path)
-            for version in self._current(before)
-        ]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self._newest(parts, matching)
+        current = self._current(before)
+        if not current:
+            return self._empty()
+        rows = self._scan(current)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        return (self._newest(rows) if len(current) > 1 else rows).select(*self._empty().columns)
 
     def upsert(self, rows: DataFrame, number: int, tag: str | None = None) -> None:
         """Store ``rows`` as version ``number``. Repeating a number replaces that attempt."""
-        is_snapshot = len(self._current(number)) % self.snapshot_every == 0
+        current = self._current(number)
+        is_snapshot = not current or self._is_worth_folding(current)
         name = f"{number:010d}.{'snapshot' if is_snapshot else 'changes'}"
         name = name if tag is None else f"{name}.{tag}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
-        earlier = self.read(before=number)
-        rows = rows.to(earlier.schema)
-        if is_snapshot and self._current(number):
-            rows = self._newest([earlier, rows])
+        rows = rows.to(self._empty().schema)
+        if is_snapshot and current:
+            history = self._scan(current).unionByName(rows.withColumn(_VERSION, F.lit(number)))
+            rows = self._newest(history).select(*rows.columns)
         folders.replacing(rows).parquet(f"{self.folder}/{name}")
 
     def _listed(self, before: int | None) -> list[Version]:
@@ -91,12 +95,21 @@ class KeyedTable:
                 break
         return current
 
-    def _newest(self, parts: Sequence[DataFrame], matching: DataFrame | None = None) -> DataFrame:
-        columns = parts[0].columns
-        rows = union_all(part.withColumn("_age", F.lit(-at)) for at, part in enumerate(parts))
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(parts) > 1:
-            values = [name for name in columns if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*[F.min_by(v, "_age").alias(v) for v in values])
-        return rows.select(*columns)
+    def _is_worth_folding(self, current: Sequence[Version]) -> bool:
+        if len(current) % self.snapshot_every:
+            return False
+        snapshot, *changes = (folders.stored_bytes(self.spark, one.path) for one in current)
+        return 2 * sum(changes) >= snapshot
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of any number of versions in one scan, each with the number of its folder."""
+        rows = self.spark.read.schema(self.schema).parquet(*[one.path for one in versions])
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        return rows.withColumn(_VERSION, F.substring_index(folder_and_file, ".", 1).cast("long"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in (*self.keys, _VERSION)]
+        return rows.groupBy(*self.keys).agg(*[F.max_by(v, _VERSION).alias(v) for v in values])

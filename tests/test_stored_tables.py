@@ -38,6 +38,18 @@ def test_the_newest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
     assert rows_of(table.read(matching=pairs(spark, (3, 0), (9, 0)).select("key"))) == [(3, 5)]
 
 
+def test_a_large_table_is_rewritten_only_once_its_changes_add_up(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/a.b c", "key int, value int", ["key"], snapshot_every=2)
+    many = spark.range(20_000).selectExpr("int(id) AS key", "hash(id) AS value")
+    for number, rows in enumerate([many, pairs(spark, (1, 1)), pairs(spark, (1, 2))]):
+        table.upsert(rows, number)
+    assert rows_of(table.read().where("key = 1")) == [(1, 2)]
+    table.upsert(many.where("key > 1"), 3)
+    table.upsert(pairs(spark, (0, 3)), 4)
+    assert [version.number for version in table.versions() if version.is_snapshot] == [0, 4]
+    assert rows_of(table.read()) == [(0, 3), (1, 2), *rows_of(many.where("key > 1"))]
+
+
 def test_a_failed_upsert_leaves_the_old_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     table.upsert(pairs(spark, (1, 1)), 0)
