@@ -17,6 +17,8 @@ from clickyield.learning.matrix import Predictors
 from clickyield.schemas import require_columns
 from clickyield.workspace import ship_package
 
+_TABLE = "tree_bag.parquet"
+
 
 @dataclass(frozen=True)
 class TreeBag:
@@ -80,20 +82,28 @@ class TreeBag:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model as a Parquet table with a row per member, replacing an earlier one."""
+        """Write the model into ``folder`` as a Parquet table with a row per member.
+
+        An earlier model is replaced, and whatever else the folder holds is left alone.
+        """
         table = {
             "member": list(self.members),
             "ensemble": [ensemble.to_bytes() for ensemble in self.members.values()],
             "binning": [json.dumps(asdict(self.binning))] * len(self.members),
         }
-        folders.replacing(spark.createDataFrame(pa.table(table))).parquet(folder)
+        folders.replacing(spark.createDataFrame(pa.table(table))).parquet(f"{folder}/{_TABLE}")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether a ``save`` to ``folder`` ran to its end."""
+        return folders.is_complete(spark, f"{folder}/{_TABLE}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeBag:
         """Read what ``save`` wrote."""
-        if not folders.is_complete(spark, folder):
+        if not cls.is_saved(spark, folder):
             raise FileNotFoundError(f"{folder} holds no completely saved model")
-        rows = sorted(spark.read.parquet(folder).collect())
+        rows = sorted(spark.read.parquet(f"{folder}/{_TABLE}").collect())
         binning = json.loads(rows[0].binning)
         members = {row.member: Ensemble.from_bytes(row.ensemble) for row in rows}
         return cls(Binning(Predictors(**binning["predictors"]), binning["cuts"]), members)

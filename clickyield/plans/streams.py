@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickyield import folders
 from clickyield.learning.params import ForestParams
+from clickyield.learning.tree_bag import TreeBag
 from clickyield.operators.blending import is_member_file
 from clickyield.plans.forest_models import SMALL_BAG, fit_click_forests
 from clickyield.schemas import LABELLED_LOG
@@ -69,7 +69,7 @@ def stream_saved_model_scores(
     run = StreamRun(f"{output_folder(spark, output_dir)}/score_stream", fresh, interval)
     if model is None:
         model = f"{run.folder}/model"
-        if not folders.is_complete(spark, model):
+        if not TreeBag.is_saved(spark, model):
             labelled = read_table(spark, data_dir, "train_clicks")
             fit_click_forests(labelled, SMALL_BAG, ForestParams()).save(spark, model)
     clicks = stream_table(spark, data_dir, "test_clicks", files_per_batch)

@@ -183,6 +183,12 @@ def test_a_saved_model_replaces_another_and_scores_as_before(spark, rows, tmp_pa
         assert (scores(TreeBag.load(spark, str(tmp_path)), reordered) == scores(model, table)).all()
 
 
+def test_saving_a_model_keeps_other_files_in_its_folder(spark, rows, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    fit(rows, ONE_SPLIT).save(spark, str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_importance_accounts_for_every_split(spark, rows):
     model = fit(rows)
     ranked = sorted(model.importance(spark).collect(), key=lambda row: row.gain_rank)
