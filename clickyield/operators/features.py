@@ -102,19 +102,25 @@ def _add_from_summaries(
     groups = by_keys(feature for feature in features if not feature.is_sequence)
     sequences = by_keys(feature for feature in features if feature.is_sequence)
     tables = {keys: group_table(source, keys, group) for keys, group in groups.items()}
+    lookups = store_lookups(tables, source)
     if not sequences:
-        return attach_all(rows, store_lookups(tables, source))
+        return attach_all(rows, lookups)
 
     slices = Slices.of(source, order)
-    source = slices.assign(source)
-    carries = {(SLICE, *k): _carry_table(source, k, group, order) for k, group in sequences.items()}
-    lookups = store_lookups(carries | tables, source)
-    rows = slices.gather(attach_all(slices.assign(rows), lookups[: len(carries)]))
+    source, rows = slices.assign(source), slices.gather(slices.assign(rows))
     for keys, group in sequences.items():
+        rows = slices.attach(rows, _carry_table(source, keys, group, order), keys)
         within = Window.partitionBy(SLICE, *keys).orderBy(UNPLACED, *order)
         values = {one: sequence_value(one, within, F.col(one.name)) for one in group}
         rows = rows.withColumns({one.name: F.when(is_defined(one), values[one]) for one in group})
-    return attach_all(rows.drop(SLICE), lookups[len(carries) :])
+    for lookup in lookups:
+        if lookup.is_small:
+            rows = lookup.attach(rows)
+        else:
+            # Each slice is sent the groups it holds, which saves shuffling its rows once per table.
+            held = lookup.attach(source.select(SLICE, *lookup.keys).distinct())
+            rows = slices.attach(rows, held, lookup.keys)
+    return rows.drop(SLICE)
 
 
 def _carry_table(

@@ -87,6 +87,13 @@ class Slices:
         tasks = max(shuffle_partitions(sliced.sparkSession), count // _SLICES_PER_PARTITION)
         return sliced.repartitionById(min(tasks, count), SLICE)
 
+    def attach(self, gathered: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Left-join a table of any size with one row per slice and ``keys`` to gathered rows.
+
+        The table is dealt out to the same tasks, so the rows are not shuffled again.
+        """
+        return gathered.join(self.gather(table).hint("merge"), [SLICE, *keys], "left")
+
     def offsets(self, rows: DataFrame) -> list[int]:
         """The number of rows before each slice, and last the number of all rows."""
         sizes = dict(self.assign(rows).groupBy(SLICE).count().collect())

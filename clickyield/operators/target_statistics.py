@@ -86,7 +86,7 @@ def add_scoring_statistics(rows: DataFrame, totals: DataFrame, categories: Categ
 
 
 def _opening_rows(sliced: DataFrame, categories: Categories) -> DataFrame:
-    """Per slice and level in it, the totals of earlier slices; other categories' levels are null."""
+    """Per slice and level in it, the totals of earlier slices. Its other levels are null."""
     across = Window.partitionBy("category_no", "level").orderBy(SLICE)
     own_levels = [
         F.when(F.col("category_no") == number, F.col("level")).alias(_level(name))

@@ -133,6 +133,19 @@ def test_a_key_with_a_third_of_the_rows_overloads_no_task(strained, hot_key):
             assert largest_task_share(add_features(rows, [feature], ["id"], IP)) < 0.25
 
 
+def test_huge_groups_are_shuffled_once_however_large_their_tables(strained, capsys):
+    rows = skewed(strained, 5).withColumn("payload", F.col("id") * 2)
+    wanted = [
+        Feature("position", "position", IP),
+        Feature("step", "next_gap", ("ip", "app"), "id"),
+        Feature("apps", "distinct", IP, "app"),
+        Feature("clicks", "count", ("ip", "app")),
+    ]
+    add_features(rows, wanted, ["id"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("payload" in columns for columns in shuffled) == 1
+
+
 def test_lookups_broadcast_only_tables_measured_to_be_small(spark):
     rows, table = skewed(spark, 5), spark.range(3000).selectExpr("int(id) AS ip", "-id AS value")
     small = Lookup.of(table, IP, rows).attach(rows)
