@@ -9,12 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickyield.learning.params import ForestParams
-from clickyield.learning.tree_bag import TreeBag
 from clickyield.operators.blending import is_member_file
-from clickyield.plans.forest_models import SMALL_BAG, fit_click_forests
+from clickyield.plans.forest_models import ensure_small_bag
 from clickyield.schemas import LABELLED_LOG
-from clickyield.sources.tables import read_table, stream_table
+from clickyield.sources.tables import stream_table
 from clickyield.streaming import appends, upserts
 from clickyield.streaming.runs import StreamRun
 from clickyield.workspace import output_folder
@@ -67,11 +65,7 @@ def stream_saved_model_scores(
     Without ``model``, a small bag is fitted and saved before the first run and kept for later ones.
     """
     run = StreamRun(f"{output_folder(spark, output_dir)}/score_stream", fresh, interval)
-    if model is None:
-        model = f"{run.folder}/model"
-        if not TreeBag.is_saved(spark, model):
-            labelled = read_table(spark, data_dir, "train_clicks")
-            fit_click_forests(labelled, SMALL_BAG, ForestParams()).save(spark, model)
+    model = model or ensure_small_bag(spark, data_dir, f"{run.folder}/model")
     clicks = stream_table(spark, data_dir, "test_clicks", files_per_batch)
     return appends.append_scores(clicks, model, run)
 

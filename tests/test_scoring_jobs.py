@@ -273,6 +273,18 @@ def test_reloaded_bag_scores_as_before(spark, medium_dir, logs):
     logs.assert_ranks_test_rows(scored, "score_after")
 
 
+def test_a_saved_bag_scores_a_zipped_log_without_labels(spark, medium_dir, logs, tmp_path):
+    first = frame(forest_models.saved_model_scores(spark, medium_dir, output_dir=str(tmp_path)))
+    logs.assert_ranks_test_rows(first, "is_attributed")
+    log = pd.read_parquet(f"{medium_dir}/test_clicks.parquet", dtype_backend="numpy_nullable")
+    text = log.to_csv(index=False, date_format="%F %T")
+    (tmp_path / "test_clicks.csv.zip").write_bytes(zipped({"log.csv": text}))
+    options = {"model": f"{tmp_path}/small_bag", "output_dir": f"{tmp_path}/out"}
+    again = frame(forest_models.saved_model_scores(spark, str(tmp_path), **options))
+    assert sorted(again.itertuples(index=False)) == sorted(first.itertuples(index=False))
+    assert_delivered(tmp_path / "out/saved_model.csv", first, "is_attributed")
+
+
 @pytest.mark.usefixtures("short_presets")
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SCORING_JOBS, ids=lambda job: job.__name__)

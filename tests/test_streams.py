@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from clickyield.learning.params import ForestParams
 from clickyield.learning.tree_bag import TreeBag
 from clickyield.operators.recipes import add_basic_predictors
-from clickyield.plans import datasets_sql, score_files_sql, streams, streams_sql
+from clickyield.plans import datasets_sql, forest_models, score_files_sql, streams, streams_sql
 from clickyield.plans.forest_models import fit_click_forests
 from clickyield.sources.partitioned import read_label_sets
 from clickyield.sources.tables import read_table, stream_table
@@ -91,7 +91,7 @@ def test_streamed_scores_equal_batch_scores(spark, deliver_in_pieces, odd_dir, t
 
 def test_the_default_model_is_fitted_only_once(spark, odd_dir, tmp_path, monkeypatch):
     first = streams.stream_saved_model_scores(spark, odd_dir, output_dir=str(tmp_path)).toArrow()
-    monkeypatch.delattr(streams, "fit_click_forests")
+    monkeypatch.delattr(forest_models, "fit_click_forests")
     again = streams.stream_saved_model_scores(spark, odd_dir, output_dir=str(tmp_path), fresh=True)
     assert_same_rows(again, first)
 
