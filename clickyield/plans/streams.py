@@ -65,7 +65,7 @@ def stream_saved_model_scores(
     Without ``model``, a small bag is fitted and saved before the first run and kept for later ones.
     """
     run = StreamRun(f"{output_folder(spark, output_dir)}/score_stream", fresh, interval)
-    model = model or ensure_small_bag(spark, data_dir, f"{run.folder}/model")
+    model = model or ensure_small_bag(spark, f"{run.folder}/model", data_dir)
     clicks = stream_table(spark, data_dir, "test_clicks", files_per_batch)
     return appends.append_scores(clicks, model, run)
 
