@@ -36,14 +36,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """The measured in-memory size of a flat table."""
+    """The measured in-memory size of a table of plain values and arrays of numbers."""
     width = F.lit(8 * (len(table.columns) + 1)).cast("long")
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             width += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            width += F.coalesce(F.array_size(name).cast("long") * 8 + 16, F.lit(0))
     return table.agg(F.sum(width)).first()[0] or 0
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is measured to be small enough to send to every executor."""
+    return size_in_bytes(table) <= setting(table.sparkSession, "broadcastMaxBytes")
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """A stored table as a join side: broadcast if it is small, and shuffled otherwise."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with one row per key, and the way to join it that suits its size."""
@@ -56,7 +68,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], rows: DataFrame) -> Lookup:
         """Measure ``table``; if it is too large to broadcast, find the hot keys of ``rows``."""
-        is_small = size_in_bytes(table) <= setting(table.sparkSession, "broadcastMaxBytes")
+        is_small = fits_broadcast(table)
         return cls(table, tuple(keys), is_small, {} if is_small else hot_keys(rows, keys))
 
     def attach(self, rows: DataFrame) -> DataFrame:

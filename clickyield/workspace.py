@@ -9,7 +9,7 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import datetime, timezone
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickyield import folders
 from clickyield.reporting import report
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[folders.TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _shipped_to: set[str] = set()
 
@@ -69,10 +71,33 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it, cutting the lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the scratch tables that led to it."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_and_scan(steps(), folder)
+
+
+def _write_and_scan(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each query's shuffle files as it ends, rather than at some later garbage collection.
+
+    This suits a block whose steps hand over through scratch tables.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def new_run_name(prefix: str) -> str:
