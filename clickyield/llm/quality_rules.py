@@ -36,18 +36,20 @@ class RuleSettings:
 
     A text fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated runs. Each of ``trees`` trees is grown on
-    ``rows_per_tree`` documents that pass, so the fit reads their product at most. Rejecting a good
-    document costs ``false_reject_cost`` times as much as keeping a bad one. ``default_threshold``
-    holds unless both good and bad labelled documents pass the base rules.
+    ``rows_per_tree`` documents that pass, so the fit reads their product at most. Trees are small
+    because junk comes in clusters, whose members would shield each other in a large one.
+
+    Rejecting a good document costs ``false_reject_cost`` times as much as keeping a bad one.
+    ``default_threshold`` holds unless both good and bad labelled documents pass the base rules.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     statistics: Sequence[str] = RULE_STATISTICS
-    trees: int = 200
-    rows_per_tree: int = 256
+    trees: int = 500
+    rows_per_tree: int = 64
     false_reject_cost: float = 2.0
-    default_threshold: float = 0.65
+    default_threshold: float = 0.68
     seed: int = 0
 
     def base_failed(self) -> Column:
