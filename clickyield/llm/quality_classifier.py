@@ -20,8 +20,9 @@ class ClassifierSettings:
     """Boosting on the logistic loss.
 
     ``max_training_rows`` bounds the labelled documents that are fitted on: beyond it they are
-    sampled at random. Each statistic is cut into at most ``bins`` ranges of about equal count, and
-    a node is split only if that gains more than ``min_gain``.
+    sampled at random. Each statistic is cut into at most ``bins`` ranges of about equal count. A tree
+    sees a random ``statistic_share`` of them, so that no single one decides, and splits a node only
+    if that gains more than ``min_gain``.
     """
 
     statistics: Sequence[str] = ("n_words", *RATIOS)
@@ -29,6 +30,7 @@ class ClassifierSettings:
     trees: int = 80
     depth: int = 4
     bins: int = 255
+    statistic_share: float = 0.5
     learning_rate: float = 0.15
     min_leaf_rows: int = 2
     min_gain: float = 0.01
@@ -101,8 +103,11 @@ class _Booster:
         self.edges = [_bin_edges(column, settings.bins) for column in matrix.T]
         self.bins = np.stack(list(map(np.searchsorted, self.edges, matrix.T)))
         self.log_odds = np.full(len(labels), prior)
+        self.random = np.random.default_rng(settings.seed)
+        self.offered = np.arange(len(self.edges)) < settings.statistic_share * len(self.edges)
 
     def add_tree(self) -> Split | float:
+        self.random.shuffle(self.offered)
         chances = 1 / (1 + np.exp(-self.log_odds))
         slopes = np.stack([chances - self.labels, chances * (1 - chances), np.ones(len(chances))])
         rows = np.arange(len(chances))
@@ -141,6 +146,7 @@ class _Booster:
         whole = left[:, :, -1:]
         right = whole - left
         allowed = np.minimum(left[2], right[2]) >= max(self.settings.min_leaf_rows, 1)
+        allowed &= self.offered[:, None]
         gains = np.where(allowed, fit(left) + fit(right) - fit(whole), -np.inf)
         best = np.unravel_index(gains.argmax(), gains.shape)
         return best if gains[best] > self.settings.min_gain else None
