@@ -56,13 +56,13 @@ def resolve(base: Column, link: Column) -> Column:
     folder = F.regexp_replace(url_path(base), r"/[^/]*\z", "")
     path = (
         F.when(link_path == "", url_path(base))
-        .when(link_path.startswith("/"), link_path)
-        .otherwise(F.concat(folder, F.lit("/"), link_path))
+        .when(link_path.startswith("/"), _without_dots(link_path))
+        .otherwise(_without_dots(F.concat(folder, F.lit("/"), link_path)))
     )
     return (
         F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(_part(base, "^([^/]*)//"), link))
-        .otherwise(F.concat(origin, _without_dots(path), _part(link, "^[^?#]*(.*)")))
+        .otherwise(F.concat(origin, path, _part(link, "^[^?#]*(.*)")))
     )
 
 
