@@ -28,18 +28,26 @@ class _Layout:
         self.main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        html = self.grid() if self.style == "plain" and self.chance(0.25) else self.boxes()
+        return html, " ".join(self.main_text)
+
+    def grid(self) -> str:
+        """A page that is laid out as a table."""
+        article = self.kept("h1", self.words(2, 12), 0.8) + self.section("p")
+        rows = [self.filling("header"), f"{self.links()}<td>{article}", self.filling("footer")]
+        return f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
+
+    def boxes(self) -> str:
         before = self.furniture(["advert", "menu", "notice"], 0.15)
         middle = before + self.article() + self.furniture(_AROUND_ARTICLE, 0.2)
         if self.chance(0.5):
             middle = self.box(self.random.choice(["main", "content", ""]), middle)
         columns = [middle, self.furniture(["sidebar"], 0.5), self.furniture(["advert"], 0.3)]
         self.random.shuffle(columns)
-        if self.style == "plain" and self.chance(0.3):
-            columns = ["<table><tr>", *[f"<td>{column}</td>" for column in columns], "</table>"]
         top = self.furniture(["notice", "hidden"], 0.2) + self.furniture(["header", "menu"], 0.7)
         bottom = self.furniture(["comment", "notice"], 0.15) + self.furniture(["footer"], 0.85)
         body = top + "".join(columns) + bottom
-        return f"<div>{body}</div>" if self.chance(0.4) else body, " ".join(self.main_text)
+        return f"<div>{body}</div>" if self.chance(0.4) else body
 
     def article(self) -> str:
         if self.style != "plain" and self.chance(0.04):
