@@ -15,7 +15,10 @@ CONTENT_ROLES = ("article", "main", "content")
 # For each role: the tags that have it, and the words that suggest it in a class, id or ARIA role.
 # Of several roles the first holds, so that "comment-body" is a comment rather than content.
 ROLES = {
-    "comment": ("", "comment comments commentlist discussion disqus replies reply respond responses"),
+    "comment": (
+        "",
+        "comment comments commentlist discussion disqus replies reply respond responses",
+    ),
     "advert": ("", "ad ads adsbygoogle adv advert advertisement promo sponsor sponsored"),
     "notice": (
         "dialog",

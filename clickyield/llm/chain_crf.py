@@ -22,7 +22,7 @@ class Chain(NamedTuple):
 
 @dataclass(frozen=True)
 class ChainCRF:
-    """A labelling scores the ``weights`` of its ones, plus ``transitions[joint][before][label]``."""
+    """Labels score the ``weights`` of their ones plus ``transitions[joint][before][label]``."""
 
     weights: Mapping[str, float]
     transitions: Sequence[Sequence[Sequence[float]]]

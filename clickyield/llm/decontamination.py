@@ -2,7 +2,8 @@
 
 A spaced seed hashes the words under the ones of a mask and ignores those under its zeros (Ma, Tromp
 and Li, "PatternHunter", 2002). Where a document and a benchmark item share a seed, the words around
-it are compared one by one. Words are runs of letters and digits, so case and punctuation are ignored.
+it are compared one by one. Words are runs of letters and digits, so case and punctuation are
+ignored.
 """
 
 from __future__ import annotations

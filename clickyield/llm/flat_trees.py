@@ -27,7 +27,8 @@ class Split(NamedTuple):
 class FlatTrees:
     """The nodes of all trees, level by level, so that the first ``tree_count`` are the roots.
 
-    A right child follows its left sibling. A leaf is its own left child and never sends a row right.
+    A right child follows its left sibling. A leaf is its own left child and never sends a row
+    right.
     """
 
     tree_count: int

@@ -67,8 +67,8 @@ def is_inline(tag: str) -> bool:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks in order.
 
-    Character references are decoded and white space is squeezed. Scripts, styles and the like, whose
-    content is never shown as text, are left out.
+    Character references are decoded and white space is squeezed. Scripts, styles and the like,
+    whose content is never shown as text, are left out.
     """
     builder, position = _TreeBuilder(), 0
     for markup in _MARKUP.finditer(html):

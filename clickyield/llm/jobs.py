@@ -85,7 +85,9 @@ def packed_pieces(
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_file)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def extract_main_text(pages: DataFrame, extractor: ChainCRF) -> DataFrame:
 
     @F.arrow_udf("string")
     def extracted(batch: pa.Array) -> pa.Array:
-        texts = ([main_text(html, extractor) for html in part.to_pylist()] for part in chunks(batch))
+        texts = (
+            [main_text(html, extractor) for html in part.to_pylist()] for part in chunks(batch)
+        )
         return pa.concat_arrays([pa.array(part, pa.string()) for part in texts])
 
     pages = use_all_cores(pages.select("page_id", "url", "html"))

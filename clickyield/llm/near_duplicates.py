@@ -1,7 +1,8 @@
 """Find the groups of documents that are linked by the Jaccard similarity of their word shingles.
 
 The join is exact, but for collisions of 64-bit hashes. Copies take part as one set, and sets that
-provably share too little with the whole corpus are put aside before the token-group matrix is built.
+provably share too little with the whole corpus are put aside before the token-group matrix is
+built.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ class Similarity:
             raise ValueError("width must be positive, and percent between 1 and 100")
 
     def head_and_spare(self, size: int) -> tuple[int, int]:
-        """How many of a set's smallest hashes are its head, and how many of them may be in no other.
+        """How many of a set's smallest hashes are its head, and how many may be in no other head.
 
         A linked set lacks at most ``size - overlap`` of the hashes, so the head holds a margin of
         common ones. A partner has at least ``overlap`` hashes, and its margin follows from that.

@@ -78,7 +78,9 @@ def pack_documents(
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+        rows = (
+            [value.as_py() for value in row] for batch in batches for row in zip(*batch.columns)
+        )
         for run, members in groupby(rows, itemgetter(0)):
             yield from _pack_run(run, members, shared_encoder(definition.value), settings)
 

@@ -81,7 +81,9 @@ class _Layout:
                 )
                 items = "".join(self.kept(inner, self.words(1, 14)) for _ in range(3))
                 parts.append(f"<{outer}>{'<tr>' * (outer == 'table')}{items}</{outer}>")
-            parts.append(self.furniture(["menu"] if self.style == "plain" else _INSIDE_ARTICLE, 0.03))
+            parts.append(
+                self.furniture(["menu"] if self.style == "plain" else _INSIDE_ARTICLE, 0.03)
+            )
         return "".join(parts)
 
     def kept(self, tag: str, text: str, chance: float = 1.0) -> str:

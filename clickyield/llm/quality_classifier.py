@@ -20,9 +20,9 @@ class ClassifierSettings:
     """Boosting on the logistic loss.
 
     ``max_training_rows`` bounds the labelled documents that are fitted on: beyond it they are
-    sampled at random. Each statistic is cut into at most ``bins`` ranges of about equal count. A tree
-    sees a random ``statistic_share`` of them, so that no single one decides, and splits a node only
-    if that gains more than ``min_gain``.
+    sampled at random. Each statistic is cut into at most ``bins`` ranges of about equal count. A
+    tree sees a random ``statistic_share`` of them, so that no single one decides, and splits a node
+    only if that gains more than ``min_gain``.
     """
 
     statistics: Sequence[str] = ("n_words", *RATIOS)
@@ -133,7 +133,9 @@ class _Booster:
         smaller = min(sides, key=len)
         counted = self._histogram(smaller, slopes)
         children = [
-            self._grow(side, slopes, counted if side is smaller else histogram - counted, levels - 1)
+            self._grow(
+                side, slopes, counted if side is smaller else histogram - counted, levels - 1
+            )
             for side in sides
         ]
         return Split(feature, self.edges[feature][last_bin], *children)

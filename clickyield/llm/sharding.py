@@ -41,7 +41,7 @@ class SlotMap:
 
     @classmethod
     def blank(cls, slot_count: int = 4096) -> SlotMap:
-        """A map that is yet to be balanced. Give it some dozens of slots for each shard at least."""
+        """A map that is yet to be balanced. Give it dozens of slots for each shard at least."""
         return cls((_UNASSIGNED,) * slot_count)
 
     def slot(self) -> Column:

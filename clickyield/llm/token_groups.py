@@ -33,7 +33,7 @@ def is_enough(overlap, size, other_size, percent: int):
 
 @dataclass(frozen=True)
 class TokenGroupMatrix:
-    """Stored sets with their ``group_id``, and stored groups with their ``union`` and ``members``."""
+    """Stored sets with their ``group_id``, and groups with their ``union`` and ``members``."""
 
     sets: DataFrame
     groups: DataFrame
@@ -44,8 +44,8 @@ class TokenGroupMatrix:
     def of(cls, sets: DataFrame, percent: int, group_tokens: int) -> TokenGroupMatrix:
         """Group stored sets by their smallest hash, about ``group_tokens`` tokens at most in each.
 
-        A set has a ``set_id``, its ``size``, and those of its ``tokens`` that another set holds too,
-        rarest first by one order for all.
+        A set has a ``set_id``, its ``size``, and those of its ``tokens`` that another set holds
+        too, rarest first by one order for all.
         """
         families = sets.withColumn("family", F.array_min("tokens"))
         parts = with_parts(families, "family", "set_id", "size", group_tokens)
@@ -83,7 +83,9 @@ class TokenGroupMatrix:
     def _one_group_each(self) -> DataFrame:
         """For each set, the first group in the column of the commonest of its rarest tokens."""
         first = F.min(F.when(F.col("listed"), F.col("group_id")))
-        tokens = with_group_totals(self._rarest_tokens(self.sets), ["token"], ["set_id"], first=first)
+        tokens = with_group_totals(
+            self._rarest_tokens(self.sets), ["token"], ["set_id"], first=first
+        )
         by_set = tokens.dropna(subset="first").groupBy("set_id", "size")
         return by_set.agg(F.min_by("first", "rest").alias("group_id"))
 

@@ -63,8 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     declare. Rules also apply to aliases that are not pages themselves. A page without a rule is
     blocked if an alias is, and ``blocked_alias`` then names the first such URL; else it is allowed.
 
-    A URL that is null or lacks ``://`` has an empty host and path and no aliases. Null html declares
-    nothing, cycles do no harm, and repeated pages are all judged, and alike.
+    A URL that is null or lacks ``://`` has an empty host and path and no aliases. Null html
+    declares nothing, cycles do no harm, and repeated pages are all judged, and alike.
     """
     url = F.col("url")
     with short_lived_shuffles(pages.sparkSession):

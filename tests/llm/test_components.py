@@ -29,5 +29,6 @@ def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(strained):
 
 def test_a_sample_is_bounded_and_follows_values_not_storage(spark):
     sample = bounded_sample(spark.range(5000), 70).collect()
-    assert len(sample) == 70 and sample == bounded_sample(spark.range(4999, -1, -1, 3), 70).collect()
+    assert len(sample) == 70
+    assert sample == bounded_sample(spark.range(4999, -1, -1, 3), 70).collect()
     assert bounded_sample(spark.range(5), 70).count() == 5

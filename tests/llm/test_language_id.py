@@ -16,7 +16,9 @@ SYLLABLES = {"aa": "ka lo mi tu ne", "ab": "ka lo mi su re", "cy": "да ко м
 
 def text_in(language, seed):
     draw, syllables = random.Random(seed), SYLLABLES[language].split()
-    return ", ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(20)).title()
+    return ", ".join(
+        "".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(20)
+    ).title()
 
 
 def learn(spark, rows, **options):
@@ -26,7 +28,9 @@ def learn(spark, rows, **options):
 
 def ranking(text, size):
     padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.replace("İ", "i").lower())]
-    grams = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(
+        w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1)
+    )
     return sorted(grams.keys() - {" "}, key=lambda gram: (-grams[gram], len(gram), gram))[:size]
 
 
@@ -46,7 +50,9 @@ def test_predictions_equal_plain_out_of_place_distances_and_are_right(spark):
     truth = [*SYLLABLES] * 10
     rows = [(at, text_in(language, 100 + at)) for at, language in enumerate(truth)] + ODD_ROWS
     found = rows_of(identify_languages(documents(spark, [*rows, (99, "12 ?!")]), profiles))
-    assert found == ordered([(99, "und", 0.0), *[(doc_id, *nearest(text)) for doc_id, text in rows]])
+    assert found == ordered(
+        [(99, "und", 0.0), *[(doc_id, *nearest(text)) for doc_id, text in rows]]
+    )
     assert [language for doc_id, language, _ in found if doc_id in range(40)] == truth
 
 

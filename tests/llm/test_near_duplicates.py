@@ -44,7 +44,9 @@ def by_all_pairs(rows, similarity):
 
 def corpus():
     draw, base, notice = random.Random(1), prose(1, 200), prose(2, 60)
-    texts = [changed(base, draw.sample(range(200), draw.randrange(9)), f"v{n % 7}") for n in range(90)]
+    texts = [
+        changed(base, draw.sample(range(200), draw.randrange(9)), f"v{n % 7}") for n in range(90)
+    ]
     texts += [" ".join(VOCABULARY[start : start + 100]) for start in range(0, 150, 6)]
     texts += [f"{notice} {prose(100 + n, n)}" for n in range(25)]
     texts += [" ".join(draw.choices("abc", k=draw.randrange(30))) for _ in range(120)]
@@ -53,7 +55,9 @@ def corpus():
     return [*enumerate(texts), *ODD_ROWS]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4, 85, group_tokens=700), Similarity(2, 60)], ids=str)
+@pytest.mark.parametrize(
+    "similarity", [Similarity(4, 85, group_tokens=700), Similarity(2, 60)], ids=str
+)
 def test_groups_equal_those_of_all_pairs(strained, similarity):
     found = near_duplicate_groups(documents(strained, corpus()), similarity)
     assert rows_of(found) == by_all_pairs(corpus(), similarity)
@@ -76,7 +80,9 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(3, base), (2, changed(base, [50])), (2, base), (None, base), (4, prose(4)), *ODD_ROWS]
     given_rows = documents(spark, rows)
     kept = drop_near_duplicates(given_rows)
-    assert rows_of(kept.select("doc_id")) == ordered([(2,), (4,), *[row[:1] for row in {*ODD_ROWS}]])
+    assert rows_of(kept.select("doc_id")) == ordered(
+        [(2,), (4,), *[row[:1] for row in {*ODD_ROWS}]]
+    )
     assert_columns_untouched(kept, given_rows)
 
 
@@ -89,7 +95,8 @@ def test_an_empty_table_has_no_groups(spark):
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     hashed = [set(one) for one in shingle_sets(pa.array(texts, pa.string()), width)]
     plain = [shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])

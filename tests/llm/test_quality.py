@@ -38,7 +38,8 @@ def spoiled(n):
 
 
 ROWS = [(n, spoiled(n)) for n in range(600)]
-LABELS = [(n, int(n % 20 > 0)) for n in range(300)] + [(1, 1), (2, None), (None, 0), (3, 7), (-1, 0)]
+LABELS = [(n, int(n % 20 > 0)) for n in range(300)]
+LABELS += [(1, 1), (2, None), (None, 0), (3, 7), (-1, 0)]
 
 
 def base_counts(text):
@@ -83,11 +84,15 @@ def test_rules_reject_unlabelled_junk_and_judge_odd_rows(spark):
     borderline = [(700, prose(1, 49)), (701, prose(1, 50)), (702, f"{prose(1, 30)} " * 2)]
     rows = ROWS + borderline + ODD_ROWS
     judged = judge_documents(documents(spark, rows), labels(spark, LABELS)).collect()
-    assert ordered(row[:6] for row in judged) == ordered((n, *base_counts(text)) for n, text in rows)
+    assert ordered(row[:6] for row in judged) == ordered(
+        (n, *base_counts(text)) for n, text in rows
+    )
     for row in judged:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert 0 < row.anomaly_score < 1 and not (row.kept and row.base_failed)
-    verdicts = Counter((row.doc_id % 20 > 0, row.kept) for row in judged if row[0] in range(300, 600))
+    verdicts = Counter(
+        (row.doc_id % 20 > 0, row.kept) for row in judged if row[0] in range(300, 600)
+    )
     assert verdicts[False, True] == 0 and verdicts[True, False] <= 3
 
     given_rows = documents(spark, rows[::-1]).repartition(3)

@@ -25,7 +25,13 @@ def test_the_longest_fitting_rule_decides(spark):
     cases = [
         ("http://Example.COM/en/a?x#y", "example.com", "/en/a", "example.com/en/", "block"),
         ("http://a.b.example.com/en/", "a.b.example.com", "/en/", "example.com/en/", "block"),
-        ("x://m.www.example.com/en/1", "m.www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        (
+            "x://m.www.example.com/en/1",
+            "m.www.example.com",
+            "/en/1",
+            "www.example.com/en/",
+            "allow",
+        ),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
