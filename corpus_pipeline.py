@@ -71,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if not stages:
             return read_corpus_table(spark, sf_dir, "documents")
         name, stage = stages[-1]
-        # Made inside this stage's steps, the table before it is removed as soon as it has been used.
+        # Made inside this stage's steps, the table before it is removed once it has been used.
         result = materialize_steps(spark, lambda: stage(spark, result_of(stages[:-1]), sf_dir))
         report("corpus stage", name=name, rows=result.count())
         return result
