@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, remembering the ids of words that were seen before."""
+"""Token ids from a ``tokenizers`` file, and the places among them where sentences start."""
 
 from __future__ import annotations
 
@@ -7,39 +7,43 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 2**19
-_MAX_REMEMBERED_LENGTH = 48
-_SPACE_BEFORE_WORD = re.compile(r" (?=\w)")
+# How a byte-level tokenizer cuts a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_UNBROKEN_RUN = 1024
 _SENTENCE_END = re.compile(r"""[.!?]["'”’)\]]*\Z""")
 
 
 class TextEncoder:
-    """Gives exactly the ids of ``Tokenizer.encode`` without added special tokens.
+    """Gives the ids of ``Tokenizer.encode`` without added special tokens.
 
-    A byte-level tokenizer always starts a new token at a space before a word, so a text can be
-    encoded word by word, and most words come from memory. Other tokenizers get whole texts.
+    A plain byte-level vocabulary is run by ``tiktoken``, which merges to the same ids several times
+    faster. Texts with a special token or a very long unbroken run stay with the tokenizer itself.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
-        self._words = _WordMemory(self._tokenizer)
+        self._added = [token["content"] for token in parts["added_tokens"]]
+        self._by_rank = _rank_encoding(parts)
         ids = [[token] for token in range(self._tokenizer.get_vocab_size())]
         spellings = self._tokenizer.decode_batch(ids)
         self._ends_line = np.array([text.endswith("\n") for text in spellings])
         self._ends_sentence = np.array([bool(_SENTENCE_END.search(text)) for text in spellings])
-        self._starts_word = np.array([text[:1] == " " or not self._by_word for text in spellings])
+        self._starts_word = np.array([text[:1] == " " or not self._by_rank for text in spellings])
 
     def encode(self, text: str) -> bytes:
         """The ids, each packed as a ``TOKEN_ID``."""
-        first, *rest = _SPACE_BEFORE_WORD.split(text) if self._by_word else [text]
-        return _encode(self._tokenizer, first) + b"".join(map(self._words.__getitem__, rest))
+        if self._by_rank and self._is_ordinary(text):
+            ids = self._by_rank.encode_to_numpy(text, disallowed_special=())
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, TOKEN_ID).tobytes()
 
     def sentence_starts(self, ids: np.ndarray) -> np.ndarray:
         """The places of the tokens that follow a line feed or the end of a sentence."""
@@ -47,6 +51,11 @@ class TextEncoder:
         starts = self._ends_line[before] | self._ends_sentence[before] & self._starts_word[after]
         return np.flatnonzero(starts) + 1
 
+    def _is_ordinary(self, text: str) -> bool:
+        ends = range(_UNBROKEN_RUN, len(text), _UNBROKEN_RUN)
+        is_broken = all(len(text[end - _UNBROKEN_RUN : end].split(None, 1)) > 1 for end in ends)
+        return is_broken and not any(token in text for token in self._added)
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
@@ -54,34 +63,23 @@ def shared_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-class _WordMemory(dict):
-    """The packed ids of words that follow a space. It starts over when it is full."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        ids = _encode(self._tokenizer, f" {word}")
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
-
-
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition.get("normalizer")
-        and all(
-            re.fullmatch(r"[^\w\s]\S*", token["content"]) and not token["rstrip"]
-            for token in definition["added_tokens"]
-        )
+def _rank_encoding(definition: dict) -> tiktoken.Encoding | None:
+    """The tokenizer as ranked byte strings, if it is byte-level and its ids follow its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    extras = definition["normalizer"], splitter.get("add_prefix_space"), model.get("dropout")
+    affixes = model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")
+    kinds = model.get("type"), splitter.get("type"), splitter.get("use_regex", True)
+    if kinds != ("BPE", "ByteLevel", True) or any(extras + affixes):
+        return None
+    # Such a vocabulary spells a visible byte as itself, and the others as code points from 256 on.
+    unseen = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+    byte_of = {chr(byte): byte for byte in range(256) if byte not in unseen}
+    byte_of |= {chr(256 + at): byte for at, byte in enumerate(unseen)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"].get(token, -1) for token in (*byte_of, *merged)]
+    if sorted(ids[:256]) + ids[256:] != list(range(len(ids))):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): at for token, at in zip((*byte_of, *merged), ids)}
+    return tiktoken.Encoding(
+        "ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
     )
