@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
-from math import exp, factorial, floor, sqrt
+from math import exp, factorial, floor, log1p, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +25,12 @@ from clickyield.session import use_all_cores
 MEMBER = "member"
 
 _BAND_DEVIATIONS = 6
-# Chances that a bootstrap draws a row at most 0, 1, 2, ... times: Poisson with mean one.
-DRAW_CHANCES = tuple(accumulate(exp(-1) / factorial(draws) for draws in range(17)))
+_SURPLUS_DEVIATIONS = 12
+
+
+def draw_chances(mean: float) -> list[float]:
+    """The chances that a row is drawn at most 0, 1, 2, ... times, for a mean of up to one draw."""
+    return list(accumulate(exp(-mean) * mean**draws / factorial(draws) for draws in range(17)))
 
 
 @dataclass(frozen=True)
@@ -83,12 +87,17 @@ def member_samples(
 
     A member's rows depend on its own number only, not on which other members are drawn with it.
     """
-    draw = _draw(rows.where(F.col(LABEL) == 0).count(), negatives)
-    offers = for_each_member(rows.where(is_labelled()), members)
-    pool = offers.where(F.col(LABEL) == 0)
+    pool = rows.where(F.col(LABEL) == 0)
+    draw = _draw(pool.count(), negatives)
+    share = _with_surplus(draw.size) / max(draw.population, 1)
+    if share < 0.5:
+        offers = _poisson_draws(pool, members, -log1p(-share), seed, identity, repeats=False)
+        offers, draw = offers.drop("draw_no"), _Draw(_with_surplus(draw.size), draw.size)
+    else:
+        offers = for_each_member(pool, members)
     tickets = ticket(seed, MEMBER, identity)
-    drawn = _winners(pool, F.col(MEMBER), tickets, dict.fromkeys(members, draw))
-    return offers.where(_positive_or(drawn))
+    drawn = _winners(offers, F.col(MEMBER), tickets, dict.fromkeys(members, draw))
+    return for_each_member(rows.where(F.col(LABEL) == 1), members).union(offers.where(drawn))
 
 
 def stratified_split(
@@ -116,22 +125,57 @@ def balanced_resamples(
     """Per member, a bootstrap of the labelled rows with both classes cut to the same size.
 
     There is one output row per draw, and ``draw_no`` tells a member's draws of one row apart. Draws
-    per row are Poisson with mean one, which needs no coordination between rows.
+    per row are Poisson with mean one, which needs no coordination between rows. Of the larger
+    class, most of those that the cut would discard are never made.
     """
-    luck = ticket(seed, MEMBER, identity)
-    draw_numbers = F.when(luck < ticket_at(DRAW_CHANCES[1]), _numbers([1]))
-    for times, chance in enumerate(DRAW_CHANCES[2:], start=2):
-        draw_numbers = draw_numbers.when(luck < ticket_at(chance), _numbers(range(1, times + 1)))
-    drawn = (
-        for_each_member(rows.where(is_labelled()), range(members))
-        .where(luck >= ticket_at(DRAW_CHANCES[0]))
-        .withColumn("draw_no", draw_numbers.otherwise(_numbers(range(1, len(DRAW_CHANCES) + 1))))
+    sizes = rows.agg(*[F.count_if(F.col(LABEL) == label) for label in (0, 1)]).first()
+    means = [min(1.0, _with_surplus(min(sizes)) / max(size, 1)) for size in sizes]
+    negatives, positives = (
+        _poisson_draws(rows.where(F.col(LABEL) == label), range(members), mean, seed, identity)
+        for label, mean in enumerate(means)
     )
-    stratum = F.shiftleft(MEMBER, 1).bitwiseOR(F.col(LABEL))
-    totals = dict(drawn.groupBy(stratum).agg(F.sum(F.size("draw_no"))).collect())
+    drawn, stratum = negatives.union(positives), F.shiftleft(MEMBER, 1).bitwiseOR(F.col(LABEL))
+    totals = dict(drawn.groupBy(stratum).count().collect())
     draws = {at: _Draw(total, min(total, totals.get(at ^ 1, 0))) for at, total in totals.items()}
-    singly = drawn.withColumn("draw_no", F.explode_outer("draw_no"))
-    return singly.where(_winners(singly, stratum, ticket(seed, MEMBER, "draw_no", identity), draws))
+    return drawn.where(_winners(drawn, stratum, ticket(seed, MEMBER, "draw_no", identity), draws))
+
+
+def _with_surplus(size: int) -> int:
+    """How many rows to aim at so that chance never leaves fewer than ``size``."""
+    return round(size + _SURPLUS_DEVIATIONS * (sqrt(size) + _SURPLUS_DEVIATIONS))
+
+
+def _poisson_draws(
+    rows: DataFrame,
+    members: Sequence[int],
+    mean: float,
+    seed: int,
+    identity: str,
+    repeats: bool = True,
+) -> DataFrame:
+    """Let each member draw each row ``mean`` times on average, without pairing all rows with all.
+
+    Members are taken in blocks that draw a row about once between them. A row first learns how
+    often the block draws it, and only then by whom, so the work follows input plus output.
+    """
+    width = floor(1 / mean)
+    blocks = for_each_member(rows, sorted({member // width for member in members}))
+    luck, chances = ticket(seed, F.lit("draws"), MEMBER, identity), draw_chances(width * mean)
+    times = F.coalesce(
+        *[F.when(luck < ticket_at(chance), count) for count, chance in enumerate(chances)],
+        F.lit(len(chances)),
+    )
+    takers = F.transform(
+        F.sequence(F.lit(1), times),
+        lambda draw: (F.col(MEMBER) * width + F.pmod(F.xxhash64(luck, draw), width)).cast("int"),
+    )
+    takers = F.posexplode(takers if repeats else F.array_distinct(takers))
+    return (
+        blocks.where(luck >= ticket_at(chances[0]))
+        .select(*rows.columns, takers.alias("draw_no", "_taker"))
+        .select(F.col("_taker").alias(MEMBER), *rows.columns, "draw_no")
+        .where(F.expr(f"{MEMBER} IN ({', '.join(map(str, members))})"))
+    )
 
 
 @dataclass(frozen=True)

@@ -148,3 +148,18 @@ def test_resamples_cut_whichever_class_is_larger(spark):
     drawn = sampling.balanced_resamples(rows, 5, 0).groupBy("member").agg(F.avg("is_attributed"))
     assert rows_of(drawn) == [(member, 0.5) for member in range(5)]
     assert sampling.balanced_resamples(rows.where("is_attributed = 1"), 5, 0).isEmpty()
+
+
+def test_a_large_bag_draws_without_pairing_every_row_with_every_member(spark, monkeypatch):
+    copies, for_each_member = [], sampling.for_each_member
+
+    def counted(rows, members):
+        copies.append(rows.count() * len(members))
+        return for_each_member(rows, members)
+
+    monkeypatch.setattr(sampling, "for_each_member", counted)
+    log = spark.range(200_000).selectExpr("id AS row_id", "int(id < 100) AS is_attributed")
+    sizes = sampling.member_samples(log, range(200), 400, 0).groupBy("member").count()
+    assert rows_of(sizes) == [(member, 500) for member in range(200)]
+    sampling.balanced_resamples(log, 200, 0)
+    assert sum(copies) < 3 * 200_000
