@@ -1,4 +1,4 @@
-"""Reduce every predictor to one byte, the form in which the tree learners count rows."""
+"""Reduce every predictor to a small whole number, the form in which tree learners count rows."""
 
 from __future__ import annotations
 
@@ -6,48 +6,60 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickyield.functions.keys import MISSING_LEVEL
 from clickyield.functions.scores import finite
 from clickyield.learning.matrix import Predictors
-from clickyield.operators.encoding import top_levels
-from clickyield.session import in_parallel
+from clickyield.learning.params import TreeParams
+from clickyield.operators.sampling import MEMBER
+from clickyield.operators.stacking import union_all
 
-BINS = 256
 MISSING_BIN = 0
 RARE_BIN = 1
 
+_MAX_LEVELS = 2**16
+_STEPS_PER_OCTAVE = 4096
+
 
 @dataclass(frozen=True)
 class Binning:
-    """Per predictor, its rising ``cuts``: a category's frequent codes or a number's bin edges."""
+    """Per predictor, its rising ``cuts``: a category's codes or a number's bin edges."""
 
     predictors: Predictors
     cuts: dict[str, list[float]]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, sample: DataFrame, predictors: Predictors, number_bins: int
-    ) -> Binning:
-        """Count the codes in ``rows`` and place the edges at the quantiles of their ``sample``."""
-        if not 2 <= number_bins < BINS:
-            raise ValueError(f"a number takes 2 to {BINS - 1} bins, not {number_bins}")
-        searches = [
-            lambda: _frequent_codes(rows, predictors.categories, BINS - RARE_BIN - 1),
-            lambda: _quantile_edges(sample, predictors.numbers, number_bins),
-        ]
-        codes, edges = in_parallel(rows.sparkSession, lambda search: search(), searches)
-        return cls(predictors, codes | edges)
-
-    def apply(self, columns: Sequence[pa.Array]) -> np.ndarray:
+    def per_member(
+        cls, rows: DataFrame, members: Sequence[int], predictors: Predictors, params: TreeParams
+    ) -> dict[int, Binning]:
+        """Each member's binning, from all of its own rows.
+
+        Every code gets a bin, unless it has too few rows for any split to tell it from other rare
+        codes. A category with more such codes than 16 bits hold is refused: it should be ``rated``.
+        """
+        searches = []
+        if predictors.categories:
+            searches.append(_codes(rows, predictors.categories, params.min_level_rows))
+        if predictors.numbers:
+            searches.append(_quantile_edges(rows, predictors.numbers, params.number_bins))
+        cuts = {member: dict.fromkeys(predictors.names, []) for member in members}
+        for member, name, found in union_all(searches).collect():
+            if len(found) > _MAX_LEVELS:
+                raise ValueError(f"{name} has too many codes to split on; list it as rated")
+            cuts[member][name] = found
+        return {member: cls(predictors, own) for member, own in cuts.items()}
+
+    @property
+    def sizes(self) -> list[int]:
+        """The number of bins of each predictor."""
+        return [len(self.cuts[name]) + 2 for name in self.predictors.names]
+
+    def apply(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """The bins of a batch of predictor columns, one row of the result per predictor."""
-        bins = np.empty((len(columns), len(columns[0])), np.uint8)
+        bins = np.empty((len(columns), len(columns[0])), np.min_scalar_type(max(self.sizes)))
         for row, name, column in zip(bins, self.predictors.names, columns):
-            values = column.to_numpy(zero_copy_only=False).astype(np.float64)
-            cuts = np.array([*self.cuts[name], np.nan])
+            values, cuts = np.asarray(column, np.float64), np.array([*self.cuts[name], np.nan])
             if name in self.predictors.categories:
                 place = np.searchsorted(cuts[:-1], values)
                 row[:] = np.where(cuts[place] == values, place + RARE_BIN + 1, RARE_BIN)
@@ -58,33 +70,38 @@ class Binning:
         return bins
 
 
-def _frequent_codes(rows: DataFrame, columns: Sequence[str], keep: int) -> dict[str, list[int]]:
-    """Up to ``keep`` of each column's most frequent whole-number codes, in rising order."""
-    codes: dict[str, list[int]] = {name: [] for name in columns}
-    if columns:
-        levels = top_levels(rows, columns, keep).where(F.col("level") != MISSING_LEVEL)
-        rising = F.sort_array(F.collect_list(F.col("level").cast("long")))
-        codes.update(levels.groupBy("column_name").agg(rising).collect())
-    return codes
-
-
-def _quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """Each column's exact quantiles, which unlike estimated ones do not depend on row order."""
-    edges: dict[str, list[float]] = {name: [] for name in columns}
-    if columns:
-        column = Window.partitionBy("name")
-        total, reached = (F.sum("count").over(span) for span in (column, column.orderBy("value")))
-        before = reached - F.col("count")
-        fills_bin = F.floor(reached * bins / total) > F.floor(before * bins / total)
-        edges.update(
-            rows.select(*[finite(name).cast("float").alias(name) for name in columns])
-            .unpivot([], list(columns), "name", "value")
-            .dropna()
-            .groupBy("name", "value")
-            .count()
-            .withColumn("edge", F.when(fills_bin & (reached < total), F.col("value")))
-            .groupBy("name")
-            .agg(F.sort_array(F.collect_list("edge")))
-            .collect()
-        )
-    return edges
+def _codes(rows: DataFrame, columns: Sequence[str], min_rows: int) -> DataFrame:
+    rising = Window.partitionBy(MEMBER, "name").orderBy("value")
+    return (
+        rows.unpivot(MEMBER, list(columns), "name", "value")
+        .dropna()
+        .groupBy(MEMBER, "name", "value")
+        .count()
+        .where(F.col("count") >= min_rows)
+        .withColumn("cut", F.when(F.row_number().over(rising) <= _MAX_LEVELS + 1, F.col("value")))
+        .transform(_listed)
+    )
+
+
+def _quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    """Quantiles that, unlike those of a sketch, do not depend on row order.
+
+    Values within a few parts in 10,000 of each other are counted together, which bounds the window.
+    """
+    value, column = F.col("value"), Window.partitionBy(MEMBER, "name")
+    total, reached = (F.sum("count").over(span) for span in (column, column.orderBy("value")))
+    fills_bin = F.floor(reached * bins / total) > F.floor((reached - F.col("count")) * bins / total)
+    return (
+        rows.select(MEMBER, *[finite(name).cast("float").alias(name) for name in columns])
+        .unpivot(MEMBER, list(columns), "name", "value")
+        .dropna()
+        .groupBy(MEMBER, "name", value > 0, F.ceil(F.log2(F.abs(value)) * _STEPS_PER_OCTAVE))
+        .agg(F.count("*").alias("count"), F.max(value).alias("value"))
+        .withColumn("cut", F.when(fills_bin & (reached < total), value))
+        .transform(_listed)
+    )
+
+
+def _listed(cuts: DataFrame) -> DataFrame:
+    rising = F.sort_array(F.collect_list(F.col("cut").cast("double")))
+    return cuts.groupBy(MEMBER, "name").agg(rising.alias("cuts"))

@@ -2,12 +2,17 @@
 
 MLlib's ``GBTClassifier`` is not used because it cannot stop on AUC or on a caller's metric, cannot
 continue a fit, rejects missing values, and trains one model at a time.
+
+A job per tree level would spend most of its time on starting jobs, so successive trees overlap:
+each job starts one tree, deepens those under way and finishes the oldest. A tree's upper splits are
+thus chosen a few rounds early. Its last splits and all its leaf values follow every tree before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 from math import log
 
 import numpy as np
@@ -15,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.learning.ensemble import Ensemble
+from clickyield.learning.growth import pick
 from clickyield.learning.matrix import Predictors
 from clickyield.learning.params import BoostingParams
-from clickyield.learning.shards import Totals
-from clickyield.learning.training import Learner, fit_bag
+from clickyield.learning.shards import OUTCOMES_PER_MEMBER, SpreadShards, Tally
+from clickyield.learning.training import Member, Team, fit_bag, sprout
 from clickyield.learning.tree_bag import TreeBag
-from clickyield.learning.trees import TICKS_PER_UNIT, Tree, TreeGrower, chance
+from clickyield.learning.trees import MAX_TICKS, Trees, chance
 
 
 def fit_boosted_trees(
@@ -42,7 +48,7 @@ def fit_boosted_trees(
     return fit_bag(
         rows,
         predictors,
-        _Booster,
+        partial(_boost, _WeightedLogLoss(params)),
         params,
         train_on=train_on,
         watch=train_on if watch is None else watch,
@@ -53,45 +59,81 @@ def fit_boosted_trees(
 
 @dataclass(frozen=True)
 class _WeightedLogLoss:
-    row_share: float
-    positive_weight: float
+    params: BoostingParams
+
+    @property
+    def rate(self) -> float:
+        return self.params.learning_rate
+
+    def start(self, member: Member) -> float:
+        negatives, positives = member.class_sizes
+        return log((positives * self.params.positive_weight + 0.5) / (negatives + 0.5))
 
     def draws(self, luck: np.ndarray) -> np.ndarray:
-        return luck <= min(int(self.row_share * 2**32), 2**32 - 1)
+        return luck <= min(int(self.params.row_share * 2**32), 2**32 - 1)
 
     def derivatives(self, luck: np.ndarray, label: np.ndarray, ticks: np.ndarray) -> tuple:
-        score, weight = chance(ticks), 1.0 + label * (self.positive_weight - 1.0)
+        score, weight = chance(ticks), 1.0 + label * (self.params.positive_weight - 1.0)
         return (score - label) * weight, score * (1 - score) * weight
 
-
-class _Booster(Learner):
-    def __init__(
-        self, member: int, class_sizes: np.ndarray, predictors: Predictors, params: BoostingParams
-    ) -> None:
-        super().__init__(member, class_sizes, predictors, params)
-        negatives, positives = class_sizes
-        odds = (positives * params.positive_weight + 0.5) / (negatives + 0.5)
-        self.trees = [Tree.constant(round(log(odds) * TICKS_PER_UNIT))]
-        self.objective = _WeightedLogLoss(params.row_share, params.positive_weight)
-        self._curve: list[float] = []
-        self._best_round, self._best_merit = 1, -np.inf
-
-    def new_grower(self) -> TreeGrower:
-        params, count = self.params, len(self.is_category)
-        drawn = self.random.permutation(count)[: max(1, round(count * params.predictor_share))]
-        root = Tree.constant(0)
-        return TreeGrower(root, params, params.learning_rate, np.sort(drawn), self.is_category)
-
-    def goes_on(self, totals: Totals) -> bool:
-        params, done = self.params, len(self.trees) - 1
-        if done:
-            ticks, labels = np.divmod(totals.outcomes, 2)
-            value = params.metric.function(labels, chance(ticks), totals.counts)
-            self._curve.append(np.nan if value is None else value)
-            merit = self._curve[-1] if params.metric.higher_is_better else -self._curve[-1]
-            if merit > self._best_merit:
-                self._best_round, self._best_merit = done, merit
-        return done < min(params.max_rounds, self._best_round + params.patience)
-
-    def ensemble(self) -> Ensemble:
-        return Ensemble.of(self.trees[: self._best_round + 1], self.class_sizes, self._curve)
+    def offer(self, tree_keys: np.ndarray, node_keys: np.ndarray, predictors: int) -> np.ndarray:
+        return pick(tree_keys, max(1, round(predictors * self.params.predictor_share)), predictors)
+
+    def stays_open(self, totals: np.ndarray, can_split: np.ndarray) -> np.ndarray:
+        return np.ones_like(can_split)
+
+
+@dataclass
+class _Progress:
+    """One member's metric after each round so far."""
+
+    params: BoostingParams
+    curve: list[float] = field(default_factory=list)
+    best_round: int = 1
+    best_merit: float = -np.inf
+
+    @property
+    def goes_on(self) -> bool:
+        return len(self.curve) < min(self.params.max_rounds, self.best_round + self.params.patience)
+
+    def measure(self, outcomes: Tally, owner: int) -> None:
+        metric, first = self.params.metric, owner * OUTCOMES_PER_MEMBER
+        own = slice(*np.searchsorted(outcomes.keys, [first, first + OUTCOMES_PER_MEMBER]))
+        keys = outcomes.keys[own] - first
+        value = metric.function(keys & 1, chance((keys >> 1) - MAX_TICKS), outcomes.sums[0, own])
+        self.curve.append(np.nan if value is None else value)
+        merit = self.curve[-1] if metric.higher_is_better else -self.curve[-1]
+        if merit > self.best_merit:
+            self.best_round, self.best_merit = len(self.curve), merit
+
+
+def _boost(
+    loss: _WeightedLogLoss, shards: SpreadShards, teams: Sequence[Team]
+) -> dict[int, Ensemble]:
+    """Train all members in step. Each job also measures the trees that were finished before it."""
+    rounds = [[Trees.stumps(range(len(team)), list(map(loss.start, team)))] for team in teams]
+    progress = [[_Progress(loss.params) for _ in team] for team in teams]
+    growing = [[] for _ in teams]
+    active = {at: range(len(team)) for at, team in enumerate(teams)}
+    shards.add_trees({at: rounds[at][0] for at in active})
+    while active:
+        for at, owners in active.items():
+            number = len(rounds[at]) + len(growing[at])
+            growing[at].append(sprout(teams[at], loss, Trees.stumps(owners), number))
+        finished = {}
+        for at, (growths, outcomes) in shards.grow({at: growing[at] for at in active}).items():
+            if len(rounds[at]) > 1:
+                for owner in active[at]:
+                    progress[at][owner].measure(outcomes, owner)
+            if len(growths) == loss.params.max_depth:
+                finished[at] = growths.pop(0).trees
+                rounds[at].append(finished[at])
+            growing[at] = growths
+            active[at] = [owner for owner in active[at] if progress[at][owner].goes_on]
+        shards.add_trees(finished)
+        active = {at: owners for at, owners in active.items() if owners}
+    return {
+        member.number: member.ensemble(trees.owned_by(owner, own.best_round + 1), own.curve)
+        for team, trees, curves in zip(teams, map(Trees.joined, rounds), progress)
+        for owner, (member, own) in enumerate(zip(team, curves))
+    }

@@ -1,73 +1,42 @@
-"""One fitted member of a bag, packed into arrays that score a batch of rows inside a task."""
+"""One fitted member of a bag, which scores a batch of rows inside a task."""
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, fields
 
 import numpy as np
 
-from clickyield.learning.binning import BINS
-from clickyield.learning.trees import TICKS_PER_UNIT, Tree, chance
+from clickyield.learning.binning import Binning
+from clickyield.learning.matrix import Predictors
+from clickyield.learning.trees import TICKS_PER_UNIT, Trees, chance
 
-# Up to this depth a tree's leaves fit in the bits of one 64-bit mask.
-_MAX_MASKED_DEPTH = 6
-# Masks are combined for this many rows and bytes per row at a time, to stay in the cache.
-_BLOCK_ROWS = 256
-_BLOCK_BYTES = 512
+_WALKS_AT_ONCE = 2**14
+_FACTS = ("averages", "curve", "class_sizes", "watched_sizes")
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """One member's trees with their nodes end to end. The first is a constant to start from.
+    """One member's binning and trees. The first tree is a constant to start from.
 
     A forest ``averages`` its leaves; boosted trees add up to log-odds. ``curve`` has the metric
-    after every boosting round that was trained, NaN where it is not defined, and ``class_sizes``
-    the numbers of negative and positive training rows.
+    after every boosting round that was trained, NaN where it is not defined. ``class_sizes`` and
+    ``watched_sizes`` count the negative and positive rows that it learned from and was measured on.
     """
 
-    predictor: np.ndarray
-    left: np.ndarray
-    right_bits: np.ndarray
-    gain: np.ndarray
-    ticks: np.ndarray
-    sizes: np.ndarray
-    depths: np.ndarray
+    binning: Binning
+    trees: Trees
     averages: bool
     curve: np.ndarray
     class_sizes: np.ndarray
-
-    @classmethod
-    def of(
-        cls,
-        trees: Sequence[Tree],
-        class_sizes: np.ndarray,
-        curve: Sequence[float] = (),
-        averages: bool = False,
-    ) -> Ensemble:
-        """Pack trees; only the nodes that split keep their bins, as bits."""
-        predictor, left, goes_right, gain, ticks = (
-            np.concatenate([getattr(tree, name) for tree in trees])
-            for name in ("predictor", "left", "goes_right", "gain", "ticks")
-        )
-        return cls(
-            predictor=predictor.astype(np.int16),
-            left=left.astype(np.int32),
-            right_bits=np.packbits(goes_right[gain > 0], axis=-1),
-            gain=gain,
-            ticks=ticks,
-            sizes=np.array([len(tree.left) for tree in trees]),
-            depths=np.array([tree.depth for tree in trees]),
-            averages=averages,
-            curve=np.array(curve, np.float64),
-            class_sizes=class_sizes,
-        )
+    watched_sizes: np.ndarray
 
     @property
     def tree_count(self) -> int:
         """The number of fitted trees. Boosted trees are cut at their best round, so it is that."""
-        return len(self.sizes) - 1
+        return len(self.trees.roots) - 1
 
     @property
     def best_value(self) -> float | None:
@@ -75,78 +44,38 @@ class Ensemble:
         value = self.curve[self.tree_count - 1] if len(self.curve) else np.nan
         return None if np.isnan(value) else float(value)
 
-    def trees(self) -> Iterator[Tree]:
-        """The reverse of ``of``."""
-        goes_right = np.zeros((len(self.left), BINS), np.uint8)
-        goes_right[self.gain > 0] = np.unpackbits(self.right_bits, axis=-1)
-        predictor, left = self.predictor.astype(np.intp), self.left.astype(np.intp)
-        arrays = predictor, left, goes_right, self.gain, self.ticks
-        for end, size, depth in zip(self.sizes.cumsum(), self.sizes, self.depths):
-            nodes = (array[end - size : end] for array in arrays)
-            yield Tree(*nodes, depth)
-
-    def chances(self, bins: np.ndarray) -> np.ndarray:
-        """Each binned row's chance of label 1."""
-        if self.depths.max() <= _MAX_MASKED_DEPTH:
-            ticks = _sum_leaves(bins, *self._leaf_masks(len(bins)))
-        else:
-            ticks = sum(tree.ticks.take(tree.leaves(bins)) for tree in self.trees())
+    @property
+    def size_in_bytes(self) -> int:
+        """The memory that its trees and bins take."""
+        return sum(part.nbytes for part in self._arrays().values()) + 8 * sum(self.binning.sizes)
+
+    def chances(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """Each row's chance of label 1, given a batch of predictor columns."""
+        bins, trees = self.binning.apply(columns), self.trees
+        count = bins.shape[1]
+        ticks, step = np.zeros(count, np.int64), 1 + _WALKS_AT_ONCE // (count + 1)
+        for roots in np.split(trees.roots.astype(np.intp), range(step, len(trees.roots), step)):
+            leaves = trees.leaves(bins, np.tile(np.arange(count), len(roots)), roots.repeat(count))
+            ticks += trees.ticks.take(leaves).reshape(len(roots), count).sum(axis=0)
         return ticks / (TICKS_PER_UNIT * self.tree_count) if self.averages else chance(ticks)
 
     def to_bytes(self) -> bytes:
-        """The arrays in NumPy's ``npz`` format, which holds no code."""
-        content = io.BytesIO()
-        np.savez(content, **vars(self))
+        """The member in NumPy's ``npz`` format, which holds no code."""
+        content, facts = io.BytesIO(), {name: getattr(self, name) for name in _FACTS}
+        binning = json.dumps(asdict(self.binning)).encode()
+        np.savez(content, binning=binning, **facts, **self._arrays())
         return content.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Ensemble:
         """The reverse of ``to_bytes``."""
         with np.load(io.BytesIO(content)) as arrays:
-            return cls(**arrays)
-
-    def _leaf_masks(self, predictors: int) -> tuple[np.ndarray, np.ndarray]:
-        """The slots ruled out per predictor, tree and bin, and the leaf value per tree and slot.
-
-        A root owns all slots, one bit each, and a split hands half of its slots to either child. A
-        bin that goes right rules out the left half.
-        """
-        count, slots = len(self.sizes), max(8, 2 ** int(self.depths.max()))
-        masks = np.zeros((predictors, count, BINS), f"uint{slots}")
-        values = np.zeros((count, slots), np.int32)
-        roots, split_no = self.sizes.cumsum() - self.sizes, np.cumsum(self.gain > 0) - 1
-        pending = [(np.arange(count), roots, 0, slots)]
-        while pending:
-            trees, nodes, first, width = pending.pop()
-            values[trees, first] = self.ticks[nodes]
-            splits = self.gain[nodes] > 0
-            if splits.any():
-                trees, nodes, half = trees[splits], nodes[splits], width // 2
-                goes_right = np.unpackbits(self.right_bits[split_no[nodes]], axis=-1)
-                left_half = masks.dtype.type((2**half - 1) << first)
-                masks[self.predictor[nodes], trees] |= goes_right * left_half
-                left = roots[trees] + self.left[nodes]
-                pending += [(trees, left, first, half), (trees, left + 1, first + half, half)]
-        return masks, values
-
-
-def _sum_leaves(bins: np.ndarray, masks: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Per row, the sum of its leaves. A tree's leaf is the first slot that no predictor rules out.
-
-    That takes one lookup per predictor for a whole block of trees, where walking them takes one per
-    tree and level (Lucchese et al., "QuickScorer", 2015).
-    """
-    totals = np.zeros(bins.shape[1], np.int32)
-    step = _BLOCK_BYTES // masks.itemsize
-    for first in range(0, len(values), step):
-        tables = np.ascontiguousarray(masks[:, first : first + step].swapaxes(1, 2))
-        leaves = values[first : first + step]
-        first_slots = np.arange(0, leaves.size, leaves.shape[1])
-        for start in range(0, len(totals), _BLOCK_ROWS):
-            rows = slice(start, start + _BLOCK_ROWS)
-            ruled_out = tables[0].take(bins[0, rows], axis=0)
-            for table, column in zip(tables[1:], bins[1:, rows]):
-                ruled_out |= table.take(column, axis=0)
-            slot = np.bitwise_count(ruled_out & ~(ruled_out + 1))
-            totals[rows] += leaves.take(first_slots + slot).sum(axis=1, dtype=np.int32)
-    return totals
+            binning = json.loads(arrays["binning"].item())
+            return cls(
+                Binning(Predictors(**binning["predictors"]), binning["cuts"]),
+                Trees(*[arrays[field.name] for field in fields(Trees)]),
+                *[arrays[name] for name in _FACTS],
+            )
+
+    def _arrays(self) -> dict[str, np.ndarray]:
+        return {field.name: getattr(self.trees, field.name) for field in fields(Trees)}

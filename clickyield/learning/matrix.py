@@ -13,22 +13,29 @@ from clickyield.schemas import LABEL, require_columns
 
 @dataclass(frozen=True)
 class Predictors:
-    """Column names in a fixed order, each used once, and which of them are category codes."""
+    """Column names in a fixed order, each used once, and which of them hold category codes.
+
+    Trees split on the codes of ``categories``, which are fixed sets. The codes of ``rated`` columns
+    may grow with the data, and enter a model through their conversion rates.
+    """
 
     names: tuple[str, ...]
     categories: tuple[str, ...] = ()
+    rated: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         names = tuple(dict.fromkeys(self.names))
-        unknown = [name for name in self.categories if name not in names]
+        unknown = [name for name in (*self.categories, *self.rated) if name not in names]
         if unknown:
             raise ValueError(f"categories that are not predictors: {', '.join(unknown)}")
-        object.__setattr__(self, "categories", tuple(n for n in names if n in self.categories))
+        split_on = set(self.categories).difference(self.rated)
+        object.__setattr__(self, "categories", tuple(n for n in names if n in split_on))
+        object.__setattr__(self, "rated", tuple(n for n in names if n in self.rated))
         object.__setattr__(self, "names", names)
 
     @property
     def numbers(self) -> tuple[str, ...]:
-        """The predictors whose values have an order."""
+        """The predictors whose values, or rates, have an order."""
         return tuple(name for name in self.names if name not in self.categories)
 
 

@@ -19,6 +19,10 @@ class Metric:
     function: Callable[[np.ndarray, np.ndarray, np.ndarray], float | None]
     higher_is_better: bool = True
 
+    def __repr__(self) -> str:
+        name = getattr(self.function, "__qualname__", self.function)
+        return f"Metric({name}, higher_is_better={self.higher_is_better})"
+
 
 def _classes_per_score(labels: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
     rank = np.cumsum(np.diff(scores, prepend=-np.inf) > 0) - 1
@@ -50,20 +54,24 @@ class TreeParams:
     """The shape of each tree.
 
     A category level with fewer than ``min_level_rows`` rows in a node is pooled with the node's
-    other rare levels. ``l1`` and ``l2`` penalise leaf values.
+    other rare levels, and ``level_smoothing`` draws a level towards its node. ``l1`` and ``l2``
+    penalise leaf values, and ``max_step`` bounds them before the learning rate applies.
     """
 
     max_depth: int = 3
     max_leaves: int = 7
     min_leaf_rows: int = 100
     min_level_rows: int = 30
+    level_smoothing: float = 10.0
     number_bins: int = 100
+    max_step: float = 10.0
     l1: float = 0.0
     l2: float = 0.0
     seed: int = 0
 
     def __post_init__(self) -> None:
         self._require_positive("max_depth", "max_leaves", "min_leaf_rows")
+        self._require_positive("level_smoothing", "number_bins", "max_step")
 
     def _require_positive(self, *names: str) -> None:
         for name in names:
@@ -96,11 +104,15 @@ class BoostingParams(TreeParams):
 
 @dataclass(frozen=True)
 class ForestParams(TreeParams):
-    """Each tree sees a bootstrap of the rows, and each split the square root of the predictors."""
+    """Each tree sees a bootstrap of the rows, and each split the square root of the predictors.
+
+    Trees grow as deep as their leaves allow. ``max_leaves`` bounds the size of a bag, which every
+    executor must hold in order to score.
+    """
 
     trees: int = 100
-    max_depth: int = 6
-    max_leaves: int = 1024
+    max_depth: int = 255
+    max_leaves: int = 256
     min_leaf_rows: int = 1
     min_level_rows: int = 3
 

@@ -7,11 +7,11 @@ from dataclasses import replace
 from clickyield.learning.matrix import Predictors
 from clickyield.learning.params import BoostingParams
 from clickyield.operators import recipes
-from clickyield.schemas import CATEGORIES, CODES, DIMENSIONS, PREPARED_PREDICTORS, TIME_PARTS
+from clickyield.schemas import CATEGORIES, CODES, PREPARED_PREDICTORS, TIME_PARTS
 
 STANDARD = Predictors(recipes.STANDARD_PREDICTORS, CATEGORIES)
 EXTENDED = Predictors(recipes.EXTENDED_PREDICTORS, (*CATEGORIES, "day"))
-BASIC = Predictors(recipes.BASIC_PREDICTORS, (*DIMENSIONS, "day"))
+BASIC = Predictors(recipes.BASIC_PREDICTORS, (*CODES, "day"), rated=("ip",))
 BASIC_WITHOUT_ADDRESS = Predictors((*CODES, *TIME_PARTS), CODES)
 PREPARED = Predictors(PREPARED_PREDICTORS, CATEGORIES)
 

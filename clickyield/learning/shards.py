@@ -1,246 +1,261 @@
-"""Training rows as cached shards on the executors, and the totals that learners ask of them."""
+"""Training rows as cached shards on the executors, and the job that adds up their totals."""
 
 from __future__ import annotations
 
-import gc
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial
 from math import ceil
-from operator import add
-from typing import Any, Protocol
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 
 from clickyield import folders
-from clickyield.learning.binning import BINS, Binning
-from clickyield.learning.trees import MAX_TICKS, Tree
+from clickyield.learning.binning import Binning
+from clickyield.learning.growth import Growth
+from clickyield.learning.trees import MAX_TICKS, Trees
 
-ROW_COLUMNS = ("_member", "_shard", "_label", "_ticket", "_trains", "_watched")
+# An outcome packs a watched row's member, score and label into one number, in that order.
+OUTCOMES_PER_MEMBER = 4 * MAX_TICKS + 2
 
+_ROW_COLUMNS = ("_owner", "_label", "_ticket", "_trains", "_watched")
 # Gradients are rounded to this fraction, so that their sums do not depend on the order of adding.
 _GRADIENT_STEPS = 2.0**20
-# Rows are counted this many at a time, which keeps their working set in the processor's cache.
-_CACHED_ROWS = 2**15
+# Rows are handled this many at a time, which keeps their working set in the processor's cache.
+_CACHED_ROWS = 2**14
 _FAN_IN = 64
-_TREES_PER_REFRESH = 4
-_REFRESHES_PER_CHECKPOINT = 25
+_MAX_COLLECTED_NODES = 2**12
+_ROUNDS_PER_REFRESH = 6
+_REFRESHES_PER_CHECKPOINT = 8
 
 
-class Objective(Protocol):
-    """What a tree is fitted to. ``luck`` is uniform over 32 bits and drawn afresh for each tree."""
+class Tally(NamedTuple):
+    """One or more ``sums`` for each of the distinct, rising ``keys``."""
 
-    def draws(self, luck: np.ndarray) -> np.ndarray:
-        """Which rows the tree sees."""
+    keys: np.ndarray
+    sums: np.ndarray
 
-    def derivatives(self, luck: np.ndarray, label: np.ndarray, ticks: np.ndarray) -> tuple:
-        """The gradient and curvature of the loss at each drawn row."""
+    @classmethod
+    def merged(cls, parts: Iterable[Tally]) -> Tally:
+        """The sums over all parts."""
+        keys, sums = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
+        order = keys.argsort(kind="stable")
+        is_new = np.diff(keys[order], prepend=-1) > 0
+        places = np.empty(len(keys), np.intp)
+        places[order] = is_new.cumsum() - 1
+        return cls(keys[order[is_new]], np.array([np.bincount(places, part) for part in sums]))
 
 
-@dataclass(frozen=True)
-class Request:
-    """Asks for the totals of ``nodes``, leaves on the deepest level of the unfinished ``tree``.
+class Step(NamedTuple):
+    """A team's growths after a job, and the outcomes of the last one's members before it."""
 
-    A row's luck is its ticket times the tree's odd ``multiplier``.
-    """
-
-    tree: Tree
-    nodes: np.ndarray
-    predictors: np.ndarray
-    objective: Objective
-    multiplier: np.uint32
+    growths: list[Growth]
+    outcomes: Tally
 
 
 @dataclass(frozen=True)
-class Totals:
-    """Sums ``per_bin``. For a root, also the ``counts`` of watched rows by their ``outcomes``.
-
-    An outcome is ``2 * ticks + label``.
-    """
-
-    per_bin: np.ndarray
-    outcomes: np.ndarray
-    counts: np.ndarray
-
-    def __add__(self, other: Totals) -> Totals:
-        outcomes = np.append(self.outcomes, other.outcomes)
-        lowest = outcomes.min(initial=0)
-        counts = np.bincount(outcomes - lowest, np.append(self.counts, other.counts))
-        seen = np.flatnonzero(counts > 0)
-        return Totals(self.per_bin + other.per_bin, seen + lowest, counts[seen])
-
-
 class Shard:
-    """A bounded part of one member's rows, binned, with the sum of its trees so far."""
-
-    def __init__(self, bins: np.ndarray, rows: pa.Table) -> None:
-        member, number, self.label, ticket, self.trains, self.watched = (
-            rows[name].to_numpy() for name in ROW_COLUMNS
-        )
-        self.member, self.number = int(member[0]), int(number[0])
-        self.bins = bins
-        self.ticket = ticket.astype(np.uint32)
-        self.ticks = np.zeros(len(rows), np.int32)
-        self._node, self._depth = None, 0
+    """A bounded, random part of the rows of a ``team``: several members that share their shards."""
+
+    team: int
+    number: int
+    bins: np.ndarray
+    owner: np.ndarray
+    label: np.ndarray
+    ticket: np.ndarray
+    trains: np.ndarray
+    watched: np.ndarray
 
     @classmethod
-    def pack(cls, batches: Iterator[pa.RecordBatch], binning: Binning) -> Iterator[Shard]:
-        """The shard that one partition's rows make, unless there are none."""
+    def pack(
+        cls, batches: Iterable[pa.RecordBatch], binnings: Sequence[Sequence[Binning]]
+    ) -> Shard | None:
+        """The shard that one partition's rows make, if any. They must be sorted by owner."""
         bins, rows = [], []
         for batch in batches:
-            bins.append(binning.apply([batch[name] for name in binning.predictors.names]))
-            # Taking the rows copies them, which lets go of the batch's raw predictors.
-            rows.append(batch.select(ROW_COLUMNS).take(np.arange(len(batch))))
-        if rows:
-            yield cls(np.concatenate(bins, axis=1), pa.Table.from_batches(rows))
-
-    def class_sizes(self, _: None) -> np.ndarray:
-        """The numbers of negative and of positive training rows."""
-        return np.bincount(self.label[self.trains], minlength=2)
-
-    def totals(self, request: Request) -> Totals:
-        """This shard's share of the answer to ``request``."""
-        luck, first_cell = self.ticket * request.multiplier, self._first_cells(request)
-        counted = np.flatnonzero(self.trains & request.objective.draws(luck) & (first_cell >= 0))
-        shape = len(request.predictors), len(request.nodes) * BINS
+            team, number = batch["_team"][0].as_py(), batch["_shard"][0].as_py()
+            owners = np.unique_all(batch["_owner"].to_numpy())
+            for owner, start, count in zip(owners.values, owners.indices, owners.counts):
+                binning, own = binnings[team][owner], batch.slice(start, count)
+                bins.append(binning.apply([own[name] for name in binning.predictors.names]))
+            rows.append([np.array(batch[name]) for name in _ROW_COLUMNS])
+        if not rows:
+            return None
+        owner, label, ticket, trains, watched = map(np.concatenate, zip(*rows))
+        bins, ticket = np.concatenate(bins, axis=1), ticket.astype(np.uint32)
+        return cls(team, number, bins, owner, label, ticket, trains, watched)
+
+    def totals(self, ticks: np.ndarray, growth: Growth) -> Tally:
+        """The sums of gradient, curvature and rows in each cell of the growth's layout."""
+        offered, bounds = growth.layout()
+        first_cells = bounds[:-1].reshape(offered.shape).T.copy()
+        first_bins = offered.T.copy() * len(ticks)
+        place_of = np.full(len(growth.trees.left), -1)
+        place_of[growth.nodes] = np.arange(len(growth.nodes))
+        multipliers = growth.tree_keys.astype(np.uint32) | 1
         # Gradient and curvature are added up in one pass, as the two parts of a complex number.
-        sums, sizes = np.zeros(shape, np.complex128), np.zeros(shape)
-        for start in range(0, len(counted), _CACHED_ROWS):
-            rows = counted[start : start + _CACHED_ROWS]
-            inputs = (column.take(rows) for column in (luck, self.label, self.ticks))
-            gradient, curvature = request.objective.derivatives(*inputs)
-            pairs, first = np.empty(len(rows), np.complex128), first_cell.take(rows)
-            pairs.real = np.rint(gradient * _GRADIENT_STEPS)
-            pairs.imag = np.ceil(curvature * _GRADIENT_STEPS)
-            for at, predictor in enumerate(request.predictors):
-                cell = first + self.bins[predictor].take(rows)
-                np.add.at(sums[at], cell, pairs)
-                sizes[at] += np.bincount(cell, minlength=shape[1])
-        per_bin = np.array([sums.real / _GRADIENT_STEPS, sums.imag / _GRADIENT_STEPS, sizes])
-        per_bin = per_bin.reshape(3, shape[0], -1, BINS).swapaxes(1, 2)
-        if request.tree.depth:
-            return Totals(per_bin, np.empty(0, np.int32), np.empty(0))
-        outcome = 2 * self.ticks.clip(-MAX_TICKS, MAX_TICKS) + self.label
-        return Totals(per_bin, *np.unique(outcome[self.watched], return_counts=True))
-
-    def add_tree(self, tree: Tree) -> Shard:
-        """Add a finished tree's leaf values to the rows."""
-        self.ticks = self.ticks + tree.ticks.take(tree.leaves(self.bins, self._node, self._depth))
-        self._node, self._depth = None, 0
-        return self
-
-    def _first_cells(self, request: Request) -> np.ndarray:
-        """Per row, where its node's bins begin among the totals; -1 if it is not asked for."""
-        tree = request.tree
-        if tree.depth == 0:
-            return np.zeros(len(self.label), np.intp)
-        self._node, self._depth = tree.leaves(self.bins, self._node, self._depth), tree.depth
-        first_cells = np.full(len(tree.left), -1)
-        first_cells[request.nodes] = np.arange(len(request.nodes)) * BINS
-        return first_cells.take(self._node)
-
-
-class SingleShard:
-    """A member that fits in one shard. Its totals are complete where they are counted."""
-
-    def __init__(self, shard: Shard) -> None:
-        self._shard = shard
-
-    def sum(self, measure: Callable, requests: Mapping[int, Any]) -> dict[int, Any]:
-        """See ``SpreadShards.sum``."""
-        return {member: measure(self._shard, request) for member, request in requests.items()}
-
-    def add_trees(self, trees: Mapping[int, Tree]) -> None:
-        """See ``SpreadShards.add_trees``."""
-        for tree in trees.values():
-            self._shard.add_tree(tree)
+        sums, sizes = np.zeros(bounds[-1], np.complex128), np.zeros(bounds[-1], np.int64)
+        for rows, roots in self._visits(growth.trees, np.unique(growth.tree_of)):
+            luck = self.ticket.take(rows) * multipliers.take(roots)
+            drawn = np.flatnonzero(self.trains.take(rows) & growth.objective.draws(luck))
+            places = place_of.take(growth.trees.leaves(self.bins, rows[drawn], roots[drawn]))
+            is_open = np.flatnonzero(places >= 0)
+            drawn, places = drawn[is_open], places[is_open]
+            rows, pairs = rows[drawn], np.empty(len(drawn), np.complex128)
+            slopes = growth.objective.derivatives(luck[drawn], self.label[rows], ticks[rows])
+            pairs.real = np.rint(slopes[0] * _GRADIENT_STEPS)
+            pairs.imag = np.ceil(slopes[1] * _GRADIENT_STEPS)
+            for first_cell, first_bin in zip(first_cells, first_bins):
+                cells = first_cell.take(places) + self.bins.take(first_bin.take(places) + rows)
+                np.add.at(sums, cells, pairs)
+                np.add.at(sizes, cells, 1)
+        cells = np.flatnonzero(sizes > 0)
+        sums = sums[cells] / _GRADIENT_STEPS
+        return Tally(cells, np.array([sums.real, sums.imag, sizes[cells]]))
+
+    def outcomes(self, ticks: np.ndarray, trees: Trees) -> Tally:
+        """The numbers of watched rows by outcome, for the members that own these trees."""
+        rows = np.flatnonzero(self.watched & np.isin(self.owner, trees.owner[trees.roots]))
+        score = ticks[rows].clip(-MAX_TICKS, MAX_TICKS) + MAX_TICKS
+        outcome = self.owner[rows] * np.int64(OUTCOMES_PER_MEMBER) + 2 * score + self.label[rows]
+        keys, counts = np.unique(outcome, return_counts=True)
+        return Tally(keys, counts[None].astype(np.int32))
+
+    def scored(self, ticks: np.ndarray, rounds: Iterable[Trees]) -> np.ndarray:
+        """The rows' ``ticks`` with the leaves of further trees added."""
+        ticks = ticks.copy()
+        for trees in rounds:
+            for rows, roots in self._visits(trees, trees.roots):
+                np.add.at(ticks, rows, trees.ticks.take(trees.leaves(self.bins, rows, roots)))
+        return ticks
+
+    def _visits(self, trees: Trees, roots: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """Each root paired with each row of its member, in batches."""
+        bounds = np.searchsorted(self.owner, [trees.owner[roots], trees.owner[roots] + 1])
+        ends = np.cumsum(bounds[1] - bounds[0])
+        for start in range(0, ends.max(initial=0), _CACHED_ROWS):
+            counts = np.diff(ends.clip(start, start + _CACHED_ROWS), prepend=start)
+            rows = np.arange(start, start + counts.sum()) + (bounds[1] - ends).repeat(counts)
+            yield rows, roots.astype(np.intp).repeat(counts)
 
 
 class SpreadShards:
-    """The shards of all members, one per partition.
+    """The shards of all teams, one per partition, beside the scores of their rows so far.
 
-    This is an RDD because it holds NumPy arrays between thousands of short jobs. Tasks add the
-    newest trees themselves; every few trees a new RDD takes them in, and now and then a reliable
-    checkpoint cuts the chain. A lost executor's shards are rebuilt from there.
+    These are RDDs because they hold NumPy arrays between thousands of short jobs. The shards never
+    change and are cached once. Tasks add the newest trees to the scores themselves; every few
+    rounds new scores are cached, and now and then a reliable checkpoint cuts their chain. What a
+    lost executor held is rebuilt from there and from the rows.
     """
 
-    def __init__(self, rows: DataFrame, binning: Binning, shards_per_member: int) -> None:
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in Shard.pack(batches, binning):
+    def __init__(self, rows: DataFrame, binnings: Sequence[Sequence[Binning]], width: int) -> None:
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            if shard := Shard.pack(batches, binnings):
                 yield pa.record_batch({"shard": [pickle.dumps(shard)]})
 
-        packed = rows.mapInArrow(pack, "shard binary").rdd.map(lambda row: pickle.loads(row.shard))
-        self._cached: list[RDD] = [packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+        packed = rows.mapInArrow(pack, "shard binary").rdd
+        self._shards = _cached(packed.map(lambda row: pickle.loads(row.shard)))
+        zeros = self._shards.map(lambda shard: np.zeros(len(shard.label), np.int32))
+        self._scores = [_cached(zeros)]
+        self._scored = self._shards.zip(self._scores[-1])
         self._checkpointed: list[RDD] = []
-        self._spark = rows.sparkSession
-        self._newest_trees: list[Mapping[int, Tree]] = []
-        self._width = shards_per_member
-        self._refreshes = 0
-
-    def sum(self, measure: Callable, requests: Mapping[int, Any]) -> dict[int, Any]:
-        """Per member, the sum of ``measure(shard, request)`` over its shards, in one job."""
-        parts = self._current(set(requests)).map(
-            lambda shard: ((shard.member, shard.number), measure(shard, requests[shard.member]))
-        )
-        width = self._width
-        while width > 1 and width * len(requests) > _FAN_IN:
-            width = ceil(width / _FAN_IN)
-            parts = parts.map(partial(_into_fewer, width)).reduceByKey(add, width * len(requests))
-        sums: dict[int, Any] = {}
-        for (member, _), part in parts.collect():
-            sums[member] = sums[member] + part if member in sums else part
+        self._newest: list[Mapping[int, Trees]] = []
+        self._spark, self._width, self._refreshes = rows.sparkSession, width, 0
+
+    def grow(self, growths: Mapping[int, Sequence[Growth]]) -> dict[int, Step]:
+        """Take each team's growths a level further and count its outcomes, all in one job.
+
+        A few totals are collected. Many are shuffled, and the level is grown where they meet.
+        """
+        newest, width = [*self._newest], self._width
+        nodes = sum(len(growth.nodes) for own in growths.values() for growth in own)
+        if width <= _FAN_IN and nodes * width <= _MAX_COLLECTED_NODES:
+            parts = self._scored.flatMap(partial(_measure, growths, newest)).collect()
+            steps = {
+                team: _step(own, [part for (sender, _), part in parts if sender == team])
+                for team, own in growths.items()
+            }
+        else:
+            shared = self._spark.sparkContext.broadcast(growths)
+            parts = self._scored.flatMap(lambda scored: _measure(shared.value, newest, scored))
+            while (width := ceil(width / _FAN_IN)) > 1:
+                parts = _gathered(parts, sorted(growths), width).mapValues(_merge)
+            met = _gathered(parts, sorted(growths), 1).map(lambda group: (group[0][0], group[1]))
+            grown = met.map(lambda own: (own[0], _step(shared.value[own[0]], own[1])))
+            steps = grown.collectAsMap()
+            shared.destroy()
         self._release(keep=1)
-        return sums
+        return steps
 
-    def add_trees(self, trees: Mapping[int, Tree]) -> None:
-        """Add each member's tree to its rows, and let go of the members that have none."""
-        self._newest_trees.append(trees)
-        if len(self._newest_trees) < _TREES_PER_REFRESH:
+    def add_trees(self, trees: Mapping[int, Trees]) -> None:
+        """Add each team's finished trees to the scores of its rows."""
+        self._newest.append(trees)
+        if len(self._newest) < _ROUNDS_PER_REFRESH:
             return
-        self._cached.append(self._current(set(trees)).persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        self._newest_trees = []
-        self._refreshes += 1
+        self._scores.append(_cached(self._scored.map(partial(_caught_up, self._newest))))
+        self._newest, self._refreshes = [], self._refreshes + 1
         if self._refreshes % _REFRESHES_PER_CHECKPOINT == 0:
-            self._cached[-1].checkpoint()
-            self._checkpointed.append(self._cached[-1])
+            self._scores[-1].checkpoint()
+            self._checkpointed.append(self._scores[-1])
+        self._scored = self._shards.zip(self._scores[-1])
 
     def close(self) -> None:
         """Free the executors' memory and the checkpoint's space."""
+        self._shards.unpersist()
         self._release(keep=0)
 
-    def _current(self, members: set[int]) -> RDD:
-        return self._cached[-1].mapPartitions(partial(_catch_up, members, [*self._newest_trees]))
-
     def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+        while len(self._scores) > keep:
+            self._scores.pop(0).unpersist()
         while len(self._checkpointed) > keep:
             folders.remove_checkpoint(self._spark, self._checkpointed.pop(0))
 
 
-def _catch_up(
-    members: set[int], newest: Sequence[Mapping[int, Tree]], shards: Iterator[Shard]
-) -> Iterator[Shard]:
-    """The shards of ``members``, with the ``newest`` trees added."""
-    _freeze_imports()
-    for shard in shards:
-        if shard.member in members:
-            yield reduce(Shard.add_tree, [trees[shard.member] for trees in newest], shard)
+def _cached(rdd: RDD) -> RDD:
+    """Pickled one by one, two RDDs zip without a detour through Python."""
+    return rdd._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-@cache
-def _freeze_imports() -> None:
-    """Hide a worker's modules from the garbage collection that Spark runs after each task.
+def _caught_up(
+    newest: Sequence[Mapping[int, Trees]], scored: tuple[Shard, np.ndarray]
+) -> np.ndarray:
+    shard, ticks = scored
+    return shard.scored(ticks, [trees[shard.team] for trees in newest if shard.team in trees])
 
-    Scanning them takes longer than a short task does.
-    """
-    gc.freeze()
+
+def _measure(
+    growths: Mapping[int, Sequence[Growth]],
+    newest: Sequence[Mapping[int, Trees]],
+    scored: tuple[Shard, np.ndarray],
+) -> Iterable[tuple[tuple[int, int], list[Tally]]]:
+    shard = scored[0]
+    if own := growths.get(shard.team):
+        ticks = _caught_up(newest, scored)
+        totals = [shard.totals(ticks, growth) for growth in own]
+        yield (shard.team, shard.number), [*totals, shard.outcomes(ticks, own[-1].trees)]
+
+
+def _gathered(parts: RDD, teams: Sequence[int], width: int) -> RDD:
+    """Each team's parts in ``width`` groups, with a partition for each."""
+
+    def as_group(partition: Iterable[tuple]) -> Iterable[tuple]:
+        if pairs := list(partition):
+            yield pairs[0][0], [tallies for _, tallies in pairs]
+
+    keyed = parts.map(lambda part: ((part[0][0], part[0][1] % width), part[1]))
+    dealt = keyed.partitionBy(len(teams) * width, lambda key: teams.index(key[0]) * width + key[1])
+    return dealt.mapPartitions(as_group)
+
+
+def _merge(parts: Iterable[Sequence[Tally]]) -> list[Tally]:
+    return [Tally.merged(tallies) for tallies in zip(*parts)]
 
 
-def _into_fewer(width: int, part: tuple) -> tuple:
-    (member, number), value = part
-    return (member, number % width), value
+def _step(growths: Sequence[Growth], parts: Iterable[Sequence[Tally]]) -> Step:
+    *totals, outcomes = _merge(parts)
+    return Step([growth.grown(*own) for growth, own in zip(growths, totals)], outcomes)

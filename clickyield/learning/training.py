@@ -1,94 +1,68 @@
 """Grow the trees of a whole bag as repeated Spark aggregations.
 
-Spark shuffles the rows into shards of bounded size. For each level of a tree, one job sums
-gradients per node, predictor and bin over all shards, and the splits follow from these sums. All
-members of a bag share the same jobs.
+Spark shuffles the rows into shards of bounded size. One job sums gradients per node, predictor and
+bin over all shards, and from these sums every unfinished tree gains a level.
 
-A model of a whole table always has several shards. A bag's members learn from samples, and where
-each sample is measured to fit in one shard nothing needs adding up: the members are then grown side
-by side, each in the task that holds it. The trees are the same however the rows are sharded.
+Every member's rows lie in several shards, and small members form teams that share theirs. A member
+learns from its own rows alone: its trees do not depend on its team or on how the rows are sharded.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
-from itertools import batched
+from dataclasses import dataclass
+from itertools import batched, chain
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.functions.keys import ticket, ticket_at
+from clickyield.functions.keys import ticket
 from clickyield.functions.scores import is_labelled
 from clickyield.learning.binning import Binning
 from clickyield.learning.ensemble import Ensemble
+from clickyield.learning.growth import Growth, Objective, scramble
 from clickyield.learning.matrix import Predictors
 from clickyield.learning.params import TreeParams
-from clickyield.learning.shards import Objective, Request, Shard, SingleShard, SpreadShards, Totals
+from clickyield.learning.rates import encode_for_training
+from clickyield.learning.shards import SpreadShards
 from clickyield.learning.tree_bag import TreeBag
-from clickyield.learning.trees import Tree, TreeGrower
+from clickyield.learning.trees import Trees
 from clickyield.operators.sampling import MEMBER
 from clickyield.schemas import LABEL, require_columns
 from clickyield.session import setting
 from clickyield.workspace import ship_package
 
-_ROWS_FOR_BIN_EDGES = 200_000
 _CACHED_SHARDS_PER_CORE = 8
 
 
-class Learner(ABC):
-    """One member while it is being trained. ``trees`` starts with a constant."""
+@dataclass(frozen=True)
+class Member:
+    """A member to train, with its negative and positive rows that train and that are watched."""
 
-    trees: list[Tree]
-    objective: Objective
+    number: int
+    binning: Binning
+    class_sizes: Sequence[int]
+    watched_sizes: Sequence[int]
 
-    def __init__(
-        self, member: int, class_sizes: np.ndarray, predictors: Predictors, params: TreeParams
-    ) -> None:
-        self.class_sizes = class_sizes
-        self.params = params
-        self.is_category = np.isin(predictors.names, predictors.categories)
-        self.random = np.random.default_rng([params.seed % 2**64, member])
-
-    @abstractmethod
-    def new_grower(self) -> TreeGrower:
-        """Set up the next tree."""
-
-    @abstractmethod
-    def goes_on(self, totals: Totals) -> bool:
-        """Whether another tree is due, given its root's totals."""
-
-    @abstractmethod
-    def ensemble(self) -> Ensemble:
+    def ensemble(
+        self, trees: Trees, curve: Sequence[float] = (), averages: bool = False
+    ) -> Ensemble:
         """The finished member."""
+        sizes = map(np.array, (self.class_sizes, self.watched_sizes))
+        return Ensemble(self.binning, trees, averages, np.array(curve, np.float64), *sizes)
 
-    def start_tree(self) -> Request:
-        """Draw the next tree's rows and ask for its root."""
-        self._multiplier = self.random.integers(2**32, dtype=np.uint32) | 1
-        self._grower = self.new_grower()
-        return self.request()
-
-    def request(self) -> Request:
-        """Ask for the totals that the growing tree needs next."""
-        tree, nodes, predictors = self._grower.tree, self._grower.wanted, self._grower.predictors
-        return Request(tree, nodes, predictors, self.objective, self._multiplier)
 
-    def grow(self, totals: Totals) -> bool:
-        """Grow the tree by a level, and tell whether it wants another."""
-        self._grower.split(totals.per_bin)
-        if len(self._grower.wanted) == 0:
-            self.trees.append(self._grower.tree)
-        return len(self._grower.wanted) > 0
+Team = Sequence[Member]
+Learner = Callable[[SpreadShards, Sequence[Team]], Mapping[int, Ensemble]]
 
 
 def fit_bag(
     rows: DataFrame,
     predictors: Predictors,
-    learner: type[Learner],
+    learner: Learner,
     params: TreeParams,
     *,
     train_on: Column,
@@ -107,79 +81,90 @@ def fit_bag(
     numbers = [0] if members is None else list(members)
     used = rows.where(is_labelled()).select(
         *predictors.names,
-        (F.lit(0) if members is None else F.col(MEMBER)).alias("_member"),
+        (F.lit(0) if members is None else F.col(MEMBER)).cast("int").alias(MEMBER),
         F.col(LABEL).cast("byte").alias("_label"),
         ticket(params.seed, F.lit("rows per tree"), *identity).alias("_ticket"),
         train_on.eqNullSafe(True).alias("_trains"),
         watch.eqNullSafe(True).alias("_watched"),
     )
-    used = used.where((F.col("_trains") | F.col("_watched")) & F.col("_member").isin(numbers))
-    sizes = used.groupBy("_member").agg(
-        F.count("*").alias("all"), F.count_if("_trains").alias("fit")
+    used = used.where((F.col("_trains") | F.col("_watched")) & F.col(MEMBER).isin(numbers))
+    sizes, rates = _class_sizes(used), {}
+    for name in predictors.rated:
+        priors = {number: own[1] / max(own[0] + own[1], 1) for number, own in sizes.items()}
+        used, rates[name] = encode_for_training(used, name, _by_member(priors))
+    binnings = Binning.per_member(used.where("_trains"), numbers, predictors, params)
+
+    untrained = Trees.stumps([0])
+    fitted = {n: Member(n, binnings[n], (0, 0), (0, 0)).ensemble(untrained) for n in numbers}
+    largest = max(map(sum, sizes.values()), default=0)
+    width, team_size = _shape(spark, largest, len(predictors.names), len(sizes))
+    due = [Member(n, binnings[n], own[:2], own[2:]) for n, own in sorted(sizes.items())]
+    # Shards stay cached while their team trains, so a large bag takes turns.
+    at_once = max(1, _CACHED_SHARDS_PER_CORE * spark.sparkContext.defaultParallelism // width)
+    for teams in batched(batched(due, team_size), at_once):
+        by_team = [[member.binning for member in team] for team in teams]
+        with closing(SpreadShards(_into_shards(used, teams, width), by_team, width)) as shards:
+            fitted |= learner(shards, teams)
+    return TreeBag(predictors, fitted, rates)
+
+
+def sprout(team: Team, objective: Objective, stumps: Trees, numbers: np.ndarray | int) -> Growth:
+    """Start trees from ``stumps``. Their ``numbers`` within their members seed their draws."""
+    predictors, count = team[0].binning.predictors, len(stumps.roots)
+    seeds = np.full(count, objective.params.seed % 2**64, np.uint64)
+    owners = np.array([member.number for member in team])[stumps.owner]
+    keys = scramble(scramble(scramble(seeds, 0), owners), numbers)
+    return Growth(
+        objective,
+        is_category=np.isin(predictors.names, predictors.categories),
+        bin_counts=np.array([member.binning.sizes for member in team]),
+        trees=stumps,
+        tree_keys=keys,
+        leaf_counts=np.ones(count, np.intp),
+        nodes=stumps.roots,
+        tree_of=stumps.roots,
+        node_keys=keys,
     )
-    largest, total = sizes.agg(F.max("all"), F.sum("fit")).fillna(0).first()
-    training = used.where("_trains")
-    sample = training.where(F.col("_ticket") <= ticket_at(_ROWS_FOR_BIN_EDGES / max(total, 1)))
-    binning = Binning.of(training, sample, predictors, params.number_bins)
-
-    width = _shards_per_member(spark, largest, len(predictors.names), len(numbers))
-    width = max(2, width) if members is None else width
-    if width == 1:
-        fitted = _train_in_place(_into_shards(used, numbers, width), binning, learner, params)
-    else:
-        # Shards stay cached while their member trains, so a large bag takes turns.
-        at_once = max(1, _CACHED_SHARDS_PER_CORE * spark.sparkContext.defaultParallelism // width)
-        fitted = {}
-        for wave in batched(numbers, at_once):
-            with closing(SpreadShards(_into_shards(used, wave, width), binning, width)) as shards:
-                fitted |= _train(shards, wave, predictors, learner, params)
-    untrained = Ensemble.of([Tree.constant(0)], np.zeros(2, np.int64))
-    return TreeBag(binning, {number: fitted.get(number, untrained) for number in numbers})
-
-
-def _shards_per_member(spark: SparkSession, rows: int, predictors: int, members: int) -> int:
-    """Enough shards to bound their size, and more while idle cores would get real work."""
-    needed = ceil(rows / setting(spark, "shardMaxRows"))
-    worthwhile = rows * predictors // setting(spark, "shardMinValues")
-    return max(1, needed, min(worthwhile, spark.sparkContext.defaultParallelism // members))
 
 
-def _into_shards(rows: DataFrame, members: Sequence[int], width: int) -> DataFrame:
-    """Shuffle the members' rows so that each partition is one random shard of one member."""
-    place = F.array_position(F.lit(list(members)), F.col("_member")) - 1
-    shard = (place * width + F.pmod(F.shiftright("_ticket", 32), F.lit(width))).cast("int")
-    numbered = rows.where(F.col("_member").isin(*members)).withColumn("_shard", shard)
-    return numbered.repartitionById(len(members) * width, "_shard")
+def _class_sizes(rows: DataFrame) -> dict[int, list[int]]:
+    """By member: its negative and positive training rows, then its watched ones."""
+    counts = [
+        F.count_if(F.col(role) & (F.col("_label") == label))
+        for role in ("_trains", "_watched")
+        for label in (0, 1)
+    ]
+    return {member: sizes for member, *sizes in rows.groupBy(MEMBER).agg(*counts).collect()}
 
 
-def _train_in_place(
-    rows: DataFrame, binning: Binning, learner: type[Learner], params: TreeParams
-) -> dict[int, Ensemble]:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in Shard.pack(batches, binning):
-            fitted = _train(SingleShard(shard), [shard.member], binning.predictors, learner, params)
-            content = fitted[shard.member].to_bytes()
-            yield pa.record_batch({"member": [shard.member], "ensemble": [content]})
+def _by_member(values: Mapping[int, float]) -> Column:
+    pairs = ", ".join(map(repr, chain(*values.items())))
+    return F.expr(f"map({pairs})").cast("map<int,double>")[F.col(MEMBER)]
 
-    fitted = rows.mapInArrow(train, "member long, ensemble binary").collect()
-    return {member: Ensemble.from_bytes(content) for member, content in fitted}
 
+def _shape(spark: SparkSession, rows: int, predictors: int, members: int) -> tuple[int, int]:
+    """The shards and the members per team.
 
-def _train(
-    shards: SingleShard | SpreadShards,
-    members: Sequence[int],
-    predictors: Predictors,
-    learner: type[Learner],
-    params: TreeParams,
-) -> dict[int, Ensemble]:
-    """Train the members in step. The job for a new root also measures the trees before it."""
-    class_sizes = shards.sum(Shard.class_sizes, dict.fromkeys(members))
-    learners = {m: learner(m, sizes, predictors, params) for m, sizes in class_sizes.items()}
-    active = learners
-    while active:
-        shards.add_trees({m: one.trees[-1] for m, one in active.items()})
-        totals = shards.sum(Shard.totals, {m: one.start_tree() for m, one in active.items()})
-        growing = active = {m: one for m, one in active.items() if one.goes_on(totals[m])}
-        while growing := {m: one for m, one in growing.items() if one.grow(totals[m])}:
-            totals = shards.sum(Shard.totals, {m: one.request() for m, one in growing.items()})
-    return {m: one.ensemble() for m, one in learners.items()}
+    There are enough shards to bound their size, and more while idle cores would get real work.
+    """
+    cores, most = spark.sparkContext.defaultParallelism, setting(spark, "shardMaxRows")
+    worthwhile = rows * predictors // setting(spark, "shardMinValues")
+    width = max(2, ceil(rows / most), min(worthwhile, cores // max(members, 1)))
+    return width, max(1, min(ceil(members * width / cores), width * most // max(rows, 1)))
+
+
+def _into_shards(rows: DataFrame, teams: Sequence[Team], width: int) -> DataFrame:
+    """Shuffle the rows so that each partition is one random shard of one team.
+
+    Their order in it is fixed, so that a rebuilt shard still lines up with its scores.
+    """
+    team_of = {member.number: at for at, team in enumerate(teams) for member in team}
+    owner_of = {member.number: at for team in teams for at, member in enumerate(team)}
+    team, owner = (_by_member(places).cast("int") for places in (team_of, owner_of))
+    shard = (team * width + F.pmod(F.shiftright("_ticket", 32), F.lit(width))).cast("int")
+    return (
+        rows.where(F.col(MEMBER).isin(*team_of))
+        .withColumns({"_team": team, "_owner": owner, "_shard": shard})
+        .repartitionById(len(teams) * width, "_shard")
+        .sortWithinPartitions("_owner", "_ticket", F.xxhash64(*rows.columns))
+    )

@@ -1,20 +1,23 @@
-"""Fitted tree ensembles: scoring, importance, saving and loading."""
+"""Fitted tree ensembles: scoring, importance, learning curves, saving and loading."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield import folders
-from clickyield.learning.binning import Binning
 from clickyield.learning.ensemble import Ensemble
 from clickyield.learning.matrix import Predictors
+from clickyield.learning.rates import rate_columns, rates_by_member
+from clickyield.operators.skew import Lookup, attach_all
 from clickyield.schemas import require_columns
+from clickyield.session import setting
+from clickyield.sources.manifests import Manifest
 from clickyield.workspace import ship_package
 
 _TABLE = "tree_bag.parquet"
@@ -22,10 +25,14 @@ _TABLE = "tree_bag.parquet"
 
 @dataclass(frozen=True)
 class TreeBag:
-    """A bag of ensembles over the same binned predictors. A single model is a bag of one."""
+    """A bag of ensembles over the same predictors. A single model is a bag of one.
 
-    binning: Binning
+    ``rates`` holds a stored table for each rated predictor.
+    """
+
+    predictors: Predictors
     members: dict[int, Ensemble]
+    rates: dict[str, DataFrame] = field(default_factory=dict)
 
     @property
     def only(self) -> Ensemble:
@@ -34,69 +41,100 @@ class TreeBag:
         return ensemble
 
     def score(self, rows: DataFrame, name: str = "score", member: str | None = None) -> DataFrame:
-        """Add the members' mean chance of label 1, never null, to a table or a stream.
+        """Add the members' mean chance of label 1, which is never null.
 
         If ``member`` names a column, each row is scored by the member in it instead.
         """
-        require_columns(rows, self.binning.predictors.names, "rows to score")
-        return rows.withColumn(name, self.scorer(rows.sparkSession, member))
-
-    def scorer(self, spark: SparkSession, member: str | None = None) -> Column:
-        """The column that ``score`` adds. Reusing it sends the model to the executors only once."""
-        names = self.binning.predictors.names
+        return self.scorer(rows.sparkSession, name, member)(rows)
+
+    def scorer(
+        self, spark: SparkSession, name: str = "score", member: str | None = None
+    ) -> Callable[[DataFrame], DataFrame]:
+        """``score`` as a function. Reusing it sends the model to the executors only once."""
+        size = sum(ensemble.size_in_bytes for ensemble in self.members.values())
+        if size > setting(spark, "modelMaxBytes"):
+            raise ValueError(f"a model of {size} bytes exceeds spark.clickyield.modelMaxBytes")
         ship_package(spark)
-        # The model's size is bounded by its settings for members, trees and leaves.
-        shared = spark.sparkContext.broadcast(self)
+        shared = spark.sparkContext.broadcast(self.members)
 
         @F.arrow_udf("double")
         def by_all(*columns: pa.Array) -> pa.Array:
-            model = shared.value
-            bins = model.binning.apply(columns)
-            total = sum(ensemble.chances(bins) for ensemble in model.members.values())
-            return pa.array(total / len(model.members))
+            views = _as_members_see(columns, list(shared.value))
+            total = sum(shared.value[number].chances(seen) for number, seen in views)
+            return pa.array(total / len(shared.value))
 
         @F.arrow_udf("double")
         def by_own(members: pa.Array, *columns: pa.Array) -> pa.Array:
-            model, owner = shared.value, members.to_numpy()
-            bins, chances = model.binning.apply(columns), np.empty(len(owner))
-            for number in np.unique(owner):
+            owner, chances = members.to_numpy(), np.empty(len(members))
+            for number, seen in _as_members_see(columns, np.unique(owner).tolist()):
                 own = np.flatnonzero(owner == number)
-                chances[own] = model.members[number].chances(bins.take(own, axis=1))
+                chances[own] = shared.value[number].chances([column[own] for column in seen])
             return pa.array(chances)
 
-        return by_all(*names) if member is None else by_own(member, *names)
+        names = self.predictors.names
+        inputs = [F.struct(*rate_columns(one)) if one in self.rates else one for one in names]
+        chance = by_all(*inputs) if member is None else by_own(member, *inputs)
+
+        def score(rows: DataFrame) -> DataFrame:
+            require_columns(rows, names, "rows to score")
+            lookups = [Lookup.of(table, [rated], rows) for rated, table in self.rates.items()]
+            joined = [column for rated in self.rates for column in rate_columns(rated)]
+            return attach_all(rows, lookups).withColumn(name, chance).drop(*joined)
+
+        return score
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """Per predictor: how often the trees split on it, and its share and rank of their gain."""
-        names = self.binning.predictors.names
-        ensembles = self.members.values()
-        used = np.concatenate([ensemble.predictor[ensemble.gain > 0] for ensemble in ensembles])
-        gains = np.concatenate([ensemble.gain[ensemble.gain > 0] for ensemble in ensembles])
+        names = self.predictors.names
+        forests = [ensemble.trees for ensemble in self.members.values()]
+        used = np.concatenate([trees.predictor[trees.n_bytes > 0] for trees in forests])
+        gains = np.concatenate([trees.gain[trees.n_bytes > 0] for trees in forests], dtype=float)
         splits = np.bincount(used, minlength=len(names)).tolist()
         shares = (np.bincount(used, gains, len(names)) / (gains.sum() or 1)).tolist()
         ranked = sorted(zip(names, splits, shares), key=lambda row: (-row[2], row[0]))
-        trees = sum(ensemble.tree_count for ensemble in ensembles)
+        trees = sum(ensemble.tree_count for ensemble in self.members.values())
         return spark.createDataFrame(
             [(name, trees, *figures, rank) for rank, (name, *figures) in enumerate(ranked, 1)],
             "feature string, trees int, split_count long, gain_share double, gain_rank int",
         )
 
+    def curves(self, spark: SparkSession, name: str = "auc") -> DataFrame:
+        """The metric after each round, of boosted members that learned and watched both classes."""
+        rounds = [
+            (number, round_no, *one.watched_sizes[::-1], value, round_no == one.tree_count)
+            for number, one in self.members.items()
+            if one.class_sizes.all() and one.watched_sizes.all()
+            for round_no, value in enumerate(one.curve, 1)
+        ]
+        names = "member", "round_no", "positives", "negatives", name, "is_best"
+        types = pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.bool_()
+        table = pa.Table.from_struct_array(pa.array(rounds, pa.struct(zip(names, types))))
+        return spark.createDataFrame(table).coalesce(1)
+
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into ``folder`` as a Parquet table with a row per member.
+        """Write the model into ``folder``: a Parquet table with a row per member, and its rates.
 
         An earlier model is replaced, and whatever else the folder holds is left alone.
         """
-        table = {
-            "member": list(self.members),
-            "ensemble": [ensemble.to_bytes() for ensemble in self.members.values()],
-            "binning": [json.dumps(asdict(self.binning))] * len(self.members),
-        }
-        folders.replacing(spark.createDataFrame(pa.table(table))).parquet(f"{folder}/{_TABLE}")
+        members = [(number, ensemble.to_bytes()) for number, ensemble in self.members.items()]
+        rows = spark.sparkContext.parallelize(members, len(members) // 8 + 1)
+        folders.replacing(rows.toDF("member int, ensemble binary")).parquet(f"{folder}/{_TABLE}")
+        for name, table in self.rates.items():
+            table.write.parquet(f"{folder}/{_TABLE}/_rates/{name}")
+        folders.write_bytes(spark, f"{folder}/{_TABLE}/_SAVED", b"")
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether a ``save`` to ``folder`` ran to its end."""
-        return folders.is_complete(spark, f"{folder}/{_TABLE}")
+        return folders.exists(spark, f"{folder}/{_TABLE}/_SAVED")
+
+    @classmethod
+    def ensure(cls, folder: str, manifest: Manifest, fit: Callable[[], TreeBag]) -> str:
+        """Return ``folder``, after saving what ``fit`` gives unless this model is there already."""
+        if not manifest.is_finished(f"{folder}/{_TABLE}"):
+            fit().save(manifest.spark, folder)
+            manifest.stamp(f"{folder}/{_TABLE}")
+        return folder
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeBag:
@@ -104,6 +142,20 @@ class TreeBag:
         if not cls.is_saved(spark, folder):
             raise FileNotFoundError(f"{folder} holds no completely saved model")
         rows = sorted(spark.read.parquet(f"{folder}/{_TABLE}").collect())
-        binning = json.loads(rows[0].binning)
         members = {row.member: Ensemble.from_bytes(row.ensemble) for row in rows}
-        return cls(Binning(Predictors(**binning["predictors"]), binning["cuts"]), members)
+        predictors = members[rows[0].member].binning.predictors
+        rates = {n: spark.read.parquet(f"{folder}/{_TABLE}/_rates/{n}") for n in predictors.rated}
+        return cls(predictors, members, rates)
+
+
+def _as_members_see(
+    columns: tuple[pa.Array, ...], members: list[int]
+) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """A batch of predictors for each member, with its own rates in the rated ones."""
+    views = [
+        rates_by_member(column, members)
+        if pa.types.is_struct(column.type)
+        else dict.fromkeys(members, np.asarray(column, np.float64))
+        for column in columns
+    ]
+    return ((member, [view[member] for view in views]) for member in members)

@@ -1,30 +1,25 @@
-"""Choose a tree's splits from per-bin totals of gradient, curvature and rows.
-
-Nothing here sees the training rows: the totals are an aggregate, a few kilobytes per node, however
-large the table (Chen and Guestrin, "A Scalable Tree Boosting System", 2016).
-"""
+"""Any number of decision trees as arrays, down which whole batches of binned rows are walked."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
 
-from clickyield.learning.binning import BINS, MISSING_BIN, RARE_BIN
-from clickyield.learning.params import TreeParams
-
 # Leaf values are whole numbers of ticks. A model therefore has a bounded number of distinct scores,
 # and counting rows per score gives its exact AUC without sorting the table.
 TICKS_PER_UNIT = 4096
-MAX_TICKS = 24 * TICKS_PER_UNIT
+# Beyond these log-odds a double cannot tell a chance from certainty.
+MAX_TICKS = 37 * TICKS_PER_UNIT
 
-GRADIENT, CURVATURE, ROWS = range(3)
+_LEVELS_AT_ONCE = 3
 
-_MAX_NEWTON_STEP = 10.0
-_MIN_CURVATURE = 1e-3
-_LEVEL_SMOOTHING = 10.0
+
+def to_ticks(values: np.ndarray) -> np.ndarray:
+    """Leaf values as whole ticks."""
+    return np.rint(values * TICKS_PER_UNIT).astype(np.int32)
 
 
 def chance(ticks: np.ndarray) -> np.ndarray:
@@ -33,169 +28,95 @@ def chance(ticks: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Tree:
-    """Arrays by node, with the root first and each right child just after its ``left`` sibling.
+class Trees:
+    """Arrays by node, with each right child just after its ``left`` sibling.
 
-    A leaf is its own left child and sends no bin right, so rows that reach it stay there.
+    ``owner`` is the member of a bag that a node belongs to. A split takes the next ``n_bytes`` of
+    ``right_bits``, which mark the bins of its ``predictor`` that go right. A leaf takes none and is
+    its own left child, so rows that reach it stay there.
     """
 
+    roots: np.ndarray
+    owner: np.ndarray
     predictor: np.ndarray
     left: np.ndarray
-    goes_right: np.ndarray
+    n_bytes: np.ndarray
+    right_bits: np.ndarray
     gain: np.ndarray
     ticks: np.ndarray
-    depth: int
 
     @classmethod
-    def constant(cls, ticks: int) -> Tree:
-        """A single leaf."""
-        root, no_bins = np.zeros(1, np.intp), np.zeros((1, BINS), np.uint8)
-        return cls(root, root, no_bins, np.zeros(1), np.array([ticks], np.int32), 0)
-
-    def with_splits(self, nodes: np.ndarray, splits: Splits, ticks: np.ndarray) -> Tree:
-        """The tree one level deeper; ``ticks`` holds the two new leaves of each node."""
-        size, added = len(self.left), 2 * len(nodes)
-        predictor, goes_right, gain = (
-            np.concatenate([old, np.zeros((added, *old.shape[1:]), old.dtype)])
-            for old in (self.predictor, self.goes_right, self.gain)
+    def stumps(cls, owners: Sequence[int], values: Sequence[float] | float = 0.0) -> Trees:
+        """One lone leaf for each of ``owners``."""
+        nodes = np.arange(len(owners), dtype=np.int32)
+        return cls(
+            roots=nodes,
+            owner=np.array(owners, np.int32),
+            predictor=np.zeros(len(nodes), np.int16),
+            left=nodes,
+            n_bytes=np.zeros(len(nodes), np.int16),
+            right_bits=np.zeros(0, np.uint8),
+            gain=np.zeros(len(nodes), np.float32),
+            ticks=to_ticks(np.broadcast_to(values, len(nodes))),
         )
-        left = np.concatenate([self.left, np.arange(size, size + added)])
-        left[nodes] = left[size::2]
-        predictor[nodes], goes_right[nodes], gain[nodes] = splits[:3]
-        ticks = np.concatenate([self.ticks, np.rint(ticks).astype(np.int32).ravel()])
-        return Tree(predictor, left, goes_right, gain, ticks, self.depth + bool(added))
-
-    def leaves(
-        self, bins: np.ndarray, node: np.ndarray | None = None, depth: int = 0
-    ) -> np.ndarray:
-        """The leaf of each row in ``bins``; ``node`` may say where the rows stood at ``depth``."""
-        count = bins.shape[1]
-        if node is None:
-            node, depth = self.goes_right[0].take(bins[self.predictor[0]]) + self.left[0], 1
-        for _ in range(depth, self.depth):
-            cell = bins.take((self.predictor * count).take(node) + np.arange(count))
-            node = self.left.take(node) + self.goes_right.take(node * BINS + cell)
-        return node
-
-
-class Splits(NamedTuple):
-    """One split per node. ``sides`` holds the totals of its halves, shaped (nodes, 2, 3)."""
-
-    predictor: np.ndarray
-    goes_right: np.ndarray
-    gain: np.ndarray
-    sides: np.ndarray
-
 
-class TreeGrower:
-    """Grows a tree on ``predictors`` level by level, until it has no more ``wanted`` nodes.
-
-    A leaf's value is ``rate`` times its Newton step. ``choose``, given a number of nodes, may name
-    for each the places in ``predictors`` that it is allowed to split on.
-    """
+    @classmethod
+    def joined(cls, parts: Sequence[Trees]) -> Trees:
+        """The trees of all parts, in order."""
+        starts = np.cumsum([0, *(len(part.left) for part in parts)]).tolist()
+        moved = [replace(p, roots=p.roots + at, left=p.left + at) for p, at in zip(parts, starts)]
+        return cls(*[np.concatenate([getattr(p, f.name) for p in moved]) for f in fields(cls)])
 
-    def __init__(
+    def with_splits(
         self,
-        root: Tree,
-        params: TreeParams,
-        rate: float,
-        predictors: np.ndarray,
-        is_category: np.ndarray,
-        choose: Callable[[int], np.ndarray] | None = None,
-    ) -> None:
-        self.tree = root
-        self.predictors = predictors
-        self.wanted = np.zeros(1, np.intp)
-        self._params, self._rate, self._choose = params, rate, choose
-        self._is_category = is_category
-        self._parents: np.ndarray | None = None
-
-    def split(self, totals: np.ndarray) -> None:
-        """Grow a level from the ``wanted`` nodes' totals, shaped (3, nodes, predictors, bins)."""
-        params, nodes = self._params, self.wanted
-        if self._parents is not None:
-            # Only the smaller child of each split was measured; its sibling holds the rest.
-            siblings = np.where(nodes % 2, nodes + 1, nodes - 1)
-            nodes = np.concatenate([nodes, siblings])
-            totals = np.concatenate([totals, self._parents - totals], axis=1)
-        tried, offered = np.tile(self.predictors, (len(nodes), 1)), totals
-        if self._choose:
-            places = self._choose(len(nodes))
-            tried, offered = self.predictors[places], totals[:, np.c_[: len(nodes)], places]
-        splits = _best_splits(offered, tried, self._is_category[tried], params)
-
-        room = params.max_leaves - (len(self.tree.left) + 1) // 2
-        made = np.argsort(-splits.gain, kind="stable")[: min(room, np.count_nonzero(splits.gain))]
-        nodes, splits = nodes[made], Splits(*[part[made] for part in splits])
-        step = _newton_step(splits.sides.T, params).T.clip(-_MAX_NEWTON_STEP, _MAX_NEWTON_STEP)
-        self.tree = self.tree.with_splits(nodes, splits, step * self._rate * TICKS_PER_UNIT)
-
-        sizes = splits.sides[..., ROWS]
-        goes_on = sizes.max(axis=1) >= 2 * params.min_leaf_rows
-        goes_on &= self.tree.depth < params.max_depth and len(made) < room
-        self.wanted = (self.tree.left[nodes] + sizes.argmin(axis=1))[goes_on]
-        self._parents = totals[:, made[goes_on]]
-
-
-def _shrunk_gradient(totals: np.ndarray, params: TreeParams) -> np.ndarray:
-    gradient = totals[GRADIENT]
-    return gradient - gradient.clip(-params.l1, params.l1) if params.l1 else gradient
-
-
-def _newton_step(totals: np.ndarray, params: TreeParams) -> np.ndarray:
-    return -_shrunk_gradient(totals, params) / (totals[CURVATURE] + (params.l2 + _MIN_CURVATURE))
-
-
-def _loss_saved(totals: np.ndarray, params: TreeParams) -> np.ndarray:
-    curvature = totals[CURVATURE] + (params.l2 + _MIN_CURVATURE)
-    return _shrunk_gradient(totals, params) ** 2 / curvature
-
-
-def _best_splits(
-    totals: np.ndarray, predictor: np.ndarray, is_category: np.ndarray, params: TreeParams
-) -> Splits:
-    """Each node's best cut through the ranked bins of one predictor; its gain is 0 if it has none.
-
-    A number's bins keep their order, with missing values first and, if there are any, once more
-    with missing values last.
-    """
-    rank = np.empty(totals.shape[1:])
-    rank[:] = np.arange(BINS)
-    rank[is_category] = _pull_of_levels(totals[:, is_category], params)
-    again = np.flatnonzero((~is_category & (totals[ROWS, ..., MISSING_BIN] > 0)).any(axis=0))
-    place = np.concatenate([np.arange(totals.shape[2]), again])
-    rank = rank[:, place]
-    rank[:, totals.shape[2] :, MISSING_BIN] = BINS
-
-    node = np.arange(len(rank))
-    first_bin = (node[:, None] * totals.shape[2] + place) * BINS
-    left = totals.reshape(3, -1).take(rank.argsort() + first_bin[..., None], axis=1).cumsum(axis=-1)
-    whole = left[:, :, :1, -1:]
-    right = whole - left
-    rising = np.sort(rank)
-    allowed = np.minimum(left[ROWS], right[ROWS]) >= params.min_leaf_rows
-    allowed[..., :-1] &= rising[..., :-1] < rising[..., 1:]
-    gain = _loss_saved(left, params) + _loss_saved(right, params) - _loss_saved(whole, params)
-    gain *= allowed
-
-    way, last = np.divmod(gain.reshape(len(node), -1).argmax(axis=1), BINS)
-    return Splits(
-        predictor[node, place[way]],
-        rank[node, way] > rising[node, way, last, None],
-        np.maximum(gain[node, way, last], 0),
-        np.stack([left[:, node, way, last].T, right[:, node, way, last].T], axis=1),
-    )
-
-
-def _pull_of_levels(totals: np.ndarray, params: TreeParams) -> np.ndarray:
-    """How far each level's mean gradient lies from its node's; rare levels share one value."""
-    gradient, curvature, rows = totals
-    is_rare = rows < params.min_level_rows
-    is_rare[..., RARE_BIN] = True
-    mean = gradient.sum(-1, keepdims=True) / (curvature.sum(-1, keepdims=True) + _MIN_CURVATURE)
-
-    def pull(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        return (gradient - mean * curvature) / (curvature + _LEVEL_SMOOTHING)
-
-    pooled = [(total * is_rare).sum(-1, keepdims=True) for total in (gradient, curvature)]
-    return np.where(is_rare, pull(*pooled), pull(gradient, curvature))
+        nodes: np.ndarray,
+        gain: np.ndarray,
+        predictor: np.ndarray,
+        n_bytes: np.ndarray,
+        right_bits: np.ndarray,
+    ) -> Trees:
+        """The trees with these leaves split. Their children are the last nodes, and worth 0."""
+        trees = Trees.joined([self, Trees.stumps(self.owner[nodes].repeat(2))])
+        trees.left[nodes], trees.gain[nodes] = trees.roots[len(self.roots) :: 2], gain
+        trees.predictor[nodes], trees.n_bytes[nodes] = predictor, n_bytes
+        splits = np.append(np.flatnonzero(self.n_bytes), nodes)
+        by_node = splits.repeat(trees.n_bytes[splits]).argsort(kind="stable")
+        right_bits = np.append(self.right_bits, right_bits)[by_node]
+        return replace(trees, roots=self.roots, right_bits=right_bits)
+
+    def owned_by(self, owner: int, count: int) -> Trees:
+        """A member's first ``count`` trees. Any further ones must come from later parts."""
+        kept = self.owner == owner
+        kept[self.roots[kept[self.roots]][count:].min(initial=len(kept)) :] = False
+        places = np.cumsum(kept, dtype=np.int32) - 1
+        return Trees(
+            roots=places[self.roots[kept[self.roots]]],
+            owner=self.owner[kept] - owner,
+            left=places[self.left[kept]],
+            right_bits=self.right_bits[np.repeat(kept, self.n_bytes)],
+            predictor=self.predictor[kept],
+            n_bytes=self.n_bytes[kept],
+            gain=self.gain[kept],
+            ticks=self.ticks[kept],
+        )
+
+    def leaves(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaves that these ``rows`` of ``bins`` reach, each from its own one of ``nodes``."""
+        bits, first_byte, left, depth = self._walk
+        for _ in range(min(depth, _LEVELS_AT_ONCE)):
+            cell = bins.take(self.predictor.take(nodes) * np.intp(bins.shape[1]) + rows)
+            byte = bits.take(first_byte.take(nodes) + (cell >> 3), mode="clip")
+            nodes = left.take(nodes) + (byte >> (cell & 7) & 1)
+        if depth > _LEVELS_AT_ONCE and len(moving := np.flatnonzero(self.n_bytes.take(nodes))):
+            nodes[moving] = self.leaves(bins, rows[moving], nodes[moving])
+        return nodes
+
+    @cached_property
+    def _walk(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """The bits with a closing zero for leaves, each node's place there, ``left``, the depth."""
+        first_byte = self.n_bytes.cumsum() - self.n_bytes
+        first_byte[self.n_bytes == 0] = len(self.right_bits)
+        level, depth = self.roots, 0
+        while len(left := self.left[level[self.n_bytes[level] > 0]]):
+            level, depth = np.append(left, left + 1), depth + 1
+        return np.append(self.right_bits, np.uint8(0)), first_byte, self.left.astype(np.intp), depth

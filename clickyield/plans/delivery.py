@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickyield.learning.ensemble import Ensemble
 from clickyield.learning.tree_bag import TreeBag
 from clickyield.operators.stacking import in_split
 from clickyield.reporting import report
@@ -14,8 +15,14 @@ from clickyield.workspace import materialize
 
 
 def report_best_round(subject: str, model: TreeBag) -> None:
-    """Report the round at which a boosted model was cut, and its metric there."""
-    report(subject, best_round=model.only.tree_count, best_value=model.only.best_value)
+    """Report the round at which a boosted model was cut, and its metric there and by round."""
+    report(subject, **round_figures(model.only))
+
+
+def round_figures(boosted: Ensemble) -> dict[str, object]:
+    """What ``report_best_round`` tells of one model."""
+    curve = boosted.curve.round(6).tolist()
+    return {"best_round": boosted.tree_count, "best_value": boosted.best_value, "curve": curve}
 
 
 def as_score_file(scored: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from clickyield.operators import target_statistics
 from clickyield.operators.stacking import SPLITS, in_split, is_training_row, union_all
 from clickyield.operators.target_statistics import CLICK_CATEGORIES
 from clickyield.plans.delivery import deliver, report_best_round
-from clickyield.reporting import report, report_sizes
+from clickyield.reporting import report_sizes
 from clickyield.schemas import CATEGORIES, PREPARED_NUMBERS
 from clickyield.sources.tables import read_prepared
 from clickyield.workspace import materialize, new_run_name, output_folder
@@ -122,7 +122,7 @@ def pca_boosted_scores(
     """Train on the categories and the principal components of the numeric predictors."""
     prepared = read_prepared(spark, data_dir)
     fitted = PrincipalComponents.of(prepared, PREPARED_NUMBERS, components)
-    rows = fitted.project(prepared)
+    rows = materialize(fitted.project(prepared))
     predictors = Predictors((*CATEGORIES, *fitted.names), CATEGORIES)
     model = _fit(rows, predictors, params)
     path = _score_path(spark, output_dir, run or new_run_name("components"))
@@ -152,7 +152,6 @@ def category_cross_boosted_scores(
 
     names = (*target_statistics.statistic_names(CLICK_CATEGORIES), *PREPARED_NUMBERS)
     model = _fit(rows, Predictors(names), params)
-    report("valid AUC per round", curve=model.only.curve.round(6).tolist())
     path = _score_path(spark, output_dir, run or new_run_name("crosses"))
     return deliver(model.score(rows.where(in_split("valid", "test"))), path)
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Defaults of the ``spark.clickyield.<name>`` settings, which choose between equivalent routes.
+# Defaults of the ``spark.clickyield.<name>`` settings, which size the work but change no result.
 DEFAULT_SETTINGS = {
     "hotKeyMinRows": 100_000,
     "broadcastMaxBytes": 32 * 2**20,
     "sliceMinRows": 2_000,
     "shardMinValues": 2_000_000,
     "shardMaxRows": 2_000_000,
+    "modelMaxBytes": 2**30,
 }
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

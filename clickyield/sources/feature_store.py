@@ -23,7 +23,7 @@ def fingerprint(rows: DataFrame) -> str:
     # The hash skips nulls, so they are marked to tell (null, 1) from (1, null).
     row_hash = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
     totals = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
-    return _digest(rows.dtypes, tuple(totals))
+    return digest(rows.dtypes, tuple(totals))
 
 
 @dataclass(frozen=True)
@@ -85,11 +85,12 @@ class FeatureStore:
         return attached.select(*rows.columns, *[one.name for one in features]), not missing
 
     def _path(self, name: str, definition: object) -> str:
-        return f"{self.folder}/{self.dataset}/{name}-{_digest(definition)}"
+        return f"{self.folder}/{self.dataset}/{name}-{digest(definition)}"
 
     def _holds(self, path: str) -> bool:
         return not self.recompute and folders.is_complete(self.spark, path)
 
 
-def _digest(*parts: object) -> str:
+def digest(*parts: object) -> str:
+    """A short name that follows from how the parts print."""
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]

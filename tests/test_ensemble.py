@@ -3,42 +3,49 @@
 import numpy as np
 import pytest
 
-from clickyield.learning.binning import BINS
+from clickyield.learning.binning import Binning
 from clickyield.learning.ensemble import Ensemble
-from clickyield.learning.trees import Splits, Tree, chance
+from clickyield.learning.matrix import Predictors
+from clickyield.learning.trees import Trees, chance
 
-PREDICTORS = 5
+CUTS = {name: list(range(count)) for name, count in zip("abcde", (0, 6, 7, 254, 700))}
+BINNING = Binning(Predictors(tuple(CUTS), categories=("e",)), CUTS)
 
 
-def random_tree(random: np.random.Generator, depth: int) -> Tree:
-    """A tree of exactly ``depth`` levels, in which some branches end early."""
-    tree, leaves = Tree.constant(7), np.zeros(1, np.intp)
+def random_tree(random: np.random.Generator, depth: int, owner: int) -> tuple[Trees, dict]:
+    """A tree whose leaves split in any order, and by node the bins that go right."""
+    tree, goes_right = Trees.stumps([owner]), {}
     for _ in range(depth):
-        nodes = random.permutation(leaves)[: random.integers(len(leaves)) + 1]
-        count = len(nodes)
-        goes_right = random.random((count, BINS)) < 0.5
-        splits = Splits(random.integers(PREDICTORS, size=count), goes_right, np.ones(count), None)
-        leaves = len(tree.left) + np.arange(2 * count)
-        tree = tree.with_splits(nodes, splits, random.integers(-300, 300, (count, 2)))
-    return tree
-
-
-def leaf_value(tree: Tree, row: np.ndarray) -> int:
+        leaves = np.flatnonzero(tree.n_bytes == 0)
+        nodes = np.union1d(random.choice(leaves, 3), leaves[-1:])
+        predictors = random.integers(len(CUTS), size=len(nodes))
+        marks = [random.random(BINNING.sizes[predictor]) < 0.5 for predictor in predictors]
+        goes_right |= zip(nodes.tolist(), marks)
+        bits = [np.packbits(own, bitorder="little") for own in marks]
+        tree = tree.with_splits(nodes, 1.0, predictors, list(map(len, bits)), np.concatenate(bits))
+    tree.ticks[:] = random.integers(-300, 300, len(tree.ticks))
+    return tree, goes_right
+
+
+def leaf_value(tree: Trees, goes_right: dict, row: np.ndarray) -> int:
     node = 0
     while tree.left[node] != node:
-        node = tree.left[node] + tree.goes_right[node, row[tree.predictor[node]]]
+        node = tree.left[node] + goes_right[node][row[tree.predictor[node]]]
     return tree.ticks[node]
 
 
 @pytest.mark.parametrize(
-    ("depth", "count"), [(0, 2), (1, 600), (3, 20), (4, 20), (5, 20), (6, 70), (7, 5)]
+    ("depth", "count"), [(0, 2), (1, 600), (3, 20), (4, 20), (5, 20), (6, 70), (7, 5), (20, 5)]
 )
 def test_scores_equal_a_walk_down_every_tree(depth, count):
     random = np.random.default_rng(depth)
-    trees = [Tree.constant(-40), *(random_tree(random, depth) for _ in range(count))]
-    bins = random.integers(BINS, size=(PREDICTORS, 300), dtype=np.uint8)
-    bins[:, 0], bins[:, 1] = 0, BINS - 1
-    walked = np.array([sum(leaf_value(tree, row) for tree in trees) for row in bins.T])
-    reloaded = Ensemble.from_bytes(Ensemble.of(trees, np.ones(2)).to_bytes())
-    assert (reloaded.chances(bins) == chance(walked)).all()
-    assert len(reloaded.chances(bins[:, :0])) == 0
+    trees = [random_tree(random, depth, owner=at % 2) for at in range(2 * count + 4)]
+    columns = [random.integers(-1, size, 300).astype(float) for size in BINNING.sizes]
+    for column in columns:
+        column[0] = np.nan
+    own = trees[1::2][:count]
+    walked = [sum(leaf_value(*tree, row) for tree in own) for row in BINNING.apply(columns).T]
+    packed = Trees.joined([tree for tree, _ in trees]).owned_by(1, count)
+    reloaded = Ensemble.from_bytes(Ensemble(BINNING, packed, False, *np.ones((3, 2))).to_bytes())
+    assert (reloaded.chances(columns) == chance(np.array(walked))).all()
+    assert len(reloaded.chances([column[:0] for column in columns])) == 0

@@ -1,4 +1,4 @@
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickyield.learning import shards, training
+from clickyield.learning import binning, shards, training
 from clickyield.learning.boosting import fit_boosted_trees
 from clickyield.learning.forests import fit_balanced_forests
 from clickyield.learning.matrix import Predictors
 from clickyield.learning.params import BoostingParams, ForestParams, Metric
 from clickyield.learning.tree_bag import TreeBag
+from clickyield.learning.trees import TICKS_PER_UNIT
 from tests.building import with_settings
 from tests.comparing import pairwise_auc, rows_of
 
@@ -51,7 +52,9 @@ def fit(rows, params=PARAMS, **options):
 
 
 def assert_same_trees(first, second):
-    arrays = [{number: vars(one) for number, one in bag.members.items()} for bag in (first, second)]
+    arrays = [
+        {number: asdict(one) for number, one in bag.members.items()} for bag in (first, second)
+    ]
     np.testing.assert_equal(*arrays)
 
 
@@ -94,13 +97,93 @@ def test_training_stops_after_its_patience_and_keeps_the_best_round(rows, table)
 def test_trees_respect_depth_leaf_count_and_leaf_size(rows, table):
     params = replace(PARAMS, max_depth=4, max_leaves=9, min_leaf_rows=60, row_share=1)
     model = fit_boosted_trees(rows, PREDICTORS, params)
-    bins = model.binning.apply([pa.array(table[name]) for name in PREDICTORS.names])
-    trees = list(model.only.trees())[1:]
-    sizes = [np.unique_counts(tree.leaves(bins)).counts for tree in trees]
-    assert max(tree.depth for tree in trees) == 4
+    trees = model.only.trees
+    bins = model.only.binning.apply([table[name] for name in PREDICTORS.names])
+    reached = (trees.leaves(bins, np.arange(3000), np.full(3000, root)) for root in trees.roots[1:])
+    sizes = [np.unique_counts(leaves).counts for leaves in reached]
+
+    def depth(node):
+        left = trees.left[node]
+        return 0 if left == node else 1 + max(depth(left), depth(left + 1))
+
+    assert max(map(depth, trees.roots)) == 4
     assert max(map(len, sizes)) == 9 and min(map(min, sizes)) >= 60
 
 
+def test_every_leaf_is_a_newton_step_from_all_the_trees_before_it(rows, table):
+    params = replace(
+        PARAMS, max_depth=4, max_leaves=6, row_share=1, positive_weight=1, max_rounds=9
+    )
+    model = fit_boosted_trees(rows, PREDICTORS, params).only
+    trees, bins = model.trees, model.binning.apply([table[name] for name in PREDICTORS.names])
+    log_odds = np.full(3000, trees.ticks[0] / TICKS_PER_UNIT)
+    for root in trees.roots[1:]:
+        leaves, chance = trees.leaves(bins, np.arange(3000), np.full(3000, root)), expit(log_odds)
+        slopes = table.is_attributed - chance, chance * (1 - chance)
+        descent, curvature = (np.bincount(leaves, slope)[leaves] for slope in slopes)
+        values = trees.ticks[leaves] / TICKS_PER_UNIT
+        assert values == pytest.approx(params.learning_rate * descent / curvature, abs=3e-4)
+        log_odds += values
+
+
+def expit(log_odds):
+    return 1 / (1 + np.exp(-log_odds))
+
+
+@pytest.mark.parametrize("kind", ["categories", "rated"])
+def test_a_signal_that_lies_only_in_the_rarest_of_many_codes_is_learned(strained, kind):
+    code = "int(IF(id < 36000, id % 300, 300 + id % 300))"
+    label = f"int({code} >= 300 AND hash({code}) > 0) AS is_attributed"
+    clicks = strained.range(54_000).selectExpr("id", f"{code} AS code", label)
+    model = fit_boosted_trees(clicks, Predictors(("code",), **{kind: ("code",)}), ONE_SPLIT)
+    assert model.score(clicks).where("int(score > 0.5) <> is_attributed").isEmpty()
+
+
+def test_a_rated_code_never_shows_a_row_its_own_label(rows):
+    model = fit_boosted_trees(rows, Predictors(("id",), rated=("id",)), ONE_SPLIT)
+    assert len(set(scores(model, rows))) == 1
+
+
+def test_a_category_with_too_many_codes_is_refused(rows, monkeypatch):
+    monkeypatch.setattr(binning, "_MAX_LEVELS", 29)
+    with pytest.raises(ValueError, match="list it as rated"):
+        fit(rows)
+
+
+def test_a_model_too_large_to_send_is_refused(spark, rows):
+    model = fit(rows, ONE_SPLIT)
+    with with_settings(spark, {"spark.clickyield.modelMaxBytes": "100"}):
+        with pytest.raises(ValueError, match="modelMaxBytes"):
+            model.score(rows)
+
+
+def test_a_member_is_the_same_in_any_company_and_after_saving(spark, rows, tmp_path):
+    bag, params = rows.withColumn("member", F.col("id") % 6), replace(PARAMS, max_rounds=8)
+    predictors = replace(PREDICTORS, rated=("noise",))
+    together, alone = (
+        fit_boosted_trees(bag, predictors, params, members=m) for m in (range(6), [3])
+    )
+    together.save(spark, str(tmp_path))
+    as_member = rows.withColumn("member", F.lit(3))
+    reloaded = scores(TreeBag.load(spark, str(tmp_path)), as_member, member="member")
+    assert (reloaded == scores(alone, rows)).all()
+
+
+def test_no_task_holds_all_rows_of_a_member(rows, monkeypatch):
+    into_shards, spread = training._into_shards, []
+
+    def watched(*arguments):
+        shuffled = into_shards(*arguments)
+        held = shuffled.withColumn("task", F.spark_partition_id()).groupBy("member", "task").count()
+        spread.extend(held.groupBy("member").agg(F.max("count") / F.sum("count")).collect())
+        return shuffled
+
+    monkeypatch.setattr(training, "_into_shards", watched)
+    fit(rows.withColumn("member", F.col("id") % 9), ONE_SPLIT, members=range(9))
+    fit_balanced_forests(rows, PREDICTORS, ForestParams(trees=1, max_depth=1), forests=2)
+    assert len(spread) == 11 and all(share < 0.6 for _, share in spread)
+
+
 def test_watched_labels_only_choose_the_round(rows):
     one_round = replace(PARAMS, max_rounds=1)
     flipped = rows.withColumn("is_attributed", F.expr("is_attributed ^ int(id >= 2000)"))
@@ -133,19 +216,20 @@ def test_row_order_and_rounding_noise_do_not_change_the_model(rows):
 
 
 def test_training_survives_the_loss_of_every_cached_shard(spark, rows, monkeypatch):
-    params, real_sum = replace(PARAMS, max_rounds=5), shards.SpreadShards.sum
+    params, real_grow = replace(PARAMS, max_rounds=5), shards.SpreadShards.grow
+    undisturbed = fit(rows, params)
 
-    def sum_after_loss(self, measure, requests):
+    def grow_after_loss(self, growths):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached.id(), True)
-        return real_sum(self, measure, requests)
+        return real_grow(self, growths)
 
-    monkeypatch.setattr(shards.SpreadShards, "sum", sum_after_loss)
-    monkeypatch.setattr(shards, "_TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(shards.SpreadShards, "grow", grow_after_loss)
+    monkeypatch.setattr(shards, "_ROUNDS_PER_REFRESH", 2)
     monkeypatch.setattr(shards, "_REFRESHES_PER_CHECKPOINT", 2)
     with with_settings(spark, SHARDED):
         survivor = fit(rows, params)
-    assert_same_trees(survivor, fit(rows, params))
+    assert_same_trees(survivor, undisturbed)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
@@ -172,6 +256,12 @@ def test_forests_rank_held_out_rows_however_they_are_sharded(spark, rows, table)
         assert_same_trees(fit_balanced_forests(known, PREDICTORS, params, forests=3), model)
 
 
+def test_a_forests_trees_grow_until_their_leaves_are_pure(spark):
+    clicks = spark.range(2400).selectExpr("id", "id % 60 AS size", "int(id % 2) AS is_attributed")
+    model = fit_balanced_forests(clicks, Predictors(("size",)), ForestParams(trees=1), forests=1)
+    assert model.score(clicks).where("abs(score - is_attributed) > 0.001").isEmpty()
+
+
 def test_a_saved_model_replaces_another_and_scores_as_before(spark, rows, tmp_path):
     fit_balanced_forests(rows, PREDICTORS, ForestParams(trees=2), 3).save(spark, str(tmp_path))
     model = fit(rows)
@@ -194,7 +284,7 @@ def test_importance_accounts_for_every_split(spark, rows):
     ranked = sorted(model.importance(spark).collect(), key=lambda row: row.gain_rank)
     assert [row.feature for row in ranked] == list(PREDICTORS.names)
     assert sum(row.gain_share for row in ranked) == pytest.approx(1)
-    inner_nodes = sum(len(tree.left) // 2 for tree in model.only.trees())
+    inner_nodes = (len(model.only.trees.left) - len(model.only.trees.roots)) // 2
     assert sum(row.split_count for row in ranked) == inner_nodes
 
 
