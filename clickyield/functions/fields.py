@@ -1,17 +1,22 @@
-"""Strict readers for the text fields of CSV logs. A field that is not valid gives null."""
+"""Readers for the text fields of CSV logs. A field that is not valid gives null."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickyield.schemas import FIELD_LIMITS, RAW_LOG
 
+FieldParser = Callable[[str, Column], Column]
+
 _UNSIGNED = r"^[0-9]+\z"
 _SIGNED = r"^-?[0-9]+\z"
 _FIXED_POINT = r"^-?[0-9]+(\.[0-9]+)?\z"
 _FLOATING_POINT = r"^([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?\z"
-_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-2][0-9]:[0-5][0-9]:[0-5][0-9]\z"
+_WHOLE_ID = r"^([0-9]+)(?:\.0*)?\z"
+_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-2][0-9]:[0-5][0-9]:[0-5][0-9]"
 _LONG_DIGITS = 19
 
 
@@ -23,7 +28,7 @@ def parse_unsigned(text: Column, limit: int) -> Column:
 
 def parse_time(text: Column) -> Column:
     """A real calendar time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"{_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
 def parse_log_field(name: str, text: Column) -> Column:
@@ -33,6 +38,26 @@ def parse_log_field(name: str, text: Column) -> Column:
     return parse_time(text)
 
 
+def parse_typed_field(name: str, text: Column) -> Column:
+    """``parse_log_field`` for all that the column's type holds: signs, large ids and fractions.
+
+    A ``click_id`` has no sign, but may end in a point and zeros.
+    """
+    if name == "click_id":
+        return F.regexp_extract(text, _WHOLE_ID, 1).try_cast("long")
+    pattern = _SIGNED if name in FIELD_LIMITS else _TIME + r"(\.[0-9]{1,6})?\z"
+    return F.when(text.rlike(pattern), text.try_cast(RAW_LOG[name].dataType))
+
+
+def parse_exported_field(name: str, text: Column) -> Column:
+    """``parse_typed_field``, and what exports make of values: ``12.0``, ``1.8e7``, ISO times."""
+    if name not in FIELD_LIMITS:
+        return parse_typed_field(name, F.left(F.replace(text, F.lit("T"), F.lit(" ")), F.lit(26)))
+    is_whole = text.try_cast("double") % 1 == 0
+    number = F.coalesce(text.try_cast("long"), F.when(is_whole, whole_id(text)))
+    return number.try_cast(RAW_LOG[name].dataType)
+
+
 def fitting_types(text: Column) -> dict[str, Column]:
     """For each type that inference may choose, narrowest first: whether the field fits it."""
     return {

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickyield.reporting import report_sizes
+from clickyield.reporting import report, report_sizes
 from clickyield.sources.archives import unpack
 from clickyield.sources.csv_lines import data_lines, land_lines, line_range
-from clickyield.sources.deliveries import infer_column_types, land_files, loaded_clicks
+from clickyield.sources.deliveries import (
+    infer_column_types,
+    land_files,
+    loaded_clicks,
+    typed_cells,
+    typed_table,
+)
 from clickyield.sources.partitioned import write_table
 from clickyield.sources.tables import read_table
-from clickyield.workspace import output_folder
+from clickyield.workspace import materialize, output_folder
 
 
 def ingest_click_csv(
@@ -48,10 +54,7 @@ def infer_csv_schemas(
 
     The stored report also lists the files that could not be read.
     """
-    name = F.col("file_name")
-    files = read_table(spark, data_dir, "click_files")
-    blocks = unpack(files.where(name.endswith(".csv") | name.endswith(".csv.gz")))
-    columns = infer_column_types(blocks)
+    columns = infer_column_types(unpack(_text_files(spark, data_dir)))
     status = F.when(F.isnull("column_no"), "unreadable_file").otherwise("column")
     tagged = columns.drop("member_name").withColumn("status", status)
     stored = write_table(tagged, f"{output_folder(spark, output_dir)}/schemas", "status")
@@ -59,6 +62,29 @@ def infer_csv_schemas(
     return stored.where(F.col("status") == "column").drop("status")
 
 
+def load_inferred_rows(spark: SparkSession, data_dir: str, *, file: str | None = None) -> DataFrame:
+    """Load the plain and gzip ``click_files`` without a schema, in the types their values imply.
+
+    Files differ in their columns, so the result has one row per line and column. Given the name of
+    one ``file``, it is instead that file as a table, with the names in its header.
+    """
+    files = _text_files(spark, data_dir)
+    if file is not None:
+        files = files.where(F.concat(F.lit("/"), "file_name").endswith(f"/{file}"))
+    blocks = materialize(unpack(files))
+    columns = materialize(infer_column_types(blocks))
+    if file is not None:
+        table = typed_table(blocks, columns)
+        report("inferred rows", loaded=table.count())
+        return table
+    cells = typed_cells(blocks, columns).drop("member_name")
+    unreadable = columns.where(F.isnull("column_no")).count()
+    report(
+        "inferred rows", loaded=cells.where("column_no = 0").count(), unreadable_files=unreadable
+    )
+    return cells
+
+
 def read_row_range(
     spark: SparkSession, data_dir: str, *, start: int | None = None, stop: int | None = None
 ) -> DataFrame:
@@ -72,6 +98,11 @@ def read_row_range(
     return line_range(lines, start, 3 * total // 4 if stop is None else stop, total)
 
 
+def _text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, name = read_table(spark, data_dir, "click_files"), F.col("file_name")
+    return files.where(name.endswith(".csv") | name.endswith(".csv.gz"))
+
+
 def _land_click_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from clickyield.session import shuffle_partitions
 from clickyield.workspace import ship_package
 
 _LISTING_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
@@ -88,7 +89,9 @@ def unpack(files: DataFrame, block_bytes: int = 2**19) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
 
     ship_package(files.sparkSession)
-    blocks = files.mapInArrow(unpack_batches, _BLOCK_COLUMNS)
+    # Compressed files are small for the work that they hold, so a scan puts too many in one task.
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_name")
+    blocks = spread.mapInArrow(unpack_batches, _BLOCK_COLUMNS)
     return blocks.repartition("file_name", "member_name", "first_line_no")
 
 

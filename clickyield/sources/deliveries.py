@@ -5,25 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickyield.functions.fields import fitting_types, parse_log_field
+from clickyield.functions.fields import FieldParser, fitting_types, parse_log_field
+from clickyield.operators.skew import Lookup
 from clickyield.reporting import report_sizes
 from clickyield.schemas import LABEL, RAW_LOG
 from clickyield.sources.archives import unpack
 from clickyield.sources.csv_lines import field_text, header_layout
 from clickyield.sources.partitioned import write_table
+from clickyield.workspace import materialize
 
 LINE_PLACE = ("file_name", "member_name", "line_no")
 STATUSES = ("readable", "unreadable", "loaded", "skipped")
 
+_LOG = LINE_PLACE[:2]
+_SQL_TYPES = {
+    "bigint": "long",
+    "double": "double",
+    "timestamp": "timestamp_ntz",
+    "string": "string",
+}
 
-def parse_blocks(blocks: DataFrame) -> DataFrame:
+
+def parse_blocks(blocks: DataFrame, parse: FieldParser = parse_log_field) -> DataFrame:
     """One row per file and per non-empty data line, told apart by ``status``.
 
     A file is ``readable`` or ``unreadable``. A line with as many fields as its header is
     ``loaded``, with null for absent columns and invalid fields; any other is ``skipped`` and keeps
-    its ``line``.
+    its ``line``. ``is_positive`` is null unless the label reads exactly ``0`` or ``1``.
     """
-    is_whole = F.size("fields") == F.col("width")
+    is_whole, label = F.size("fields") == F.col("width"), field_text(LABEL)
     status = (
         F.when(F.col("is_readable"), "readable")
         .when(~F.col("is_readable"), "unreadable")
@@ -31,7 +41,7 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         .otherwise("skipped")
     )
     values = [
-        F.when(is_whole, parse_log_field(name, field_text(name))).alias(name)
+        F.when(is_whole, parse(name, field_text(name))).alias(name)
         for name in RAW_LOG.names
     ]
     return (
@@ -40,7 +50,7 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         .select(
             *LINE_PLACE,
             *values,
-            (is_whole & (field_text(LABEL) == "1")).alias("is_positive"),
+            F.when(is_whole & label.isin("0", "1"), label == "1").alias("is_positive"),
             F.when(~is_whole, F.col("line")).alias("line"),
             status.alias("status"),
         )
@@ -100,6 +110,45 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
     )
 
 
+def typed_cells(blocks: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row per whole line and column, with the field in ``<inferred_type>_value``.
+
+    ``columns`` is what ``infer_column_types`` found in these stored ``blocks``.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("column_no", "inferred_type")))
+    kinds = columns.groupBy(*_LOG).agg(F.array_join(in_order["inferred_type"], ",").alias("kinds"))
+    logs = blocks.dropna(subset="header")
+    logs = Lookup.of(materialize(kinds), _LOG, logs).attach(logs)
+    logs = logs.withColumns({"names": F.split("header", ","), "kinds": F.split("kinds", ",")})
+    field, at = F.nullif(F.col("field"), F.lit("")), F.col("column_no")
+    values = [
+        F.when(F.get("kinds", at) == kind, field.cast(sql_type)).alias(f"{kind}_value")
+        for kind, sql_type in _SQL_TYPES.items()
+    ]
+    return (
+        _whole_lines(logs)
+        .select(*LINE_PLACE, "names", "kinds", F.posexplode("fields").alias("column_no", "field"))
+        .withColumns({"column_name": F.get("names", at), "inferred_type": F.get("kinds", at)})
+        .select(*LINE_PLACE, at, "column_name", "inferred_type", *values)
+    )
+
+
+def typed_table(blocks: DataFrame, columns: DataFrame) -> DataFrame:
+    """The whole lines of a single log under its header's names, in the types found for it."""
+    found = sorted(columns.select("column_no", "column_name", "inferred_type").dropna().collect())
+    if [at for at, _, _ in found] != list(range(max(len(found), 1))):
+        raise ValueError("expected exactly one readable log")
+    fields = [
+        F.nullif(F.col("fields")[at], F.lit("")).cast(_SQL_TYPES[kind]).alias(name)
+        for at, name, kind in found
+    ]
+    return _whole_lines(blocks.withColumn("names", F.split("header", ","))).select(*fields)
+
+
+def _whole_lines(logs: DataFrame) -> DataFrame:
+    return _lines(logs).where((F.col("line") != "") & (F.size("fields") == F.size("names")))
+
+
 def _lines(blocks: DataFrame) -> DataFrame:
     """One row per line of a block, with its ``line_no`` and ``fields``; other rows pass through."""
     return (

@@ -6,49 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickyield.functions.fields import parse_log_field
+from clickyield.functions.fields import parse_exported_field
 from clickyield.operators.ordering import number_rows
-from clickyield.reporting import report, report_sizes
+from clickyield.reporting import report
 from clickyield.schemas import RAW_LOG
-from clickyield.sources.archives import list_files
+from clickyield.sources.archives import list_files, unpack
 from clickyield.sources.csv_lines import data_lines, field_text, read_lines
-from clickyield.sources.deliveries import LINE_PLACE, land_files, loaded_clicks
-from clickyield.workspace import materialize, scratch_folder
+from clickyield.sources.deliveries import LINE_PLACE, parse_blocks
+from clickyield.workspace import materialize, output_folder
 
 
 def read_csv_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse the file or folder at ``path`` once and return a scan of the typed rows.
 
-    Columns are found by each file's header, and an invalid field becomes null. Lines with the wrong
-    number of fields are skipped and reported, as are those without the ``click_id`` that ``schema``
-    asks for. ``row_id`` is the row's position in the log, from 0.
+    Columns are found by each file's header, and an invalid field becomes null. ``row_id`` is the
+    row's position in the log, from 0.
+
+    A line with the wrong number of fields, or without the ``click_id`` that ``schema`` asks for, is
+    no click. Such lines are kept in a lasting quarantine table, whose place is reported.
     """
     parsed = _parse_archives(spark, path) if path.endswith(".zip") else _parse_text(spark, path)
-    clicks = loaded_clicks(parsed)
+    is_click = F.col("status") == "loaded"
+    if "click_id" in schema.names:
+        is_click &= F.isnotnull("click_id")
+    strays = parsed.dropna(subset="line_no").where(~is_click)
+    if count := strays.count():
+        folder = f"{output_folder(spark, None)}/quarantine"
+        strays.write.parquet(folder)
+        report("quarantine", log=path, lines=count, folder=folder)
+    clicks = parsed.where(is_click)
     if "row_id" in schema.names:
         return materialize(number_rows(clicks, LINE_PLACE, "row_id").select(*schema.names))
-    report(path, without_click_id=clicks.where(F.isnull("click_id")).count())
-    return clicks.dropna(subset=["click_id"]).select(*schema.names)
+    return clicks.select(*schema.names)
 
 
 def _parse_archives(spark: SparkSession, path: str) -> DataFrame:
-    landed = land_files(list_files(spark, path), f"{scratch_folder(spark)}/log")
-    damaged = landed.where(F.col("status") == "unreadable").first()
+    parsed = materialize(parse_blocks(unpack(list_files(spark, path)), parse_exported_field))
+    damaged = parsed.where(F.col("status") == "unreadable").first()
     if damaged:
         raise ValueError(f"{damaged.file_name} cannot be unpacked, so the log is incomplete")
-    return landed
+    return parsed
 
 
 def _parse_text(spark: SparkSession, path: str) -> DataFrame:
-    status = F.when(F.size("fields") == F.col("width"), "loaded").otherwise("skipped")
-    parsed = materialize(
+    is_whole = F.size("fields") == F.col("width")
+    return materialize(
         data_lines(read_lines(spark, path), RAW_LOG.names)
         .withColumns({"member_name": F.lit(""), "fields": F.split("text", ",")})
         .select(
             *LINE_PLACE,
-            *[parse_log_field(name, field_text(name)).alias(name) for name in RAW_LOG.names],
-            status.alias("status"),
+            *[parse_exported_field(name, field_text(name)).alias(name) for name in RAW_LOG.names],
+            F.when(~is_whole, F.col("text")).alias("line"),
+            F.when(is_whole, "loaded").otherwise("skipped").alias("status"),
         )
     )
-    report_sizes(path, parsed, "status", ["loaded", "skipped"])
-    return parsed

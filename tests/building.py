@@ -27,6 +27,12 @@ def write_rows(folder: Path, name: str, rows: Sequence[tuple], parts: int = 1) -
         pq.write_table(pa.Table.from_pylist(records, schema), table / f"{number:05d}.parquet")
 
 
+def csv_text(name: str, rows: Sequence[tuple]) -> str:
+    """Rows of the table ``name`` as CSV, with ids written as floating-point numbers."""
+    fields = ([f"{row[0]}.0", *("" if v is None else str(v) for v in row[1:])] for row in rows)
+    return "\n".join(map(",".join, [TABLES[name].names, *fields]))
+
+
 def zipped(members: Mapping[str, str | bytes]) -> bytes:
     """A zip archive of these members."""
     content = io.BytesIO()
