@@ -6,7 +6,7 @@ brings all their groups together, and windows compute them all without a join.
 A window runs each group in one task, which a hot address or a low-cardinality key such as the app
 would overload. Those rows and features take a second route that never gathers a group: group
 statistics are pre-aggregated and joined back, and sequences are computed slice by slice. Both
-routes give the same values.
+routes give the same values. Estimates always take the second, as sketches merge without a sort.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickyield.operators.ordering import SLICE, Slices
-from clickyield.operators.skew import attach_all, hot_keys, store_lookups
+from clickyield.operators.skew import Lookup, attach_all, hot_keys, store_lookups
 from clickyield.operators.statistics import (
     UNPLACED,
     Feature,
@@ -49,7 +49,8 @@ def add_features(
     check_features(rows, features, order)
     columns = [*rows.columns, *(feature.name for feature in features)]
     source = rows.withColumn(UNPLACED, ~all_present(order))
-    anchored = [feature for feature in features if anchor and set(anchor) <= set(feature.keys)]
+    exact = [feature for feature in features if feature.statistic != "approx_distinct"]
+    anchored = [feature for feature in exact if anchor and set(anchor) <= set(feature.keys)]
     others = [feature for feature in features if feature not in anchored]
     widened = _add_anchored(source, anchored, order, anchor) if anchored else source
     return _add_from_summaries(widened, source, others, order).select(*columns)
@@ -62,11 +63,24 @@ def group_table(rows: DataFrame, keys: Sequence[str], features: Sequence[Feature
 
 
 def add_context_features(
-    rows: DataFrame, context: DataFrame, features: Sequence[Feature]
+    rows: DataFrame, context: DataFrame, features: Sequence[Feature], anchor: Sequence[str] = ()
 ) -> DataFrame:
-    """Add group statistics of the ``context`` rows to ``rows``; null where it lacks the group."""
+    """Add group statistics of the ``context`` rows to ``rows``; null where it lacks the group.
+
+    For features that group by ``anchor``, the context is first cut to the values that ``rows``
+    hold.
+    """
     check_features(context, features, order=())
-    tables = {keys: group_table(context, keys, group) for keys, group in by_keys(features).items()}
+    anchored = [feature for feature in features if anchor and set(anchor) <= set(feature.keys)]
+    relevant = context
+    if anchored:
+        wanted = materialize(rows.select(*anchor, F.lit(True).alias("_wanted")).distinct())
+        inputs = context.select(*dict.fromkeys(name for one in anchored for name in one.inputs))
+        relevant = materialize(Lookup.of(wanted, anchor, inputs).attach(inputs).where("_wanted"))
+    tables = {
+        keys: group_table(relevant if group[0] in anchored else context, keys, group)
+        for keys, group in by_keys(features).items()
+    }
     return attach_all(rows, store_lookups(tables, rows))
 
 

@@ -100,12 +100,19 @@ class Slices:
         return list(accumulate((sizes.get(at, 0) for at in range(len(self.ends) + 1)), initial=0))
 
     def spans(self, first: int, stop: int) -> Column:
-        """Whether a row, assigned or not, lies in one of the slices ``[first, stop)``."""
-        condition = F.lit(True)
+        """Whether a row, assigned or not, lies in one of the slices ``[first, stop)``.
+
+        The bounds are repeated on the leading column alone, in which form they reach the scan.
+        """
+        condition, leading = F.lit(True), self.order[0]
         if 0 < first <= len(self.ends):
-            condition &= self._place() > self._array([self.ends[first - 1]])[0]
+            after = self._array([self.ends[first - 1]])[0]
+            condition &= self._place() > after
+            condition &= after[leading].isNull() | (F.col(leading) >= after[leading])
         if 0 < stop <= len(self.ends):
-            condition &= self._place() <= self._array([self.ends[stop - 1]])[0]
+            last = self._array([self.ends[stop - 1]])[0]
+            condition &= self._place() <= last
+            condition &= F.isnull(leading) | (F.col(leading) <= last[leading])
         return condition if first < min(stop, len(self.ends) + 1) else F.lit(False)
 
     def ends_slice(self) -> Column:

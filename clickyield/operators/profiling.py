@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickyield.operators.encoding import count_codes
+from clickyield.operators.features import group_table
 from clickyield.operators.ordering import Slices, add_earlier_totals
+from clickyield.operators.stacking import union_all
+from clickyield.operators.statistics import Feature, by_keys
 from clickyield.workspace import materialize
 
 
@@ -60,22 +63,27 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     )
 
 
-def range_report(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Per column of ``limits``: its maximum, and the rows that overflow a type with that limit."""
-    checks = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.max(name).cast("long").alias("max_value"),
-            F.lit(limit).cast("long").alias("type_limit"),
-            F.count_if(F.col(name) > limit).alias("rows_over"),
-        )
-        for name, limit in limits.items()
-    ]
-    return (
-        rows.agg(F.array(*checks).alias("checks"))
-        .select(F.inline("checks"))
-        .withColumn("fits", F.col("rows_over") == 0)
-    )
+def range_report(rows: DataFrame, limits: Mapping[Feature, int]) -> DataFrame:
+    """Per group statistic: its maximum, and the rows that would overflow a type with its limit.
+
+    Each group counts for its rows, so the features are never attached to them.
+    """
+
+    def checked(keys: tuple[str, ...], features: Sequence[Feature]) -> DataFrame:
+        groups = group_table(rows, keys, [*features, Feature("_rows", "count", keys)])
+        checks = [
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.max(name).cast("long").alias("max_value"),
+                F.lit(limit).cast("long").alias("type_limit"),
+                F.zeroifnull(F.sum(F.when(F.col(name) > limit, F.col("_rows")))).alias("rows_over"),
+            )
+            for name, limit in ((feature.name, limits[feature]) for feature in features)
+        ]
+        return groups.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
+
+    checks = union_all(checked(*group) for group in by_keys(limits).items())
+    return checks.withColumn("fits", F.col("rows_over") == 0)
 
 
 def narrow(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

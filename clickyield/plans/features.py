@@ -108,7 +108,8 @@ def supplement_context_features(spark: SparkSession, data_dir: str) -> DataFrame
         *recipes.standard("x0", "x6", "x8"),
     ]
     clicks = recipes.add_basic_predictors(read_table(spark, data_dir, "test_clicks"))
-    described = add_context_features(clicks, recipes.add_basic_predictors(context), features)
+    context = recipes.add_basic_predictors(context)
+    described = add_context_features(clicks, context, features, anchor=["ip"])
     return described.select("click_id", *[feature.name for feature in features])
 
 
@@ -133,7 +134,7 @@ def group_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the seven distinct-count predictors, using mergeable sketches for the large groups."""
+    """Attach estimates of the seven distinct-count predictors, from mergeable sketches."""
     features = [
         replace(feature, statistic="approx_distinct")
         for feature in recipes.STANDARD_FEATURES

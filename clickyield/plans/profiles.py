@@ -34,6 +34,5 @@ def approx_frequent_ips(spark: SparkSession, data_dir: str, *, share: float = 0.
 
 def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each count feature's maximum, and the rows that a small integer type would corrupt."""
-    counts = recipes.standard(*TYPE_LIMITS)
-    features = recipes.add_click_features(read_logs(spark, data_dir), counts)
-    return profiling.range_report(features, TYPE_LIMITS)
+    limits = dict(zip(recipes.standard(*TYPE_LIMITS), TYPE_LIMITS.values()))
+    return profiling.range_report(recipes.add_basic_predictors(read_logs(spark, data_dir)), limits)

@@ -3,14 +3,16 @@ from datetime import datetime
 
 import pytest
 
+from clickyield.operators.ordering import number_rows
 from clickyield.plans import datasets, ingest
 from clickyield.schemas import LABELLED_LOG, LABELLED_PREPARED, UNLABELLED_PREPARED
 from clickyield.sources.csv_lines import read_lines
 from clickyield.sources.csv_tables import read_csv_table
 from clickyield.sources.partitioned import read_label_sets
 from clickyield.sources.tables import read_table
-from tests.building import physical_plan, with_settings, zipped
-from tests.comparing import rows_of
+from tests import odd_tables
+from tests.building import csv_text, physical_plan, with_settings, write_rows, zipped
+from tests.comparing import assert_same_rows, rows_of
 
 # A made-up log with an unusual column order, a cut line and a word for a number.
 LOG = (
@@ -40,6 +42,30 @@ def test_a_labelled_log_is_read_from_any_csv_format(spark, tmp_path, extension):
     ]
 
 
+@pytest.mark.parametrize("extension", PACKERS)
+def test_a_log_reads_the_same_from_csv_as_from_parquet(spark, tmp_path, extension):
+    rows = odd_tables.build()["test_clicks"]
+    rows.append((2**60 + 1, 2**40, 70_000, -1, 0, 0, datetime(2025, 3, 9, 2, 30, 0, 250_000)))
+    (tmp_path / f"test_clicks.{extension}").write_bytes(
+        PACKERS[extension](csv_text("test_clicks", rows))
+    )
+    write_rows(tmp_path / "typed", "test_clicks", rows)
+    logs = (
+        read_table(spark, str(folder), "test_clicks") for folder in (tmp_path, tmp_path / "typed")
+    )
+    assert_same_rows(*logs)
+
+
+@pytest.mark.parametrize("extension", ["csv", "csv.zip"])
+def test_lines_that_are_no_clicks_are_kept_in_quarantine(spark, tmp_path, reports, extension):
+    content = PACKERS[extension]("ip,click_id\n1.0,1.8e7\n2,\ncut\n")
+    (tmp_path / f"test_clicks.{extension}").write_bytes(content)
+    log = read_table(spark, str(tmp_path), "test_clicks")
+    assert rows_of(log.select("click_id", "ip")) == [(18_000_000, 1)]
+    strays = spark.read.parquet(reports("quarantine")[0]["folder"]).select("line_no", "ip", "line")
+    assert rows_of(strays) == [(3, 2, None), (4, None, "cut")]
+
+
 def test_an_unlabelled_log_keeps_its_own_ids(spark, tmp_path):
     archive = zipped({"a.csv": "ip,click_id\n1,70\n2,\n3,9\n"})
     (tmp_path / "test_clicks.csv.zip").write_bytes(archive)
@@ -138,3 +164,11 @@ def test_head_extract_takes_the_lowest_ids(strained, odd_dir):
     expected = [("positive", row[0]) for row in rows_of(positives)[:3]]
     expected += [("test", row[0]) for row in rows_of(tests)[:5]]
     assert rows_of(head.select("dataset", "id")) == expected
+
+
+def test_a_range_of_rows_pushes_its_id_bounds_to_the_scan(strained, odd_dir):
+    ids = read_table(strained, odd_dir, "train_clicks").select("row_id")
+    with with_settings(strained, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(number_rows(ids, ["row_id"], start=150, stop=250))
+    pushed = plan.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(row_id" in pushed and "LessThanOrEqual(row_id" in pushed
