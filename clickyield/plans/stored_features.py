@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +47,19 @@ def stored_feature_reuse(
 
 
 def group_table_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: Sequence[str] = ("train_clicks", "supplement_clicks", "supplement_clicks"),
 ) -> DataFrame:
-    """Build the per-address, per-app table from the labelled log and merge in the supplement.
+    """Merge the logs named in ``deliveries`` into the stored per-address, per-app table.
 
-    The supplement is offered twice, as a retried delivery would be, and counts once.
+    A log is known by its content. A new day under an old name is therefore merged, and one that is
+    offered again, as a retried delivery would be, counts once.
     """
     table = AddressAppTable(spark, f"{output_folder(spark, output_dir)}/address_app_table")
-    for delivery in ("train_clicks", "supplement_clicks", "supplement_clicks"):
-        merged = table.merge(read_table(spark, data_dir, delivery), delivery)
-        report("address and app table", delivery=delivery, merged=merged)
+    for name in deliveries:
+        log = read_table(spark, data_dir, name)
+        report("address and app table", delivery=name, merged=table.merge(log, fingerprint(log)))
     return table.read()

@@ -6,12 +6,14 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickyield import folders
+from clickyield.functions.keys import hash_bucket
 
 _VERSION = "_version"
+_BUCKET = "bucket"
 _VERSION_NAME = re.compile(r"(\d{10})\.(snapshot|changes)(?:\.([\w.-]+))?")
 
 
@@ -31,7 +33,8 @@ class KeyedTable:
 
     Each upsert goes to a folder of its own and counts only once that is complete, so a reader sees
     the old table or the new one and never a mixture. An upsert writes just its rows; the newest row
-    of a key wins on reading.
+    of a key wins on reading. Folders are split into ``buckets`` by the first key, and a lookup
+    reads only the buckets of its keys. That number must not change once the table exists.
 
     Every ``snapshot_every``-th upsert folds the history into one folder, provided that the changes
     have reached half the size of the last snapshot. Rewriting thus costs in proportion to what was
@@ -43,6 +46,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 8
+    buckets: int = 16
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The finished upserts, oldest first; optionally only those numbered below ``before``."""
@@ -51,14 +55,17 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it stood ``before`` a version.
 
-        ``matching`` holds some of the key columns and limits the result to their values.
+        ``matching`` holds the first key column, and maybe others, and limits the result to their
+        values.
         """
         current = self._current(before)
         if not current:
             return self._empty()
-        rows = self._scan(current)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if matching is None:
+            rows = self._scan(current, range(self.buckets))
+        else:
+            touched = [bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()]
+            rows = self._scan(current, touched).join(matching.distinct(), matching.columns, "semi")
         return (self._newest(rows) if len(current) > 1 else rows).select(*self._empty().columns)
 
     def upsert(self, rows: DataFrame, number: int, tag: str | None = None) -> None:
@@ -71,9 +78,14 @@ class KeyedTable:
             raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
         rows = rows.to(self._empty().schema)
         if is_snapshot and current:
-            history = self._scan(current).unionByName(rows.withColumn(_VERSION, F.lit(number)))
+            history = self._scan(current, range(self.buckets))
+            history = history.unionByName(rows.withColumn(_VERSION, F.lit(number)))
             rows = self._newest(history).select(*rows.columns)
-        folders.replacing(rows).parquet(f"{self.folder}/{name}")
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        folders.replacing(bucketed).partitionBy(_BUCKET).parquet(f"{self.folder}/{name}")
+
+    def _bucket(self) -> Column:
+        return hash_bucket(F.col(self.keys[0]).cast("string"), self.buckets)
 
     def _listed(self, before: int | None) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, folders.names_in(self.spark, self.folder))
@@ -104,11 +116,17 @@ class KeyedTable:
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of any number of versions in one scan, each with the number of its folder."""
-        rows = self.spark.read.schema(self.schema).parquet(*[one.path for one in versions])
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        return rows.withColumn(_VERSION, F.substring_index(folder_and_file, ".", 1).cast("long"))
+    def _scan(self, versions: Sequence[Version], buckets: Sequence[int]) -> DataFrame:
+        """These buckets of any number of versions in one scan, each row with its version."""
+        wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+        paths = [
+            f"{version.path}/{name}"
+            for version in versions
+            for name in wanted.intersection(folders.names_in(self.spark, version.path))
+        ]
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        from_version = F.substring_index("_metadata.file_path", "/", -3)
+        return rows.withColumn(_VERSION, F.substring_index(from_version, ".", 1).cast("long"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self.keys, _VERSION)]

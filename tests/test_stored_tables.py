@@ -9,6 +9,7 @@ from clickyield.sources.feature_store import FeatureStore, fingerprint
 from clickyield.sources.group_tables import AddressAppTable
 from clickyield.sources.keyed_table import KeyedTable
 from clickyield.sources.tables import read_table
+from tests.building import write_rows
 from tests.comparing import assert_matches_sql, rows_of
 
 APPS = Feature("apps", "distinct", ("ip",), "app")
@@ -50,6 +51,24 @@ def test_a_large_table_is_rewritten_only_once_its_changes_add_up(spark, tmp_path
     assert rows_of(table.read()) == [(0, 3), (1, 2), *rows_of(many.where("key > 1"))]
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
+    table.upsert(pairs(spark, *[(key, 0) for key in range(200)]), 0)
+    table.upsert(pairs(spark, (7, 1), (8, 1)), 1)
+    found = table.read(matching=pairs(spark, (7, 0)).select("key"))
+    assert rows_of(found) == [(7, 1)]
+    assert len(found.inputFiles()) == 2 and len(table.read().inputFiles()) > table.buckets
+
+
+def test_a_new_day_under_an_old_name_is_merged(spark, tmp_path):
+    options = {"output_dir": f"{tmp_path}/out", "deliveries": ["supplement_clicks"]}
+    for day, total in ((2, 2), (3, 5)):
+        rows = [(click_id, 1, 7, 0, 0, 0, None) for click_id in range(day)]
+        write_rows(tmp_path / str(day), "supplement_clicks", rows)
+        table = stored_features.group_table_upsert(spark, f"{tmp_path}/{day}", **options)
+        assert rows_of(table.select("click_count")) == [(total,)]
+
+
 def test_a_failed_upsert_leaves_the_old_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     table.upsert(pairs(spark, (1, 1)), 0)
