@@ -1,6 +1,7 @@
 """The scoring jobs, judged by what they promise: the right rows, and scores that rank well."""
 
 from dataclasses import replace
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -10,9 +11,17 @@ import pytest
 from clickyield.cli import all_jobs
 from clickyield.learning import presets
 from clickyield.learning.tree_bag import TreeBag
-from clickyield.plans import bag_models, datasets, forest_models, log_models, prepared_models
+from clickyield.plans import (
+    bag_models,
+    combined_models,
+    datasets,
+    forest_models,
+    log_models,
+    prepared_models,
+    streams,
+)
 from clickyield.sources.score_files import blend_folder
-from tests.building import zipped
+from tests.building import write_rows, zipped
 from tests.comparing import pairwise_auc, written_lines
 
 SCORING_JOBS = [job for job in all_jobs().values() if job.__module__.endswith("_models")]
@@ -53,7 +62,8 @@ def valid(medium_dir):
 @pytest.fixture
 def short_presets(monkeypatch):
     """Fewer boosting rounds, for tests that run a job twice or care only about its rows."""
-    for name in ("HOLDOUT_BOOSTING", "EXTENDED_BOOSTING", "PREPARED_BOOSTING"):
+    for job in ("HOLDOUT", "EXTENDED", "PREPARED", "DEEP_MEMBER"):
+        name = f"{job}_BOOSTING"
         monkeypatch.setattr(presets, name, shortened(getattr(presets, name)))
 
 
@@ -89,7 +99,9 @@ def test_holdout_model(spark, medium_dir, logs, tmp_path, reports):
 def test_holdout_model_on_a_row_range_of_zipped_logs(spark, small_dir, tmp_path, reports):
     for name in ("train_clicks", "test_clicks"):
         log = pd.read_parquet(f"{small_dir}/{name}.parquet", dtype_backend="numpy_nullable")
-        text = log.drop(columns="row_id", errors="ignore").to_csv(index=False, date_format="%F %T")
+        text = log.drop(columns="row_id", errors="ignore").to_csv(
+            index=False, date_format="%F %T.%f"
+        )
         (tmp_path / f"{name}.csv.zip").write_bytes(zipped({"log.csv": text}))
     options = {"start": 1000, "stop": 4000, "holdout_rows": 500}
     options["params"] = shortened(presets.HOLDOUT_BOOSTING)
@@ -171,6 +183,74 @@ def test_basic_bag_from_label_sets_in_waves(spark, medium_dir, logs, tmp_path):
     assert_delivered(tmp_path / "basic_bag/member_2.csv", last["test"])
 
 
+def test_stale_members_are_refused(spark, small_dir, odd_dir, tmp_path):
+    params = replace(presets.DEEP_MEMBER_BOOSTING, max_rounds=1)
+    bag = partial(
+        bag_models.basic_bag_member_scores, spark, output_dir=str(tmp_path), params=params
+    )
+    bag(odd_dir, members=2)
+    with pytest.raises(ValueError, match="more than 1 members"):
+        bag(odd_dir, members=1)
+    for data_dir, seed in ((odd_dir, 1), (small_dir, 0)):
+        with pytest.raises(ValueError, match="other data or settings"):
+            bag(data_dir, members=2, seed=seed, resume=True)
+
+
+def test_a_trial_of_the_bagging_job_blends_its_members_files(
+    spark, medium_dir, logs, tmp_path, reports
+):
+    options = {"output_dir": str(tmp_path), "trial": True}
+    options["params"] = shortened(presets.EXTENDED_BOOSTING)
+    job = partial(combined_models.log_to_bag_blend_scores, spark, medium_dir, **options)
+    both, first = (frame(job(members=n, run=f"of_{n}")).sort_values("id") for n in (2, 1))
+    assert list(both.id) == sorted(logs.test.click_id)[:1000] and set(both.members) == {2}
+    by_member = np.stack(both.member_scores)
+    assert list(both.is_attributed) == pytest.approx(by_member.mean(axis=1), abs=1e-9)
+    assert (by_member[:, 0] == first.is_attributed).all() and np.ptp(by_member, axis=1).any()
+    member = reports("bag member")[0]
+    assert member["train"] == min(logs.positives, 1000) + logs.negatives
+    assert len(member["curve"]) == 12
+    assert_delivered(tmp_path / "trial/of_2.csv.gz", both, "is_attributed")
+
+
+@pytest.mark.usefixtures("short_presets")
+def test_curves_come_from_the_fits_that_score(spark, medium_dir, logs, reports):
+    curves = frame(combined_models.training_auc_curves(spark, medium_dir, members=2))
+    fits = {("bag", figures["member"]): figures for figures in reports("bag member")}
+    (fits["holdout", 0],) = reports("holdout model AUC")
+    assert len(curves) == 3 * 12
+    for model, curve in curves.sort_values("round_no").groupby(["job", "member"]):
+        (best,) = curve[curve.is_best].itertuples()
+        assert list(curve.round_no) == list(range(1, 13)) and best.Index == curve.auc.idxmax()
+        assert 0.8 < best.auc == fits[model]["best_value"]
+    watched = curves.groupby("job")[["positives", "negatives"]].max()
+    assert list(watched.loc["bag"]) == [logs.positives, ceil(logs.negatives / 18)]
+
+
+def test_test_clicks_get_the_scores_of_their_supplement_clicks(spark, medium_dir, logs, tmp_path):
+    options = {"output_dir": str(tmp_path), "params": shortened(presets.HOLDOUT_BOOSTING)}
+    scored = splits(
+        frame(log_models.supplement_matched_scores(spark, medium_dir, run="r", **options))
+    )
+    matched = scored["test"].dropna()
+    assert sorted(scored["test"].id) == sorted(logs.test.click_id)
+    assert logs.auc(scored["valid"]) > 0.8
+    assert matched.supplement_id.is_unique and len(matched) > 0.9 * len(logs.test)
+    by_id = scored["supplement"].set_index("id").score
+    assert list(by_id[matched.supplement_id]) == list(matched.score)
+    assert len(written_lines(tmp_path / "r.csv.gz")) == len(logs.test)
+
+
+@pytest.mark.usefixtures("short_presets")
+def test_a_saved_boosted_model_ranks_a_streamed_zip(spark, medium_dir, logs, tmp_path):
+    (tmp_path / "train_clicks.parquet").symlink_to(f"{medium_dir}/train_clicks.parquet")
+    log = pd.read_parquet(f"{medium_dir}/test_clicks.parquet", dtype_backend="numpy_nullable")
+    archive = zipped({"log.csv": log.to_csv(index=False, date_format="%F %T.%f")})
+    write_rows(tmp_path, "click_files", [("day.csv.zip", archive)])
+    scored = frame(streams.stream_boosted_file_scores(spark, str(tmp_path)))
+    logs.assert_ranks_test_rows(scored, "is_attributed")
+
+
 def test_undersampled_bag(spark, medium_dir, logs, tmp_path):
     options = {"output_dir": str(tmp_path), "members": 16}
     scored = frame(bag_models.undersampled_bag_mean_scores(spark, medium_dir, **options))
@@ -277,12 +357,14 @@ def test_a_saved_bag_scores_a_zipped_log_without_labels(spark, medium_dir, logs,
     first = frame(forest_models.saved_model_scores(spark, medium_dir, output_dir=str(tmp_path)))
     logs.assert_ranks_test_rows(first, "is_attributed")
     log = pd.read_parquet(f"{medium_dir}/test_clicks.parquet", dtype_backend="numpy_nullable")
-    text = log.to_csv(index=False, date_format="%F %T")
+    text = log.to_csv(index=False, date_format="%F %T.%f")
     (tmp_path / "test_clicks.csv.zip").write_bytes(zipped({"log.csv": text}))
     options = {"model": f"{tmp_path}/small_bag", "output_dir": f"{tmp_path}/out"}
     again = frame(forest_models.saved_model_scores(spark, str(tmp_path), **options))
     assert sorted(again.itertuples(index=False)) == sorted(first.itertuples(index=False))
     assert_delivered(tmp_path / "out/saved_model.csv", first, "is_attributed")
+    streamed = frame(streams.stream_saved_model_scores(spark, medium_dir, **options))
+    logs.assert_ranks_test_rows(streamed, "is_attributed")
 
 
 @pytest.mark.usefixtures("short_presets")
@@ -293,6 +375,9 @@ def test_odd_and_empty_tables_still_give_chances(request, spark, job, folder):
     if "params" in job.__kwdefaults__:
         few["params"] = shortened(job.__kwdefaults__["params"])
     scored = frame(job(spark, request.getfixturevalue(folder), **few))
-    chances = scored.filter(regex="score|share" if "score" in scored else "score|share|attributed")
+    names = "score(?!s)|share|auc" + "|attributed" * ("score" not in scored)
+    chances = scored.filter(regex=names)
+    if "supplement_id" in scored:
+        chances = chances[(scored.split != "test") | scored.supplement_id.notna()]
     assert ((0 <= chances) & (chances <= 1)).all(axis=None)
     assert scored.empty == (folder == "empty_dir" and job is not log_models.feature_importance)
