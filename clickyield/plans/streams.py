@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickyield.operators.blending import is_member_file
+from clickyield.plans.bag_models import ensure_boosted_member
 from clickyield.plans.forest_models import ensure_small_bag
 from clickyield.schemas import LABELLED_LOG
 from clickyield.sources.tables import stream_table
@@ -85,6 +86,41 @@ def stream_ingest_log_files(
     return appends.load_delivered_files(files, run)
 
 
+def stream_split_log_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    fresh: bool = False,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Turn plain, gzip and zipped labelled logs, as they arrive, into the two label data sets."""
+    run = StreamRun(f"{output_folder(spark, output_dir)}/file_label_stream", fresh, interval)
+    files = stream_table(spark, data_dir, "click_files", files_per_batch)
+    return appends.route_delivered_files(files, run)
+
+
+def stream_boosted_file_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model: str | None = None,
+    fresh: bool = False,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Score plain, gzip and zipped unlabelled logs as they arrive with a saved ``model``.
+
+    Without one, a member of the basic bag is fitted before the first run and kept for later ones.
+    """
+    run = StreamRun(f"{output_folder(spark, output_dir)}/file_score_stream", fresh, interval)
+    model = model or ensure_boosted_member(spark, f"{run.folder}/model", data_dir)
+    files = stream_table(spark, data_dir, "click_files", files_per_batch)
+    return appends.score_delivered_files(files, model, run)
+
+
 def stream_ip_hour_counts(
     spark: SparkSession,
     data_dir: str,

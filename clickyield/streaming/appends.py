@@ -6,50 +6,91 @@ Every function runs its stream and returns the stored result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickyield import folders
+from clickyield.functions.fields import parse_typed_field
 from clickyield.learning.tree_bag import TreeBag
+from clickyield.operators.ordering import number_rows
 from clickyield.operators.recipes import BASIC_PREDICTORS, add_basic_predictors
-from clickyield.schemas import LABEL, SCORE_FILE
+from clickyield.schemas import LABEL, LABELLED_LOG, SCORE_FILE
 from clickyield.session import use_all_cores
 from clickyield.sources.archives import unpack
-from clickyield.sources.deliveries import ledger, parse_blocks
+from clickyield.sources.deliveries import LINE_PLACE, ledger, loaded_clicks, parse_blocks
 from clickyield.sources.partitioned import tag_label_sets
 from clickyield.sources.score_files import read_scores
 from clickyield.streaming.runs import StreamRun, appending
+from clickyield.workspace import materialize
+
+_ROW_BITS_PER_BATCH = 40
 
 
 def route_by_label(labelled: DataFrame, run: StreamRun) -> DataFrame:
     """Append clicks to the data sets ``positive`` and ``negative`` of the table ``label_sets``."""
-    tagged = tag_label_sets(labelled)
-    table = f"{run.folder}/label_sets"
-    run.process(tagged, lambda rows, batch: appending(rows, batch, "dataset").parquet(table))
-    return run.read(tagged, "label_sets", tagged.schema)
+    return _append(tag_label_sets(labelled), run, "label_sets", "dataset")
 
 
 def append_basic_predictors(clicks: DataFrame, run: StreamRun) -> DataFrame:
     """Append each click's id and basic predictors to the table ``basic_features``."""
     features = add_basic_predictors(clicks).select("click_id", *BASIC_PREDICTORS)
-    table = f"{run.folder}/basic_features"
-    run.process(features, lambda rows, batch: appending(rows, batch).parquet(table))
-    return run.read(features, "basic_features", features.schema)
+    return _append(features, run, "basic_features")
 
 
 def append_scores(clicks: DataFrame, model_folder: str, run: StreamRun) -> DataFrame:
     """Score clicks with a saved model of basic predictors and append them to ``scores.csv``."""
     spark, path = clicks.sparkSession, f"{run.folder}/scores.csv"
-    score = TreeBag.load(spark, model_folder).scorer(spark)
+    score = TreeBag.load(spark, model_folder).scorer(spark, LABEL)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        scores = use_all_cores(rows).select("click_id", score.alias(LABEL))
+        scores = score(use_all_cores(rows)).select(*SCORE_FILE.names)
         appending(scores, batch).csv(path, header=True)
 
-    run.process(add_basic_predictors(clicks), handle)
+    run.process(add_basic_predictors(clicks), handle, tables=["scores.csv"])
     if not folders.exists(spark, path):
         return spark.createDataFrame([], SCORE_FILE)
     return read_scores(spark, [path]).select(*SCORE_FILE.names)
 
 
+def route_delivered_files(files: DataFrame, run: StreamRun) -> DataFrame:
+    """``route_by_label`` for the lines of delivered files; damage goes to the table ``set_aside``.
+
+    The stored rows get a ``row_id`` that rises with batch, file and line, as sampling jobs need.
+    """
+    parsed = parse_blocks(unpack(files), parse_typed_field)
+
+    def tagged(lines: DataFrame) -> DataFrame:
+        labelled = tag_label_sets(lines.dropna(subset="is_positive"))
+        return labelled.select(*LINE_PLACE, "dataset", *LABELLED_LOG.names[1:])
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        numbered = number_rows(tagged(_set_aside(rows, batch, run)), LINE_PLACE, "row_id")
+        numbered = numbered.withColumn("row_id", F.col("row_id") + (batch << _ROW_BITS_PER_BATCH))
+        appending(numbered, batch, "dataset").parquet(f"{run.folder}/label_sets")
+
+    run.process(parsed, handle, tables=["label_sets", "set_aside"])
+    return run.read(parsed, "label_sets", tagged(parsed).schema)
+
+
+def score_delivered_files(files: DataFrame, model_folder: str, run: StreamRun) -> DataFrame:
+    """``append_scores`` for the delivered logs that have a ``click_id`` column.
+
+    The table ``scored_lines`` tells where each score came from, and ``set_aside`` holds the damage.
+    """
+    score = TreeBag.load(files.sparkSession, model_folder).scorer(files.sparkSession, LABEL)
+    has_ids = F.array_contains(F.split("header", ","), "click_id")
+    parsed = parse_blocks(unpack(files).where(F.isnull("header") | has_ids), parse_typed_field)
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        clicks = add_basic_predictors(loaded_clicks(_set_aside(rows, batch, run)))
+        scored = materialize(score(use_all_cores(clicks)).select(*LINE_PLACE, *SCORE_FILE.names))
+        appending(scored, batch).parquet(f"{run.folder}/scored_lines")
+        appending(scored.drop(*LINE_PLACE), batch).csv(f"{run.folder}/scores.csv", header=True)
+
+    run.process(parsed, handle, tables=["scored_lines", "scores.csv", "set_aside"])
+    columns = parsed.select(*LINE_PLACE, "click_id", F.col(LABEL).cast("double"))
+    return run.read(parsed, "scored_lines", columns.schema)
+
+
 def load_delivered_files(files: DataFrame, run: StreamRun) -> DataFrame:
     """Append delivered files' lines, by status, to the table ``lines``; return the ``ledger``."""
     spark, table = files.sparkSession, f"{run.folder}/lines"
@@ -64,5 +105,22 @@ def load_delivered_files(files: DataFrame, run: StreamRun) -> DataFrame:
             landed = rows.limit(0)
         appending(ledger(landed), batch).parquet(f"{run.folder}/ledger")
 
-    run.process(parsed, handle)
+    run.process(parsed, handle, tables=["lines", "ledger"])
     return run.read(parsed, "ledger", ledger(parsed).schema)
+
+
+def _append(stream: DataFrame, run: StreamRun, table: str, *parts: str) -> DataFrame:
+    def handle(rows: DataFrame, batch: int) -> None:
+        appending(rows, batch, *parts).parquet(f"{run.folder}/{table}")
+
+    run.process(stream, handle, tables=[table])
+    return run.read(stream, table, stream.schema)
+
+
+def _set_aside(parsed: DataFrame, batch: int, run: StreamRun) -> DataFrame:
+    """Append a batch's unreadable files and skipped lines, and return all its rows, stored."""
+    parsed = materialize(parsed)
+    damage = parsed.where(F.col("status").isin("unreadable", "skipped"))
+    damage = damage.select(*LINE_PLACE, "line", "status")
+    appending(damage, batch, "status").parquet(f"{run.folder}/set_aside")
+    return parsed

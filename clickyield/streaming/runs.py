@@ -6,10 +6,10 @@ here files a batch under its number and replaces it if it is there, so no row is
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,17 +30,22 @@ class StreamRun:
     interval: str | None = None
 
     def process(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        tables: Sequence[str] = (),
     ) -> None:
-        """Call ``handle(rows, batch_number)`` for every batch of ``stream``."""
-        checkpoints = f"{self.folder}/checkpoints"
-        earlier = [int(name) for name in folders.names_in(stream.sparkSession, checkpoints)]
-        number = max(earlier) + self.fresh if earlier else 0
+        """Call ``handle(rows, batch_number)`` for every batch of ``stream``.
+
+        ``tables`` are those that it appends to. A run empties them before its first batch.
+        """
+        checkpoint = self._begin(stream.sparkSession, tables)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.foreachBatch(scratch_scope()(handle))
             .outputMode(mode)
-            .option("checkpointLocation", f"{checkpoints}/{number}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -61,10 +66,19 @@ class StreamRun:
         if self.fresh:
             raise ValueError("a stream that upserts starts afresh only in a new folder")
 
+    def _begin(self, spark: SparkSession, tables: Sequence[str]) -> str:
+        """The run's checkpoint, made before old output goes so that no stop revives that run."""
+        earlier = [int(name) for name in folders.names_in(spark, f"{self.folder}/checkpoints")]
+        checkpoint = f"{self.folder}/checkpoints/{max(earlier) + self.fresh if earlier else 0}"
+        if not folders.names_in(spark, f"{checkpoint}/offsets"):
+            folders.write_bytes(spark, f"{checkpoint}/_BEGUN", b"")
+            nothing = spark.range(0).withColumn("batch", F.lit(0))
+            for path in (f"{self.folder}/{table}" for table in tables):
+                if folders.exists(spark, path):
+                    folders.replacing(nothing).partitionBy("batch").parquet(path)
+        return checkpoint
+
 
 def appending(rows: DataFrame, batch: int, *parts: str) -> DataFrameWriter:
-    """A writer that adds a batch to a table partitioned by ``parts``; batch 0 replaces it."""
-    numbered = rows.withColumn("batch", F.lit(batch))
-    if batch == 0:
-        return folders.replacing(numbered).partitionBy(*parts, "batch")
-    return folders.replacing_parts(numbered, *parts, "batch")
+    """A writer that adds a batch to a table partitioned by ``parts``."""
+    return folders.replacing_parts(rows.withColumn("batch", F.lit(batch)), *parts, "batch")

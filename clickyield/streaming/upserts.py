@@ -55,15 +55,15 @@ def count_address_hours(clicks: DataFrame, run: StreamRun) -> DataFrame:
 def blend_as_scores_arrive(scores: DataFrame, run: StreamRun) -> DataFrame:
     """Keep the blend of score files' rows in the table ``blend``.
 
-    Spark's state holds each file's running mean per click. A batch stores the means that changed in
-    ``member_scores`` and blends again just the clicks they belong to.
+    The only state is the table ``member_scores``, with each file's running totals per click. A
+    batch adds to the totals of its clicks and blends just these again.
     """
     run.require_resumable()
     spark = scores.sparkSession
     members = KeyedTable(
         spark,
         f"{run.folder}/member_scores",
-        f"click_id long, file_name string, {LABEL} double",
+        "click_id long, file_name string, total double, count long",
         ["click_id", "file_name"],
     )
     blends = KeyedTable(
@@ -71,16 +71,17 @@ def blend_as_scores_arrive(scores: DataFrame, run: StreamRun) -> DataFrame:
     )
 
     def handle(rows: DataFrame, batch: int) -> None:
-        changed = materialize(rows)
-        members.upsert(changed, batch)
-        blends.upsert(mean_of_members(members.read(matching=changed.select("click_id"))), batch)
-
-    per_file = (
-        scores.dropna(subset=["click_id"])
-        .groupBy("click_id", "file_name")
-        .agg(F.avg(known(LABEL)).alias(LABEL))
-    )
-    run.process(per_file, handle, mode="update")
+        earlier = members.read(before=batch, matching=rows.select("click_id"))
+        per_file = rows.unionByName(earlier).groupBy("click_id", "file_name")
+        totals = materialize(
+            per_file.agg(*[F.sum(name).alias(name) for name in ("total", "count")])
+        )
+        members.upsert(totals, batch)
+        means = totals.withColumn(LABEL, F.try_divide("total", "count"))
+        blends.upsert(mean_of_members(means), batch)
+
+    terms = known(LABEL).alias("total"), known(LABEL).isNotNull().cast("long").alias("count")
+    run.process(scores.dropna(subset=["click_id"]).select("click_id", "file_name", *terms), handle)
     return blends.read()
 
 
@@ -109,5 +110,6 @@ def pair_with_next_clicks(clicks: DataFrame, run: StreamRun) -> DataFrame:
         waiting.upsert(paired.where(F.isnull("next_row_id")), batch)
 
     keyed = clicks.dropna(subset=list(PHONE_APP))
-    run.process(keyed.select(*PHONE_APP, "row_id", epoch_second().alias(SECOND)), handle)
+    timed = keyed.select(*PHONE_APP, "row_id", epoch_second().alias(SECOND))
+    run.process(timed, handle, tables=["gaps"])
     return run.read(clicks, "gaps", _GAP_SCHEMA)

@@ -1,22 +1,26 @@
 """Streams give the batch result wherever batches are cut, also when they are stopped mid-batch."""
 
+import gzip
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickyield.learning.params import ForestParams
+from clickyield.learning import presets
+from clickyield.learning.boosting import fit_boosted_trees
+from clickyield.learning.params import BoostingParams, ForestParams
 from clickyield.learning.tree_bag import TreeBag
 from clickyield.operators.recipes import add_basic_predictors
 from clickyield.plans import datasets_sql, forest_models, score_files_sql, streams, streams_sql
 from clickyield.plans.forest_models import fit_click_forests
 from clickyield.sources.partitioned import read_label_sets
+from clickyield.sources.score_files import read_scores
 from clickyield.sources.tables import read_table, stream_table
 from clickyield.streaming.runs import StreamRun
 from clickyield.streaming.upserts import count_address_hours
 from tests import odd_tables
-from tests.building import write_rows
+from tests.building import csv_text, write_rows, zipped
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 ROWS = odd_tables.build()
@@ -27,12 +31,12 @@ def deliver_in_pieces(spark, tmp_path, monkeypatch):
     """Run a job after each third of a table. The second run dies between writing and committing."""
     process = StreamRun.process
 
-    def process_and_die(self, stream, handle, mode="append"):
+    def process_and_die(self, stream, handle, **options):
         def dying(rows, batch):
             handle(rows, batch)
             raise RuntimeError("stopped")
 
-        process(self, stream, dying, mode)
+        process(self, stream, dying, **options)
 
     def deliver(job, table, rows, **options):
         third = -(-len(rows) // 3)
@@ -78,6 +82,40 @@ def test_every_file_is_loaded_once(spark, deliver_in_pieces, odd_dir, tmp_path):
     assert loaded.count() == sum(row.rows_loaded for row in ledger.collect())
 
 
+def test_delivered_logs_become_label_sets_that_can_be_sampled(
+    spark, deliver_in_pieces, odd_dir, tmp_path
+):
+    routed = deliver_in_pieces(streams.stream_split_log_files, "click_files", ROWS["click_files"])
+    assert_same_rows(routed, streams.stream_split_log_files(spark, odd_dir))
+    stored = read_label_sets(spark, f"{tmp_path}/out/file_label_stream/label_sets")
+    assert stored.select("row_id").dropna().distinct().count() == routed.count() > 0
+    damage = spark.read.parquet(f"{tmp_path}/out/file_label_stream/set_aside")
+    assert {row.status for row in damage.collect()} == {"unreadable", "skipped"}
+
+
+def test_delivered_logs_are_scored_as_in_a_batch(spark, deliver_in_pieces, odd_dir, tmp_path):
+    params = BoostingParams(min_leaf_rows=5, min_level_rows=2, max_rounds=5)
+    rows = add_basic_predictors(read_table(spark, odd_dir, "train_clicks"))
+    model = fit_boosted_trees(rows, presets.BASIC, params, identity="row_id")
+    model.save(spark, f"{tmp_path}/model")
+    unsigned = [row for row in ROWS["test_clicks"] if row[0] >= 0]
+    logs = [csv_text("test_clicks", unsigned[start::3]) for start in range(3)]
+    files = [
+        ("a.csv", f"{logs[0]}\n1,2".encode()),
+        ("b.csv.gz", gzip.compress(logs[1].encode())),
+        ("c.csv.zip", zipped({"log.csv": logs[2], "labelled.csv": "ip,is_attributed\n1,1"})),
+        ("cut.csv.gz", gzip.compress(logs[1].encode())[:-9]),
+        ("header.csv", b"click_id"),
+    ]
+    job = streams.stream_boosted_file_scores
+    streamed = deliver_in_pieces(job, "click_files", files, model=f"{tmp_path}/model")
+    clicks = add_basic_predictors(read_table(spark, odd_dir, "test_clicks").where("click_id >= 0"))
+    at_once = model.score(clicks, "is_attributed").select("click_id", "is_attributed").toArrow()
+    written = read_scores(spark, [f"{tmp_path}/out/file_score_stream/scores.csv"])
+    for scores in (streamed, written):
+        assert_same_rows(scores.select("click_id", "is_attributed"), at_once)
+
+
 def test_streamed_scores_equal_batch_scores(spark, deliver_in_pieces, odd_dir, tmp_path):
     model = f"{tmp_path}/model"
     labelled = read_table(spark, odd_dir, "train_clicks")
@@ -111,6 +149,21 @@ def test_a_fresh_run_replaces_old_output(spark, small_dir, odd_dir, tmp_path):
     assert_matches_sql(stored, datasets_sql.LABEL_SETS, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_split_by_label,
+        streams.stream_split_log_files,
+        streams.stream_ingest_log_files,
+    ],
+)
+def test_a_fresh_run_replaces_old_output_even_if_no_file_arrives(spark, odd_dir, tmp_path, job):
+    for name in ("train_clicks.parquet", "click_files"):
+        (tmp_path / name).mkdir()
+    assert not job(spark, odd_dir, output_dir=f"{tmp_path}/out").isEmpty()
+    assert job(spark, str(tmp_path), output_dir=f"{tmp_path}/out", fresh=True).isEmpty()
+
+
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, odd_dir, tmp_path):
     rows, options = ROWS["train_clicks"], {"output_dir": f"{tmp_path}/out", "interval": "0 seconds"}
     write_rows(tmp_path, "train_clicks", rows[:100])
