@@ -9,6 +9,8 @@ this by counts, not line after line, makes the templates independent of the orde
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +24,25 @@ from clickyield.workspace import materialize, materialize_steps, short_lived_shu
 WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
-_UNEVEN_SPACE = r"[\t\x0B\f\r ]{2,}|[\t\x0B\f\r]"
+_OTHER_SPACES = "\t\v\f\r"
 
 
 @dataclass(frozen=True)
 class TemplateSettings:
     """What makes a template, and when it recurs.
 
+    A line's leaf follows from its first ``leading_share`` of tokens, but from no fewer or more than
+    ``leading_tokens`` say. Paragraphs thus seldom meet in a leaf by chance, however large the
+    corpus.
+
     A template recurs if ``min_documents`` different texts hold it. It needs ``min_tokens`` tokens,
     as shorter lines repeat by chance, and ``min_fixed_share`` of them must be fixed. A token stays
-    fixed if ``min_token_share`` of its leaf's lines share it, and ``min_documents`` at least. A line
-    that would keep fewer than ``min_fixed_tokens`` that way stands only for itself.
+    fixed if ``min_token_share`` of its leaf's lines share it, and ``min_documents`` at least. A
+    line that would keep fewer than ``min_fixed_tokens`` that way stands only for itself.
     """
 
-    leading_tokens: int = 2
+    leading_tokens: tuple[int, int] = (2, 6)
+    leading_share: float = 0.2
     min_documents: int = 5
     min_tokens: int = 3
     min_fixed_share: float = 0.5
@@ -49,7 +56,8 @@ def recurring_lines(
     """Each line with a recurring template: ``ROW_KEY``, ``line_no``, ``template``, ``n_texts``."""
     lines = _parse(use_all_cores(documents.select("doc_id", "text")), settings)
     leaves = Lookup.of(_recurring(lines, "leaf", settings), ["leaf"], lines)
-    lines = materialize(leaves.attach(lines).dropna(subset="n_texts").drop("n_texts"))
+    lines = leaves.attach(lines).where(F.isnotnull("n_texts")).withColumn("line", _masked("line"))
+    lines = materialize(lines.drop("n_texts").withColumn("line_hash", F.xxhash64("line")))
     places = lines.select(*ROW_KEY, "line_no", "line_hash")
     places = materialize(attach_large(places, _templates(lines, settings), ["line_hash"]).dropna())
     templates = _recurring(places, "template", settings)
@@ -100,24 +108,26 @@ def _stripped(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     )
 
 
+def _masked(line: str | Column) -> Column:
+    return F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
+
+
 def _parse(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each line that is long enough, with single spaces and masked numbers, and its leaf."""
-    spaced = F.regexp_replace("text", _UNEVEN_SPACE, " ")
-    masked = F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, WILDCARD)
-    line = F.trim("line")
+    """Each line that is long enough, with single spaces, and its leaf."""
+    text, line = F.col("text"), F.trim("line")
+    is_uneven = reduce(or_, map(text.contains, ["  ", *_OTHER_SPACES]))
+    spaced = F.when(is_uneven, F.regexp_replace(text, f"[ {_OTHER_SPACES}]+", " ")).otherwise(text)
     n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
-    leading = F.substring_index(line, " ", settings.leading_tokens)
+    fewest, most = map(F.lit, settings.leading_tokens)
+    by_share = (F.col("n_tokens") * settings.leading_share).cast("int")
+    depth = F.least(F.greatest(by_share, fewest), most)
+    leading = _masked(F.call_function("substring_index", F.col("line"), F.lit(" "), depth))
     return (
-        documents.select(*row_key(), "text")
-        .select(*ROW_KEY, F.posexplode(F.split(masked, "\n")).alias("line_no", "line"))
-        .where(n_tokens >= settings.min_tokens)
-        .select(
-            *ROW_KEY,
-            "line_no",
-            F.xxhash64(n_tokens, leading).alias("leaf"),
-            F.xxhash64(line).alias("line_hash"),
-            line.alias("line"),
-        )
+        documents.select(*row_key(), text)
+        .select(*ROW_KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+        .withColumns({"line": line, "n_tokens": n_tokens})
+        .where(F.substring_index("line", " ", settings.min_tokens - 1) != F.col("line"))
+        .select(*ROW_KEY, "line_no", F.xxhash64("n_tokens", leading).alias("leaf"), "line")
     )
 
 

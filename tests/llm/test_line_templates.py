@@ -28,7 +28,10 @@ def by_plain_loops(rows, settings):
     for text in {text for _, text in rows if text}:
         for line in map(tokens, text.split("\n")):
             holders[line].add(text)
-    leaves = {line: (len(line), line[: settings.leading_tokens]) for line in holders}
+    depths = [
+        sorted([*settings.leading_tokens, int(n * settings.leading_share)])[1] for n in range(999)
+    ]
+    leaves = {line: (len(line), line[: depths[len(line)]]) for line in holders}
     for line, texts in holders.items():
         support.update({(leaves[line], *field): len(texts) for field in enumerate(line)})
     for line in (line for line in holders if len(line) >= settings.min_tokens):
@@ -36,7 +39,8 @@ def by_plain_loops(rows, settings):
         needed = max(settings.min_documents, settings.min_token_share * counts[0])
         general = tuple(token if count >= needed else "<*>" for token, count in zip(line, counts))
         for template, least in ((line, 1), (general, settings.min_fixed_tokens)):
-            if len(line) - template.count("<*>") >= max(least, settings.min_fixed_share * len(line)):
+            fixed = len(line) - template.count("<*>")
+            if fixed >= max(least, settings.min_fixed_share * len(line)):
                 templates[line] = template
     texts_by_template = defaultdict(set)
     for line, template in templates.items():
@@ -56,6 +60,7 @@ def test_stripping_equals_plain_loops(strained):
 
     def line():
         words = draw.choices(["a", "b", "c", "d", "e1"], [9, 3, 1, 1, 1], k=draw.randrange(9))
+        words *= draw.choice([1, 1, 1, 5])
         return draw.choice([" ", " ", "\t", "  "]).join(words) + draw.choice(["", "", " ", "\r"])
 
     rows = [(n, "\n".join(line() for _ in range(draw.randint(1, 5)))) for n in range(450)]
@@ -70,7 +75,8 @@ def test_variable_fields_are_generalised_and_other_lines_in_the_leaf_stay(spark)
         return f"Posted by {VOCABULARY[n]} on {n}/3/2020 in the open forum"
 
     lookalike = "Posted by nobody who ever came to this place"
-    rows = [(n, f"{prose(n)}\n{byline(n)}\n\n{prose(-n - 99)}") for n in range(6)] + [(6, lookalike)]
+    rows = [(n, f"{prose(n)}\n{byline(n)}\n\n{prose(-n - 99)}") for n in range(6)]
+    rows.append((6, lookalike))
     found = recurring_lines(documents(spark, rows)).select("template", "line_no", "n_texts")
     assert rows_of(found) == [("Posted by <*> on <*> in the open forum", 1, 6)] * 6
 
@@ -78,7 +84,9 @@ def test_variable_fields_are_generalised_and_other_lines_in_the_leaf_stay(spark)
 def test_copies_do_not_erase_each_other_and_emptied_documents_go(spark):
     notice = "All rights are reserved."
     copies = [(n, prose(0)) for n in range(20)]
-    rows = [*copies, *[(n, f"{notice}\n{prose(n)}") for n in range(20, 24)], (24, notice), *ODD_ROWS]
+    rows = [
+        *copies, *[(n, f"{notice}\n{prose(n)}") for n in range(20, 24)], (24, notice), *ODD_ROWS
+    ]
     given = documents(spark, rows)
     kept = drop_template_lines(given)
     expected = [*copies, *[(n, prose(n)) for n in range(20, 24)], *ODD_ROWS]
