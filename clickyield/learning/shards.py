@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -176,10 +177,9 @@ class SpreadShards:
         nodes = sum(len(growth.nodes) for own in growths.values() for growth in own)
         if width <= _FAN_IN and nodes * width <= _MAX_COLLECTED_NODES:
             parts = self._scored.flatMap(partial(_measure, growths, newest)).collect()
-            steps = {
-                team: _step(own, [part for (sender, _), part in parts if sender == team])
-                for team, own in growths.items()
-            }
+            by_team = [[part for (sender, _), part in parts if sender == team] for team in growths]
+            with ThreadPoolExecutor() as pool:
+                steps = dict(zip(growths, pool.map(_step, growths.values(), by_team)))
         else:
             shared = self._spark.sparkContext.broadcast(growths)
             parts = self._scored.flatMap(lambda scored: _measure(shared.value, newest, scored))
