@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from clickyield.llm.rows import ROW_KEY, join_by_row, row_key
 from clickyield.operators.skew import measured
-from clickyield.session import use_all_cores
 from clickyield.workspace import materialize, materialize_steps, short_lived_shuffles
 
 
@@ -127,8 +126,7 @@ def _seed_hits(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> Dat
     """
     sized = items.withColumn("length", F.size("words"))
     wanted = _seeds(sized, ["item", "length"], rule).withColumnRenamed("at", "item_at").dropna()
-    texts = use_all_cores(documents.select("doc_id", "text"))
-    texts = texts.select(*row_key(), _words("text").alias("words"))
+    texts = documents.select(*row_key(), _words("text").alias("words"))
     alignment = F.struct("item", "length", (F.col("at") - F.col("item_at")).alias("shift"))
     return materialize(
         _seeds(texts, ROW_KEY, rule)

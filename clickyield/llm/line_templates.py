@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from clickyield.llm.groups import attach_large
 from clickyield.llm.rows import ROW_KEY, join_by_row, row_key
 from clickyield.operators.skew import Lookup
-from clickyield.session import use_all_cores
 from clickyield.workspace import materialize, materialize_steps, short_lived_shuffles
 
 WILDCARD = "<*>"
@@ -54,7 +53,7 @@ def recurring_lines(
     documents: DataFrame, settings: TemplateSettings = TemplateSettings()
 ) -> DataFrame:
     """Each line with a recurring template: ``ROW_KEY``, ``line_no``, ``template``, ``n_texts``."""
-    lines = _parse(use_all_cores(documents.select("doc_id", "text")), settings)
+    lines = _parse(documents, settings)
     leaves = Lookup.of(_recurring(lines, "leaf", settings), ["leaf"], lines)
     lines = leaves.attach(lines).where(F.isnotnull("n_texts")).withColumn("line", _masked("line"))
     lines = materialize(lines.drop("n_texts").withColumn("line_hash", F.xxhash64("line")))
