@@ -39,17 +39,15 @@ ROLES = {
     "content": ("", "article body content entry main post prose story text"),
 }
 
-_TEXT_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+# Only names with these roles overrule an <article> or <main> tag.
+_ARTICLE_LOOKALIKES = ("advert", "comment", "sidebar")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_TAGS = _HEADINGS.union("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 _NAME_ABOUT_ELSEWHERE = re.compile(r"\b(?:category|has|no|tag|with)-\S+")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
-_HIDDEN = re.compile(
-    r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true"""
-    r"""|[\s"']hidden(?![\w-])""",
-    re.I,
-)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Context(NamedTuple):
@@ -70,7 +68,8 @@ class Context(NamedTuple):
     def is_furniture(self) -> bool:
         """Whether the markup calls this anything but content. An article's headline is content."""
         others = self.roles.difference(CONTENT_ROLES)
-        return bool(others) and not (others == {"header"} != self.roles and self.tag == "h1")
+        is_headline = self.tag in _HEADINGS and others == {"header"} and others != self.roles
+        return bool(others) and not is_headline
 
 
 class Page:
@@ -100,14 +99,19 @@ class Page:
                 f"links:{links}",
                 f"block:{context.tag}",
                 f"nearest:{context.role}",
-                f"furniture:{furniture[at]}",
                 f"stop:{block.text[-1] in '.!?。'}",
                 *_ancestor_features(context.tags, context.roles),
             ]
-            if not furniture[at]:
+            zone = "furniture" if furniture[at] else f"{style}:{style in context.roles}"
+            own += [
+                f"zone:{zone}",
+                f"zone block:{zone}:{context.tag}",
+                f"zone links:{zone}:{links}",
+            ]
+            # Where the markup leaves it open, a block's place relative to the body has its say.
+            if not furniture[at] and style != "article":
                 alike = context.path == self._by_element[body].path
                 own += [
-                    f"style:{style}:{style in context.roles}",
                     f"body:{by_body[at]}:{style}",
                     f"body links:{by_body[at]}:{links}",
                     f"outer:{by_outer[at]}:{alike}",
@@ -118,9 +122,9 @@ class Page:
         return described
 
     def joints(self) -> list[int]:
-        """For each block, 1 if it shares its container with the block before, else 0."""
-        containers = [context.container for context in self.contexts]
-        return [int(own == before) for own, before in zip(containers, [None, *containers])]
+        """For each block, 1 if it has the container and roles of the block before, else 0."""
+        homes = [(context.container, context.roles) for context in self.contexts]
+        return [int(own == before) for own, before in zip(homes, [None, *homes])]
 
     def _outer(self, container: int) -> int:
         return self._by_element[self.elements[container].parent].container
@@ -162,16 +166,19 @@ def _ancestor_features(tags: frozenset[str], roles: frozenset[str]) -> list[str]
 def _role(element: Element) -> str:
     if not element.attributes:
         return _named_role(element.tag, "")
-    if _HIDDEN.search(element.attributes):
+    given = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(element.attributes)}
+    is_flagged = "hidden" in given or given.get("aria-hidden") == "true"
+    if is_flagged or _HIDING_STYLE.search(given.get("style", "")):
         return "hidden"
-    return _named_role(element.tag, " ".join(_NAMES.findall(element.attributes)))
+    return _named_role(element.tag, " ".join(given.get(name, "") for name in _NAMING_ATTRIBUTES))
 
 
 @lru_cache(maxsize=2**12)
 def _named_role(tag: str, names: str) -> str:
     words = {word.lower() for word in _NAME_WORD.findall(_NAME_ABOUT_ELSEWHERE.sub("", names))}
     for role, (tags, hints) in ROLES.items():
-        if tag in tags.split() or not words.isdisjoint(hints.split()):
+        can_be = tag not in CONTENT_ROLES or role in _ARTICLE_LOOKALIKES
+        if tag in tags.split() or can_be and not words.isdisjoint(hints.split()):
             return role
     return "hidden" if tag == "svg" else ""
 

@@ -28,7 +28,7 @@ class ChainCRF:
     transitions: Sequence[Sequence[Sequence[float]]]
 
     @classmethod
-    def fit(cls, chains: Sequence[Chain], l2: float = 1.0, steps: int = 120) -> ChainCRF:
+    def fit(cls, chains: Sequence[Chain], l2: float = 0.2, steps: int = 120) -> ChainCRF:
         """Maximise the penalised likelihood of one or more non-empty chains, by Adam."""
         problem = Likelihood(chains)
         count = len(problem.names)

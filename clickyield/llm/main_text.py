@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import compress
+from itertools import compress, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from clickyield.session import use_all_cores
 from clickyield.workspace import materialize, scratch_scope, ship_package
 
 _CHAIN_BLOCKS = 64
+_OPEN_ALIGNMENTS = 32
 _CHAINS = pa.schema(
     {
         "features": pa.list_(pa.list_(pa.string())),
@@ -98,7 +99,7 @@ def block_labels(blocks: Sequence[str], text: str) -> list[int]:
     wanted = " ".join(text.split()) + " "
     reached: dict[int, tuple[int, int]] = {}
     for at, block in enumerate(blocks):
-        for start in [0, *reached]:
+        for start in [0, *islice(reversed(reached), _OPEN_ALIGNMENTS)]:
             if wanted.startswith(f"{block} ", start):
                 reached.setdefault(start + len(block) + 1, (at, start))
     labels, end = [0] * len(blocks), max(reached, default=0)

@@ -6,6 +6,7 @@ The extractor never looks at what words mean, so these pages are filled with mad
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from string import ascii_lowercase
 
 from clickyield.llm.block_features import ROLES
@@ -20,17 +21,26 @@ def layout_page(seed: int) -> tuple[str, str]:
 
 
 class _Layout:
-    """A page that marks its parts by semantic tags, by class names, or hardly at all."""
+    """A page that marks its parts by semantic tags, by class names, or hardly at all.
+
+    Some pages mark their article but leave part of what surrounds it ``unmarked``.
+    """
 
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
         self.style = self.random.choice(["tags", "tags", "names", "names", "plain"])
+        self.unmarked = self.random.choice([0, 0.5])
         self.main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        html = self.grid() if self.style == "plain" and self.chance(0.25) else self.boxes()
+        others = [self.grid, self.fragment] if self.style == "plain" else []
+        html = self.random.choice([self.boxes] * 3 + others)()
         return html, " ".join(self.main_text)
 
+    def fragment(self) -> str:
+        """A page of nothing but a little text."""
+        return self.kept(self.random.choice(["div", "p"]), self.words(1, 20))
+
     def grid(self) -> str:
         """A page that is laid out as a table."""
         article = self.kept("h1", self.words(2, 12), 0.8) + self.section("p")
@@ -38,24 +48,24 @@ class _Layout:
         return f"<table><tr><td>{'<tr><td>'.join(rows)}</table>"
 
     def boxes(self) -> str:
-        before = self.furniture(["advert", "menu", "notice"], 0.15)
-        middle = before + self.article() + self.furniture(_AROUND_ARTICLE, 0.2)
+        before = self.around(["advert", "menu", "notice"], 0.15)
+        middle = before + self.article() + self.around(_AROUND_ARTICLE, 0.2)
         if self.chance(0.5):
             middle = self.box(self.random.choice(["main", "content", ""]), middle)
-        columns = [middle, self.furniture(["sidebar"], 0.5), self.furniture(["advert"], 0.3)]
+        columns = [middle, self.around(["sidebar"], 0.5), self.around(["advert"], 0.3)]
         self.random.shuffle(columns)
-        top = self.furniture(["notice", "hidden"], 0.2) + self.furniture(["header", "menu"], 0.7)
-        bottom = self.furniture(["comment", "notice"], 0.15) + self.furniture(["footer"], 0.85)
+        top = self.around(["notice", "hidden"], 0.2) + self.around(["header", "menu"], 0.7)
+        bottom = self.around(["comment", "notice"], 0.15) + self.around(["footer"], 0.85)
         body = top + "".join(columns) + bottom
         return f"<div>{body}</div>" if self.chance(0.4) else body
 
     def article(self) -> str:
-        if self.style != "plain" and self.chance(0.04):
+        if self.style != "plain" and not self.unmarked and self.chance(0.08):
             return ""
         head = self.kept(self.random.choice(["h1"] * 5 + ["h2"]), self.words(2, 12), 0.85)
         if self.style != "plain":
             head += self.furniture(["byline"], 0.3)
-            head = self.box("header", head) if head.startswith("<h1") and self.chance(0.3) else head
+            head = self.box("header", head) if head.startswith("<h") and self.chance(0.3) else head
         tag = self.random.choice(["p"] * 7 + ["div"])
         sections = [self.section(tag) for _ in range(self.random.choice([1, 1, 1, 2, 3]))]
         if self.chance(0.3):
@@ -65,7 +75,8 @@ class _Layout:
         body = self.box("content", body) if self.chance(0.3) else body
         if self.style != "plain":
             body += self.furniture(["byline", "comment", "footer", "menu"], 0.15)
-        role = "article" if self.style == "tags" and self.chance(0.8) else "content"
+        role = self.random.choice(["article", "article", "main"])
+        role = role if self.style == "tags" and self.chance(0.9) else "content"
         if head.startswith("<h1") and self.chance(0.1):
             return head + self.box(role, body)
         return self.box(role, head + body)
@@ -94,11 +105,19 @@ class _Layout:
         linked = self.random.randint(3, 40) if self.chance(0.15) else 0
         return f"<{tag}><a>{text[:linked]}</a>{text[linked:]}</{tag}>"
 
-    def furniture(self, roles, chance: float) -> str:
+    def around(self, roles: Sequence[str], chance: float) -> str:
+        return "".join(
+            self.box("" if self.chance(self.unmarked) else role, self.filling(role))
+            for role in roles
+            if self.chance(chance)
+        )
+
+    def furniture(self, roles: Sequence[str], chance: float) -> str:
         return "".join(self.box(role, self.filling(role)) for role in roles if self.chance(chance))
 
     def filling(self, role: str) -> str:
-        heading = f"<h3>{self.words(1, 4)}</h3>" * self.chance(0.5)
+        level = self.random.randint(2, 4)
+        heading = f"<h{level}>{self.words(1, 4)}</h{level}>" * self.chance(0.5)
         text = self.random.choice(["{}", "<p>{}</p>"]).format(
             self.words(3, 20) + "." if self.style == "plain" else self.prose()
         )
@@ -107,14 +126,16 @@ class _Layout:
                 return self.links()
             case "header":
                 tag = "div" if self.style == "plain" else self.random.choice(["h1", "div"])
-                return f"<{tag}><a>{self.words(1, 3)}</a></{tag}>{text * self.chance(0.5)}"
+                name = "<a>" * self.chance(0.6) + self.words(1, 3)
+                return f"<{tag}>{name}</{tag}>{text * self.chance(0.5)}"
             case "sidebar" | "footer":
                 return heading + self.links() * self.chance(0.6) + text * self.chance(0.7)
             case "form":
                 label, button = self.words(1, 5), self.words(1, 2)
                 return f"{text * self.chance(0.4)}<label>{label}</label><button>{button}</button>"
             case "comment":
-                tag = self.random.choice(["div", "li"] + ["article"] * (self.style == "tags"))
+                is_marked = self.style == "tags" and not self.unmarked
+                tag = self.random.choice(["div", "li"] + ["article"] * is_marked)
                 return heading + "".join(
                     f"<{tag}><div><a>{self.words(1, 3)}</a></div><p>{self.prose()}</p></{tag}>"
                     for _ in range(self.random.randint(1, 4))
@@ -126,14 +147,14 @@ class _Layout:
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self.chance(0.7) else " | ".join(links)
 
     def box(self, role: str, content: str) -> str:
+        tag = self.random.choice(["div", "div", "section" if "<" in content else "p"])
         if role == "hidden":
-            return f"<div hidden>{content}</div>"
+            return f"<{tag} hidden>{content}</{tag}>"
         tags, names = (words.split() for words in ROLES.get(role, ("", "")))
         if tags and (self.style == "tags" or role == "form") and self.chance(0.85):
             tag = "form" if role == "form" else tags[-1]
             return f"<{tag}>{content}</{tag}>"
         name = self.random.choice(names) if names and self.style != "plain" else "box"
-        tag = self.random.choice(["div", "div", "section"])
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def prose(self) -> str:
