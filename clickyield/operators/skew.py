@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,10 +84,11 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         """Scatter each hot key's rows over several salts and repeat its table row for each."""
-        hot = pa.table({"_hot_key": list(self.salts), "_salts": list(self.salts.values())})
+        listed = json.dumps([{"_hot_key": key, "_salts": n} for key, n in self.salts.items()])
+        hot = F.inline(F.from_json(F.lit(listed), "array<struct<_hot_key long, _salts long>>"))
 
         def with_salts(side: DataFrame) -> DataFrame:
-            salts = F.broadcast(rows.sparkSession.createDataFrame(hot))
+            salts = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(hot))
             side = side.withColumn("_hot_key", F.xxhash64(*self.keys))
             return side.join(salts, "_hot_key", "left").fillna({"_salts": 1}).drop("_hot_key")
 
