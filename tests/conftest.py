@@ -18,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
+        "spark.python.daemon.module": "tests.warm_daemon",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         # Queries this small end before the optimising compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
