@@ -20,9 +20,8 @@ class ClassifierSettings:
     """Boosting on the logistic loss.
 
     ``max_training_rows`` bounds the labelled documents that are fitted on: beyond it they are
-    sampled at random. Each statistic is cut into at most ``bins`` ranges of about equal count. A
-    tree sees a random ``statistic_share`` of them, so that no single one decides, and splits a node
-    only if that gains more than ``min_gain``.
+    sampled at random. Each statistic is cut into at most ``bins`` ranges of about equal count, and
+    a node is split only if that gains more than ``min_gain``.
     """
 
     statistics: Sequence[str] = ("n_words", *RATIOS)
@@ -30,7 +29,6 @@ class ClassifierSettings:
     trees: int = 80
     depth: int = 4
     bins: int = 255
-    statistic_share: float = 0.5
     learning_rate: float = 0.15
     min_leaf_rows: int = 2
     min_gain: float = 0.01
@@ -85,12 +83,13 @@ def boost(matrix: np.ndarray, labels: np.ndarray, settings: ClassifierSettings)
     return FlatTrees.of([prior, *(booster.add_tree() for _ in range(settings.trees))])
 
 
-def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Edges at quantiles, each moved halfway up to the next value that occurs."""
+def _bin_edges(values: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edges halfway from a quantile to the next value, and by bin the relative gap at its edge."""
     distinct = np.unique(values)
     quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
     at = np.flatnonzero(np.isin(distinct[:-1], quantiles))
-    return (distinct[at] + distinct[at + 1]) / 2
+    gaps = distinct[at + 1] - distinct[at]
+    return distinct[at] + gaps / 2, np.pad(gaps / np.ptp(distinct), (0, bins - len(at)))
 
 
 class _Booster:
@@ -100,14 +99,12 @@ class _Booster:
         self, matrix: np.ndarray, labels: np.ndarray, prior: float, settings: ClassifierSettings
     ) -> None:
         self.settings, self.labels = settings, labels
-        self.edges = [_bin_edges(column, settings.bins) for column in matrix.T]
+        self.edges, gaps = zip(*[_bin_edges(column, settings.bins) for column in matrix.T])
+        self.gaps = np.array(gaps)
         self.bins = np.stack(list(map(np.searchsorted, self.edges, matrix.T)))
         self.log_odds = np.full(len(labels), prior)
-        self.random = np.random.default_rng(settings.seed)
-        self.offered = np.arange(len(self.edges)) < settings.statistic_share * len(self.edges)
 
     def add_tree(self) -> Split | float:
-        self.random.shuffle(self.offered)
         chances = 1 / (1 + np.exp(-self.log_odds))
         slopes = np.stack([chances - self.labels, chances * (1 - chances), np.ones(len(chances))])
         rows = np.arange(len(chances))
@@ -148,7 +145,8 @@ class _Booster:
         whole = left[:, :, -1:]
         right = whole - left
         allowed = np.minimum(left[2], right[2]) >= max(self.settings.min_leaf_rows, 1)
-        allowed &= self.offered[:, None]
         gains = np.where(allowed, fit(left) + fit(right) - fit(whole), -np.inf)
-        best = np.unravel_index(gains.argmax(), gains.shape)
+        # Of equally good splits, the one in the widest gap is the safest on new documents.
+        widest = np.where(np.isclose(gains, gains.max()), self.gaps, -1).argmax()
+        best = np.unravel_index(widest, gains.shape)
         return best if gains[best] > self.settings.min_gain else None

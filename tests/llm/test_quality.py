@@ -118,7 +118,7 @@ def test_a_boosted_stump_takes_the_best_of_all_splits():
 
     sides = [column <= cut for column in matrix.T for cut in range(11)]
     best = max(sides, key=lambda s: sum(step(h) * (truth[h] - chance).sum() for h in (s, ~s)))
-    one_split = ClassifierSettings(trees=1, depth=1, statistic_share=1, learning_rate=1)
+    one_split = ClassifierSettings(trees=1, depth=1, learning_rate=1)
     stump = boost(matrix, truth, one_split)
     expected = np.log(chance / (1 - chance)) + np.where(best, step(best), step(~best))
     assert stump.leaf_sums(matrix) == pytest.approx(expected)
