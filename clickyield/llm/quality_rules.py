@@ -14,16 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickyield.llm.flat_trees import FlatTrees, Split, as_matrix
-from clickyield.llm.rows import bounded_sample
-from clickyield.llm.text_statistics import (
-    document_counts,
-    statistics_vector,
-    text_counts,
-    with_quality,
-)
+from clickyield.llm.rows import ROW_KEY, bounded_sample, join_by_row
+from clickyield.llm.text_statistics import document_counts, statistics_vector, with_quality
 from clickyield.reporting import report
-from clickyield.session import use_all_cores
-from clickyield.workspace import scratch_scope
+from clickyield.workspace import materialize_steps
 
 RULE_STATISTICS = ("word_length", "symbols", "short_words", "capital_words", "bare_words")
 
@@ -99,7 +93,7 @@ class QualityRules:
 def judge_documents(
     documents: DataFrame, labels: DataFrame, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, the text counts and the columns that ``judge`` adds.
+    """One row per input row: its ``document_counts`` and the columns that ``judge`` adds.
 
     ``labels`` has ``doc_id`` and ``quality``; values other than 0 and 1 are ignored. A null or
     empty text has counts of 0 and fails the base rules. Rows with null or repeated ids are judged
@@ -112,13 +106,12 @@ def judge_documents(
 def drop_rejected(
     documents: DataFrame, labels: DataFrame, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
-    """The rows that ``judge_documents`` keeps. They are counted again rather than shuffled."""
-    with scratch_scope():
-        rules = QualityRules.fit(document_counts(documents), labels, settings)
-    counted = use_all_cores(documents).select(
-        F.struct("*").alias("row"), text_counts("text").alias("counts")
+    """The rows that ``judge_documents`` keeps."""
+    rejected = materialize_steps(
+        documents.sparkSession,
+        lambda: judge_documents(documents, labels, settings).where("NOT kept").select(*ROW_KEY),
     )
-    return rules.judge(counted.select("row", "counts.*")).where("kept").select("row.*")
+    return join_by_row(documents, rejected, "left_anti").select("row.*")
 
 
 def grow_forest(matrix: np.ndarray, settings: RuleSettings) -> FlatTrees:

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickyield.llm.rows import ROW_KEY, row_key
 from clickyield.llm.words import Pieces, chunks, split_lines, split_words
 from clickyield.session import use_all_cores
 from clickyield.workspace import materialize, ship_package
@@ -57,11 +58,11 @@ def text_counts(text: str | Column) -> Column:
 
 
 def document_counts(documents: DataFrame) -> DataFrame:
-    """A stored table of ``doc_id`` and the ``COUNTS``, with one row per row of ``documents``."""
+    """A stored table of ``doc_id``, the ``COUNTS`` and the ``ROW_KEY`` of every row."""
     ship_package(documents.sparkSession)
     texts = use_all_cores(documents.select("doc_id", "text"))
-    counted = texts.select("doc_id", text_counts("text").alias("counts"))
-    return materialize(counted.select("doc_id", "counts.*"))
+    counted = texts.select("doc_id", text_counts("text").alias("counts"), *row_key())
+    return materialize(counted.select("doc_id", "counts.*", *ROW_KEY))
 
 
 def statistics_vector(names: Sequence[str]) -> Column:
