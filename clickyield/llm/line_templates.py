@@ -24,6 +24,7 @@ WILDCARD = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
 _OTHER_SPACES = "\t\v\f\r"
+_PLACE = [*ROW_KEY, "line_no"]
 
 
 @dataclass(frozen=True)
@@ -34,16 +35,22 @@ class TemplateSettings:
     ``leading_tokens`` say. Paragraphs thus seldom meet in a leaf by chance, however large the
     corpus.
 
-    A template recurs if ``min_documents`` different texts hold it. It needs ``min_tokens`` tokens,
-    as shorter lines repeat by chance, and ``min_fixed_share`` of them must be fixed. A token stays
-    fixed if ``min_token_share`` of its leaf's lines share it, and ``min_documents`` at least. A
-    line that would keep fewer than ``min_fixed_tokens`` that way stands only for itself.
+    A template recurs if ``min_documents`` different texts hold it. Those of one and of two tokens
+    repeat by chance more easily, so they need as many texts as ``min_documents_if_short`` says.
+
+    A token stays fixed if ``min_token_share`` of its leaf's lines share it, and ``min_documents``
+    at least. A line that would keep fewer than ``min_fixed_tokens`` that way, or less than
+    ``min_fixed_share`` of its tokens, stands only for itself with its numbers masked.
+
+    If the numbers alone leave less than that share, the masked line is as short as its fixed
+    tokens, and the line is also counted verbatim. Without a letter among the fixed tokens it is
+    counted verbatim only, so rows of different figures do not erase each other.
     """
 
     leading_tokens: tuple[int, int] = (2, 6)
     leading_share: float = 0.2
     min_documents: int = 5
-    min_tokens: int = 3
+    min_documents_if_short: tuple[int, ...] = (50, 15)
     min_fixed_share: float = 0.5
     min_token_share: float = 0.25
     min_fixed_tokens: int = 4
@@ -55,12 +62,21 @@ def recurring_lines(
     """Each line with a recurring template: ``ROW_KEY``, ``line_no``, ``template``, ``n_texts``."""
     lines = _parse(documents, settings)
     leaves = Lookup.of(_recurring(lines, "leaf", settings), ["leaf"], lines)
-    lines = leaves.attach(lines).where(F.isnotnull("n_texts")).withColumn("line", _masked("line"))
-    lines = materialize(lines.drop("n_texts").withColumn("line_hash", F.xxhash64("line")))
-    places = lines.select(*ROW_KEY, "line_no", "line_hash")
-    places = materialize(attach_large(places, _templates(lines, settings), ["line_hash"]).dropna())
+    lines = leaves.attach(lines).where(F.isnotnull("n_texts")).drop("n_texts")
+    lines = materialize(_with_masks(lines, settings))
+    places = lines.select(*_PLACE, "line_hash", "verbatim")
+    places = attach_large(places, _templates(lines, settings), ["line_hash"])
+    offered = F.array_compact(F.array("template", "verbatim"))
+    places = materialize(places.select(*_PLACE, F.explode(offered).alias("template")))
     templates = _recurring(places, "template", settings)
-    return attach_large(places.drop("line_hash"), templates, ["template"]).dropna()
+    templates = templates.where(F.col("n_texts") >= _texts_needed("template", settings))
+    return (
+        attach_large(places, templates, ["template"])
+        .dropna()
+        .groupBy(*_PLACE)
+        .agg(F.max(F.struct("n_texts", "template")).alias("widest"))
+        .select(*_PLACE, "widest.template", "widest.n_texts")
+    )
 
 
 def strip_template_lines(
@@ -111,8 +127,32 @@ def _masked(line: str | Column) -> Column:
     return F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
 
 
+def _n_fixed(tokens: Column) -> Column:
+    return F.size(F.array_remove(tokens, WILDCARD))
+
+
+def _is_mostly_fixed(tokens: Column, settings: TemplateSettings) -> Column:
+    return _n_fixed(tokens) >= settings.min_fixed_share * F.size(tokens)
+
+
+def _texts_needed(template: str, settings: TemplateSettings) -> Column:
+    tokens = F.split(template, " ")
+    length = F.when(_is_mostly_fixed(tokens, settings), F.size(tokens)).otherwise(_n_fixed(tokens))
+    if_short = F.get(F.lit(list(settings.min_documents_if_short)), F.greatest(length - 1, F.lit(0)))
+    return F.coalesce(if_short, F.lit(settings.min_documents))
+
+
+def _with_masks(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Mask each ``line`` and add its ``line_hash``; a mostly numeric one is kept ``verbatim``."""
+    line, verbatim = F.col("line"), F.col("verbatim")
+    is_numeric = line.contains(WILDCARD) & ~_is_mostly_fixed(F.split(line, " "), settings)
+    return lines.withColumns({"verbatim": line, "line": _masked(line)}).withColumns(
+        {"verbatim": F.when(is_numeric, verbatim), "line_hash": F.xxhash64(line)}
+    )
+
+
 def _parse(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each line that is long enough, with single spaces, and its leaf."""
+    """Each line that is not blank, with single spaces, and its leaf."""
     text, line = F.col("text"), F.trim("line")
     is_uneven = reduce(or_, map(text.contains, ["  ", *_OTHER_SPACES]))
     spaced = F.when(is_uneven, F.regexp_replace(text, f"[ {_OTHER_SPACES}]+", " ")).otherwise(text)
@@ -125,7 +165,7 @@ def _parse(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
         documents.select(*row_key(), text)
         .select(*ROW_KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
         .withColumns({"line": line, "n_tokens": n_tokens})
-        .where(F.substring_index("line", " ", settings.min_tokens - 1) != F.col("line"))
+        .where(F.col("line") != "")
         .select(*ROW_KEY, "line_no", F.xxhash64("n_tokens", leading).alias("leaf"), "line")
     )
 
@@ -158,7 +198,7 @@ def _templates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
         enough = F.greatest(settings.min_fixed_share * F.size("fields"), F.lit(min_fixed))
         return F.when(F.size(F.array_remove(tokens, WILDCARD)) >= enough, F.array_join(tokens, " "))
 
-    best = F.coalesce(
-        template(general, settings.min_fixed_tokens), template(F.col("fields.token"), 1)
-    )
+    line = F.array_join("fields.token", " ")
+    can_stand = _is_mostly_fixed(F.col("fields.token"), settings) | line.rlike(r"\p{L}")
+    best = F.coalesce(template(general, settings.min_fixed_tokens), F.when(can_stand, line))
     return materialize(fields.select("line_hash", best.alias("template")))

@@ -24,17 +24,25 @@ def by_plain_loops(rows, settings):
     def tokens(line):
         return tuple("<*>" if re.search("[0-9]", word) else word for word in words_of(line))
 
+    def is_mostly_fixed(line):
+        return len(line) - line.count("<*>") >= settings.min_fixed_share * len(line)
+
     holders, support, templates = defaultdict(set), Counter(), {}
+    texts_by_template = defaultdict(set)
     for text in {text for _, text in rows if text}:
-        for line in map(tokens, text.split("\n")):
-            holders[line].add(text)
+        for line in text.split("\n"):
+            holders[tokens(line)].add(text)
+            if not is_mostly_fixed(tokens(line)):
+                texts_by_template[tuple(words_of(line))].add(text)
     depths = [
         sorted([*settings.leading_tokens, int(n * settings.leading_share)])[1] for n in range(999)
     ]
     leaves = {line: (len(line), line[: depths[len(line)]]) for line in holders}
     for line, texts in holders.items():
         support.update({(leaves[line], *field): len(texts) for field in enumerate(line)})
-    for line in (line for line in holders if len(line) >= settings.min_tokens):
+    for line in filter(None, holders):
+        if any(map(str.isalpha, "".join(line))):
+            templates[line] = line
         counts = [support[leaves[line], *field] for field in enumerate(line)]
         needed = max(settings.min_documents, settings.min_token_share * counts[0])
         general = tuple(token if count >= needed else "<*>" for token, count in zip(line, counts))
@@ -42,14 +50,20 @@ def by_plain_loops(rows, settings):
             fixed = len(line) - template.count("<*>")
             if fixed >= max(least, settings.min_fixed_share * len(line)):
                 templates[line] = template
-    texts_by_template = defaultdict(set)
     for line, template in templates.items():
         texts_by_template[template] |= holders[line]
 
+    def recurs(template):
+        length = len(template) - (0 if is_mostly_fixed(template) else template.count("<*>"))
+        needed = dict(enumerate(settings.min_documents_if_short, 1))
+        return len(texts_by_template[template]) >= needed.get(length, settings.min_documents)
+
+    def is_dropped(line):
+        return recurs(templates.get(tokens(line), ())) or recurs(tuple(words_of(line)))
+
     def strip(text):
         lines = text.split("\n")
-        counts = [len(texts_by_template[templates.get(tokens(line))]) for line in lines]
-        kept = [line for line, count in zip(lines, counts) if count < settings.min_documents]
+        kept = [line for line in lines if not is_dropped(line)]
         return "\n".join(kept), len(lines) - len(kept)
 
     return ordered((doc_id, *(strip(text) if text else (text, 0))) for doc_id, text in rows)
@@ -94,5 +108,26 @@ def test_copies_do_not_erase_each_other_and_emptied_documents_go(spark):
     assert_columns_untouched(kept, given)
 
 
+def test_short_lines_go_once_they_are_too_common_for_chance(spark):
+    holders = {"Advertisement": 50, "Read more": 15, "Yes.": 49, "Not so.": 14, " ": 50}
+
+    def text(n, lines):
+        return "\n".join([prose(n), *[line for line in lines if n < holders[line]]])
+
+    kept = drop_template_lines(documents(spark, [(n, text(n, holders)) for n in range(50)]))
+    expected = [(n, text(n, ["Yes.", "Not so.", " "])) for n in range(50)]
+    assert rows_of(kept.select("doc_id", "text")) == expected
+
+
+def test_numeric_lines_recur_but_different_figures_stay(spark):
+    def furniture(n):
+        # The telephone numbers are made up for the test.
+        return [f"Updated 2020-01-{n} 10:{n}", *["+00 555 0100", "Tel. 555 0101"] * (n < 5)]
+
+    bodies = [(n, f"{prose(n)}\n{n} {n + 1} {n + 2}\n{n} | {n + 3}") for n in range(50)]
+    rows = [(n, "\n".join([body, *furniture(n)])) for n, body in bodies]
+    assert rows_of(drop_template_lines(documents(spark, rows)).select("doc_id", "text")) == bodies
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(strip_template_lines(documents(spark, []))) == []
