@@ -2,7 +2,7 @@
 
 Lines are parsed as log messages are, by a tree of fixed depth (He et al., "Drain", 2017): first by
 their number of tokens, then by their leading tokens. A token with a digit is a variable field from
-the start. Within a leaf, so is any token that few of the leaf's lines have in that place. Deciding
+the start. Within a node, so is any token that few of the node's lines have in that place. Deciding
 this by counts, not line after line, makes the templates independent of the order of the rows.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickyield.llm.groups import attach_large
 from clickyield.llm.rows import ROW_KEY, join_by_row, row_key
-from clickyield.operators.skew import Lookup
+from clickyield.operators.skew import Lookup, measured
 from clickyield.workspace import materialize, materialize_steps, short_lived_shuffles
 
 WILDCARD = "<*>"
@@ -25,20 +25,23 @@ WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*"
 _OTHER_SPACES = "\t\v\f\r"
 _PLACE = [*ROW_KEY, "line_no"]
+_FIELD = ["node", "at", "token"]
 
 
 @dataclass(frozen=True)
 class TemplateSettings:
     """What makes a template, and when it recurs.
 
-    A line's leaf follows from its first ``leading_share`` of tokens, but from no fewer or more than
-    ``leading_tokens`` say. Paragraphs thus seldom meet in a leaf by chance, however large the
-    corpus.
+    A line's branch follows from the smaller number of ``leading_tokens``, and its leaf from its
+    first ``leading_share`` of tokens, up to the larger number. A token that is in its place in
+    fewer than ``min_documents`` of the branch's lines leads to a wildcard child. Templates are
+    sought in both nodes: the branch unites the values of an early field, and the leaf sets a
+    template apart from the many lines that merely start like it.
 
     A template recurs if ``min_documents`` different texts hold it. Those of one and of two tokens
     repeat by chance more easily, so they need as many texts as ``min_documents_if_short`` says.
 
-    A token stays fixed if ``min_token_share`` of its leaf's lines share it, and ``min_documents``
+    A token stays fixed if ``min_token_share`` of its node's lines share it, and ``min_documents``
     at least. A line that would keep fewer than ``min_fixed_tokens`` that way, or less than
     ``min_fixed_share`` of its tokens, stands only for itself with its numbers masked.
 
@@ -61,12 +64,11 @@ def recurring_lines(
 ) -> DataFrame:
     """Each line with a recurring template: ``ROW_KEY``, ``line_no``, ``template``, ``n_texts``."""
     lines = _parse(documents, settings)
-    leaves = Lookup.of(_recurring(lines, "leaf", settings), ["leaf"], lines)
-    lines = leaves.attach(lines).where(F.isnotnull("n_texts")).drop("n_texts")
+    lines = _matched(lines, _recurring(lines, "branch", settings), ["branch"]).drop("n_texts")
     lines = materialize(_with_masks(lines, settings))
     places = lines.select(*_PLACE, "line_hash", "verbatim")
     places = attach_large(places, _templates(lines, settings), ["line_hash"])
-    offered = F.array_compact(F.array("template", "verbatim"))
+    offered = F.array_compact(F.array_append(F.coalesce("templates", F.array()), F.col("verbatim")))
     places = materialize(places.select(*_PLACE, F.explode(offered).alias("template")))
     templates = _recurring(places, "template", settings)
     templates = templates.where(F.col("n_texts") >= _texts_needed("template", settings))
@@ -152,21 +154,18 @@ def _with_masks(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
 
 
 def _parse(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Each line that is not blank, with single spaces, and its leaf."""
+    """Each line that is not blank, with single spaces, its ``n_tokens`` and its ``branch``."""
     text, line = F.col("text"), F.trim("line")
     is_uneven = reduce(or_, map(text.contains, ["  ", *_OTHER_SPACES]))
     spaced = F.when(is_uneven, F.regexp_replace(text, f"[ {_OTHER_SPACES}]+", " ")).otherwise(text)
     n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
-    fewest, most = map(F.lit, settings.leading_tokens)
-    by_share = (F.col("n_tokens") * settings.leading_share).cast("int")
-    depth = F.least(F.greatest(by_share, fewest), most)
-    leading = _masked(F.call_function("substring_index", F.col("line"), F.lit(" "), depth))
+    leading = _masked(F.substring_index("line", " ", settings.leading_tokens[0]))
     return (
         documents.select(*row_key(), text)
         .select(*ROW_KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
         .withColumns({"line": line, "n_tokens": n_tokens})
         .where(F.col("line") != "")
-        .select(*ROW_KEY, "line_no", F.xxhash64("n_tokens", leading).alias("leaf"), "line")
+        .withColumn("branch", F.xxhash64("n_tokens", leading))
     )
 
 
@@ -175,30 +174,78 @@ def _recurring(lines: DataFrame, key: str, settings: TemplateSettings) -> DataFr
     return materialize(counted.where(F.col("n_texts") >= settings.min_documents))
 
 
-def _templates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """``line_hash, template`` for each distinct line that has enough fixed tokens."""
-    tokens = materialize(
-        lines.groupBy("leaf", "line_hash", "line").agg(F.count_distinct("text_hash").alias("uses"))
-    ).select("leaf", "line_hash", "uses", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    place = ["leaf", "at", "token"]
-    shared = tokens.groupBy(*place).agg(F.sum("uses").alias("support"))
-    shared = materialize(shared.where(F.col("support") >= settings.min_documents))
-    fields = (
-        attach_large(tokens.drop("uses"), shared, place)
-        .groupBy("line_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "token", "support"))).alias("fields"))
-    )
-    # Every line of a leaf has the same first token, so its support is the size of the leaf.
-    needed = settings.min_token_share * F.col("fields")[0]["support"]
-    general = F.transform(
-        "fields", lambda field: F.when(field.support >= needed, field.token).otherwise(WILDCARD)
-    )
+def _matched(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner-join a stored table that has one row per key and no nulls."""
+    return Lookup.of(table, keys, rows).attach(rows).dropna(subset=table.columns)
 
-    def template(tokens: Column, min_fixed: int) -> Column:
-        enough = F.greatest(settings.min_fixed_share * F.size("fields"), F.lit(min_fixed))
-        return F.when(F.size(F.array_remove(tokens, WILDCARD)) >= enough, F.array_join(tokens, " "))
 
-    line = F.array_join("fields.token", " ")
-    can_stand = _is_mostly_fixed(F.col("fields.token"), settings) | line.rlike(r"\p{L}")
-    best = F.coalesce(template(general, settings.min_fixed_tokens), F.when(can_stand, line))
-    return materialize(fields.select("line_hash", best.alias("template")))
+def _templates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """``line_hash, templates`` for each distinct line that has a template which may recur."""
+    distinct = lines.groupBy("branch", "n_tokens", "line_hash", "line")
+    distinct = materialize(distinct.agg(F.count_distinct("text_hash").alias("uses")))
+    line = F.col("line")
+    can_stand = line.rlike(r"\p{L}") | _is_mostly_fixed(F.split(line, " "), settings)
+    own = distinct.where((F.col("uses") >= settings.min_documents) & can_stand)
+    general = _generalised(_with_leaves(distinct, settings), settings)
+    offered = general.union(own.select("line_hash", line)).groupBy("line_hash")
+    return materialize(offered.agg(F.collect_set("template").alias("templates")))
+
+
+def _tokens(lines: DataFrame) -> DataFrame:
+    tokens = F.posexplode(F.split("line", " ")).alias("at", "token")
+    return lines.select("node", "line_hash", "uses", tokens)
+
+
+def _shared(tokens: DataFrame, settings: TemplateSettings) -> DataFrame:
+    counted = tokens.groupBy(*_FIELD).agg(F.sum("uses").alias("support"))
+    return materialize(counted.where(F.col("support") >= settings.min_documents))
+
+
+def _with_leaves(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Add each distinct line's ``leaf``: its branch and the common ones of its leading tokens."""
+    fewest, most = settings.leading_tokens
+    depth = F.least((F.col("n_tokens") * settings.leading_share).cast("int"), F.lit(most))
+    head = F.call_function("substring_index", F.col("line"), F.lit(" "), depth)
+    heads = lines.where(depth > fewest).withColumns({"node": F.col("branch"), "line": head})
+    tokens = _tokens(heads).where((F.col("at") >= fewest) & (F.col("token") != WILDCARD))
+    path = F.xxhash64(F.sort_array(F.collect_list(F.struct("at", "token")))).alias("path")
+    paths = _matched(tokens, _shared(tokens, settings), _FIELD).groupBy("line_hash").agg(path)
+    lines = lines.join(measured(materialize(paths)), "line_hash", "left")
+    return lines.withColumn("leaf", F.xxhash64("branch", "path")).drop("path")
+
+
+def _nodes(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Each ``node`` of sufficient ``size``, but for leaves that hold all of their branch."""
+
+    def sized(level: str) -> DataFrame:
+        nodes = lines.groupBy(F.col(level).alias("node"), "branch", "n_tokens")
+        return nodes.agg(F.sum("uses").alias("size")).where(F.col("size") >= settings.min_documents)
+
+    leaves = sized("leaf").join(sized("branch"), ["branch", "size"], "left_anti")
+    return materialize(sized("branch").unionByName(leaves).drop("branch"))
+
+
+def _generalised(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """``line_hash, template`` for each node in which a distinct line keeps enough fixed tokens."""
+    nodes = _nodes(lines, settings)
+    node = F.explode(F.array("branch", "leaf")).alias("node")
+    members = lines.select(node, "line_hash", "uses", "line")
+    shared = _shared(_tokens(_matched(members, nodes, ["node"])), settings)
+    is_fixed = F.col("support") >= settings.min_token_share * F.col("size")
+    fixed = materialize(_matched(shared, nodes, ["node"]).where(is_fixed))
+
+    def enough(n_tokens: Column) -> Column:
+        return F.greatest(settings.min_fixed_share * n_tokens, F.lit(settings.min_fixed_tokens))
+
+    # Most nodes hold unrelated prose. With too few fixed places, none of its lines has a template.
+    fertile = fixed.groupBy("node", "n_tokens").agg(F.count_distinct("at").alias("n_places"))
+    fertile = materialize(fertile.where(F.col("n_places") >= enough(F.col("n_tokens"))))
+    tokens = _tokens(materialize(_matched(members, fertile, ["node"])))
+    token = F.when(F.isnotnull("support"), F.col("token")).otherwise(WILDCARD).alias("token")
+    return (
+        attach_large(tokens, fixed.select(*_FIELD, "support"), _FIELD)
+        .groupBy("node", "line_hash")
+        .agg(F.sort_array(F.collect_list(F.struct("at", token)))["token"].alias("general"))
+        .where(_n_fixed(F.col("general")) >= enough(F.size("general")))
+        .select("line_hash", F.array_join("general", " ").alias("template"))
+    )

@@ -27,7 +27,7 @@ def by_plain_loops(rows, settings):
     def is_mostly_fixed(line):
         return len(line) - line.count("<*>") >= settings.min_fixed_share * len(line)
 
-    holders, support, templates = defaultdict(set), Counter(), {}
+    holders, support, templates = defaultdict(set), Counter(), defaultdict(set)
     texts_by_template = defaultdict(set)
     for text in {text for _, text in rows if text}:
         for line in text.split("\n"):
@@ -37,21 +37,31 @@ def by_plain_loops(rows, settings):
     depths = [
         sorted([*settings.leading_tokens, int(n * settings.leading_share)])[1] for n in range(999)
     ]
-    leaves = {line: (len(line), line[: depths[len(line)]]) for line in holders}
+    branches = {line: (len(line), line[: settings.leading_tokens[0]]) for line in holders}
+    for line, texts in holders.items():
+        support.update({(branches[line], *field): len(texts) for field in enumerate(line)})
+
+    def general(line, node, share):
+        counts = [support[node, *field] for field in enumerate(line)]
+        needed = max([settings.min_documents, *[share * count for count in counts[:1]]])
+        return tuple(token if count >= needed else "<*>" for token, count in zip(line, counts))
+
+    leaves = {
+        line: (branch, general(line, branch, 0)[: depths[len(line)]])
+        for line, branch in branches.items()
+    }
     for line, texts in holders.items():
         support.update({(leaves[line], *field): len(texts) for field in enumerate(line)})
     for line in filter(None, holders):
-        if any(map(str.isalpha, "".join(line))):
-            templates[line] = line
-        counts = [support[leaves[line], *field] for field in enumerate(line)]
-        needed = max(settings.min_documents, settings.min_token_share * counts[0])
-        general = tuple(token if count >= needed else "<*>" for token, count in zip(line, counts))
-        for template, least in ((line, 1), (general, settings.min_fixed_tokens)):
+        if is_mostly_fixed(line) or any(map(str.isalpha, "".join(line))):
+            templates[line].add(line)
+        for node in (branches[line], leaves[line]):
+            template = general(line, node, settings.min_token_share)
             fixed = len(line) - template.count("<*>")
-            if fixed >= max(least, settings.min_fixed_share * len(line)):
-                templates[line] = template
-    for line, template in templates.items():
-        texts_by_template[template] |= holders[line]
+            if is_mostly_fixed(template) and fixed >= settings.min_fixed_tokens:
+                templates[line].add(template)
+        for template in templates[line]:
+            texts_by_template[template] |= holders[line]
 
     def recurs(template):
         length = len(template) - (0 if is_mostly_fixed(template) else template.count("<*>"))
@@ -59,7 +69,7 @@ def by_plain_loops(rows, settings):
         return len(texts_by_template[template]) >= needed.get(length, settings.min_documents)
 
     def is_dropped(line):
-        return recurs(templates.get(tokens(line), ())) or recurs(tuple(words_of(line)))
+        return any(map(recurs, [*templates[tokens(line)], tuple(words_of(line))]))
 
     def strip(text):
         lines = text.split("\n")
@@ -95,6 +105,18 @@ def test_variable_fields_are_generalised_and_other_lines_in_the_leaf_stay(spark)
     assert rows_of(found) == [("Posted by <*> on <*> in the open forum", 1, 6)] * 6
 
 
+def test_long_templates_are_found_despite_a_name_in_third_place(spark):
+    all_different = [f"Posted by {name} {prose(500, 27)}" for name in VOCABULARY[:6]]
+    regulars_and_a_guest = [*VOCABULARY[:5] * 5, VOCABULARY[5]]
+    mixed = [f"Written by {name} {prose(501, 27)}" for name in regulars_and_a_guest]
+    outnumbered = [f"In the {name} {prose(502, 27)}" for name in VOCABULARY[:6]]
+    crowd = [(100 + n, f"In the {prose(600 + n, 28)}") for n in range(40)]
+    bylines = list(enumerate([*all_different, *mixed, *outnumbered]))
+    rows = [(n, f"{byline}\n{prose(n)}") for n, byline in bylines]
+    kept = drop_template_lines(documents(spark, rows + crowd))
+    assert rows_of(kept.select("doc_id", "text")) == [(n, prose(n)) for n, _ in bylines] + crowd
+
+
 def test_copies_do_not_erase_each_other_and_emptied_documents_go(spark):
     notice = "All rights are reserved."
     copies = [(n, prose(0)) for n in range(20)]
