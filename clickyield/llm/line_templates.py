@@ -4,10 +4,13 @@ Lines are parsed as log messages are, by a tree of fixed depth (He et al., "Drai
 their number of tokens, then by their leading tokens. A token with a digit is a variable field from
 the start. Within a node, so is any token that few of the node's lines have in that place. Deciding
 this by counts, not line after line, makes the templates independent of the order of the rows.
+
+A line too long to repeat by chance is a passage. If only a few texts share it, the first keeps it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -48,6 +51,8 @@ class TemplateSettings:
     If the numbers alone leave less than that share, the masked line is as short as its fixed
     tokens, and the line is also counted verbatim. Without a letter among the fixed tokens it is
     counted verbatim only, so rows of different figures do not erase each other.
+
+    A passage has ``min_passage_tokens`` tokens or more.
     """
 
     leading_tokens: tuple[int, int] = (2, 6)
@@ -57,6 +62,7 @@ class TemplateSettings:
     min_fixed_share: float = 0.5
     min_token_share: float = 0.25
     min_fixed_tokens: int = 4
+    min_passage_tokens: int = 50
 
 
 def recurring_lines(
@@ -81,29 +87,68 @@ def recurring_lines(
     )
 
 
+def repeated_passages(
+    documents: DataFrame, settings: TemplateSettings = TemplateSettings()
+) -> DataFrame:
+    """``ROW_KEY`` and ``line_no`` of each passage that a different, earlier text holds verbatim.
+
+    Texts are in the order of their smallest ``doc_id``, with null last and ties broken by hash.
+    """
+    long_lines = _parse(documents, settings).where(F.col("n_tokens") >= settings.min_passage_tokens)
+    places = materialize(long_lines.select(*_PLACE, "doc_id", F.xxhash64("line").alias("passage")))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))["text_hash"]
+    keeper = F.when(F.min("text_hash") != F.max("text_hash"), first).alias("keeper")
+    keepers = materialize(places.groupBy("passage").agg(keeper).dropna())
+    shared = _matched(places, keepers, ["passage"])
+    return shared.where(F.col("text_hash") != F.col("keeper")).select(*_PLACE)
+
+
 def strip_template_lines(
     documents: DataFrame, settings: TemplateSettings = TemplateSettings()
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text`` and ``n_dropped_lines``.
 
+    Both ``recurring_lines`` and ``repeated_passages`` are dropped.
+
     Lines end at line feeds, and those that stay are unchanged. A null text stays null, and a text
     that loses all its lines becomes empty. Copies of a text count as one, so they do not erase each
     other; rows with null or repeated ids are stripped by their own text.
     """
-    return _stripped(documents, settings).select("row.doc_id", "row.text", "n_dropped_lines")
+    stripped = _stripped(documents, settings, [recurring_lines, repeated_passages])
+    return stripped.select("row.doc_id", "row.text", "n_dropped_lines")
 
 
 def drop_template_lines(
+    documents: DataFrame, settings: TemplateSettings = TemplateSettings(), *, passages: bool = True
+) -> DataFrame:
+    """The documents with their text stripped, but for those that this leaves without a word.
+
+    Without ``passages``, repeated passages are left for a later ``drop_repeated_passages``.
+    """
+    finders = [recurring_lines, repeated_passages] if passages else [recurring_lines]
+    return _not_emptied(_stripped(documents, settings, finders))
+
+
+def drop_repeated_passages(
     documents: DataFrame, settings: TemplateSettings = TemplateSettings()
 ) -> DataFrame:
-    """The documents with their text stripped, but for those that this leaves without a word."""
+    """The documents without ``repeated_passages``, but for those that have no other word."""
+    return _not_emptied(_stripped(documents, settings, [repeated_passages]))
+
+
+def _not_emptied(stripped: DataFrame) -> DataFrame:
     stays = (F.col("n_dropped_lines") == 0) | F.col("row.text").rlike(r"\S")
-    return _stripped(documents, settings).where(stays).select("row.*")
+    return stripped.where(stays).select("row.*")
 
 
-def _stripped(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
+def _stripped(
+    documents: DataFrame,
+    settings: TemplateSettings,
+    finders: list[Callable[[DataFrame, TemplateSettings], DataFrame]],
+) -> DataFrame:
     def dropped_by_row() -> DataFrame:
-        found = recurring_lines(documents, settings).groupBy(*ROW_KEY)
+        places = [find(documents, settings).select(*_PLACE) for find in finders]
+        found = reduce(DataFrame.union, places).groupBy(*ROW_KEY)
         return found.agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
 
     with short_lived_shuffles(documents.sparkSession):
@@ -161,8 +206,8 @@ def _parse(documents: DataFrame, settings: TemplateSettings) -> DataFrame:
     n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
     leading = _masked(F.substring_index("line", " ", settings.leading_tokens[0]))
     return (
-        documents.select(*row_key(), text)
-        .select(*ROW_KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+        documents.select(*row_key(), "doc_id", text)
+        .select(*ROW_KEY, "doc_id", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
         .withColumns({"line": line, "n_tokens": n_tokens})
         .where(F.col("line") != "")
         .withColumn("branch", F.xxhash64("n_tokens", leading))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickyield.llm.decontamination import drop_contaminated
 from clickyield.llm.jobs import read_corpus_table
-from clickyield.llm.line_templates import drop_template_lines
+from clickyield.llm.line_templates import drop_repeated_passages, drop_template_lines
 from clickyield.llm.near_duplicates import drop_near_duplicates
 from clickyield.llm.packing import assemble_sequences, pack_documents
 from clickyield.llm.quality_rules import drop_rejected
@@ -30,15 +30,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines with a recurring template, and documents that consist of nothing else."""
-    stripped = drop_template_lines(docs)
+    stripped = drop_template_lines(docs, passages=False)
     if "n_chars" not in docs.columns:
         return stripped
     return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by five-word shingles that are 80% alike."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group linked by five-word shingles that are 80% alike.
+
+    Then keep one copy of each long passage that those still share. Any earlier, that would take
+    from a near copy what shows it to be one, and leave its edited paragraphs in the corpus.
+    """
+    return drop_repeated_passages(drop_near_duplicates(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

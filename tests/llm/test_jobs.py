@@ -77,5 +77,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, reports):
     assert [stage["rows"] for stage in reports("corpus stage")[:4]] == [68, 68, 66, 65]
 
 
+def test_near_copies_go_whole_and_other_documents_lose_only_a_shared_passage(spark):
+    passage, ending = prose(800, 200), prose(801)
+    original, near_copy = f"{passage}\n{ending}", f"{passage}\n{changed(ending, [40])}"
+    docs = documents(spark, [(1, original), (2, near_copy), (3, f"{prose(3, 200)}\n{passage}")])
+    kept = corpus_pipeline.near_dedup(spark, corpus_pipeline.line_dedup(spark, docs, ""), "")
+    assert rows_of(kept.select("doc_id", "text")) == [(1, original), (3, prose(3, 200))]
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))) == []

@@ -151,5 +151,13 @@ def test_numeric_lines_recur_but_different_figures_stay(spark):
     assert rows_of(drop_template_lines(documents(spark, rows)).select("doc_id", "text")) == bodies
 
 
+def test_a_long_passage_in_few_texts_stays_in_the_first_and_its_copies(strained):
+    passage, other, sentence = prose(800, 50), prose(801, 150), prose(802, 12)
+    first, second = f"{prose(1)}\n{passage}\n{sentence}", f"{prose(2)}\n{sentence}\n{other}"
+    rows = [(7, f"{passage}\n{second}"), (3, first), (9, first), (None, f"{prose(3)}\n{other}")]
+    found = rows_of(strip_template_lines(documents(strained, [*rows, (8, passage)])))
+    assert found == [(None, prose(3), 1), (3, first, 0), (7, second, 1), (8, "", 1), (9, first, 0)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(strip_template_lines(documents(spark, []))) == []
