@@ -1,7 +1,7 @@
 """Unpack delivered log files (plain, gzip or zip) into blocks of whole lines.
 
-An archive can only be inflated from front to back, so that is all its task does, with bounded
-memory. The blocks are then shuffled, and splitting and parsing a huge file use the whole cluster.
+A gzip file or zip member can only be inflated from front to back, so that is all its task does. The
+blocks are then shuffled, and splitting and parsing a huge file use the whole cluster.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -19,15 +20,21 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
+from clickyield.operators.skew import measured
 from clickyield.session import shuffle_partitions
-from clickyield.workspace import ship_package
+from clickyield.workspace import materialize, scratch_folder, ship_package
 
 _LISTING_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
-_BLOCK_COLUMNS = (
-    "file_name string, is_readable boolean, member_name string, header string,"
-    " first_line_no long, text string"
+_PART_SCHEMA = pa.schema(
+    {
+        "file_name": pa.string(),
+        "part": pa.int32(),
+        "members": pa.map_(pa.int64(), pa.string()),
+        "content": pa.binary(),
+    }
 )
 _BLOCK_SCHEMA = pa.schema(
     {
@@ -75,40 +82,118 @@ def unpack(files: DataFrame, block_bytes: int = 2**19) -> DataFrame:
     Every file gives one row with ``is_readable`` and nothing else. If it can be unpacked and
     decoded in full, each of its logs also gives at least one row with ``member_name``, ``header``,
     ``first_line_no`` and ``text``: the lines from there on, separated by line feeds alone.
+
+    A table's zip members are spread over tasks and inflated once, into a scratch table. A stream
+    cannot store blocks on the way, so there one task verifies a whole file and then unpacks it.
     """
+    spark = files.sparkSession
+    ship_package(spark)
+    tasks = shuffle_partitions(spark)
+    # Compressed files are small for the work that they hold, so a scan puts too many in one task.
+    if files.isStreaming:
+        spread = files.repartition(tasks, "file_name")
+        blocks = _expand(spread, lambda file: _verified_rows(file, block_bytes), _BLOCK_SCHEMA)
+    else:
+        parts = _expand(files, lambda file: _parts(file, tasks), _PART_SCHEMA)
+        spread = parts.repartition(tasks, "file_name", "part")
+        blocks = _intact(_expand(spread, lambda part: _part_rows(part, block_bytes), _BLOCK_SCHEMA))
+    return blocks.repartition("file_name", "member_name", "first_line_no")
 
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _expand(
+    table: DataFrame, rows_of: Callable[[dict], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, characters = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for row in _file_rows(file["file_name"], file.get("content"), block_bytes):
+        for given in (given for batch in batches for given in batch.to_pylist()):
+            for row in rows_of(given):
                 rows.append(row)
-                characters += len(row.get("text", ""))
+                characters += len(row.get("text") or row.get("content") or "")
                 if characters >= _BATCH_CHARACTERS or len(rows) >= _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
+                    yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, characters = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return table.mapInArrow(expand_batches, from_arrow_schema(schema))
+
+
+def _intact(blocks: DataFrame) -> DataFrame:
+    """Store the blocks, and leave of each damaged file only one row that says so."""
+    path = f"{scratch_folder(blocks.sparkSession)}/blocks"
+    # A scan holds a whole row group of such long texts in memory, so the groups are kept small.
+    blocks.write.option("parquet.block.size", _BATCH_CHARACTERS).parquet(path)
+    stored = blocks.sparkSession.read.schema(blocks.schema).parquet(path)
+    damaged = materialize(stored.where(~F.col("is_readable")).select("file_name").distinct())
+    return stored.join(measured(damaged), "file_name", "left_anti").unionByName(
+        damaged.withColumn("is_readable", F.lit(False)), allowMissingColumns=True
+    )
 
-    ship_package(files.sparkSession)
-    # Compressed files are small for the work that they hold, so a scan puts too many in one task.
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_name")
-    blocks = spread.mapInArrow(unpack_batches, _BLOCK_COLUMNS)
-    return blocks.repartition("file_name", "member_name", "first_line_no")
 
+def _damage(content: bytes | None) -> tuple[type[Exception], ...]:
+    # A storage failure must fail the task so that it is retried, not condemn the file.
+    return _DAMAGE if content is None else (*_DAMAGE, OSError)
 
-def _file_rows(name: str, content: bytes | None, block_bytes: int) -> Iterator[dict]:
+
+def _parts(file: dict, most: int) -> Iterator[dict]:
+    """Deal a zip archive's ``members``, as positions and names, into up to ``most`` parts."""
+    name, content, members = file["file_name"], file.get("content"), []
+    if name.endswith(".zip"):
+        with _open(name, content) as stream:
+            members = _listed_members(stream, content)
+    if len(members) < 2:
+        yield {"file_name": name, "part": 0, "content": content}
+        return
+    ends = dict(pairwise([*sorted({member.header_offset for member in members}), None]))
+    for part in range(min(most, len(members))):
+        own = members[part::most]
+        positions = range(part, len(members), most) if content is None else range(len(own))
+        names = list(zip(positions, [member.filename for member in own]))
+        excerpt = None if content is None else _excerpt(content, own, ends)
+        yield {"file_name": name, "part": part, "members": names, "content": excerpt}
+
+
+def _listed_members(file: BinaryIO, content: bytes | None) -> list[zipfile.ZipInfo]:
+    """No members if the listing is damaged: the archive then stays whole and fails to unpack."""
+    try:
+        with zipfile.ZipFile(file) as archive:
+            if content is not None:
+                # Opening a member checks its place and header, which an excerpt relies on.
+                for member in archive.infolist():
+                    archive.open(member).close()
+            return archive.infolist()
+    except _damage(content):
+        return []
+
+
+def _excerpt(content: bytes, members: list[zipfile.ZipInfo], ends: dict) -> bytes:
+    """An archive of just these members, whose bytes are copied without being inflated."""
+    excerpt = io.BytesIO()
+    for member in members:
+        start, member.header_offset = member.header_offset, excerpt.tell()
+        member.filename = member.orig_filename
+        excerpt.write(content[start : ends[start]])
+    with zipfile.ZipFile(excerpt, "w") as archive:
+        archive.filelist.extend(members)
+    return excerpt.getvalue()
+
+
+def _part_rows(part: dict, block_bytes: int) -> Iterator[dict]:
+    """The blocks of a file or part of one, up to a last row that marks any damage."""
+    name, content = part["file_name"], part.get("content")
     with _open(name, content) as file:
-        # A storage failure must fail the task so that it is retried, not condemn the file.
-        damage = _DAMAGE if content is None else (*_DAMAGE, OSError)
-        # The file is read twice, so that damage near its end is known before any row is sent on.
         try:
-            for _ in _blocks(name, file, block_bytes):
-                pass
-        except damage:
+            yield from _blocks(name, _logs(name, file, part.get("members")), block_bytes)
+        except _damage(content):
             yield {"file_name": name, "is_readable": False}
             return
+    if not part.get("part"):
         yield {"file_name": name, "is_readable": True}
-        file.seek(0)
-        yield from _blocks(name, file, block_bytes)
+
+
+def _verified_rows(file: dict, block_bytes: int) -> Iterator[dict]:
+    # The file is read twice, so that damage near its end is known before any row is sent on.
+    (verdict,) = (row for row in _part_rows(file, block_bytes) if "is_readable" in row)
+    yield from _part_rows(file, block_bytes) if verdict["is_readable"] else [verdict]
 
 
 def _open(name: str, content: bytes | None) -> BinaryIO:
@@ -119,22 +204,22 @@ def _open(name: str, content: bytes | None) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(path), 2**20)
 
 
-def _logs(name: str, file: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
+def _logs(name: str, file: BinaryIO, members: list | None) -> Iterator[tuple[str, BinaryIO]]:
     if not name.endswith(".zip"):
         yield "", gzip.GzipFile(fileobj=file, mode="rb") if name.endswith(".gz") else file
         return
     with zipfile.ZipFile(file) as archive:
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                if member.filename.endswith(".csv"):
-                    yield member.filename, stream
+        for position, member_name in members or enumerate(archive.namelist()):
+            with archive.open(archive.infolist()[position]) as stream:
+                if member_name.endswith(".csv"):
+                    yield member_name, stream
                 # Reading other members to their end verifies their checksums too.
                 while stream.read(2**20):
                     pass
 
 
-def _blocks(name: str, file: BinaryIO, block_bytes: int) -> Iterator[dict]:
-    for member_name, log in _logs(name, file):
+def _blocks(name: str, logs: Iterator[tuple[str, BinaryIO]], block_bytes: int) -> Iterator[dict]:
+    for member_name, log in logs:
         first_line = _decode(log.readline())
         if not first_line:
             continue
