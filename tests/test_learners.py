@@ -1,16 +1,18 @@
+import pickle
 from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from clickyield.learning import binning, shards, training
 from clickyield.learning.boosting import fit_boosted_trees
 from clickyield.learning.forests import fit_balanced_forests
 from clickyield.learning.matrix import Predictors
-from clickyield.learning.params import BoostingParams, ForestParams, Metric
+from clickyield.learning.params import BoostingParams, ForestParams, Metric, auc
 from clickyield.learning.tree_bag import TreeBag
 from clickyield.learning.trees import TICKS_PER_UNIT
 from tests.building import with_settings
@@ -292,3 +294,28 @@ def test_importance_accounts_for_every_split(spark, rows):
 def test_senseless_settings_are_refused(bad):
     with pytest.raises(ValueError):
         BoostingParams(**bad)
+
+
+def test_beyond_its_allowance_the_driver_gets_splits_and_no_totals(spark, rows, monkeypatch):
+    params = replace(PARAMS, max_rounds=3, metric=Metric(lambda *outcomes: auc(*outcomes)))
+    on_driver, collect, received = fit(rows, params), RDD.collect, []
+
+    def weighed(rdd):
+        results = collect(rdd)
+        received.append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    with with_settings(spark, {**SHARDED, "spark.clickyield.collectMaxBytes": "1"}):
+        assert_same_trees(fit(rows, params), on_driver)
+    assert len(received) == 6 and max(received[1:]) < 2000
+
+
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_a_tally_is_sent_whole_in_a_fraction_of_its_size(count):
+    random = np.random.default_rng(count)
+    keys, sums = random.integers(1, 9, count).cumsum(), random.integers(-999, 999, (3, count))
+    sums[:, :1] = [[-(2**52)], [2**52], [0]]
+    content = shards.Tally(keys, sums.astype(float)).to_bytes()
+    np.testing.assert_equal(tuple(shards.Tally.from_bytes(content)), (keys, sums))
+    assert len(content) < 100 + 8 * count
