@@ -49,3 +49,14 @@ def test_scores_equal_a_walk_down_every_tree(depth, count):
     reloaded = Ensemble.from_bytes(Ensemble(BINNING, packed, False, *np.ones((3, 2))).to_bytes())
     assert (reloaded.chances(columns) == chance(np.array(walked))).all()
     assert len(reloaded.chances([column[:0] for column in columns])) == 0
+
+
+@pytest.mark.parametrize("depth", range(8))
+def test_leaf_masks_give_the_chances_of_a_walk(depth):
+    random = np.random.default_rng(depth)
+    trees = Trees.joined([random_tree(random, at % (depth + 1), owner=0)[0] for at in range(60)])
+    columns = [random.integers(-1, size, 2000).astype(float) for size in BINNING.sizes]
+    ensemble = Ensemble(BINNING, trees, False, *np.ones((3, 2)))
+    assert bool(ensemble.mask_bytes) == (depth <= 6)
+    assert (ensemble.chances(columns, by_masks=True) == ensemble.chances(columns)).all()
+    assert len(ensemble.chances([column[:0] for column in columns], by_masks=True)) == 0

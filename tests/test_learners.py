@@ -8,13 +8,13 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from clickyield.learning import binning, shards, training
+from clickyield.learning import binning, boosting, shards, training
 from clickyield.learning.boosting import fit_boosted_trees
 from clickyield.learning.forests import fit_balanced_forests
 from clickyield.learning.matrix import Predictors
 from clickyield.learning.params import BoostingParams, ForestParams, Metric, auc
 from clickyield.learning.tree_bag import TreeBag
-from clickyield.learning.trees import TICKS_PER_UNIT
+from clickyield.learning.trees import TICKS_PER_UNIT, Trees
 from tests.building import with_settings
 from tests.comparing import pairwise_auc, rows_of
 
@@ -319,3 +319,33 @@ def test_a_tally_is_sent_whole_in_a_fraction_of_its_size(count):
     content = shards.Tally(keys, sums.astype(float)).to_bytes()
     np.testing.assert_equal(tuple(shards.Tally.from_bytes(content)), (keys, sums))
     assert len(content) < 100 + 8 * count
+
+
+@pytest.mark.parametrize("depth", [3, 6])
+def test_large_members_are_added_up_by_column_to_the_same_totals(table, depth, monkeypatch):
+    many, random = pd.concat([table] * 12), np.random.default_rng(depth)
+    bins = binning.Binning(PREDICTORS, dict.fromkeys(PREDICTORS.names, list(range(30))))
+    trains, ticks = random.random(len(many)) < 0.9, random.integers(-9000, 9000, len(many))
+    shard = shards.Shard(
+        team=0,
+        number=0,
+        bins=bins.apply([many[name] for name in PREDICTORS.names]),
+        owner=np.arange(len(many)) // 20_000,
+        label=many.is_attributed.to_numpy(),
+        ticket=random.integers(2**32, size=len(many), dtype=np.uint32),
+        trains=trains,
+        watched=~trains,
+    )
+    loss = boosting._WeightedLogLoss(replace(PARAMS, max_leaves=64, predictor_share=0.75))
+    team, growths = [training.Member(number, bins, (1, 1), (1, 1)) for number in (0, 1)], []
+    for number in range(depth):
+        growths.append(training.sprout(team, loss, Trees.stumps([0, 1]), number))
+        rounds = [growth.trees for growth in growths]
+        with monkeypatch.context() as row_by_row:
+            row_by_row.setattr(shards, "_MIN_COLUMN_ROWS", len(many))
+            expected = shard.totals(ticks, growths), shard.scored(ticks, rounds)
+        with monkeypatch.context() as without_walks:
+            without_walks.delattr(Trees, "leaves")
+            found = shard.totals(ticks, growths), shard.scored(ticks, rounds)
+        np.testing.assert_equal(found, expected)
+        growths = [one.grown(one.next_level(*own)) for one, own in zip(growths, found[0])]
