@@ -31,6 +31,7 @@ from clickyield.operators.statistics import (
 )
 from clickyield.operators.windows import add_by_windows
 from clickyield.schemas import require_columns
+from clickyield.session import sort_tasks
 from clickyield.workspace import materialize
 
 
@@ -100,12 +101,14 @@ def check_features(rows: DataFrame, features: Sequence[Feature], order: Sequence
 def _add_anchored(
     rows: DataFrame, features: Sequence[Feature], order: Sequence[str], anchor: Sequence[str]
 ) -> DataFrame:
-    hot = hot_keys(rows, anchor)
+    row_count = rows.count()
+    tasks = sort_tasks(rows.sparkSession, row_count)
+    hot = hot_keys(rows, anchor, row_count, tasks)
     if not hot:
-        return add_by_windows(rows, features, order, anchor)
+        return add_by_windows(rows, features, order, anchor, tasks)
     is_hot = F.xxhash64(*anchor).isin(list(hot))
     hot_rows = materialize(rows.where(is_hot))
-    ordinary = add_by_windows(rows.where(~is_hot), features, order, anchor)
+    ordinary = add_by_windows(rows.where(~is_hot), features, order, anchor, tasks)
     return ordinary.unionByName(_add_from_summaries(hot_rows, hot_rows, features, order))
 
 

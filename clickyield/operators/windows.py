@@ -19,9 +19,17 @@ from clickyield.operators.statistics import (
 
 
 def add_by_windows(
-    rows: DataFrame, features: Sequence[Feature], order: Sequence[str], anchor: Sequence[str]
+    rows: DataFrame,
+    features: Sequence[Feature],
+    order: Sequence[str],
+    anchor: Sequence[str],
+    tasks: int = 1,
 ) -> DataFrame:
-    """Add features whose keys all include ``anchor``. Each anchor value must fit in one task."""
+    """Add features whose keys all include ``anchor``. Each anchor value must fit in one task.
+
+    A task holds its rows once per sort, many times their shuffled size, so a table that needs
+    several ``tasks`` is not left for Spark to size by bytes.
+    """
     groupings: dict[frozenset[str], _Grouping] = {}
 
     def grouping(columns: Sequence[str]) -> _Grouping:
@@ -34,7 +42,9 @@ def add_by_windows(
         if feature.statistic in DISTINCT_STATISTICS and feature.column not in feature.keys:
             grouping(feature.inputs).marks.append(feature)
 
-    widened = rows.repartition(*anchor)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    width = [max(tasks, cores)] if tasks > 1 else []
+    widened = rows.repartition(*width, *anchor)
     for one in _finest_first(list(groupings.values())):
         widened = one.apply(widened, order)
     results = [F.when(is_defined(one), F.col(one.name)).alias(one.name) for one in features]

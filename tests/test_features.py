@@ -188,3 +188,14 @@ def test_narrowed_features_keep_their_values(spark, odd_dir):
     assert {kind for _, kind in narrowed.dtypes[2:]} == {"int", "float"}
     for found, wanted in zip(rows_of(narrowed), expected.fetchall(), strict=True):
         assert found[:2] == wanted[:2] and found[2:] == pytest.approx(wanted[2:])
+
+
+@pytest.mark.parametrize("count", [20_000, 80_000])
+@pytest.mark.parametrize("anchor", [IP, ()], ids=["windows", "slices"])
+def test_the_rows_that_a_task_sorts_do_not_grow_with_the_log(spark, count, anchor):
+    rows = spark.range(count).withColumn("ip", F.expr("id DIV 5"))
+    with with_settings(spark, {"spark.clickyield.sortTaskRows": "2000"}):
+        placed = add_features(rows, [Feature("place", "position", IP)], ["id"], anchor)
+        by_task = placed.withColumn("task", F.spark_partition_id()).groupBy("task")
+        sizes = [size for _, size in by_task.agg(F.expr("count_if(place = id % 5)")).collect()]
+    assert sum(sizes) == count and max(sizes) < 6000
