@@ -21,8 +21,8 @@ from clickyield.plans import (
     streams,
 )
 from clickyield.sources.score_files import blend_folder
-from tests.building import write_rows, zipped
-from tests.comparing import pairwise_auc, written_lines
+from tests.building import with_settings, write_rows, zipped
+from tests.comparing import pairwise_auc, rows_of, written_lines
 
 SCORING_JOBS = [job for job in all_jobs().values() if job.__module__.endswith("_models")]
 
@@ -183,6 +183,22 @@ def test_basic_bag_from_label_sets_in_waves(spark, medium_dir, logs, tmp_path):
     assert_delivered(tmp_path / "basic_bag/member_2.csv", last["test"])
 
 
+def test_large_members_take_turns_and_score_as_they_do_together(spark, odd_dir, monkeypatch):
+    params = replace(presets.EXTENDED_BOOSTING, max_rounds=1, min_leaf_rows=2)
+    bag = partial(bag_models.downsampled_bag_scores, spark, odd_dir, members=2, params=params)
+    fit, waves = bag_models.fit_boosted_trees, []
+
+    def watched(*arguments, members):
+        waves.append(members)
+        return fit(*arguments, members=members)
+
+    monkeypatch.setattr(bag_models, "fit_boosted_trees", watched)
+    together = rows_of(bag())
+    with with_settings(spark, {"spark.clickyield.waveMaxValues": "100"}):
+        assert rows_of(bag()) == together
+    assert waves == [(0, 1), (0,), (1,)]
+
+
 def test_stale_members_are_refused(spark, small_dir, odd_dir, tmp_path):
     params = replace(presets.DEEP_MEMBER_BOOSTING, max_rounds=1)
     bag = partial(
