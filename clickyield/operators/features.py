@@ -54,7 +54,7 @@ def add_features(
     anchored = [feature for feature in exact if anchor and set(anchor) <= set(feature.keys)]
     others = [feature for feature in features if feature not in anchored]
     widened = _add_anchored(source, anchored, order, anchor) if anchored else source
-    return _add_from_summaries(widened, source, others, order).select(*columns)
+    return _add_from_summaries(widened, source, others, order, anchor).select(*columns)
 
 
 def group_table(rows: DataFrame, keys: Sequence[str], features: Sequence[Feature]) -> DataFrame:
@@ -113,7 +113,11 @@ def _add_anchored(
 
 
 def _add_from_summaries(
-    rows: DataFrame, source: DataFrame, features: Sequence[Feature], order: Sequence[str]
+    rows: DataFrame,
+    source: DataFrame,
+    features: Sequence[Feature],
+    order: Sequence[str],
+    anchor: Sequence[str] = (),
 ) -> DataFrame:
     """Compute features for groups of any size. ``source`` is a cheap scan of the same rows."""
     groups = by_keys(feature for feature in features if not feature.is_sequence)
@@ -121,7 +125,7 @@ def _add_from_summaries(
     tables = {keys: group_table(source, keys, group) for keys, group in groups.items()}
     lookups = store_lookups(tables, source)
     if not sequences:
-        return attach_all(rows, lookups)
+        return _attach_by_anchor(rows, source, lookups, anchor)
 
     slices = Slices.of(source, order)
     source, rows = slices.assign(source), slices.gather(slices.assign(rows))
@@ -140,6 +144,32 @@ def _add_from_summaries(
     return rows.drop(SLICE)
 
 
+def _attach_by_anchor(
+    rows: DataFrame, source: DataFrame, lookups: Sequence[Lookup], anchor: Sequence[str]
+) -> DataFrame:
+    """Attach lookups. The large ones that group by ``anchor`` share one shuffle of the rows."""
+    large = [one for one in lookups if anchor and not one.is_small and {*anchor} <= {*one.keys}]
+    if not large:
+        return attach_all(rows, lookups)
+    spark, row_count = rows.sparkSession, source.count()
+    tasks = max(sort_tasks(spark, row_count), spark.sparkContext.defaultParallelism)
+    hot = hot_keys(source, anchor, row_count, tasks)
+    is_hot = F.xxhash64(*anchor).isin(list(hot))
+
+    def dealt(side: DataFrame) -> DataFrame:
+        task = F.pmod(F.xxhash64(*anchor), F.lit(tasks)).cast("int")
+        return side.where(~is_hot).withColumn("_task", task).repartitionById(tasks, "_task")
+
+    joined = dealt(rows)
+    for one in large:
+        joined = joined.join(dealt(one.table).hint("merge"), ["_task", *one.keys], "left")
+    joined = joined.drop("_task")
+    if hot:
+        cut = [Lookup.of(one.table.where(is_hot), one.keys, source.where(is_hot)) for one in large]
+        joined = joined.unionByName(attach_all(rows.where(is_hot), cut))
+    return attach_all(joined, [one for one in lookups if one not in large])
+
+
 def _carry_table(
     sliced: DataFrame, keys: Sequence[str], features: Sequence[Feature], order: Sequence[str]
 ) -> DataFrame:

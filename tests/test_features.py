@@ -199,3 +199,15 @@ def test_the_rows_that_a_task_sorts_do_not_grow_with_the_log(spark, count, ancho
         by_task = placed.withColumn("task", F.spark_partition_id()).groupBy("task")
         sizes = [size for _, size in by_task.agg(F.expr("count_if(place = id % 5)")).collect()]
     assert sum(sizes) == count and max(sizes) < 6000
+
+
+def test_large_tables_of_estimates_share_one_shuffle_of_the_rows(spark):
+    estimates = [
+        Feature("apps", "approx_distinct", IP, "app"),
+        Feature("times", "approx_distinct", ("ip", "app"), "t"),
+    ]
+    with with_settings(spark, {"spark.clickyield.broadcastMaxBytes": "0"}):
+        found = add_features(hand_clicks(spark), estimates, anchor=IP)
+    assert physical_plan(found).count("Exchange") == 1 + len(estimates)
+    expected = [(0, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, None), (4, 1, 1), (5, None, None)]
+    assert rows_of(found.select("row_id", "apps", "times")) == expected
