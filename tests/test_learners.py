@@ -349,3 +349,23 @@ def test_large_members_are_added_up_by_column_to_the_same_totals(table, depth, m
             found = shard.totals(ticks, growths), shard.scored(ticks, rounds)
         np.testing.assert_equal(found, expected)
         growths = [one.grown(one.next_level(*own)) for one, own in zip(growths, found[0])]
+
+
+def test_rows_reach_the_workers_in_small_blocks_of_narrow_columns(spark, monkeypatch):
+    numbers = [f"abs(hash(id, {at})) % 50 AS size_{at}" for at in range(12)]
+    label = "int(id % 700 < 100 + id % 90) AS is_attributed"
+    clicks = spark.range(80_000).selectExpr("id", label, "id % 700 AS code", *numbers)
+    predictors = Predictors(clicks.columns[2:], ("code",))
+    params = replace(ONE_SPLIT, learning_rate=0.1, max_rounds=7)
+    close, sizes = shards.SpreadShards.close, []
+
+    def weighed(self):
+        sizes.extend(self._blocks.map(lambda block: len(pickle.dumps(block))).collect())
+        close(self)
+
+    with monkeypatch.context() as weighing:
+        weighing.setattr(shards.SpreadShards, "close", weighed)
+        model = fit_boosted_trees(clicks, predictors, params)
+    assert max(sizes) < 2**19 and sum(sizes) < 23 * 80_000
+    with with_settings(spark, {"spark.clickyield.shardMaxRows": "12000"}):
+        assert_same_trees(fit_boosted_trees(clicks, predictors, params), model)
