@@ -15,6 +15,7 @@ from clickyield.learning.matrix import Predictors
 from clickyield.learning.params import BoostingParams, ForestParams, Metric, auc
 from clickyield.learning.tree_bag import TreeBag
 from clickyield.learning.trees import TICKS_PER_UNIT, Trees
+from clickyield.operators.skew import size_in_bytes
 from tests.building import with_settings
 from tests.comparing import pairwise_auc, rows_of
 
@@ -369,3 +370,17 @@ def test_rows_reach_the_workers_in_small_blocks_of_narrow_columns(spark, monkeyp
     assert max(sizes) < 2**19 and sum(sizes) < 23 * 80_000
     with with_settings(spark, {"spark.clickyield.shardMaxRows": "12000"}):
         assert_same_trees(fit_boosted_trees(clicks, predictors, params), model)
+
+
+def test_rows_are_binned_before_they_are_shuffled(rows, monkeypatch):
+    into_shards, widths = training._into_shards, []
+
+    def watched(*arguments):
+        shuffled = into_shards(*arguments)
+        widths.append(size_in_bytes(shuffled) / shuffled.count())
+        return shuffled
+
+    ratios = {f"ratio_{at}": F.col("id") / at for at in range(1, 41)}
+    monkeypatch.setattr(training, "_into_shards", watched)
+    fit_boosted_trees(rows.withColumns(ratios), Predictors(tuple(ratios)), ONE_SPLIT)
+    assert len(widths) == 1 and widths[0] < 100
