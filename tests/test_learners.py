@@ -8,6 +8,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from clickyield import folders
 from clickyield.learning import binning, boosting, shards, training
 from clickyield.learning.boosting import fit_boosted_trees
 from clickyield.learning.forests import fit_balanced_forests
@@ -384,3 +385,18 @@ def test_rows_are_binned_before_they_are_shuffled(rows, monkeypatch):
     monkeypatch.setattr(training, "_into_shards", watched)
     fit_boosted_trees(rows.withColumns(ratios), Predictors(tuple(ratios)), ONE_SPLIT)
     assert len(widths) == 1 and widths[0] < 100
+
+
+def test_later_rounds_carry_nothing_of_the_query_that_made_the_rows(rows, monkeypatch):
+    grow, lineages, files = shards.SpreadShards.grow, [], set()
+
+    def watched(self, growths):
+        steps = grow(self, growths)
+        lineages.append(self._scored.toDebugString().decode())
+        files.add(self._blocks.getCheckpointFile())
+        return steps
+
+    monkeypatch.setattr(shards.SpreadShards, "grow", watched)
+    fit(rows, ONE_SPLIT)
+    assert len(lineages) == 2 and not any("ShuffledRowRDD" in text for text in lineages)
+    assert not any(folders.exists(rows.sparkSession, path) for path in files)
