@@ -1,4 +1,5 @@
 import pickle
+import re
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -17,7 +18,7 @@ from clickyield.learning.params import BoostingParams, ForestParams, Metric, auc
 from clickyield.learning.tree_bag import TreeBag
 from clickyield.learning.trees import TICKS_PER_UNIT, Trees
 from clickyield.operators.skew import size_in_bytes
-from tests.building import with_settings
+from tests.building import physical_plan, with_settings
 from tests.comparing import pairwise_auc, rows_of
 
 PREDICTORS = Predictors(("code", "size", "gap", "noise"), ("code",))
@@ -400,3 +401,18 @@ def test_later_rounds_carry_nothing_of_the_query_that_made_the_rows(rows, monkey
     fit(rows, ONE_SPLIT)
     assert len(lineages) == 2 and not any("ShuffledRowRDD" in text for text in lineages)
     assert not any(folders.exists(rows.sparkSession, path) for path in files)
+
+
+def test_bins_are_found_without_handling_a_name_for_every_value(spark):
+    size = "IF(id < 100, id, double('nan')) AS size"
+    codes = "int(id % 3) AS code", "IF(id < 100, 5000000000, NULL) AS wide"
+    clicks = spark.range(120).selectExpr("0 AS member", size, "-id AS gap", *codes)
+    edges = binning._quantile_edges(clicks, ["size", "gap"], 4)
+    found = edges.union(binning._codes(clicks, ["code", "wide"], 30))
+    assert {row.name: row.cuts for row in found.collect()} == {
+        "size": [24, 49, 74],
+        "gap": [-90, -60, -30],
+        "code": [0, 1, 2],
+        "wide": [5_000_000_000],
+    }
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*name#", physical_plan(found))
