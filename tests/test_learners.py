@@ -416,3 +416,17 @@ def test_bins_are_found_without_handling_a_name_for_every_value(spark):
         "wide": [5_000_000_000],
     }
     assert not re.search(r"Aggregate\(keys=\[[^\]]*name#", physical_plan(found))
+
+
+def test_predictors_that_share_a_pass_give_the_totals_of_a_walk(table, monkeypatch):
+    bundles, found = shards._bundles, []
+
+    def watched(*arguments):
+        found.append(list(bundles(*arguments)))
+        return found[-1]
+
+    monkeypatch.setattr(shards, "_MIN_ROWS_PER_CELL", 0.1)
+    monkeypatch.setattr(shards, "_bundles", watched)
+    test_large_members_are_added_up_by_column_to_the_same_totals(table, 3, monkeypatch)
+    assert {len(passes) for passes in found} == {2}
+    assert list(bundles({0: 900, 1: 5, 2: 60, 3: 50, 4: 70}, 3600)) == [[0], [3, 4], [1, 2]]
