@@ -10,7 +10,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from clickyield import folders
-from clickyield.learning import binning, boosting, shards, training
+from clickyield.learning import binning, boosting, forests, shards, training
 from clickyield.learning.boosting import fit_boosted_trees
 from clickyield.learning.forests import fit_balanced_forests
 from clickyield.learning.matrix import Predictors
@@ -430,3 +430,31 @@ def test_predictors_that_share_a_pass_give_the_totals_of_a_walk(table, monkeypat
     test_large_members_are_added_up_by_column_to_the_same_totals(table, 3, monkeypatch)
     assert {len(passes) for passes in found} == {2}
     assert list(bundles({0: 900, 1: 5, 2: 60, 3: 50, 4: 70}, 3600)) == [[0], [3, 4], [1, 2]]
+
+
+def test_large_forests_walk_only_below_their_masks(monkeypatch):
+    random, count = np.random.default_rng(0), 40_000
+    bins = binning.Binning(PREDICTORS, dict.fromkeys(PREDICTORS.names, list(range(30))))
+    trains, ticks = random.random(count) < 0.9, np.zeros(count, np.int32)
+    shard = shards.Shard(
+        team=0,
+        number=0,
+        bins=bins.apply(random.integers(30, size=(4, count))),
+        owner=np.arange(count) // 22_000,
+        label=random.integers(2, size=count),
+        ticket=random.integers(2**32, size=count, dtype=np.uint32),
+        trains=trains,
+        watched=~trains,
+    )
+    error = forests._BootstrappedSquaredError(ForestParams())
+    team = [training.Member(number, bins, (1, 1), (1, 1)) for number in (0, 1)]
+    growth = training.sprout(team, error, Trees.stumps([0, 0, 1]), np.arange(3))
+    for depth in range(11):
+        (expected,) = shard.totals(ticks, [growth])
+        with monkeypatch.context() as by_column:
+            by_column.setattr(shards, "_MIN_MASKED_ROWS", 1)
+            if depth <= 6:
+                by_column.delattr(Trees, "leaves")
+            np.testing.assert_equal(shard.totals(ticks, [growth]), [expected])
+        growth = growth.grown(growth.next_level(*expected))
+    assert not growth.trees.mask_bits
