@@ -23,9 +23,11 @@ from clickyield.operators.statistics import (
     Feature,
     all_present,
     by_keys,
+    carried_over,
     carry_value,
     group_value,
     is_defined,
+    reaches_beyond,
     sequence_value,
     slice_summary,
 )
@@ -130,10 +132,7 @@ def _add_from_summaries(
     slices = Slices.of(source, order)
     source, rows = slices.assign(source), slices.gather(slices.assign(rows))
     for keys, group in sequences.items():
-        rows = slices.attach(rows, _carry_table(source, keys, group, order), keys)
-        within = Window.partitionBy(SLICE, *keys).orderBy(UNPLACED, *order)
-        values = {one: sequence_value(one, within, F.col(one.name)) for one in group}
-        rows = rows.withColumns({one.name: F.when(is_defined(one), values[one]) for one in group})
+        rows = _add_sequences(rows, slices, _carry_table(source, keys, group, order), keys, group)
     for lookup in lookups:
         if lookup.is_small:
             rows = lookup.attach(rows)
@@ -144,6 +143,28 @@ def _add_from_summaries(
     return rows.drop(SLICE)
 
 
+def _add_sequences(
+    gathered: DataFrame,
+    slices: Slices,
+    carried: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[Feature],
+) -> DataFrame:
+    """Compute sequences within each slice, and complete them from the ``carried`` table.
+
+    A task holds its rows once per sort. The window comes first, as its sort also serves the join.
+    """
+    window = Window.partitionBy(SLICE, *keys).orderBy(UNPLACED, *slices.order)
+    within, whole = {}, {}
+    for at, one in enumerate(features):
+        value, is_open = f"_within_{at}", f"_open_{at}"
+        within |= {value: sequence_value(one, window), is_open: reaches_beyond(one, window)}
+        completed = F.when(F.col(is_open), carried_over(one, F.col(value), F.col(one.name)))
+        whole[one.name] = F.when(is_defined(one), completed.otherwise(F.col(value)))
+    joined = slices.attach(gathered.withColumns(within), carried, keys)
+    return joined.withColumns(whole).drop(*within)
+
+
 def _attach_by_anchor(
     rows: DataFrame, source: DataFrame, lookups: Sequence[Lookup], anchor: Sequence[str]
 ) -> DataFrame:

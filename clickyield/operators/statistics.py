@@ -115,22 +115,33 @@ def group_value(feature: Feature, group: WindowSpec | None = None) -> Column:
             return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
 
 
-def sequence_value(feature: Feature, window: WindowSpec, carried: Column | None = None) -> Column:
-    """A sequence statistic over a window ordered by ``UNPLACED`` and then the rows' order.
-
-    ``carried`` is what ``carry_value`` found beyond the window, if that holds only part of a group.
-    """
+def sequence_value(feature: Feature, window: WindowSpec) -> Column:
+    """A sequence statistic over a window ordered by ``UNPLACED`` and then the rows' order."""
     if feature.statistic == "position":
-        position = F.row_number().over(window).cast("long") - 1
-        return position if carried is None else position + carried
-    value = F.col(feature.column)
-    beyond = F.lit(feature.horizon) if carried is None else carried
+        return F.row_number().over(window).cast("long") - 1
+    value, beyond = F.col(feature.column), F.lit(feature.horizon)
     if feature.statistic == "next_gap":
         placed = F.when(F.col(UNPLACED), beyond).otherwise(value)
         return F.call_function("lead", placed, F.lit(1), beyond).over(window) - value
     return value - F.call_function("lag", value, F.lit(1), beyond).over(window)
 
 
+def reaches_beyond(feature: Feature, window: WindowSpec) -> Column:
+    """Whether a row's ``sequence_value`` depends on the part of its group outside the window."""
+    if feature.statistic == "position":
+        return F.lit(True)
+    neighbour = F.lead if feature.statistic == "next_gap" else F.lag
+    return neighbour(UNPLACED, 1, True).over(window)
+
+
+def carried_over(feature: Feature, within: Column, carried: Column) -> Column:
+    """The value of a row that ``reaches_beyond`` its slice, given the slice's ``carry_value``."""
+    if feature.statistic == "position":
+        return within + carried
+    value = F.col(feature.column)
+    return carried - value if feature.statistic == "next_gap" else value - carried
+
+
 def slice_summary(feature: Feature, order: Sequence[str]) -> Column:
     """The aggregate of one slice of a group that its neighbouring slices need."""
     if feature.statistic == "position":

@@ -211,3 +211,11 @@ def test_large_tables_of_estimates_share_one_shuffle_of_the_rows(spark):
     assert physical_plan(found).count("Exchange") == 1 + len(estimates)
     expected = [(0, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, None), (4, 1, 1), (5, None, None)]
     assert rows_of(found.select("row_id", "apps", "times")) == expected
+
+
+def test_a_sequence_in_slices_sorts_its_rows_once_for_window_and_join(spark):
+    rows = spark.range(9000).withColumn("ip", F.col("id") % 3)
+    placed = add_features(rows, [Feature("place", "position", IP)], ["id"])
+    sorts_of_the_carried_table = 2
+    assert physical_plan(placed).count("Sort [") == 1 + sorts_of_the_carried_table
+    assert placed.where("place = id DIV 3").count() == 9000
