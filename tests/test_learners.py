@@ -458,3 +458,25 @@ def test_large_forests_walk_only_below_their_masks(monkeypatch):
             np.testing.assert_equal(shard.totals(ticks, [growth]), [expected])
         growth = growth.grown(growth.next_level(*expected))
     assert not growth.trees.mask_bits
+
+
+@pytest.mark.parametrize("allowance", ["0", "1000000000"], ids=["shuffled", "collected"])
+def test_the_tasks_that_report_each_round_do_not_grow_with_the_rows(spark, allowance, monkeypatch):
+    cores, grow, tasks = spark.sparkContext.defaultParallelism, shards.SpreadShards.grow, set()
+    label = "int(id % 30 < id % 13) AS is_attributed"
+    clicks = spark.range(500 * cores).selectExpr("id", label, "id % 30 AS code", "id % 13 AS size")
+    predictors, params = Predictors(("code", "size"), ("code",)), replace(PARAMS, max_rounds=3)
+    in_few_shards = fit_boosted_trees(clicks, predictors, params)
+
+    def watched(self, growths):
+        tasks.add(self._scored.getNumPartitions())
+        return grow(self, growths)
+
+    monkeypatch.setattr(shards.SpreadShards, "grow", watched)
+    monkeypatch.setattr(shards, "_ROUNDS_PER_REFRESH", 2)
+    monkeypatch.setattr(shards, "_REFRESHES_PER_CHECKPOINT", 1)
+    limits = {"spark.clickyield.shardMaxRows": "100", "spark.clickyield.collectMaxBytes": allowance}
+    with with_settings(spark, limits):
+        assert_same_trees(fit_boosted_trees(clicks, predictors, params), in_few_shards)
+    assert tasks == {2 * cores}
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
